@@ -73,7 +73,8 @@ def attach_baseline(readings: DataFrame, baseline: DataFrame) -> DataFrame:
     """
     b = baseline.select("site_no", "day_of_year", F.col("site_name").alias("site_name_hist"),
                         "north_south", "p90_flow_cfs")
-    return readings.join(b, ["site_no", "day_of_year"], "left")
+    return readings.join(b, ["site_no", "day_of_year"], "left").select(
+        *readings.columns, "site_name_hist", "north_south", "p90_flow_cfs")
 
 
 def compare_to_threshold(df: DataFrame, guard: str = "positive") -> DataFrame:

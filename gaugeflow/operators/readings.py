@@ -68,9 +68,8 @@ def latest_per_site(readings: DataFrame, sentinels: Iterable[float] = defaults.F
     Newest by instant, then greatest ``fetch_id``, then ``ingested_at``;
     NaN and sentinel flows are reported as NULL.
     """
-    newest = series.latest_row(
-        with_instant(readings), ["site_no"],
-        [F.col(TS).desc(), F.col("fetch_id").desc(), F.col("ingested_at").desc()])
+    newest = series.latest_row(with_instant(readings), ["site_no"],
+                               [F.col(TS).desc(), *series.delivery_order()])
     return with_clean_flow(newest, sentinels).select(*READING_COLUMNS)
 
 
@@ -106,46 +105,36 @@ def rate_of_change(series_df: DataFrame, lags: Mapping[str, int] = defaults.ROW_
 
 
 def time_lag_rate_of_change(series_df: DataFrame,
-                            lags: Mapping[str, timedelta] = defaults.TIME_LAGS) -> DataFrame:
+                            lags: Mapping[str, timedelta] = defaults.TIME_LAGS,
+                            bucket: str = defaults.SERIES_BUCKET) -> DataFrame:
     """Add ``pct_change_<label>`` against the flow actually ``lag`` earlier.
 
     ``prev`` is the non-NULL flow of the gauge's latest reading at or
-    before ``t - lag``, however long before.  Done as an as-of join: the
-    shifted probes ``t - lag`` are unioned with the readings that carry a
-    flow and, per gauge in time order, each probe takes the last flow
-    seen.  The ordered pass runs on :func:`series.ordered_lags`-style
-    buckets through a running "last value" computed with
-    :func:`series.running_total` offsets, so no gauge lands in one task.
+    before ``t - lag``, however long before.  An as-of lookup done in one
+    ordered pass: every reading emits one probe per lag at ``t - lag``;
+    probes and flowed readings are merged per gauge in time order
+    (readings first at equal instants) and each probe carries forward the
+    last flow seen.  Probes are then folded back into one row per reading.
     """
-    result = series_df
-    for label, lag in lags.items():
-        result = _asof_previous_flow(result, lag, f"_prev_{label}")
+    labels = list(lags)
+    flowed = series_df.filter(F.col("flow_cfs").isNotNull()).select(
+        "site_no", F.col(TS).alias("_t"), F.lit(0).alias("_probe"), F.lit(None).cast("string").alias("_label"),
+        F.lit(None).cast("timestamp").alias("_at"), F.col("flow_cfs").alias("_value"),
+        F.lit(None).cast("double").alias("_own"))
+    shifted = F.explode(F.array(*[F.struct(F.lit(label).alias("label"), (F.col(TS) - F.lit(lag)).alias("t"))
+                                  for label, lag in lags.items()]))
+    probes = (series_df.select("site_no", F.col(TS).alias("_at"), F.col("flow_cfs").alias("_own"),
+                               shifted.alias("_p"))
+              .select("site_no", F.col("_p.t").alias("_t"), F.lit(1).alias("_probe"),
+                      F.col("_p.label").alias("_label"), "_at", F.lit(None).cast("double").alias("_value"),
+                      "_own"))
+    merged = series.carry_forward(flowed.unionByName(probes), ["site_no"], ["_t", "_probe"],
+                                  F.col("_value"), "_prev", ts_col="_t", bucket=bucket)
+    folded = (merged.filter("_probe = 1").groupBy("site_no", "_at")
+              .agg(F.first("_own").alias("flow_cfs"),
+                   *[F.max(F.when(F.col("_label") == label, F.col("_prev"))).alias(f"_prev_{label}")
+                     for label in labels]))
+    result = folded.withColumnRenamed("_at", TS)
+    for label in labels:
         result = result.withColumn(f"pct_change_{label}", fl.pct_change("flow_cfs", f"_prev_{label}"))
-        result = result.drop(f"_prev_{label}")
-    return result
-
-
-def _asof_previous_flow(df: DataFrame, lag: timedelta, out: str) -> DataFrame:
-    """Add ``out`` = last non-NULL flow of the same gauge at or before ``t - lag``.
-
-    Readings with a flow are numbered in time order per gauge (a running
-    count, bucketed).  For each probe instant ``t - lag`` the number of
-    flowed readings at or before it is found with the same running count
-    over the union of probes and readings; the flow with that number is
-    then an equi-join on ``(site_no, number)``.
-    """
-    key = ["site_no"]
-    flowed = df.filter(F.col("flow_cfs").isNotNull()).select(
-        "site_no", F.col(TS).alias("_t"), F.lit(0).alias("_probe"), F.col("flow_cfs").alias("_flow"),
-        F.lit(None).cast("timestamp").alias("_at"))
-    probes = df.select(
-        "site_no", (F.col(TS) - F.lit(lag)).alias("_t"), F.lit(1).alias("_probe"),
-        F.lit(None).cast("double").alias("_flow"), F.col(TS).alias("_at"))
-    # Readings sort before probes at the same instant, so "at or before" holds.
-    events = flowed.unionByName(probes)
-    counted = series.running_total(events, key, [F.col("_t").asc(), F.col("_probe").asc()],
-                                   F.when(F.col("_probe") == 0, 1).otherwise(0), "_n", ts_col="_t")
-    numbers = counted.filter("_probe = 1").select("site_no", F.col("_at").alias(TS), "_n")
-    flows = counted.filter("_probe = 0").select("site_no", "_n", F.col("_flow").alias(out))
-    matched = numbers.join(flows, ["site_no", "_n"], "left").drop("_n")
-    return df.join(matched, ["site_no", TS], "left")
+    return result.drop(*[f"_prev_{label}" for label in labels])

@@ -51,6 +51,18 @@ def with_bucket(df: DataFrame, ts_col: str = "timestamp_utc", bucket: str = defa
     return df.withColumn(BUCKET, F.coalesce(b, F.lit(_LAST_BUCKET).cast("bigint")))
 
 
+def delivery_order() -> list[Column]:
+    """Newest delivery first: greatest ``fetch_id``, then ``ingested_at``.
+
+    Deliveries tied on both are normally identical rows; if they are not,
+    the greatest flow (NULL last), then name and location decide, so the
+    choice never depends on input order or partitioning.
+    """
+    return [F.col("fetch_id").desc(), F.col("ingested_at").desc(), F.col("flow_cfs").desc_nulls_last(),
+            F.col("site_name").desc_nulls_last(), F.col("latitude").desc_nulls_last(),
+            F.col("longitude").desc_nulls_last()]
+
+
 def latest_delivery(df: DataFrame, keys: Sequence[str] = ("site_no", "timestamp_utc"),
                     newest_first: Sequence[Column] | None = None, co_bucket: bool = False,
                     ts_col: str = "timestamp_utc", bucket: str = defaults.SERIES_BUCKET) -> DataFrame:
@@ -62,7 +74,7 @@ def latest_delivery(df: DataFrame, keys: Sequence[str] = ("site_no", "timestamp_
     partitioning and the whole series costs a single shuffle.
     """
     if newest_first is None:
-        newest_first = [F.col("fetch_id").desc(), F.col("ingested_at").desc()]
+        newest_first = delivery_order()
     parts = list(keys)
     if co_bucket:
         df = with_bucket(df, ts_col, bucket).repartition(F.col(keys[0]), F.col(BUCKET))
@@ -132,3 +144,27 @@ def latest_row(df: DataFrame, keys: Sequence[str], newest_first: Sequence[Column
     """
     w = Window.partitionBy(*keys).orderBy(*newest_first)
     return df.withColumn("_newest", F.row_number().over(w)).filter("_newest = 1").drop("_newest")
+
+
+def carry_forward(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str], value: Column,
+                  out: str, ts_col: str = "timestamp_utc", bucket: str = defaults.SERIES_BUCKET) -> DataFrame:
+    """Add ``out`` = the last non-NULL ``value`` up to and including each row, per ``keys``.
+
+    ``order_cols`` are ascending sort columns starting with ``ts_col``.
+    Within a bucket a running ``last(ignorenulls)`` window; the value
+    carried into a bucket comes from the bucket table (one row per gauge
+    and bucket), so no gauge is processed in one task.
+    """
+    df = with_bucket(df, ts_col, bucket)
+    order = [F.col(c).asc() for c in order_cols]
+    running = (Window.partitionBy(*keys, BUCKET).orderBy(*order)
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    staged = df.withColumn("_in_bucket", F.last(value, ignorenulls=True).over(running))
+    has = value.isNotNull()
+    bucket_last = (df.groupBy(*keys, BUCKET)
+                   .agg(F.max_by(F.when(has, value), F.when(has, F.struct(*order_cols))).alias("_last")))
+    before = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    carried = bucket_last.select(*keys, BUCKET, F.last("_last", ignorenulls=True).over(before).alias("_carry"))
+    return (staged.join(carried, [*keys, BUCKET], "inner")
+                  .withColumn(out, F.coalesce("_in_bucket", "_carry"))
+                  .drop("_in_bucket", "_carry"))

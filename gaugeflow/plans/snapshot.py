@@ -29,6 +29,7 @@ from gaugeflow.operators import readings as rd
 from gaugeflow.operators import series
 from gaugeflow.sources import files
 from gaugeflow.sources.tables import read_table
+from gaugeflow.plans.common_sql import CHOSEN_BASELINE_SQL, DELIVERED_SERIES_SQL, RATE_OF_CHANGE_SQL
 
 SNAPSHOT_COLUMNS = [f.name for f in schemas.SNAPSHOT.fields]
 
@@ -207,47 +208,6 @@ def publish_snapshot_csv_job(spark: SparkSession, root: str) -> DataFrame:
 
 # --- reference SQL (DuckDB, over tables registered as views under their names) ---------------
 
-# Delivered series: one row per gauge and instant, latest delivery, flows cleaned.
-DELIVERED_SERIES_SQL = """
-SELECT site_no, site_name, timestamp_utc,
-       CASE WHEN flow_cfs IS NULL OR isnan(flow_cfs) OR flow_cfs IN (-9999, -999999) THEN NULL
-            ELSE flow_cfs END AS flow_cfs,
-       latitude, longitude, fetch_id, ingested_at
-FROM (SELECT *, row_number() OVER (PARTITION BY site_no, timestamp_utc
-                                   ORDER BY fetch_id DESC, ingested_at DESC) AS delivery
-      FROM gauge_readings WHERE timestamp_utc IS NOT NULL)
-WHERE delivery = 1
-"""
-
-
-def pct_change_sql(flow: str, prev: str) -> str:
-    """SQL text of the guarded rate of change."""
-    return (f"CASE WHEN {flow} IS NULL OR {prev} IS NULL THEN NULL "
-            f"WHEN {prev} = 0 THEN CASE WHEN {flow} > 0 THEN 'inf'::DOUBLE "
-            f"WHEN {flow} < 0 THEN '-inf'::DOUBLE END "
-            f"ELSE ({flow} - {prev}) / {prev} * 100 END")
-
-
-# Rates of change over 12, 36 and 72 rows for every delivered reading.
-RATE_OF_CHANGE_SQL = f"""
-SELECT site_no, site_name, timestamp_utc, flow_cfs, latitude, longitude,
-       {pct_change_sql('flow_cfs', 'p1')} AS pct_change_1h,
-       {pct_change_sql('flow_cfs', 'p3')} AS pct_change_3h,
-       {pct_change_sql('flow_cfs', 'p6')} AS pct_change_6h
-FROM (SELECT *, lag(flow_cfs, 12) OVER w AS p1, lag(flow_cfs, 36) OVER w AS p3,
-             lag(flow_cfs, 72) OVER w AS p6
-      FROM ({DELIVERED_SERIES_SQL}) WINDOW w AS (PARTITION BY site_no ORDER BY timestamp_utc))
-"""
-
-# One threshold per gauge and day of year: greatest site_name, then north_south.
-CHOSEN_BASELINE_SQL = """
-SELECT site_no, day_of_year, site_name AS site_name_hist, north_south, p90_flow_cfs
-FROM (SELECT *, row_number() OVER (PARTITION BY site_no, day_of_year
-                                   ORDER BY site_name DESC, north_south DESC) AS pick
-      FROM p90_baseline)
-WHERE pick = 1
-"""
-
 # The snapshot: latest valid reading per gauge with changes and threshold comparison.
 SITE_SNAPSHOT_SQL = f"""
 WITH latest AS (
