@@ -116,24 +116,50 @@ def ordered_lags(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     return body.unionByName(edge).drop(_POS, _SIZE)
 
 
-def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[Column], value: Column,
-                  out: str, ts_col: str = "timestamp_utc", bucket: str = defaults.SERIES_BUCKET) -> DataFrame:
-    """Add ``out`` = sum of ``value`` over the rows up to and including this one, per ``keys`` in ``order``.
+def _sort_cols(order: Sequence[Column | str]) -> list[Column]:
+    return [F.col(c).asc() if isinstance(c, str) else c for c in order]
+
+
+def running_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], value: Column,
+                      out: str, how: str = "sum", include_current: bool = True,
+                      ts_col: str = "timestamp_utc", bucket: str = defaults.SERIES_BUCKET,
+                      bucket_expr: Column | None = None) -> DataFrame:
+    """Add ``out`` = running ``sum`` or ``max`` of ``value`` per ``keys`` in ``order``.
 
-    Within-bucket cumulative sums plus the totals of all earlier buckets;
-    the bucket table has one row per gauge and bucket.
+    With ``include_current=False`` only strictly earlier rows count (NULL
+    for the first row).  Within-bucket running aggregates plus the
+    aggregates of all earlier buckets, taken from the bucket table (one row
+    per key and bucket).  ``bucket_expr`` replaces the time bucket, for
+    series ordered by something other than an instant.
     """
-    df = with_bucket(df, ts_col, bucket).withColumn("_v", value.cast("bigint"))
-    in_bucket = (Window.partitionBy(*keys, BUCKET).orderBy(*order)
-                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    staged = df.withColumn("_cum", F.sum("_v").over(in_bucket))
+    if bucket_expr is not None:
+        df = df.withColumn(BUCKET, bucket_expr)
+    else:
+        df = with_bucket(df, ts_col, bucket)
+    agg = {"sum": F.sum, "max": F.max}[how]
+    df = df.withColumn("_v", value)
+    upto = Window.currentRow if include_current else -1
+    in_bucket = (Window.partitionBy(*keys, BUCKET).orderBy(*_sort_cols(order))
+                 .rowsBetween(Window.unboundedPreceding, upto))
+    staged = df.withColumn("_in", agg("_v").over(in_bucket))
     earlier = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (df.groupBy(*keys, BUCKET).agg(F.sum("_v").alias("_total"))
-                 .withColumn("_offset", F.coalesce(F.sum("_total").over(earlier), F.lit(0)))
+    offsets = (df.groupBy(*keys, BUCKET).agg(agg("_v").alias("_total"))
+                 .withColumn("_offset", agg("_total").over(earlier))
                  .drop("_total"))
-    return (staged.join(offsets, [*keys, BUCKET], "inner")
-                  .withColumn(out, F.col("_offset") + F.col("_cum"))
-                  .drop("_v", "_cum", "_offset"))
+    joined = staged.join(offsets, [*keys, BUCKET], "inner")
+    if how == "sum":
+        combined = F.coalesce(F.col("_offset"), F.lit(0)) + F.coalesce(F.col("_in"), F.lit(0))
+        if not include_current:
+            combined = F.when(F.col("_offset").isNotNull() | F.col("_in").isNotNull(), combined)
+    else:
+        combined = F.greatest(F.col("_offset"), F.col("_in"))
+    return joined.withColumn(out, combined).drop("_v", "_in", "_offset")
+
+
+def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], value: Column,
+                  out: str, ts_col: str = "timestamp_utc", bucket: str = defaults.SERIES_BUCKET) -> DataFrame:
+    """Add ``out`` = sum of ``value`` over the rows up to and including this one, per ``keys`` in ``order``."""
+    return running_aggregate(df, keys, order, value.cast("bigint"), out, "sum", True, ts_col, bucket)
 
 
 def latest_row(df: DataFrame, keys: Sequence[str], newest_first: Sequence[Column]) -> DataFrame:
