@@ -48,3 +48,27 @@ FROM (SELECT *, row_number() OVER (PARTITION BY site_no, day_of_year
       FROM p90_baseline)
 WHERE pick = 1
 """
+
+
+def series_points_sql(table: str, id_col: str, where: str = "TRUE") -> str:
+    """Points of the first values block of every series of every parseable body of ``table``."""
+    return f"""
+SELECT {id_col}, json_extract_string(s, '$.sourceInfo.siteCode[0].value') AS site_no,
+       json_extract_string(s, '$.sourceInfo.siteName') AS site_name,
+       TRY_CAST(json_extract(s, '$.sourceInfo.geoLocation.geogLocation.latitude') AS DOUBLE) AS latitude,
+       TRY_CAST(json_extract(s, '$.sourceInfo.geoLocation.geogLocation.longitude') AS DOUBLE) AS longitude,
+       json_extract_string(p, '$.value') AS raw_value, json_extract_string(p, '$.dateTime') AS raw_time
+FROM (SELECT *, unnest(CAST(json_extract(s, '$.values[0].value') AS JSON[])) AS p
+      FROM (SELECT {id_col}, unnest(CAST(json_extract(body, '$.value.timeSeries') AS JSON[])) AS s
+            FROM {table} WHERE json_valid(body) AND {where}))
+"""
+
+
+# Point value text to a flow: NULL for text, NaN and sentinels.
+PARSED_FLOW_SQL = ("CASE WHEN TRY_CAST(raw_value AS DOUBLE) IS NULL OR isnan(TRY_CAST(raw_value AS DOUBLE)) "
+                   "OR TRY_CAST(raw_value AS DOUBLE) IN (-9999, -999999) THEN NULL "
+                   "ELSE TRY_CAST(raw_value AS DOUBLE) END")
+
+# Point time to an instant: converted by its offset, no offset meaning UTC.
+PARSED_INSTANT_SQL = ("CASE WHEN regexp_matches(raw_time, '(Z|[+-][0-9]{2}:?[0-9]{2})$') "
+                      "THEN TRY_CAST(raw_time AS TIMESTAMPTZ) ELSE TRY_CAST(raw_time || 'Z' AS TIMESTAMPTZ) END")

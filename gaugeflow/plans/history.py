@@ -12,6 +12,7 @@ from gaugeflow.functions import flow as fl
 from gaugeflow.operators import audit
 from gaugeflow.operators import baseline as bl
 from gaugeflow.sources import payloads, versions
+from gaugeflow.plans.common_sql import PARSED_FLOW_SQL, series_points_sql
 from gaugeflow.sources.tables import read_table
 
 DAILY_COLUMNS = ["site_no", "site_name", "date", "flow_cfs", "lat"]
@@ -100,3 +101,65 @@ def build_p90_baseline_job(spark: SparkSession, root: str) -> DataFrame:
         return baseline
     path = versions.publish(baseline, session.work_dir(spark, "p90_baseline"))
     return spark.read.schema(schemas.P90_BASELINE).parquet(path)
+
+
+# --- reference SQL (DuckDB, over tables registered as views under their names) ---------------
+
+_USABLE = "flow_cfs IS NOT NULL AND NOT isnan(flow_cfs) AND flow_cfs NOT IN (-9999, -999999)"
+
+# Measured daily values with region and day of year.
+_SEASONAL_VALUES = f"""
+SELECT site_no, site_name, CASE WHEN lat >= 37.5 THEN 'north' ELSE 'south' END AS north_south,
+       CAST(dayofyear(date) AS INTEGER) AS day_of_year, date, flow_cfs
+FROM daily_flows WHERE {_USABLE}
+"""
+
+# Exact seasonal 90th percentile per gauge, name, region and day.
+SEASONAL_P90_SQL = f"""
+SELECT site_no, site_name, north_south, day_of_year, quantile_cont(flow_cfs, 0.9) AS p90_flow_cfs
+FROM ({_SEASONAL_VALUES}) GROUP BY ALL
+"""
+
+# Values behind each threshold group.
+BASELINE_SUPPORT_SQL = f"""
+SELECT site_no, site_name, north_south, day_of_year, count(*) AS n_values,
+       CAST(min(year(date)) AS INTEGER) AS first_year, CAST(max(year(date)) AS INTEGER) AS last_year
+FROM ({_SEASONAL_VALUES}) GROUP BY site_no, site_name, north_south, day_of_year
+"""
+
+# Span and completeness of each gauge's daily history.
+HISTORY_COVERAGE_SQL = f"""
+SELECT site_no, min(date) AS first_date, max(date) AS last_date, count(*) AS day_rows,
+       count(*) FILTER (WHERE {_USABLE}) AS measured_days,
+       CAST(max(date) - min(date) + 1 AS BIGINT) AS calendar_days, count(DISTINCT site_name) AS names
+FROM daily_flows GROUP BY site_no
+"""
+
+# Measured and high days per gauge and year against the gauge's own thresholds.
+HIGH_FLOW_DAYS_PER_YEAR_SQL = f"""
+WITH v AS ({_SEASONAL_VALUES}),
+p AS (SELECT site_no, site_name, north_south, day_of_year, quantile_cont(flow_cfs, 0.9) AS p90
+      FROM v GROUP BY ALL)
+SELECT v.site_no, CAST(year(v.date) AS INTEGER) AS year, count(*) AS measured_days,
+       count(*) FILTER (WHERE v.flow_cfs >= p.p90) AS high_days
+FROM v JOIN p USING (site_no, site_name, north_south, day_of_year)
+GROUP BY 1, 2
+"""
+
+
+# Daily responses flattened to dated daily flows, unmeasured values dropped.
+FLATTEN_DAILY_PAYLOADS_SQL = f"""
+SELECT site_no, site_name, TRY_CAST(left(raw_time, 10) AS DATE) AS date, {PARSED_FLOW_SQL} AS flow_cfs,
+       latitude AS lat
+FROM ({series_points_sql('dv_payloads', 'request_id')})
+WHERE {PARSED_FLOW_SQL} IS NOT NULL
+"""
+
+# Thresholds from the stored history plus the landed daily responses.
+BUILD_P90_BASELINE_SQL = f"""
+WITH h AS (SELECT site_no, site_name, date, flow_cfs, lat FROM daily_flows
+           UNION ALL SELECT * FROM ({FLATTEN_DAILY_PAYLOADS_SQL}))
+SELECT site_no, site_name, CASE WHEN lat >= 37.5 THEN 'north' ELSE 'south' END AS north_south,
+       CAST(dayofyear(date) AS INTEGER) AS day_of_year, quantile_cont(flow_cfs, 0.9) AS p90_flow_cfs
+FROM h WHERE {_USABLE} GROUP BY ALL
+"""

@@ -24,6 +24,8 @@ from gaugeflow.operators import audit
 from gaugeflow.operators import readings as rd
 from gaugeflow.operators import series
 from gaugeflow.sources import files, payloads, versions
+from gaugeflow.plans.common_sql import (DELIVERED_SERIES_SQL, DELIVERY_ORDER_SQL, PARSED_FLOW_SQL,
+                                         PARSED_INSTANT_SQL, series_points_sql)
 from gaugeflow.sources.tables import read_table
 
 TS = "timestamp_utc"
@@ -220,3 +222,90 @@ def regional_extract_job(spark: SparkSession, root: str, as_of: datetime = REFRE
     path = session.run_dir(spark, "regional_extract")
     files.write_by_region(extract, path)
     return extract
+
+
+# --- reference SQL (DuckDB, over tables registered as views under their names) ---------------
+
+# Readings of every usable instantaneous-value response.
+INGEST_INSTANT_PAYLOADS_SQL = f"""
+SELECT fetch_id, site_no, site_name, {PARSED_INSTANT_SQL} AS timestamp_utc, {PARSED_FLOW_SQL} AS flow_cfs,
+       latitude, longitude
+FROM ({series_points_sql('iv_payloads', 'fetch_id', 'http_status = 200')})
+"""
+
+# Unusable responses with the reason.
+PAYLOAD_QUARANTINE_SQL = """
+SELECT fetch_id, CASE WHEN http_status IS DISTINCT FROM 200 THEN 'http_status' ELSE 'unparseable' END AS reason,
+       http_status, start_dt, end_dt, CAST(length(body) AS BIGINT) AS body_chars
+FROM iv_payloads WHERE http_status IS DISTINCT FROM 200 OR NOT json_valid(body)
+"""
+
+# Gaps and overlaps between consecutive requested windows per state.
+FETCH_WINDOW_GAPS_SQL = """
+WITH t AS (SELECT fetch_id, state_cd, start_dt, CAST(start_dt || ':00' AS TIMESTAMP) AS s,
+                  max(CAST(end_dt || ':00' AS TIMESTAMP)) OVER (PARTITION BY state_cd ORDER BY start_dt, fetch_id
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS pe
+           FROM iv_payloads)
+SELECT fetch_id, state_cd, start_dt, strftime(pe, '%Y-%m-%dT%H:%M') AS prev_end,
+       CAST((epoch(s) - epoch(pe)) / 60 AS BIGINT) AS gap_minutes
+FROM t WHERE pe IS NOT NULL
+"""
+
+_NEW_READINGS = f"""
+SELECT fetch_id, fetched_at, site_no, site_name, {PARSED_INSTANT_SQL} AS timestamp_utc,
+       {PARSED_FLOW_SQL} AS flow_cfs, latitude, longitude
+FROM ({series_points_sql('iv_payloads', 'fetch_id, fetched_at', 'http_status = 200')})
+"""
+
+_CLEAN = ("CASE WHEN flow_cfs IS NULL OR isnan(flow_cfs) OR flow_cfs IN (-9999, -999999) THEN NULL "
+          "ELSE flow_cfs END")
+
+# The refreshed store as of 2025-12-01 12:00 UTC with 24 hours of retention.
+REFRESH_ROLLING_STORE_SQL = f"""
+WITH a AS (
+  SELECT site_no, site_name, timestamp_utc, {_CLEAN} AS flow_cfs, latitude, longitude,
+         0 AS arrival, CAST(NULL AS TIMESTAMPTZ) AS fetched, fetch_id, ingested_at FROM gauge_readings
+  UNION ALL
+  SELECT site_no, site_name, timestamp_utc, flow_cfs, latitude, longitude, 1, fetched_at, fetch_id, fetched_at
+  FROM ({_NEW_READINGS}))
+SELECT site_no, site_name, timestamp_utc, flow_cfs, latitude, longitude
+FROM (SELECT *, row_number() OVER (PARTITION BY site_no, timestamp_utc
+              ORDER BY arrival DESC, fetched DESC NULLS LAST, {DELIVERY_ORDER_SQL}) AS pick
+      FROM a WHERE timestamp_utc IS NOT NULL
+        AND timestamp_utc >= TIMESTAMPTZ '2025-12-01 12:00:00+00' - INTERVAL 24 HOUR)
+WHERE pick = 1
+"""
+
+# The whole store, one row per gauge and instant, with its UTC date.
+COMPACT_STORE_SQL = f"""
+SELECT *, CAST(timestamp_utc AT TIME ZONE 'UTC' AS DATE) AS obs_date FROM ({DELIVERED_SERIES_SQL})
+"""
+
+# The last 24 hours of landed readings before 2025-12-01 12:00 UTC, by region.
+REGIONAL_EXTRACT_SQL = f"""
+SELECT CASE WHEN latitude >= 37.5 THEN 'north' ELSE 'south' END AS north_south, site_no, site_name,
+       timestamp_utc, flow_cfs
+FROM (SELECT *, row_number() OVER (PARTITION BY site_no, timestamp_utc
+              ORDER BY fetched_at DESC, fetch_id DESC, flow_cfs DESC NULLS LAST, site_name DESC NULLS LAST,
+                       latitude DESC NULLS LAST) AS pick
+      FROM ({_NEW_READINGS})
+      WHERE timestamp_utc BETWEEN TIMESTAMPTZ '2025-12-01 12:00:00+00' - INTERVAL 24 HOUR
+                              AND TIMESTAMPTZ '2025-12-01 12:00:00+00')
+WHERE pick = 1
+"""
+
+# Row counts of one refresh.
+INGEST_METRICS_SQL = f"""
+WITH r AS ({INGEST_INSTANT_PAYLOADS_SQL}), s AS ({REFRESH_ROLLING_STORE_SQL})
+SELECT 'responses' AS metric, 'all' AS region, count(*) AS value FROM iv_payloads
+UNION ALL SELECT 'usable_responses', 'all', count(*) FILTER (WHERE http_status = 200 AND json_valid(body))
+          FROM iv_payloads
+UNION ALL SELECT 'readings', 'all', count(*) FROM r
+UNION ALL SELECT 'readings_with_flow', 'all', count(flow_cfs) FROM r
+UNION ALL SELECT 'store_rows', 'all', count(*) FROM s
+UNION ALL SELECT 'store_rows', 'north', count(*) FILTER (WHERE latitude >= 37.5) FROM s
+UNION ALL SELECT 'store_rows', 'south', count(*) FILTER (WHERE latitude < 37.5 OR latitude IS NULL) FROM s
+UNION ALL SELECT 'baseline_rows', 'all', count(*) FROM p90_baseline
+UNION ALL SELECT 'baseline_rows', 'north', count(*) FILTER (WHERE north_south = 'north') FROM p90_baseline
+UNION ALL SELECT 'baseline_rows', 'south', count(*) FILTER (WHERE north_south = 'south') FROM p90_baseline
+"""

@@ -19,6 +19,7 @@ from gaugeflow.operators import baseline as bl
 from gaugeflow.operators import readings as rd
 from gaugeflow.operators import series
 from gaugeflow.sources import files, versions
+from gaugeflow.plans.common_sql import pct_change_sql
 from gaugeflow.sources.tables import read_table
 
 TS = "timestamp_utc"
@@ -146,3 +147,82 @@ def find_site_job(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_exceedance_counts_job(spark: SparkSession, root: str) -> DataFrame:
     return daily_exceedance_counts(_history(spark, root))
+
+
+# --- reference SQL (DuckDB, over tables registered as views under their names) ---------------
+
+_CLEAN = ("CASE WHEN flow_cfs IS NULL OR isnan(flow_cfs) OR flow_cfs IN (-9999, -999999) THEN NULL "
+          "ELSE flow_cfs END")
+
+# Regional rows tagged with the region named by their file.
+SCAN_REGIONAL_FILES_SQL = f"""
+SELECT site_no, site_name, timestamp_utc, {_CLEAN} AS flow_cfs,
+       CASE WHEN contains(regexp_extract(source_file, '([^/]*)$', 1), 'north') THEN 'north' ELSE 'south' END
+         AS region
+FROM regional_readings
+"""
+
+_ORDER = ("timestamp_utc ASC NULLS LAST, flow_cfs ASC NULLS LAST, site_name ASC NULLS LAST, "
+          "region ASC NULLS LAST")
+
+# Every valid regional reading with rates of change and every threshold of its day.
+EXCEEDANCE_HISTORY_SQL = f"""
+WITH t AS ({SCAN_REGIONAL_FILES_SQL}),
+l AS (SELECT *, lag(flow_cfs, 12) OVER w AS p1, lag(flow_cfs, 36) OVER w AS p3, lag(flow_cfs, 72) OVER w AS p6
+      FROM t WINDOW w AS (PARTITION BY site_no ORDER BY {_ORDER})),
+v AS (SELECT *, CAST(dayofyear(timestamp_utc AT TIME ZONE 'UTC') AS INTEGER) AS day_of_year,
+             {pct_change_sql('flow_cfs', 'p1')} AS pct_change_1h, {pct_change_sql('flow_cfs', 'p3')} AS pct_change_3h,
+             {pct_change_sql('flow_cfs', 'p6')} AS pct_change_6h
+      FROM l WHERE timestamp_utc IS NOT NULL AND flow_cfs IS NOT NULL AND site_no IS NOT NULL)
+SELECT v.site_no, v.site_name, v.timestamp_utc, v.region, v.flow_cfs, b.p90_flow_cfs,
+       v.flow_cfs / CASE WHEN b.p90_flow_cfs <> 0 THEN b.p90_flow_cfs END AS ratio,
+       COALESCE(v.flow_cfs / CASE WHEN b.p90_flow_cfs <> 0 THEN b.p90_flow_cfs END >= 1, false) AS high_flow,
+       v.pct_change_1h, v.pct_change_3h, v.pct_change_6h
+FROM v LEFT JOIN p90_baseline b ON v.site_no = b.site_no AND v.day_of_year = b.day_of_year
+"""
+
+# Gauges with any high-flow row, named by the earliest named high-flow row.
+HIGH_FLOW_SITES_SQL = f"""
+SELECT site_no, arg_min(site_name, (timestamp_utc, site_name)) FILTER (WHERE high_flow AND site_name IS NOT NULL)
+         AS site_name
+FROM ({EXCEEDANCE_HISTORY_SQL}) GROUP BY site_no HAVING bool_or(high_flow)
+"""
+
+# Valid regional readings against every threshold of their day, without rates of change.
+EXCEEDANCE_SUMMARY_SQL = f"""
+WITH v AS (SELECT *, CAST(dayofyear(timestamp_utc AT TIME ZONE 'UTC') AS INTEGER) AS day_of_year
+           FROM ({SCAN_REGIONAL_FILES_SQL})
+           WHERE timestamp_utc IS NOT NULL AND flow_cfs IS NOT NULL AND site_no IS NOT NULL)
+SELECT v.site_no, v.site_name, v.timestamp_utc, v.flow_cfs, b.p90_flow_cfs,
+       v.flow_cfs / CASE WHEN b.p90_flow_cfs <> 0 THEN b.p90_flow_cfs END AS ratio,
+       COALESCE(v.flow_cfs / CASE WHEN b.p90_flow_cfs <> 0 THEN b.p90_flow_cfs END >= 1, false) AS high_flow,
+       v.region
+FROM v LEFT JOIN p90_baseline b ON v.site_no = b.site_no AND v.day_of_year = b.day_of_year
+WHERE EXISTS (SELECT 1 FROM p90_baseline)
+"""
+
+# Per region, each gauge's last row with its rates of change.
+REGIONAL_CHANGE_SQL = f"""
+WITH l AS (SELECT *, lag(flow_cfs, 12) OVER w AS p1, lag(flow_cfs, 36) OVER w AS p3,
+                  lag(flow_cfs, 72) OVER w AS p6,
+                  row_number() OVER (PARTITION BY region, site_no ORDER BY timestamp_utc DESC NULLS FIRST,
+                                     flow_cfs DESC NULLS FIRST, site_name DESC NULLS FIRST) AS last
+           FROM ({SCAN_REGIONAL_FILES_SQL}) WINDOW w AS (PARTITION BY region, site_no ORDER BY {_ORDER}))
+SELECT region, site_no, site_name, timestamp_utc, flow_cfs, {pct_change_sql('flow_cfs', 'p1')} AS pct_change_1h,
+       {pct_change_sql('flow_cfs', 'p3')} AS pct_change_3h, {pct_change_sql('flow_cfs', 'p6')} AS pct_change_6h
+FROM l WHERE last = 1
+"""
+
+# Rows of gauge 00099001, from the north when it is there.
+FIND_SITE_SQL = f"""
+WITH m AS (SELECT * FROM ({SCAN_REGIONAL_FILES_SQL}) WHERE site_no = '{DEFAULT_LOOKUP}' OR site_name = '{DEFAULT_LOOKUP}')
+SELECT region, site_no, site_name, timestamp_utc, flow_cfs FROM m
+WHERE region = 'north' OR NOT EXISTS (SELECT 1 FROM m WHERE region = 'north')
+"""
+
+# Gauges reporting and at high flow per UTC day and region.
+DAILY_EXCEEDANCE_COUNTS_SQL = f"""
+SELECT CAST(timestamp_utc AT TIME ZONE 'UTC' AS DATE) AS obs_date, region, count(DISTINCT site_no) AS sites_reporting,
+       count(DISTINCT site_no) FILTER (WHERE high_flow) AS sites_high
+FROM ({EXCEEDANCE_HISTORY_SQL}) GROUP BY 1, 2
+"""

@@ -228,3 +228,81 @@ SELECT *, COALESCE(ratio >= 1, false) AS high_flow,
        CASE WHEN ratio IS NULL THEN 0.0 ELSE least(greatest(ratio * 100, 0.0), 500.0) END AS percentile
 FROM (SELECT *, flow_cfs / p90_flow_cfs AS ratio FROM compared)
 """
+
+# Every valid delivered reading against its chosen threshold.
+READING_EXCEEDANCE_SQL = f"""
+SELECT *, COALESCE(ratio >= 1, false) AS high_flow,
+       CASE WHEN ratio IS NULL THEN 0.0 ELSE least(greatest(ratio * 100, 0.0), 500.0) END AS percentile
+FROM (SELECT v.site_no, v.timestamp_utc, v.flow_cfs, v.day_of_year,
+             CASE WHEN b.p90_flow_cfs > 0 THEN b.p90_flow_cfs END AS p90_flow_cfs,
+             v.flow_cfs / CASE WHEN b.p90_flow_cfs > 0 THEN b.p90_flow_cfs END AS ratio
+      FROM (SELECT site_no, timestamp_utc, flow_cfs,
+                   CAST(dayofyear(timestamp_utc AT TIME ZONE 'UTC') AS INTEGER) AS day_of_year
+            FROM ({DELIVERED_SERIES_SQL}) WHERE flow_cfs IS NOT NULL) v
+      LEFT JOIN ({CHOSEN_BASELINE_SQL}) b ON v.site_no = b.site_no AND v.day_of_year = b.day_of_year)
+"""
+
+# The map layer: mappable snapshot gauges with colour, size and status.
+MAP_LAYER_SQL = f"""
+SELECT site_no, site_name, latitude, longitude, flow_cfs, pct_change_3h, p90_flow_cfs, high_flow,
+       CASE WHEN pct_change_3h <= 0 THEN '#A18F65' WHEN pct_change_3h > 25 THEN '#942719'
+            ELSE '#5279A8' END AS trend_color,
+       CAST(CASE WHEN flow_cfs <= 50 THEN 10 WHEN flow_cfs <= 200 THEN 20 ELSE 30 END AS INTEGER) AS size_class,
+       CASE WHEN flow_cfs >= p90_flow_cfs THEN 'HIGH FLOW' ELSE 'Normal Flow' END AS status
+FROM ({SITE_SNAPSHOT_SQL}) WHERE flow_cfs >= 0
+"""
+
+# Mean position of the map layer.
+MAP_CENTER_SQL = f"""
+SELECT avg(latitude) AS center_latitude, avg(longitude) AS center_longitude
+FROM ({SITE_SNAPSHOT_SQL}) WHERE flow_cfs >= 0
+"""
+
+# High-flow gauges rising sharply.
+RISING_HIGH_SITES_SQL = f"""
+SELECT site_no, site_name, timestamp_utc, flow_cfs, p90_flow_cfs, ratio, pct_change_3h
+FROM ({SITE_SNAPSHOT_SQL}) WHERE high_flow AND pct_change_3h > 25
+"""
+
+# Snapshot counts per region.
+REGION_STATUS_COUNTS_SQL = f"""
+SELECT CASE WHEN latitude >= 37.5 THEN 'north' ELSE 'south' END AS region, count(*) AS sites,
+       count(*) FILTER (WHERE high_flow) AS sites_high,
+       count(*) FILTER (WHERE pct_change_3h > 25) AS sites_rising
+FROM ({SITE_SNAPSHOT_SQL}) GROUP BY 1
+"""
+
+
+def _label_sql(x: str, decimals: int, signed: bool = False, suffix: str = "") -> str:
+    """Fixed-decimal text: half away from zero on the decimal value, infinities spelled out."""
+    sign = "+" if signed else ""
+    pos_inf = f"'{sign}Infinity{suffix}'"
+    fmt = f"'%{sign}.{decimals}f{suffix.replace('%', '%%')}'"
+    return (f"CASE WHEN {x} IS NULL THEN NULL WHEN {x} = 'inf'::DOUBLE THEN {pos_inf} "
+            f"WHEN {x} = '-inf'::DOUBLE THEN '-Infinity{suffix}' "
+            f"ELSE printf({fmt}, round(CAST({x} AS DECIMAL(38, 9)), {decimals})) END")
+
+
+# Display labels of the snapshot's numbers.
+SNAPSHOT_LABELS_SQL = f"""
+SELECT site_no, {_label_sql('flow_cfs', 3)} AS flow_label,
+       {_label_sql('pct_change_3h', 3, signed=True)} AS change_3h_signed,
+       {_label_sql('pct_change_1h', 1, suffix='%')} AS change_1h_label,
+       {_label_sql('pct_change_3h', 1, suffix='%')} AS change_3h_label,
+       {_label_sql('pct_change_6h', 1, suffix='%')} AS change_6h_label,
+       {_label_sql('p90_flow_cfs', 3)} AS threshold_label
+FROM ({SITE_SNAPSHOT_SQL})
+"""
+
+# Detail-page rows per detail request.
+SITE_DETAIL_SQL = f"""
+WITH snap AS ({SITE_SNAPSHOT_SQL}),
+d AS (SELECT *, max(timestamp_utc) OVER (PARTITION BY site_no) AS newest FROM ({DELIVERED_SERIES_SQL}))
+SELECT r.request_id, r.site_no, d.site_name, d.timestamp_utc,
+       CASE WHEN r.tz_name IS NOT NULL THEN timezone(r.tz_name, d.timestamp_utc) END AS local_time,
+       d.flow_cfs, s.pct_change_1h, s.pct_change_3h, s.pct_change_6h, s.p90_flow_cfs,
+       CASE WHEN s.flow_cfs >= s.p90_flow_cfs THEN 'HIGH FLOW' ELSE 'Normal' END AS status
+FROM site_requests r JOIN snap s ON r.site_no = s.site_no
+JOIN d ON d.site_no = r.site_no AND d.timestamp_utc >= d.newest - INTERVAL 6 HOUR
+WHERE r.action = 'detail'
+"""

@@ -81,5 +81,5 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job``; never reused, so retries are harmless."""
-    return work_dir(spark, job, uuid.uuid4().hex)
+    """A fresh, not yet existing folder for one run of ``job``; never reused, so retries are harmless."""
+    return "/".join([work_dir(spark, job), uuid.uuid4().hex])
