@@ -8,19 +8,24 @@ views under their own names; tests compare each job with its query.
 DELIVERY_ORDER_SQL = ("fetch_id DESC, ingested_at DESC, flow_cfs DESC NULLS LAST, site_name DESC NULLS LAST, "
                       "latitude DESC NULLS LAST, longitude DESC NULLS LAST")
 
-# Delivered series: one row per gauge and instant, latest delivery, flows cleaned.
-DELIVERED_SERIES_SQL = f"""
+def delivered_series_sql(source: str = "gauge_readings") -> str:
+    """Delivered series of a store relation: one row per gauge and instant, latest delivery, flows cleaned."""
+    return f"""
 SELECT site_no, site_name, timestamp_utc,
        CASE WHEN flow_cfs IS NULL OR isnan(flow_cfs) OR flow_cfs IN (-9999, -999999) THEN NULL
             ELSE flow_cfs END AS flow_cfs,
        latitude, longitude, fetch_id, ingested_at
 FROM (SELECT *, row_number() OVER (PARTITION BY site_no, timestamp_utc
                                    ORDER BY {DELIVERY_ORDER_SQL}) AS delivery
-      FROM gauge_readings WHERE timestamp_utc IS NOT NULL)
+      FROM {source} WHERE timestamp_utc IS NOT NULL)
 WHERE delivery = 1
 """
 
 
+# Delivered series of the stored readings.
+DELIVERED_SERIES_SQL = delivered_series_sql()
+
+
 def pct_change_sql(flow: str, prev: str) -> str:
     """SQL text of the guarded rate of change."""
     return (f"CASE WHEN {flow} IS NULL OR {prev} IS NULL THEN NULL "
@@ -29,17 +34,22 @@ def pct_change_sql(flow: str, prev: str) -> str:
             f"ELSE ({flow} - {prev}) / {prev} * 100 END")
 
 
-# Rates of change over 12, 36 and 72 rows for every delivered reading.
-RATE_OF_CHANGE_SQL = f"""
+def rate_of_change_sql(source: str = "gauge_readings") -> str:
+    """Rates of change over 12, 36 and 72 rows for every delivered reading of a store relation."""
+    return f"""
 SELECT site_no, site_name, timestamp_utc, flow_cfs, latitude, longitude,
        {pct_change_sql('flow_cfs', 'p1')} AS pct_change_1h,
        {pct_change_sql('flow_cfs', 'p3')} AS pct_change_3h,
        {pct_change_sql('flow_cfs', 'p6')} AS pct_change_6h
 FROM (SELECT *, lag(flow_cfs, 12) OVER w AS p1, lag(flow_cfs, 36) OVER w AS p3,
              lag(flow_cfs, 72) OVER w AS p6
-      FROM ({DELIVERED_SERIES_SQL}) WINDOW w AS (PARTITION BY site_no ORDER BY timestamp_utc))
+      FROM ({delivered_series_sql(source)}) WINDOW w AS (PARTITION BY site_no ORDER BY timestamp_utc))
 """
 
+
+# Rates of change of the stored readings.
+RATE_OF_CHANGE_SQL = rate_of_change_sql()
+
 # One threshold per gauge and day of year: greatest site_name, then north_south.
 CHOSEN_BASELINE_SQL = """
 SELECT site_no, day_of_year, site_name AS site_name_hist, north_south, p90_flow_cfs

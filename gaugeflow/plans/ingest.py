@@ -260,15 +260,15 @@ FROM ({series_points_sql('iv_payloads', 'fetch_id, fetched_at', 'http_status = 2
 _CLEAN = ("CASE WHEN flow_cfs IS NULL OR isnan(flow_cfs) OR flow_cfs IN (-9999, -999999) THEN NULL "
           "ELSE flow_cfs END")
 
-# The refreshed store as of 2025-12-01 12:00 UTC with 24 hours of retention.
-REFRESH_ROLLING_STORE_SQL = f"""
+# The refreshed store as of 2025-12-01 12:00 UTC with 24 hours of retention, all store columns.
+REFRESHED_STORE_ROWS_SQL = f"""
 WITH a AS (
   SELECT site_no, site_name, timestamp_utc, {_CLEAN} AS flow_cfs, latitude, longitude,
          0 AS arrival, CAST(NULL AS TIMESTAMPTZ) AS fetched, fetch_id, ingested_at FROM gauge_readings
   UNION ALL
   SELECT site_no, site_name, timestamp_utc, flow_cfs, latitude, longitude, 1, fetched_at, fetch_id, fetched_at
   FROM ({_NEW_READINGS}))
-SELECT site_no, site_name, timestamp_utc, flow_cfs, latitude, longitude
+SELECT site_no, site_name, timestamp_utc, flow_cfs, latitude, longitude, fetch_id, ingested_at
 FROM (SELECT *, row_number() OVER (PARTITION BY site_no, timestamp_utc
               ORDER BY arrival DESC, fetched DESC NULLS LAST, {DELIVERY_ORDER_SQL}) AS pick
       FROM a WHERE timestamp_utc IS NOT NULL
@@ -276,6 +276,11 @@ FROM (SELECT *, row_number() OVER (PARTITION BY site_no, timestamp_utc
 WHERE pick = 1
 """
 
+# The refreshed store, reading columns.
+REFRESH_ROLLING_STORE_SQL = f"""
+SELECT site_no, site_name, timestamp_utc, flow_cfs, latitude, longitude FROM ({REFRESHED_STORE_ROWS_SQL})
+"""
+
 # The whole store, one row per gauge and instant, with its UTC date.
 COMPACT_STORE_SQL = f"""
 SELECT *, CAST(timestamp_utc AT TIME ZONE 'UTC' AS DATE) AS obs_date FROM ({DELIVERED_SERIES_SQL})

@@ -29,7 +29,7 @@ from gaugeflow.operators import readings as rd
 from gaugeflow.operators import series
 from gaugeflow.sources import files
 from gaugeflow.sources.tables import read_table
-from gaugeflow.plans.common_sql import CHOSEN_BASELINE_SQL, DELIVERED_SERIES_SQL, RATE_OF_CHANGE_SQL
+from gaugeflow.plans.common_sql import CHOSEN_BASELINE_SQL, DELIVERED_SERIES_SQL, rate_of_change_sql
 
 SNAPSHOT_COLUMNS = [f.name for f in schemas.SNAPSHOT.fields]
 
@@ -208,11 +208,12 @@ def publish_snapshot_csv_job(spark: SparkSession, root: str) -> DataFrame:
 
 # --- reference SQL (DuckDB, over tables registered as views under their names) ---------------
 
-# The snapshot: latest valid reading per gauge with changes and threshold comparison.
-SITE_SNAPSHOT_SQL = f"""
+def site_snapshot_sql(source: str = "gauge_readings") -> str:
+    """The snapshot of a store relation: latest valid reading per gauge, changes, threshold comparison."""
+    return f"""
 WITH latest AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY site_no ORDER BY timestamp_utc DESC) AS rn
-                 FROM ({RATE_OF_CHANGE_SQL}) WHERE flow_cfs IS NOT NULL)
+                 FROM ({rate_of_change_sql(source)}) WHERE flow_cfs IS NOT NULL)
   WHERE rn = 1),
 joined AS (
   SELECT l.*, CAST(dayofyear(l.timestamp_utc AT TIME ZONE 'UTC') AS INTEGER) AS day_of_year
@@ -229,6 +230,10 @@ SELECT *, COALESCE(ratio >= 1, false) AS high_flow,
 FROM (SELECT *, flow_cfs / p90_flow_cfs AS ratio FROM compared)
 """
 
+
+# The snapshot of the stored readings.
+SITE_SNAPSHOT_SQL = site_snapshot_sql()
+
 # Every valid delivered reading against its chosen threshold.
 READING_EXCEEDANCE_SQL = f"""
 SELECT *, COALESCE(ratio >= 1, false) AS high_flow,

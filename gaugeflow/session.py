@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -83,3 +84,24 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, not yet existing folder for one run of ``job``; never reused, so retries are harmless."""
     return "/".join([work_dir(spark, job), uuid.uuid4().hex])
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``gaugeflow`` importable on executors (for its Python data source).
+
+    Zips the installed package once per application and adds it with
+    ``addPyFile``, the programmatic form of ``spark-submit --py-files``.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_gaugeflow_shipped", False):
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="gaugeflow-pkg-"), "gaugeflow.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for folder, _, names in os.walk(package_dir):
+            for name in names:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    sc._gaugeflow_shipped = True
