@@ -37,6 +37,11 @@ def _newest_delivery() -> Column:
     return F.struct("fetch_id", "ingested_at", "flow_cfs", "site_name", "latitude", "longitude")
 
 
+def row_counts(df: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Row counts of a table, overall or per ``by`` group, as a ``count`` column."""
+    return df.groupBy(*by).agg(F.count(F.lit(1)).alias("count"))
+
+
 def store_duplicates(readings: DataFrame) -> DataFrame:
     """Gauge and instant pairs delivered more than once.
 

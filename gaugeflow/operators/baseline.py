@@ -90,3 +90,16 @@ def compare_to_threshold(df: DataFrame, guard: str = "positive") -> DataFrame:
     if guard == "positive":
         df = df.withColumn("percentile", fl.threshold_score("ratio"))
     return df
+
+
+def resolve_site_name(joined: DataFrame, unknown: str = "unknown") -> DataFrame:
+    """Name a joined row by the reading's ``site_name``, else the baseline's, else ``unknown``.
+
+    The choice is made by which column exists in the joined table, not row
+    by row: when the readings carry names, a missing name stays missing.
+    """
+    if "site_name" in joined.columns:
+        return joined
+    if "site_name_hist" in joined.columns:
+        return joined.withColumn("site_name", F.col("site_name_hist"))
+    return joined.withColumn("site_name", F.lit(unknown))

@@ -73,6 +73,15 @@ def latest_per_site(readings: DataFrame, sentinels: Iterable[float] = defaults.F
     return with_clean_flow(newest, sentinels).select(*READING_COLUMNS)
 
 
+def site_series(readings: DataFrame, sites: DataFrame) -> DataFrame:
+    """The readings of the gauges listed in ``sites`` (a semi join on exact ``site_no``).
+
+    ``sites`` is small (the gauges asked for), so the join is a broadcast
+    at run time and the readings are only filtered, never shuffled for it.
+    """
+    return readings.join(sites.select("site_no").distinct(), "site_no", "left_semi")
+
+
 def trailing_window(series_df: DataFrame, window: timedelta = defaults.DETAIL_WINDOW) -> DataFrame:
     """Rows within ``window`` (inclusive) of *their own gauge's* newest instant.
 

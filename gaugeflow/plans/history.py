@@ -11,6 +11,7 @@ from gaugeflow import defaults, schemas, session
 from gaugeflow.functions import flow as fl
 from gaugeflow.operators import audit
 from gaugeflow.operators import baseline as bl
+from gaugeflow.operators.columns import union_batches
 from gaugeflow.sources import payloads, versions
 from gaugeflow.plans.common_sql import PARSED_FLOW_SQL, series_points_sql
 from gaugeflow.sources.tables import read_table
@@ -22,9 +23,9 @@ def daily_history(daily: DataFrame, dv_payloads: DataFrame | None = None,
                   sentinels: Iterable[float] = defaults.FLOW_SENTINELS) -> DataFrame:
     """Stored daily history plus the points of landed daily responses (repeats each count)."""
     values = daily.select(*DAILY_COLUMNS)
-    if dv_payloads is not None:
-        values = values.unionByName(payloads.flatten_daily(dv_payloads, sentinels))
-    return values
+    if dv_payloads is None:
+        return values
+    return union_batches(values, payloads.flatten_daily(dv_payloads, sentinels))
 
 
 def build_baseline(history: DataFrame, q: float = defaults.BASELINE_QUANTILE,

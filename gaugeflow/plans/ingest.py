@@ -54,14 +54,16 @@ def write_readings(df: DataFrame, table_dir: str) -> str:
 
 def merge_store(old: DataFrame, new: DataFrame, as_of: datetime,
                 retention: timedelta = defaults.RETENTION,
-                sentinels: Iterable[float] = defaults.FLOW_SENTINELS) -> DataFrame:
+                sentinels: Iterable[float] = defaults.FLOW_SENTINELS, dedupe: bool = True) -> DataFrame:
     """Append ``new`` readings to the ``old`` store, keep the last arrival per gauge and instant, trim.
 
     ``new`` carries ``fetch_id`` and ``fetched_at`` of its response; every
     new row arrives after every old row.  Among new rows the later
     response (``fetched_at``, then ``fetch_id``) wins; among old rows the
     greater ``fetch_id``, then ``ingested_at``.  The result has the store
-    columns; new rows take ``fetched_at`` as their ``ingested_at``.
+    columns; new rows take ``fetched_at`` as their ``ingested_at``.  With
+    ``dedupe=False`` the batch is only appended and trimmed, every delivery
+    kept.
     """
     horizon = F.lit(as_of - retention)
     old_rows = old.select(*READING_COLUMNS, "fetch_id", "ingested_at",
@@ -70,6 +72,8 @@ def merge_store(old: DataFrame, new: DataFrame, as_of: datetime,
                           F.lit(1).alias("_arrival"), F.col("fetched_at").alias("_fetched"))
     both = rd.with_clean_flow(old_rows.unionByName(new_rows), sentinels)
     kept = both.filter(F.col(TS).isNotNull() & (F.col(TS) >= horizon))
+    if not dedupe:
+        return kept.select(*READING_COLUMNS, "fetch_id", "ingested_at")
     newest_first = [F.col("_arrival").desc(), F.col("_fetched").desc_nulls_last(), *series.delivery_order()]
     latest = series.latest_delivery(kept, newest_first=newest_first)
     return latest.select(*READING_COLUMNS, "fetch_id", "ingested_at")

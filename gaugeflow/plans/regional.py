@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from gaugeflow import defaults, session
 from gaugeflow.functions import time as tm
 from gaugeflow.operators import baseline as bl
+from gaugeflow.operators.columns import select_present, time_ordered
 from gaugeflow.operators import readings as rd
 from gaugeflow.operators import series
 from gaugeflow.sources import files, versions
@@ -41,8 +42,7 @@ def _valid(tagged: DataFrame) -> DataFrame:
 
 
 def _compare_all(valid: DataFrame, baseline: DataFrame) -> DataFrame:
-    joined = valid.join(baseline.select("site_no", "day_of_year", "p90_flow_cfs"),
-                        ["site_no", "day_of_year"], "left")
+    joined = bl.resolve_site_name(bl.attach_baseline(valid, baseline))
     return bl.compare_to_threshold(joined, "nonzero")
 
 
@@ -50,8 +50,8 @@ def exceedance_history(tagged: DataFrame, baseline: DataFrame,
                        lags: Mapping[str, int] = defaults.ROW_LAGS) -> DataFrame:
     """Every valid regional reading with rates of change, threshold, ratio and flag."""
     changed = rd.rate_of_change(tagged, lags, order=series_order()).drop(series.BUCKET)
-    return _compare_all(_valid(changed), baseline).select(
-        "site_no", "site_name", TS, "region", "flow_cfs", "p90_flow_cfs", "ratio", "high_flow", *CHANGES)
+    return select_present(_compare_all(_valid(changed), baseline), [
+        "site_no", "site_name", TS, "region", "flow_cfs", "p90_flow_cfs", "ratio", "high_flow", *CHANGES])
 
 
 def high_flow_sites(history: DataFrame) -> DataFrame:
@@ -69,8 +69,8 @@ def exceedance_summary(tagged: DataFrame, baseline: DataFrame) -> DataFrame:
     An empty baseline gives an empty result (an EXISTS subquery, evaluated once).
     """
     compared = _compare_all(_valid(tagged), baseline).filter(baseline.exists())
-    return compared.select("site_no", "site_name", TS, "flow_cfs", "p90_flow_cfs", "ratio", "high_flow",
-                           "region")
+    return select_present(compared, ["site_no", "site_name", TS, "flow_cfs", "p90_flow_cfs", "ratio",
+                                     "high_flow", "region"])
 
 
 def regional_change(tagged: DataFrame, lags: Mapping[str, int] = defaults.ROW_LAGS) -> DataFrame:
@@ -142,7 +142,7 @@ def regional_change_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def find_site_job(spark: SparkSession, root: str) -> DataFrame:
-    return find_site(_tagged(spark, root))
+    return time_ordered(find_site(_tagged(spark, root)), by_site=False)
 
 
 def daily_exceedance_counts_job(spark: SparkSession, root: str) -> DataFrame:

@@ -135,8 +135,7 @@ def site_detail(requests: DataFrame, readings: DataFrame, snapshot: DataFrame,
                            fl.flow_status("flow_cfs", "p90_flow_cfs", defaults.STATUS_NORMAL_DETAIL)
                            .alias("status"))
     asked = wanted.select("site_no").distinct().join(snap.select("site_no"), "site_no")
-    recent = rd.trailing_window(
-        rd.delivered_series(readings.join(asked, "site_no", "left_semi"), sentinels), window)
+    recent = rd.trailing_window(rd.delivered_series(rd.site_series(readings, asked), sentinels), window)
     rows = (wanted.join(snap, "site_no")
             .join(recent.select("site_no", "site_name", "timestamp_utc", "flow_cfs"), "site_no"))
     return rows.select("request_id", "site_no", "site_name", "timestamp_utc",
