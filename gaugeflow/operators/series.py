@@ -85,35 +85,48 @@ def latest_delivery(df: DataFrame, keys: Sequence[str] = ("site_no", "timestamp_
 
 def ordered_lags(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
                  lags: Mapping[str, tuple[str, int]], ts_col: str = "timestamp_utc",
-                 bucket: str = defaults.SERIES_BUCKET) -> DataFrame:
+                 bucket: str = defaults.SERIES_BUCKET,
+                 coarser: Sequence[str] = ("1 day", "30 days"), _level: int = 0) -> DataFrame:
     """Add ``out = lag(value, n)`` per ``keys`` in ``order``, for each ``out: (value, n)``.
 
     ``order`` must start with ``ts_col`` (rows without an instant sort
     last).  Equivalent to ``F.lag(value, n).over(partitionBy(keys).orderBy(order))``
-    but never puts a whole gauge in one task.
+    but never puts a whole gauge in one task: the edge set is repaired the
+    same way with each ``coarser`` bucket in turn, so the final plain
+    window per gauge sees at most ``2 * max(n)`` rows per coarsest bucket.
     """
-    df = with_bucket(df, ts_col, bucket)
+    bucket_col = BUCKET if _level == 0 else f"{BUCKET}{_level}"
+    if bucket_col not in df.columns:
+        micros = interval_micros(bucket)
+        b = F.floor(F.unix_micros(F.col(ts_col)) / micros)
+        df = df.withColumn(bucket_col, F.coalesce(b, F.lit(_LAST_BUCKET).cast("bigint")))
     depth = max(n for _, n in lags.values())
-    in_bucket = Window.partitionBy(*keys, BUCKET).orderBy(*order)
+    in_bucket = Window.partitionBy(*keys, bucket_col).orderBy(*order)
     whole_bucket = in_bucket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     base_cols = [c for c in df.columns if c not in lags]
+    pos, size = f"{_POS}{_level}", f"{_SIZE}{_level}"
     staged = df.select(
         *base_cols,
-        F.row_number().over(in_bucket).alias(_POS),
-        F.count(F.lit(1)).over(whole_bucket).alias(_SIZE),
+        F.row_number().over(in_bucket).alias(pos),
+        F.count(F.lit(1)).over(whole_bucket).alias(size),
         *[F.lag(value, n).over(in_bucket).alias(out) for out, (value, n) in lags.items()],
     )
     # Rows far enough from their bucket start: the in-bucket lag is the lag.
-    body = staged.filter(F.col(_POS) > depth)
+    body = staged.filter(F.col(pos) > depth)
     # Edge set: first and last `depth` rows of every bucket.  For a row among
     # the first `depth` of its bucket, all of its `depth` predecessors are
     # in the edge set and nothing else lies between them.
-    across = Window.partitionBy(*keys).orderBy(F.col(BUCKET), *order)
-    edge = (staged.filter((F.col(_POS) <= depth) | (F.col(_POS) > F.col(_SIZE) - depth))
-                  .select(*base_cols, _POS, _SIZE,
-                          *[F.lag(value, n).over(across).alias(out) for out, (value, n) in lags.items()])
-                  .filter(F.col(_POS) <= depth))
-    return body.unionByName(edge).drop(_POS, _SIZE)
+    edge_rows = (staged.filter((F.col(pos) <= depth) | (F.col(pos) > F.col(size) - depth))
+                 .drop(*lags))
+    if coarser:
+        repaired = ordered_lags(edge_rows, keys, order, lags, ts_col, coarser[0], coarser[1:], _level + 1)
+        repaired = repaired.drop(f"{BUCKET}{_level + 1}")
+    else:
+        across = Window.partitionBy(*keys).orderBy(F.col(bucket_col), *order)
+        repaired = edge_rows.select(
+            *edge_rows.columns, *[F.lag(value, n).over(across).alias(out) for out, (value, n) in lags.items()])
+    edge = repaired.filter(F.col(pos) <= depth)
+    return body.unionByName(edge).drop(pos, size)
 
 
 def _sort_cols(order: Sequence[Column | str]) -> list[Column]:

@@ -1,6 +1,6 @@
-"""SQL fragments shared by the reference queries of several jobs.
+"""SQL fragments shared by the oracle queries of several jobs.
 
-Reference queries are DuckDB SQL over the stored tables registered as
+Oracle queries are DuckDB SQL over the stored tables registered as
 views under their own names; tests compare each job with its query.
 """
 

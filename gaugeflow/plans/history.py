@@ -104,7 +104,7 @@ def build_p90_baseline_job(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(schemas.P90_BASELINE).parquet(path)
 
 
-# --- reference SQL (DuckDB, over tables registered as views under their names) ---------------
+# --- oracle SQL (DuckDB, over tables registered as views under their names) ------------------
 
 _USABLE = "flow_cfs IS NOT NULL AND NOT isnan(flow_cfs) AND flow_cfs NOT IN (-9999, -999999)"
 

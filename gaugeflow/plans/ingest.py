@@ -95,9 +95,19 @@ def refresh_rolling_store(old: DataFrame, iv_payloads: DataFrame, as_of: datetim
 
 
 def compact(readings: DataFrame, sentinels: Iterable[float] = defaults.FLOW_SENTINELS) -> DataFrame:
-    """The whole store with one row per gauge and instant, latest delivery, and its UTC date."""
-    return (rd.delivered_series(readings, sentinels)
-            .select(*READING_COLUMNS, "fetch_id", "ingested_at", tm.utc_date(TS).alias("obs_date")))
+    """The whole store with one row per gauge and instant, latest delivery, and its UTC date.
+
+    One shuffle, range-partitioned by ``(obs_date, site_no, timestamp_utc)``:
+    it groups the deliveries of each reading for de-duplication and leaves
+    each task with a contiguous, sorted slice of one or two dates, so the
+    date-partitioned write produces few, well-ordered files per date while
+    a busy date is still split over several tasks.
+    """
+    dated = rd.with_instant(readings).withColumn("obs_date", tm.utc_date(TS))
+    ranged = dated.repartitionByRange("obs_date", "site_no", TS)
+    latest = series.latest_delivery(ranged, keys=("obs_date", "site_no", TS))
+    return (rd.with_clean_flow(latest, sentinels)
+            .select(*READING_COLUMNS, "fetch_id", "ingested_at", "obs_date"))
 
 
 def regional_extract(iv_payloads: DataFrame, as_of: datetime, window: timedelta = defaults.RETENTION,
@@ -228,7 +238,7 @@ def regional_extract_job(spark: SparkSession, root: str, as_of: datetime = REFRE
     return extract
 
 
-# --- reference SQL (DuckDB, over tables registered as views under their names) ---------------
+# --- oracle SQL (DuckDB, over tables registered as views under their names) ------------------
 
 # Readings of every usable instantaneous-value response.
 INGEST_INSTANT_PAYLOADS_SQL = f"""

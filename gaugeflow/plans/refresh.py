@@ -103,7 +103,7 @@ def refresh_run_job(spark: SparkSession, root: str, as_of: datetime = ingest.REF
         run_log=read_table(spark, root, "refresh_log"))
 
 
-# --- reference SQL (DuckDB, over tables registered as views under their names) ---------------
+# --- oracle SQL (DuckDB, over tables registered as views under their names) ------------------
 
 # The snapshot of the store after one refresh at 2025-12-01 12:00 UTC (stored baseline present).
 REFRESH_RUN_SQL = site_snapshot_sql(f"({REFRESHED_STORE_ROWS_SQL})")

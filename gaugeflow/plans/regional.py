@@ -149,7 +149,7 @@ def daily_exceedance_counts_job(spark: SparkSession, root: str) -> DataFrame:
     return daily_exceedance_counts(_history(spark, root))
 
 
-# --- reference SQL (DuckDB, over tables registered as views under their names) ---------------
+# --- oracle SQL (DuckDB, over tables registered as views under their names) ------------------
 
 _CLEAN = ("CASE WHEN flow_cfs IS NULL OR isnan(flow_cfs) OR flow_cfs IN (-9999, -999999) THEN NULL "
           "ELSE flow_cfs END")

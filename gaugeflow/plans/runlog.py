@@ -28,7 +28,7 @@ def append_run_log_job(spark: SparkSession, root: str, as_of: datetime = RUN_AS_
     return spark.read.schema(schemas.RUN_LOG).parquet(path)
 
 
-# --- reference SQL (DuckDB, over tables registered as views under their names) ---------------
+# --- oracle SQL (DuckDB, over tables registered as views under their names) ------------------
 
 _RUN_TIME = ("CASE WHEN regexp_matches(timestamp_utc, '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
              "(\\.[0-9]{1,6})?$') THEN TRY_CAST(timestamp_utc || '+00' AS TIMESTAMPTZ) END")

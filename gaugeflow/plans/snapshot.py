@@ -205,7 +205,7 @@ def publish_snapshot_csv_job(spark: SparkSession, root: str) -> DataFrame:
     return files.read_csv(spark, path, schemas.SNAPSHOT)
 
 
-# --- reference SQL (DuckDB, over tables registered as views under their names) ---------------
+# --- oracle SQL (DuckDB, over tables registered as views under their names) ------------------
 
 def site_snapshot_sql(source: str = "gauge_readings") -> str:
     """The snapshot of a store relation: latest valid reading per gauge, changes, threshold comparison."""

@@ -164,7 +164,7 @@ def exceedance_episodes_job(spark: SparkSession, root: str) -> DataFrame:
     return exceedance_episodes(_readings(spark, root), read_table(spark, root, "p90_baseline"))
 
 
-# --- reference SQL (DuckDB, over tables registered as views under their names) ---------------
+# --- oracle SQL (DuckDB, over tables registered as views under their names) ------------------
 
 _CLEAN_FLOW = ("CASE WHEN flow_cfs IS NULL OR isnan(flow_cfs) OR flow_cfs IN (-9999, -999999) "
                "THEN NULL ELSE flow_cfs END")

@@ -31,12 +31,13 @@ def random_series(spark, seed: int, n: int = 600):
 
 
 @pytest.mark.parametrize("seed", [1, 2, 3])
-@pytest.mark.parametrize("bucket", ["1 minute", "10 minutes", "1 day"])
-def test_ordered_lags_match_plain_window(spark, seed, bucket):
+@pytest.mark.parametrize("bucket, coarser", [("1 minute", ("1 day",)), ("10 minutes", ()), ("1 day", ()),
+                                             ("1 minute", ("5 minutes", "1 hour", "1 day"))])
+def test_ordered_lags_match_plain_window(spark, seed, bucket, coarser):
     df = random_series(spark, seed)
     order = [F.col("timestamp_utc").asc_nulls_last(), F.col("seq").asc()]
     lags = {"l1": ("v", 1), "l5": ("v", 5), "l12": ("v", 12)}
-    got = series.ordered_lags(df, ["site_no"], order, lags, bucket=bucket).drop(series.BUCKET)
+    got = series.ordered_lags(df, ["site_no"], order, lags, bucket=bucket, coarser=coarser).drop(series.BUCKET)
     w = Window.partitionBy("site_no").orderBy(*order)
     want = df.select("*", *[F.lag(v, n).over(w).alias(o) for o, (v, n) in lags.items()])
     cols = ["site_no", "seq", "l1", "l5", "l12"]
