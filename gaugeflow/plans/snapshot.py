@@ -84,10 +84,15 @@ def map_layer(snapshot: DataFrame) -> DataFrame:
                     fl.flow_status("flow_cfs", "p90_flow_cfs").alias("status")))
 
 
+def _exact_mean(c: str) -> F.Column:
+    """Mean of a coordinate from an exact decimal sum (independent of summation order); NULLs left out."""
+    return (F.sum(F.col(c).cast("decimal(38,12)")) / F.count(c)).cast("double")
+
+
 def map_center(layer: DataFrame) -> DataFrame:
     """Plain mean latitude and longitude of the map layer's gauges."""
-    return layer.agg(F.avg("latitude").alias("center_latitude"),
-                     F.avg("longitude").alias("center_longitude"))
+    return layer.agg(_exact_mean("latitude").alias("center_latitude"),
+                     _exact_mean("longitude").alias("center_longitude"))
 
 
 def rising_high_sites(snapshot: DataFrame) -> DataFrame:
@@ -144,6 +149,28 @@ def site_detail(requests: DataFrame, readings: DataFrame, snapshot: DataFrame,
                        "p90_flow_cfs", "status")
 
 
+def seasonal_flow_rank(snapshot: DataFrame, daily: DataFrame,
+                       sentinels: Iterable[float] = defaults.FLOW_SENTINELS) -> DataFrame:
+    """How unusual each gauge's latest flow is for the day of the year.
+
+    ``history_values`` counts the gauge's measured daily values on the
+    snapshot's day of year (all names and years); ``rank`` is the share of
+    them at or below the latest flow (NULL without history).  The snapshot
+    has one row per gauge, so the join is a broadcast at run time and the
+    history is aggregated map-side per gauge.
+    """
+    values = bl.seasonal_values(daily, sentinels).select("site_no", "day_of_year", F.col("flow_cfs").alias("_v"))
+    latest = snapshot.select("site_no", "day_of_year", "flow_cfs")
+    counted = (values.join(latest, ["site_no", "day_of_year"])
+               .groupBy("site_no")
+               .agg(F.count(F.lit(1)).alias("history_values"),
+                    F.count(F.when(F.col("_v") <= F.col("flow_cfs"), 1)).alias("_below")))
+    return (latest.join(counted, "site_no", "left")
+            .select("site_no", "day_of_year", "flow_cfs",
+                    F.coalesce("history_values", F.lit(0)).cast("bigint").alias("history_values"),
+                    (F.col("_below") / F.col("history_values")).alias("rank")))
+
+
 # --- jobs over a folder of tables ------------------------------------------------------------
 
 def _inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -192,6 +219,10 @@ def snapshot_labels_job(spark: SparkSession, root: str) -> DataFrame:
     return snapshot_labels(_snapshot(spark, root))
 
 
+def seasonal_flow_rank_job(spark: SparkSession, root: str) -> DataFrame:
+    return seasonal_flow_rank(_snapshot(spark, root), read_table(spark, root, "daily_flows"))
+
+
 def site_detail_job(spark: SparkSession, root: str) -> DataFrame:
     readings, baseline = _inputs(spark, root)
     requests = read_table(spark, root, "site_requests")
@@ -258,7 +289,8 @@ FROM ({SITE_SNAPSHOT_SQL}) WHERE flow_cfs >= 0
 
 # Mean position of the map layer.
 MAP_CENTER_SQL = f"""
-SELECT avg(latitude) AS center_latitude, avg(longitude) AS center_longitude
+SELECT CAST(sum(CAST(latitude AS DECIMAL(38, 12))) / count(latitude) AS DOUBLE) AS center_latitude,
+       CAST(sum(CAST(longitude AS DECIMAL(38, 12))) / count(longitude) AS DOUBLE) AS center_longitude
 FROM ({SITE_SNAPSHOT_SQL}) WHERE flow_cfs >= 0
 """
 
@@ -310,3 +342,14 @@ FROM site_requests r JOIN snap s ON r.site_no = s.site_no
 JOIN d ON d.site_no = r.site_no AND d.timestamp_utc >= d.newest - INTERVAL 6 HOUR
 WHERE r.action = 'detail'
 """
+
+# How unusual each snapshot gauge's latest flow is against its history for the same day of year.
+SEASONAL_FLOW_RANK_SQL = f"""
+WITH s AS ({SITE_SNAPSHOT_SQL}),
+h AS (SELECT site_no, CAST(dayofyear(date) AS INTEGER) AS day_of_year, flow_cfs AS v FROM daily_flows
+      WHERE flow_cfs IS NOT NULL AND NOT isnan(flow_cfs) AND flow_cfs NOT IN (-9999, -999999))
+SELECT s.site_no, s.day_of_year, s.flow_cfs, count(h.v) AS history_values,
+       CASE WHEN count(h.v) > 0 THEN count(h.v) FILTER (WHERE h.v <= s.flow_cfs) / count(h.v) END AS rank
+FROM s LEFT JOIN h ON s.site_no = h.site_no AND s.day_of_year = h.day_of_year
+GROUP BY s.site_no, s.day_of_year, s.flow_cfs
+"""

@@ -53,6 +53,24 @@ def exceedance_episodes(readings: DataFrame, baseline: DataFrame,
             .drop("_episode"))
 
 
+def daily_means_from_readings(readings: DataFrame,
+                              sentinels: Iterable[float] = defaults.FLOW_SENTINELS) -> DataFrame:
+    """Per gauge and UTC date, the store's own daily values from its delivered readings.
+
+    Mean, minimum and maximum of the valid flows and how many readings stand
+    behind them, comparable with the daily-value service's daily means.  A
+    grouped aggregate, partially aggregated before its shuffle; the mean
+    comes from an exact decimal sum, so it does not depend on the order in
+    which partial sums are combined.
+    """
+    valid = rd.delivered_series(readings, sentinels).filter(F.col("flow_cfs").isNotNull())
+    return (valid.groupBy("site_no", tm.utc_date(TS).alias("date"))
+            .agg(F.count(F.lit(1)).alias("readings"),
+                 (F.sum(F.col("flow_cfs").cast("decimal(38,9)")) / F.count(F.lit(1))).cast("double")
+                 .alias("mean_flow_cfs"),
+                 F.min("flow_cfs").alias("min_flow_cfs"), F.max("flow_cfs").alias("max_flow_cfs")))
+
+
 # --- jobs over a folder of tables ------------------------------------------------------------
 
 def _readings(spark: SparkSession, root: str) -> DataFrame:
@@ -160,6 +178,10 @@ def unmatched_requests_job(spark: SparkSession, root: str) -> DataFrame:
     return audit.unmatched_requests(read_table(spark, root, "site_requests"), readings)
 
 
+def daily_means_from_readings_job(spark: SparkSession, root: str) -> DataFrame:
+    return daily_means_from_readings(_readings(spark, root))
+
+
 def exceedance_episodes_job(spark: SparkSession, root: str) -> DataFrame:
     return exceedance_episodes(_readings(spark, root), read_table(spark, root, "p90_baseline"))
 
@@ -381,3 +403,10 @@ SELECT site_no, min(timestamp_utc) AS start_utc, max(timestamp_utc) AS end_utc,
 FROM g GROUP BY site_no, island
 """
 
+
+# Daily mean, minimum and maximum of each gauge's delivered valid flows per UTC date.
+DAILY_MEANS_FROM_READINGS_SQL = f"""
+SELECT site_no, CAST(timestamp_utc AT TIME ZONE 'UTC' AS DATE) AS date, count(*) AS readings,
+       CAST(sum(CAST(flow_cfs AS DECIMAL(38, 9))) / count(*) AS DOUBLE) AS mean_flow_cfs, min(flow_cfs) AS min_flow_cfs, max(flow_cfs) AS max_flow_cfs
+FROM ({DELIVERED_SERIES_SQL}) WHERE flow_cfs IS NOT NULL GROUP BY 1, 2
+"""
