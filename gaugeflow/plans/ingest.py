@@ -79,21 +79,28 @@ def merge_store(old: DataFrame, new: DataFrame, as_of: datetime,
     return latest.select(*READING_COLUMNS, "fetch_id", "ingested_at")
 
 
-def refresh_rolling_store(old: DataFrame, iv_payloads: DataFrame, as_of: datetime,
+def refresh_from_readings(old: DataFrame, new: DataFrame, as_of: datetime,
                           retention: timedelta = defaults.RETENTION,
                           sentinels: Iterable[float] = defaults.FLOW_SENTINELS) -> DataFrame:
-    """The refreshed store (store columns) from the current store and landed responses.
+    """The refreshed store from the current store and already flattened new readings.
 
     An empty new batch leaves the store as it is: cleaned, untrimmed,
     not de-duplicated.  The emptiness test is one small Spark job.
     """
-    new = ingest_readings(iv_payloads, sentinels, keep=("fetch_id", "fetched_at"))
     if new.isEmpty():
         return rd.with_clean_flow(rd.with_instant(old), sentinels).select(
             *READING_COLUMNS, "fetch_id", "ingested_at")
     return merge_store(old, new, as_of, retention, sentinels)
 
 
+def refresh_rolling_store(old: DataFrame, iv_payloads: DataFrame, as_of: datetime,
+                          retention: timedelta = defaults.RETENTION,
+                          sentinels: Iterable[float] = defaults.FLOW_SENTINELS) -> DataFrame:
+    """The refreshed store (store columns) from the current store and landed responses."""
+    new = ingest_readings(iv_payloads, sentinels, keep=("fetch_id", "fetched_at"))
+    return refresh_from_readings(old, new, as_of, retention, sentinels)
+
+
 def compact(readings: DataFrame, sentinels: Iterable[float] = defaults.FLOW_SENTINELS) -> DataFrame:
     """The whole store with one row per gauge and instant, latest delivery, and its UTC date.
 
@@ -133,23 +140,36 @@ def _count_rows(metric: str, df: DataFrame, cond=None, region: str = "all") -> D
         F.lit(metric).alias("metric"), F.lit(region).alias("region"), "value")
 
 
+def _counts(df: DataFrame, named: dict[tuple[str, str], object]) -> DataFrame:
+    """One pass over ``df`` counting rows per condition, unpivoted to ``(metric, region, value)``."""
+    aggs = [(F.count(F.lit(1)) if cond is None else F.count(F.when(cond, 1))).cast("bigint").alias(f"c{i}")
+            for i, cond in enumerate(named.values())]
+    one_row = df.agg(*aggs)
+    pairs = ", ".join(f"'{m}', '{r}', c{i}" for i, (m, r) in enumerate(named))
+    return one_row.selectExpr(f"stack({len(named)}, {pairs}) AS (metric, region, value)")
+
+
 def ingest_metrics(iv_payloads: DataFrame, store: DataFrame, baseline: DataFrame,
-                   split: float = defaults.NORTH_SOUTH_SPLIT) -> DataFrame:
-    """Row counts of one refresh, one row per ``(metric, region)``; zero counts keep their row."""
-    readings = ingest_readings(iv_payloads)
-    parsed = payloads.parse_bodies(iv_payloads)
+                   split: float = defaults.NORTH_SOUTH_SPLIT, readings: DataFrame | None = None) -> DataFrame:
+    """Row counts of one refresh, one row per ``(metric, region)``; zero counts keep their row.
+
+    One aggregate pass per table.  ``readings`` are the flattened new
+    readings when the caller already has them (otherwise the responses are
+    flattened here).
+    """
+    if readings is None:
+        readings = ingest_readings(iv_payloads)
     region = fl.latitude_region("latitude", split)
     parts = [
-        _count_rows("responses", iv_payloads),
-        _count_rows("usable_responses", parsed, payloads.is_usable()),
-        _count_rows("readings", readings),
-        _count_rows("readings_with_flow", readings, F.col("flow_cfs").isNotNull()),
-        _count_rows("store_rows", store),
-        _count_rows("store_rows", store, region == "north", "north"),
-        _count_rows("store_rows", store, region == "south", "south"),
-        _count_rows("baseline_rows", baseline),
-        _count_rows("baseline_rows", baseline, F.col("north_south") == "north", "north"),
-        _count_rows("baseline_rows", baseline, F.col("north_south") == "south", "south"),
+        _counts(payloads.parse_bodies(iv_payloads),
+                {("responses", "all"): None, ("usable_responses", "all"): payloads.is_usable()}),
+        _counts(readings, {("readings", "all"): None,
+                           ("readings_with_flow", "all"): F.col("flow_cfs").isNotNull()}),
+        _counts(store, {("store_rows", "all"): None, ("store_rows", "north"): region == "north",
+                        ("store_rows", "south"): region == "south"}),
+        _counts(baseline, {("baseline_rows", "all"): None,
+                           ("baseline_rows", "north"): F.col("north_south") == "north",
+                           ("baseline_rows", "south"): F.col("north_south") == "south"}),
         (baseline.filter(~F.col("north_south").isin("north", "south") | F.col("north_south").isNull())
          .groupBy(F.col("north_south").alias("region")).agg(F.count(F.lit(1)).alias("value"))
          .select(F.lit("baseline_rows").alias("metric"), "region", "value")),

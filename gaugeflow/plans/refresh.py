@@ -57,7 +57,12 @@ def refresh(spark: SparkSession, warehouse: Warehouse, iv_payloads: DataFrame, a
 
     quarantined = payloads.payload_quarantine(iv_payloads)
     versions.publish(quarantined, warehouse.table("quarantine"))
-    new_store = ingest.refresh_rolling_store(old_store, iv_payloads, as_of, retention)
+    # Flatten the landed responses once; the written readings table cuts the lineage, so the
+    # JSON bodies are not parsed again by the merge and the metrics.
+    flat = ingest.ingest_readings(iv_payloads, keep=("fetch_id", "fetched_at"))
+    readings_path = ingest.write_readings(flat, warehouse.table("readings"))
+    new = spark.read.parquet(readings_path).select(*flat.columns)
+    new_store = ingest.refresh_from_readings(old_store, new, as_of, retention)
     store_path = versions.publish(new_store, warehouse.table("store"))
     published_store = spark.read.schema(schemas.GAUGE_READINGS).parquet(store_path)
 
@@ -75,7 +80,7 @@ def refresh(spark: SparkSession, warehouse: Warehouse, iv_payloads: DataFrame, a
     snapshot_path = versions.publish(site_snapshot(published_store, current_baseline), warehouse.table("snapshot"))
     snapshot = spark.read.schema(schemas.SNAPSHOT).parquet(snapshot_path)
 
-    metrics = ingest.ingest_metrics(iv_payloads, published_store, current_baseline)
+    metrics = ingest.ingest_metrics(iv_payloads, published_store, current_baseline, readings=new)
     metrics.select(F.lit(as_of).alias("run_time"), "metric", "region", "value").write.mode("append") \
         .parquet(warehouse.table("metrics"))
 

@@ -18,10 +18,10 @@ from collections.abc import Callable, Iterable
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gaugeflow import defaults, schemas, session
+from gaugeflow.functions import time as tm
 from gaugeflow.plans import ingest
 from gaugeflow.plans.snapshot import site_snapshot
 from gaugeflow.sources import payloads, versions
@@ -62,7 +62,7 @@ def stream_readings(spark: SparkSession, landing_dir: str, readings_dir: str, qu
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         flat = ingest.ingest_readings(batch, sentinels)
-        flat.withColumn("obs_date", F.to_date(F.col("timestamp_utc"))).write.mode("overwrite") \
+        flat.withColumn("obs_date", tm.utc_date("timestamp_utc")).write.mode("overwrite") \
             .partitionBy("obs_date").parquet(_batch_path(readings_dir, batch_id))
         payloads.payload_quarantine(batch).write.mode("overwrite").parquet(_batch_path(quarantine_dir, batch_id))
 
@@ -104,13 +104,16 @@ def stream_rolling_store(spark: SparkSession, landing_dir: str, initial_store: D
     store is republished after each increment as well.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = ingest.ingest_readings(batch, sentinels, keep=("fetch_id", "fetched_at"))
-        if new.isEmpty():
-            return
-        current = _store_version(spark, store_dir, batch_id)
-        old = initial_store if current is None else current
-        merged = ingest.merge_store(old, new, as_of, retention, sentinels)
-        path = _publish_batch_version(merged, store_dir, batch_id)
+        new = ingest.ingest_readings(batch, sentinels, keep=("fetch_id", "fetched_at")).persist()
+        try:
+            if new.isEmpty():
+                return
+            current = _store_version(spark, store_dir, batch_id)
+            old = initial_store if current is None else current
+            merged = ingest.merge_store(old, new, as_of, retention, sentinels)
+            path = _publish_batch_version(merged, store_dir, batch_id)
+        finally:
+            new.unpersist()
         if baseline is not None and snapshot_dir is not None:
             store = spark.read.schema(schemas.GAUGE_READINGS).parquet(path)
             _publish_batch_version(site_snapshot(store, baseline), snapshot_dir, batch_id)
