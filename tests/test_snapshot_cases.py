@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-import pytest
-
 from gaugeflow import schemas
 from gaugeflow.plans import regional, snapshot
 from gaugeflow.sources import files
