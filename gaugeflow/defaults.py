@@ -60,3 +60,18 @@ FEED = {"stateCd": "VA", "parameterCd": "00060", "siteType": "ST", "siteStatus":
 # rate, not by the size of the store, so a gauge holding a large share of
 # all rows is still spread over many tasks.
 SERIES_BUCKET = "1 hour"
+
+# Optional: with a number here, a gauge averaging more readings than that
+# per bucket gets narrower buckets (the bucket halved until it fits), so
+# even a gauge reporting many times a second is cut into task-sized
+# slices.  It costs one extra aggregate over (site_no, timestamp_utc) per
+# ordered job, so it is off by default: an hour of one gauge's readings is
+# small for any real reporting rate.  At most BUSY_GAUGE_LIMIT gauges are
+# narrowed per job (the busiest); the others keep the default bucket.
+# Widths change only how work is split, never a result.
+BUCKET_ROWS = None
+BUSY_GAUGE_LIMIT = 10_000
+
+# Coarser buckets, as multiples of a gauge's bucket, used to repair lags
+# that cross bucket edges (a day and thirty days for hour buckets).
+EDGE_LEVELS = (24, 720)

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from gaugeflow import defaults
 
 BUCKET = "_bucket"
+WIDTH = "_width"
 _POS = "_pos"
 _SIZE = "_size"
 _LAST_BUCKET = 2**62  # bucket of rows without an instant; sorts after all others
@@ -42,13 +43,54 @@ def interval_micros(interval: str) -> int:
     return int(float(amount) * scale)
 
 
-def with_bucket(df: DataFrame, ts_col: str = "timestamp_utc", bucket: str = defaults.SERIES_BUCKET) -> DataFrame:
-    """Add the time bucket of each row; rows without an instant share the last bucket."""
+def with_widths(df: DataFrame, keys: Sequence[str], ts_col: str = "timestamp_utc",
+                bucket: str = defaults.SERIES_BUCKET, bucket_rows: int = 20_000,
+                limit: int = defaults.BUSY_GAUGE_LIMIT) -> DataFrame:
+    """Add each row's bucket width in microseconds: the default, or narrower for a busy gauge.
+
+    A gauge's average rows per default bucket is ``rows * width / span``
+    (one small aggregate over the key and instant columns).  Gauges above
+    ``bucket_rows`` get the default width halved until they fit.  The table
+    of busy gauges is cut to the ``limit`` busiest, which bounds what is
+    broadcast; any others keep the default width, which only leaves their
+    tasks larger.
+    """
+    if WIDTH in df.columns:
+        return df
+    base = interval_micros(bucket)
+    ts = F.col(ts_col)
+    stats = (df.filter(ts.isNotNull()).groupBy(*keys)
+             .agg(F.count(F.lit(1)).alias("_n"), F.min(ts).alias("_lo"), F.max(ts).alias("_hi")))
+    span = F.unix_micros("_hi") - F.unix_micros("_lo") + F.lit(base)
+    per_bucket = F.col("_n") * F.lit(base) / span
+    halvings = F.ceil(F.log2(per_bucket / F.lit(bucket_rows)))
+    busy = (stats.withColumn("_per_bucket", per_bucket).filter(F.col("_per_bucket") > bucket_rows)
+            .select(*keys, "_per_bucket",
+                    F.greatest(F.lit(1), F.floor(F.lit(base) / F.pow(F.lit(2), halvings))).cast("bigint")
+                    .alias("_narrow"))
+            .orderBy(F.col("_per_bucket").desc()).limit(limit).drop("_per_bucket"))
+    return (df.join(F.broadcast(busy), list(keys), "left")
+            .withColumn(WIDTH, F.coalesce(F.col("_narrow"), F.lit(base).cast("bigint"))).drop("_narrow"))
+
+
+def with_bucket(df: DataFrame, ts_col: str = "timestamp_utc", bucket: str = defaults.SERIES_BUCKET,
+                keys: Sequence[str] | None = None, bucket_rows: int | None = None) -> DataFrame:
+    """Add the time bucket of each row; rows without an instant share the last bucket.
+
+    With ``keys`` and a row target (``bucket_rows``, else
+    ``defaults.BUCKET_ROWS`` read at call time) the width adapts per gauge
+    (see :func:`with_widths`); otherwise every row uses ``bucket``.
+    """
     if BUCKET in df.columns:
         return df
-    micros = interval_micros(bucket)
-    b = F.floor(F.unix_micros(F.col(ts_col)) / micros)
-    return df.withColumn(BUCKET, F.coalesce(b, F.lit(_LAST_BUCKET).cast("bigint")))
+    if bucket_rows is None:
+        bucket_rows = defaults.BUCKET_ROWS
+    if keys and bucket_rows:
+        df = with_widths(df, keys, ts_col, bucket, bucket_rows)
+    else:
+        df = df.withColumn(WIDTH, F.lit(interval_micros(bucket)).cast("bigint"))
+    b = F.floor(F.unix_micros(F.col(ts_col)) / F.col(WIDTH))
+    return df.withColumn(BUCKET, F.coalesce(b, F.lit(_LAST_BUCKET).cast("bigint"))).drop(WIDTH)
 
 
 def delivery_order() -> list[Column]:
@@ -77,7 +119,7 @@ def latest_delivery(df: DataFrame, keys: Sequence[str] = ("site_no", "timestamp_
         newest_first = delivery_order()
     parts = list(keys)
     if co_bucket:
-        df = with_bucket(df, ts_col, bucket).repartition(F.col(keys[0]), F.col(BUCKET))
+        df = with_bucket(df, ts_col, bucket, keys=[keys[0]]).repartition(F.col(keys[0]), F.col(BUCKET))
         parts = [keys[0], BUCKET, *keys[1:]]
     w = Window.partitionBy(*parts).orderBy(*newest_first)
     return df.withColumn("_delivery", F.row_number().over(w)).filter("_delivery = 1").drop("_delivery")
@@ -85,21 +127,28 @@ def latest_delivery(df: DataFrame, keys: Sequence[str] = ("site_no", "timestamp_
 
 def ordered_lags(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
                  lags: Mapping[str, tuple[str, int]], ts_col: str = "timestamp_utc",
-                 bucket: str = defaults.SERIES_BUCKET,
-                 coarser: Sequence[str] = ("1 day", "30 days"), _level: int = 0) -> DataFrame:
+                 bucket: str = defaults.SERIES_BUCKET, coarser: Sequence[int] = defaults.EDGE_LEVELS,
+                 bucket_rows: int | None = None, _level: int = 0) -> DataFrame:
     """Add ``out = lag(value, n)`` per ``keys`` in ``order``, for each ``out: (value, n)``.
 
     ``order`` must start with ``ts_col`` (rows without an instant sort
     last).  Equivalent to ``F.lag(value, n).over(partitionBy(keys).orderBy(order))``
-    but never puts a whole gauge in one task: the edge set is repaired the
-    same way with each ``coarser`` bucket in turn, so the final plain
-    window per gauge sees at most ``2 * max(n)`` rows per coarsest bucket.
+    but never puts a whole gauge in one task.  The edge set is repaired the
+    same way with buckets ``coarser[0]``, ``coarser[1]``, ... times wider,
+    so the final plain window per gauge sees at most ``2 * max(n)`` rows
+    per coarsest bucket.
     """
-    bucket_col = BUCKET if _level == 0 else f"{BUCKET}{_level}"
-    if bucket_col not in df.columns:
-        micros = interval_micros(bucket)
-        b = F.floor(F.unix_micros(F.col(ts_col)) / micros)
-        df = df.withColumn(bucket_col, F.coalesce(b, F.lit(_LAST_BUCKET).cast("bigint")))
+    if _level == 0:
+        df = with_bucket(df, ts_col, bucket, keys=keys, bucket_rows=bucket_rows)
+        bucket_col = BUCKET
+    else:
+        # A coarser bucket is a run of whole level-0 buckets: floor(bucket / factor) is the
+        # bucket of width `factor` times the gauge's own width.
+        bucket_col = f"{BUCKET}{_level}"
+        last = F.lit(_LAST_BUCKET).cast("bigint")
+        df = df.withColumn(bucket_col, F.when(F.col(BUCKET) == last, last)
+                           .otherwise(F.floor(F.col(BUCKET) / F.lit(coarser[0]))))
+        coarser = list(coarser[1:])
     depth = max(n for _, n in lags.values())
     in_bucket = Window.partitionBy(*keys, bucket_col).orderBy(*order)
     whole_bucket = in_bucket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -119,7 +168,7 @@ def ordered_lags(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     edge_rows = (staged.filter((F.col(pos) <= depth) | (F.col(pos) > F.col(size) - depth))
                  .drop(*lags))
     if coarser:
-        repaired = ordered_lags(edge_rows, keys, order, lags, ts_col, coarser[0], coarser[1:], _level + 1)
+        repaired = ordered_lags(edge_rows, keys, order, lags, ts_col, bucket, coarser, bucket_rows, _level + 1)
         repaired = repaired.drop(f"{BUCKET}{_level + 1}")
     else:
         across = Window.partitionBy(*keys).orderBy(F.col(bucket_col), *order)
@@ -148,7 +197,7 @@ def running_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[Column
     if bucket_expr is not None:
         df = df.withColumn(BUCKET, bucket_expr)
     else:
-        df = with_bucket(df, ts_col, bucket)
+        df = with_bucket(df, ts_col, bucket, keys=keys)
     agg = {"sum": F.sum, "max": F.max}[how]
     df = df.withColumn("_v", value)
     upto = Window.currentRow if include_current else -1
@@ -194,7 +243,7 @@ def carry_forward(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
     carried into a bucket comes from the bucket table (one row per gauge
     and bucket), so no gauge is processed in one task.
     """
-    df = with_bucket(df, ts_col, bucket)
+    df = with_bucket(df, ts_col, bucket, keys=keys)
     order = [F.col(c).asc() for c in order_cols]
     running = (Window.partitionBy(*keys, BUCKET).orderBy(*order)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))

@@ -32,3 +32,16 @@ def test_hot_gauge_is_split_across_partitions(spark):
         assert max(r["count"] for r in hot) / total < 0.5
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
+def test_snapshot_with_narrowed_buckets_is_unchanged(spark, data_dir, monkeypatch):
+    from gaugeflow import defaults
+    from gaugeflow.plans import snapshot
+
+    from .conftest import duck_rows, rows_of
+
+    root = f"{data_dir}/sf0.01"
+    monkeypatch.setattr(defaults, "BUCKET_ROWS", 5)
+    narrowed = snapshot.site_snapshot_job(spark, root)
+    expected, _ = duck_rows(root, snapshot.SITE_SNAPSHOT_SQL)
+    assert rows_of(narrowed) == expected
