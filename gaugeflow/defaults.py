@@ -73,5 +73,8 @@ BUCKET_ROWS = None
 BUSY_GAUGE_LIMIT = 10_000
 
 # Coarser buckets, as multiples of a gauge's bucket, used to repair lags
-# that cross bucket edges (a day and thirty days for hour buckets).
-EDGE_LEVELS = (24, 720)
+# that cross bucket edges: a day for hour buckets.  The last repair is a
+# plain window over at most 2 x (largest lag) rows per gauge and day,
+# which stays small for years of readings; add 720 (thirty days) for
+# decades-long series.
+EDGE_LEVELS = (24,)
