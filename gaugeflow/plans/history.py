@@ -66,8 +66,16 @@ def _daily(spark: SparkSession, root: str) -> DataFrame:
 
 
 def flatten_daily_payloads_job(spark: SparkSession, root: str) -> DataFrame:
+    """Flatten the landed daily responses; points read and dropped go to the metrics table."""
     session.prepare(spark)
-    return payloads.flatten_daily(read_table(spark, root, "dv_payloads"), observe_as="flatten_daily")
+    landed = read_table(spark, root, "dv_payloads")
+    points = payloads.flatten_daily_points(landed).withColumn("_flow", fl.parse_flow("_raw"))
+    counts = points.agg(F.count(F.lit(1)).alias("read"), F.count(F.when(F.col("_flow").isNull(), 1)).alias("dropped"))
+    stamped = counts.selectExpr("stack(2, 'daily_points_read', 'all', read, 'daily_points_dropped', 'all', dropped) "
+                                "AS (metric, region, value)")
+    stamped.select(F.current_timestamp().alias("run_time"), "metric", "region", "value").write.mode("append") \
+        .parquet(session.work_dir(spark, "metrics"))
+    return payloads.flatten_daily(landed)
 
 
 def seasonal_p90_job(spark: SparkSession, root: str) -> DataFrame:

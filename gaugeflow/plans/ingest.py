@@ -253,8 +253,8 @@ def regional_extract_job(spark: SparkSession, root: str, as_of: datetime = REFRE
     """Extract the last 24 hours and write one headed CSV output per region."""
     _prepared(spark)
     extract = regional_extract(read_table(spark, root, "iv_payloads"), as_of)
-    path = session.run_dir(spark, "regional_extract")
-    files.write_by_region(extract, path)
+    if not extract.isEmpty():
+        files.write_by_region(extract, session.run_dir(spark, "regional_extract"))
     return extract
 
 

@@ -52,7 +52,11 @@ def site_snapshot(readings: DataFrame, baseline: DataFrame, lags: Mapping[str, i
     threshold is the chosen baseline row for the reading's UTC day of
     year; thresholds <= 0 are blanked together with the ratio.
     """
-    changed = changes_series(readings, lags, sentinels, bucket)
+    return snapshot_from_changes(changes_series(readings, lags, sentinels, bucket), baseline)
+
+
+def snapshot_from_changes(changed: DataFrame, baseline: DataFrame) -> DataFrame:
+    """The snapshot from a delivered series that already carries its rates of change."""
     latest = series.latest_row(changed.filter(F.col("flow_cfs").isNotNull()), ["site_no"],
                                [F.col("timestamp_utc").desc()])
     latest = latest.withColumn("day_of_year", tm.day_of_year("timestamp_utc"))
@@ -123,15 +127,17 @@ def snapshot_labels(snapshot: DataFrame) -> DataFrame:
     )
 
 
-def site_detail(requests: DataFrame, readings: DataFrame, snapshot: DataFrame,
-                window: timedelta = defaults.DETAIL_WINDOW,
-                sentinels: Iterable[float] = defaults.FLOW_SENTINELS) -> DataFrame:
+def site_detail(requests: DataFrame, deliveries: DataFrame, snapshot: DataFrame,
+                window: timedelta = defaults.DETAIL_WINDOW) -> DataFrame:
     """Detail-page rows for every ``detail`` request naming a snapshot gauge.
 
-    The gauge's delivered readings within ``window`` of its own newest
-    reading, with wall-clock time in the viewer's zone and the snapshot's
-    changes, threshold and status.  The window is computed once per gauge
-    for the requested gauges only, then fanned out to requests.
+    ``deliveries`` is the delivered series (one row per gauge and instant,
+    flows cleaned), e.g. the one the snapshot was computed from, so both
+    share one shuffle of the store.  Rows are the gauge's readings within
+    ``window`` of its own newest reading, with wall-clock time in the
+    viewer's zone and the snapshot's changes, threshold and status.  The
+    window is computed once per requested gauge, then fanned out to
+    requests.
     """
     wanted = (requests.filter(F.col("action") == "detail")
               .select("request_id", "site_no", "tz_name"))
@@ -140,7 +146,7 @@ def site_detail(requests: DataFrame, readings: DataFrame, snapshot: DataFrame,
                            fl.flow_status("flow_cfs", "p90_flow_cfs", defaults.STATUS_NORMAL_DETAIL)
                            .alias("status"))
     asked = wanted.select("site_no").distinct().join(snap.select("site_no"), "site_no")
-    recent = rd.trailing_window(rd.delivered_series(rd.site_series(readings, asked), sentinels), window)
+    recent = rd.trailing_window(rd.site_series(deliveries, asked), window)
     rows = (wanted.join(snap, "site_no")
             .join(recent.select("site_no", "site_name", "timestamp_utc", "flow_cfs"), "site_no"))
     return rows.select("request_id", "site_no", "site_name", "timestamp_utc",
@@ -226,7 +232,8 @@ def seasonal_flow_rank_job(spark: SparkSession, root: str) -> DataFrame:
 def site_detail_job(spark: SparkSession, root: str) -> DataFrame:
     readings, baseline = _inputs(spark, root)
     requests = read_table(spark, root, "site_requests")
-    return site_detail(requests, readings, site_snapshot(readings, baseline))
+    changed = changes_series(readings)
+    return site_detail(requests, changed, snapshot_from_changes(changed, baseline))
 
 
 def publish_snapshot_csv_job(spark: SparkSession, root: str) -> DataFrame:
