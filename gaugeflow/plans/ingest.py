@@ -170,9 +170,10 @@ def ingest_metrics(iv_payloads: DataFrame, store: DataFrame, baseline: DataFrame
         _counts(baseline, {("baseline_rows", "all"): None,
                            ("baseline_rows", "north"): F.col("north_south") == "north",
                            ("baseline_rows", "south"): F.col("north_south") == "south"}),
-        (baseline.filter(~F.col("north_south").isin("north", "south") | F.col("north_south").isNull())
-         .groupBy(F.col("north_south").alias("region")).agg(F.count(F.lit(1)).alias("value"))
-         .select(F.lit("baseline_rows").alias("metric"), "region", "value")),
+        (audit.row_counts(baseline.filter(~F.col("north_south").isin("north", "south")
+                                          | F.col("north_south").isNull()), by=("north_south",))
+         .select(F.lit("baseline_rows").alias("metric"), F.col("north_south").alias("region"),
+                 F.col("count").alias("value"))),
     ]
     out = parts[0]
     for part in parts[1:]:
@@ -180,6 +181,11 @@ def ingest_metrics(iv_payloads: DataFrame, store: DataFrame, baseline: DataFrame
     return out
 
 
+def read_metrics(spark: SparkSession) -> DataFrame:
+    """Everything appended to the shared metrics table so far."""
+    return spark.read.schema(METRICS_SCHEMA).parquet(session.work_dir(spark, "metrics"))
+
+
 def append_metrics(spark: SparkSession, metrics: DataFrame, run_time: datetime) -> DataFrame:
     """Append metrics to the shared metrics table with the run time; returns what was appended."""
     stamped = metrics.select(F.lit(run_time).alias("run_time"), "metric", "region", "value")

@@ -52,3 +52,18 @@ def test_results_ignore_input_order(spark, data_dir):
     straight = sorted(snapshot.site_snapshot(readings, baseline).collect())
     shuffled = readings.orderBy(F.rand(7)).repartition(5)
     assert sorted(snapshot.site_snapshot(shuffled, baseline.repartition(3)).collect()) == straight
+
+
+def test_metrics_are_appended_with_run_time(spark, data_dir):
+    before = ingest.read_metrics(spark).count() if _has_metrics(spark) else 0
+    counts = ingest.ingest_metrics_job(spark, f"{data_dir}/sf0.01").collect()
+    after = ingest.read_metrics(spark)
+    assert after.count() == before + len(counts)
+    assert after.filter(F.col("run_time").isNull()).count() == 0
+
+
+def _has_metrics(spark) -> bool:
+    import os
+
+    path = session.work_dir(spark, "metrics")
+    return any(name.endswith(".parquet") for name in os.listdir(path.replace("file:", "")))
