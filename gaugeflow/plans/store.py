@@ -30,47 +30,25 @@ def exceedance_episodes(readings: DataFrame, baseline: DataFrame,
                         bucket: str = defaults.SERIES_BUCKET) -> DataFrame:
     """Each gauge's maximal runs of consecutive valid readings at or above its threshold.
 
-    Gaps and islands on the bucketed series: a high reading whose previous
-    valid reading is not high starts an episode; a running count of starts
-    numbers the episodes; a grouped aggregate (partial before its shuffle)
-    gives start, end, length and peak ratio.
+    Gaps and islands on the bucketed series: the running count of readings
+    that are *not* high is the same for every reading of one run of high
+    readings and differs between runs, so it numbers the episodes.  A
+    grouped aggregate (partial before its shuffle) then gives start, end,
+    length and peak ratio.
     """
     valid = (rd.delivered_series(readings, sentinels, co_bucket=True, bucket=bucket)
              .filter(F.col("flow_cfs").isNotNull())
              .withColumn("day_of_year", tm.day_of_year(TS)))
     chosen = bl.choose_baseline(baseline).select("site_no", "day_of_year", "p90_flow_cfs")
     compared = bl.compare_to_threshold(valid.join(chosen, ["site_no", "day_of_year"], "left"), "positive")
-    flagged = compared.withColumn("_high", F.col("ratio") >= defaults.HIGH_FLOW_RATIO)
-    flagged = flagged.withColumn("_high", F.coalesce("_high", F.lit(False)))
-    lagged = series.ordered_lags(flagged, ["site_no"], [F.col(TS).asc()], {"_was_high": ("_high", 1)},
-                                 bucket=bucket)
-    starts = lagged.withColumn("_start", F.col("_high") & ~F.coalesce("_was_high", F.lit(False)))
-    numbered = series.running_total(starts, ["site_no"], [F.col(TS).asc()],
-                                    F.col("_start").cast("int"), "_episode", bucket=bucket)
-    return (numbered.filter("_high").groupBy("site_no", "_episode")
+    numbered = series.running_total(compared, ["site_no"], [F.col(TS).asc()],
+                                    (~F.col("high_flow")).cast("int"), "_episode", bucket=bucket)
+    return (numbered.filter("high_flow").groupBy("site_no", "_episode")
             .agg(F.min(TS).alias("start_utc"), F.max(TS).alias("end_utc"),
                  F.count(F.lit(1)).alias("readings"), F.max("ratio").alias("peak_ratio"))
             .drop("_episode"))
 
 
-def daily_means_from_readings(readings: DataFrame,
-                              sentinels: Iterable[float] = defaults.FLOW_SENTINELS) -> DataFrame:
-    """Per gauge and UTC date, the store's own daily values from its delivered readings.
-
-    Mean, minimum and maximum of the valid flows and how many readings stand
-    behind them, comparable with the daily-value service's daily means.  A
-    grouped aggregate, partially aggregated before its shuffle; the mean
-    comes from an exact decimal sum, so it does not depend on the order in
-    which partial sums are combined.
-    """
-    valid = rd.delivered_series(readings, sentinels).filter(F.col("flow_cfs").isNotNull())
-    return (valid.groupBy("site_no", tm.utc_date(TS).alias("date"))
-            .agg(F.count(F.lit(1)).alias("readings"),
-                 (F.sum(F.col("flow_cfs").cast("decimal(38,9)")) / F.count(F.lit(1))).cast("double")
-                 .alias("mean_flow_cfs"),
-                 F.min("flow_cfs").alias("min_flow_cfs"), F.max("flow_cfs").alias("max_flow_cfs")))
-
-
 # --- jobs over a folder of tables ------------------------------------------------------------
 
 def _readings(spark: SparkSession, root: str) -> DataFrame:
