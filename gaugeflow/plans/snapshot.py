@@ -145,8 +145,7 @@ def site_detail(requests: DataFrame, deliveries: DataFrame, snapshot: DataFrame,
                            "p90_flow_cfs",
                            fl.flow_status("flow_cfs", "p90_flow_cfs", defaults.STATUS_NORMAL_DETAIL)
                            .alias("status"))
-    asked = wanted.select("site_no").distinct().join(snap.select("site_no"), "site_no")
-    recent = rd.trailing_window(rd.site_series(deliveries, asked), window)
+    recent = rd.trailing_window(rd.site_series(deliveries, wanted), window)
     rows = (wanted.join(snap, "site_no")
             .join(recent.select("site_no", "site_name", "timestamp_utc", "flow_cfs"), "site_no"))
     return rows.select("request_id", "site_no", "site_name", "timestamp_utc",
@@ -232,8 +231,9 @@ def seasonal_flow_rank_job(spark: SparkSession, root: str) -> DataFrame:
 def site_detail_job(spark: SparkSession, root: str) -> DataFrame:
     readings, baseline = _inputs(spark, root)
     requests = read_table(spark, root, "site_requests")
-    changed = changes_series(readings)
-    return site_detail(requests, changed, snapshot_from_changes(changed, baseline))
+    deliveries = rd.delivered_series(readings, co_bucket=True)
+    changed = rd.rate_of_change(deliveries).drop(series.BUCKET)
+    return site_detail(requests, deliveries.drop(series.BUCKET), snapshot_from_changes(changed, baseline))
 
 
 def publish_snapshot_csv_job(spark: SparkSession, root: str) -> DataFrame:
