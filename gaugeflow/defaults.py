@@ -59,7 +59,7 @@ FEED = {"stateCd": "VA", "parameterCd": "00060", "siteType": "ST", "siteStatus":
 # Readings of one gauge within one bucket are bounded by its reporting
 # rate, not by the size of the store, so a gauge holding a large share of
 # all rows is still spread over many tasks.
-SERIES_BUCKET = "1 hour"
+SERIES_BUCKET = "1 day"
 
 # Optional: with a number here, a gauge averaging more readings than that
 # per bucket gets narrower buckets (the bucket halved until it fits), so
@@ -73,8 +73,7 @@ BUCKET_ROWS = None
 BUSY_GAUGE_LIMIT = 10_000
 
 # Coarser buckets, as multiples of a gauge's bucket, used to repair lags
-# that cross bucket edges: a day for hour buckets.  The last repair is a
-# plain window over at most 2 x (largest lag) rows per gauge and day,
-# which stays small for years of readings; add 720 (thirty days) for
-# decades-long series.
-EDGE_LEVELS = (24,)
+# that cross bucket edges: thirty days for day buckets.  The last repair is
+# a plain window over at most 2 x (largest lag) rows per gauge and thirty
+# days, which stays small for decades of readings.
+EDGE_LEVELS = (30,)

@@ -3,7 +3,7 @@
 All instants are UTC.  Jobs that take a ``SparkSession`` call
 :func:`prepare` so that timestamp parsing without an offset, the
 ``TIMESTAMP`` to wall-clock casts and CSV timestamps behave the same on
-every cluster.
+every cluster.  Adaptive execution settings are left to the cluster.
 
 Intermediate and published tables go under the folder the cluster names in
 ``spark.checkpoint.dir``; it must be shared storage visible to every
@@ -19,10 +19,17 @@ import zipfile
 
 from pyspark.sql import SparkSession
 
-# Settings a job needs for correct results or a good plan.  They are
-# applied to the session the caller passes in.
+# Settings every job needs for correct results; applied to the session the
+# caller passes in.
 JOB_CONF = {
     "spark.sql.session.timeZone": "UTC",
+}
+
+# Settings the plans are designed for: adaptive execution re-plans joins
+# (broadcast when a side turns out small), splits skewed join partitions
+# and sizes shuffle partitions at run time.  They are Spark's defaults; a
+# session built here sets them explicitly, a session passed in keeps its own.
+PLAN_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -38,9 +45,9 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 
 def build_session(master: str = "local[*]", app_name: str = "gaugeflow", **conf: str) -> SparkSession:
-    """Create (or reuse) a session with the job settings; for scripts and tests."""
+    """Create (or reuse) a session with the job and plan settings; for scripts and tests."""
     builder = SparkSession.builder.master(master).appName(app_name)
-    settings = {"spark.ui.enabled": "false", **JOB_CONF, **conf}
+    settings = {"spark.ui.enabled": "false", **JOB_CONF, **PLAN_CONF, **conf}
     for key, value in settings.items():
         builder = builder.config(key, value)
     return prepare(builder.getOrCreate())

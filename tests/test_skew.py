@@ -10,11 +10,12 @@ from gaugeflow import schemas
 from gaugeflow.operators import readings as rd
 
 T0 = datetime(2025, 11, 1)
+HOT_ROWS = 12 * 24 * 60
 
 
 def skewed_store(spark):
-    rows = [("00099001", "HOT GAUGE", T0 + timedelta(seconds=10 * i), float(i % 50), 37.4, -76.3, i, T0)
-            for i in range(30 * 360)]
+    rows = [("00099001", "HOT GAUGE", T0 + timedelta(minutes=i), float(i % 50), 37.4, -76.3, i, T0)
+            for i in range(HOT_ROWS)]
     rows += [(f"0100000{k}", f"GAUGE {k}", T0 + timedelta(minutes=15 * i), 1.0, 38.0, -78.0, i, T0)
              for k in range(5) for i in range(100)]
     return spark.createDataFrame(rows, schemas.GAUGE_READINGS)
@@ -27,7 +28,7 @@ def test_hot_gauge_is_split_across_partitions(spark):
         hot = (series_df.filter(F.col("site_no") == "00099001")
                .groupBy(F.spark_partition_id().alias("p")).count().collect())
         total = sum(r["count"] for r in hot)
-        assert total == 30 * 360
+        assert total == HOT_ROWS
         assert len(hot) >= 4
         assert max(r["count"] for r in hot) / total < 0.5
     finally:
