@@ -170,5 +170,5 @@ WITH h AS (SELECT site_no, site_name, date, flow_cfs, lat FROM daily_flows
            UNION ALL SELECT * FROM ({FLATTEN_DAILY_PAYLOADS_SQL}))
 SELECT site_no, site_name, CASE WHEN lat >= 37.5 THEN 'north' ELSE 'south' END AS north_south,
        CAST(dayofyear(date) AS INTEGER) AS day_of_year, quantile_cont(flow_cfs, 0.9) AS p90_flow_cfs
-FROM h WHERE {_USABLE} GROUP BY ALL
+FROM h WHERE {_USABLE} AND site_no IS NOT NULL AND site_name IS NOT NULL AND date IS NOT NULL GROUP BY ALL
 """

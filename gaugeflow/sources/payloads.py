@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from gaugeflow import defaults, schemas
 from gaugeflow.functions import flow as fl
 from gaugeflow.functions import time as tm
+from gaugeflow.operators import series
 
 PARSED = "_doc"
 
@@ -59,9 +60,9 @@ def payload_quarantine(payloads: DataFrame) -> DataFrame:
 
 def _points(parsed: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per point of the first values block of every series."""
-    series = parsed.select(*keep, F.explode(F.col(f"{PARSED}.value.timeSeries")).alias("_s"))
+    each = parsed.select(*keep, F.explode(F.col(f"{PARSED}.value.timeSeries")).alias("_s"))
     info = "_s.sourceInfo"
-    return series.select(
+    return each.select(
         *keep,
         F.get(F.col(f"{info}.siteCode"), 0)["value"].alias("site_no"),
         F.col(f"{info}.siteName").alias("site_name"),
@@ -126,13 +127,12 @@ def window_gaps(payloads: DataFrame) -> DataFrame:
     The running maximum is bucketed by request day, so one state holding
     every request still spreads over many tasks.
     """
-    from gaugeflow.operators import series
-
     fmt = "yyyy-MM-dd'T'HH:mm"
+    utc = F.lit(fmt + "X")
     timed = payloads.select(
         "fetch_id", "state_cd", "start_dt",
-        F.to_timestamp(F.concat("start_dt", F.lit("Z")), fmt + "X").alias("_start"),
-        F.to_timestamp(F.concat("end_dt", F.lit("Z")), fmt + "X").alias("_end"))
+        F.try_to_timestamp(F.concat("start_dt", F.lit("Z")), utc).alias("_start"),
+        F.try_to_timestamp(F.concat("end_dt", F.lit("Z")), utc).alias("_end"))
     ran = series.running_aggregate(timed, ["state_cd"], ["_start", "fetch_id"], F.col("_end"), "_prev_end",
                                    how="max", include_current=False, ts_col="_start", bucket="1 day")
     return (ran.filter(F.col("_prev_end").isNotNull())
