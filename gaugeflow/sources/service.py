@@ -34,7 +34,8 @@ from urllib.error import HTTPError, URLError
 from urllib.parse import urlencode
 from urllib.request import urlopen
 
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampType
 
 from gaugeflow import defaults, session
@@ -91,6 +92,30 @@ class ServicePartition(InputPartition):
         self.requests = requests
 
 
+def _fetch_function(options: dict[str, str]):
+    transport = options.get("transport")
+    if transport:
+        module, func = transport.split(":")
+        return getattr(importlib.import_module(module), func)
+    return http_get
+
+
+def _fetch_rows(options: dict[str, str], service: str, requests: list[tuple[str, str, str]]) -> Iterator[tuple]:
+    """Fetch ``(state, start, end)`` requests one after another; one row per request."""
+    fetch = _fetch_function(options)
+    url = options.get("base_url", SERVICE_URLS[service])
+    timeout = float(options.get("timeout_seconds", TIMEOUTS[service]))
+    pause = float(options.get("pause_seconds", "1" if service == "dv" else "0"))
+    for k, (state, a, b) in enumerate(requests):
+        if k and pause:
+            time.sleep(pause)
+        params = {"format": "json", "stateCd": state, "startDT": a, "endDT": b,
+                  "parameterCd": defaults.FEED["parameterCd"], "siteType": defaults.FEED["siteType"],
+                  "siteStatus": defaults.FEED["siteStatus"]}
+        status, body = fetch(url, params, timeout)
+        yield (state, a, b, datetime.now(timezone.utc), int(status), body)
+
+
 class ServiceReader(DataSourceReader):
     def __init__(self, options: dict[str, str]):
         self.options = options
@@ -115,23 +140,46 @@ class ServiceReader(DataSourceReader):
         return [ServicePartition(requests[i::lanes]) for i in range(lanes) if requests[i::lanes]]
 
     def read(self, partition: ServicePartition) -> Iterator[tuple]:
-        transport = self.options.get("transport")
-        if transport:
-            module, func = transport.split(":")
-            fetch = getattr(importlib.import_module(module), func)
-        else:
-            fetch = http_get
-        url = self.options.get("base_url", SERVICE_URLS[self.service])
-        timeout = float(self.options.get("timeout_seconds", TIMEOUTS[self.service]))
-        pause = float(self.options.get("pause_seconds", "1" if self.service == "dv" else "0"))
-        for k, (state, a, b) in enumerate(partition.requests):
-            if k and pause:
-                time.sleep(pause)
-            params = {"format": "json", "stateCd": state, "startDT": a, "endDT": b,
-                      "parameterCd": defaults.FEED["parameterCd"], "siteType": defaults.FEED["siteType"],
-                      "siteStatus": defaults.FEED["siteStatus"]}
-            status, body = fetch(url, params, timeout)
-            yield (state, a, b, datetime.now(timezone.utc), int(status), body)
+        return _fetch_rows(self.options, self.service, partition.requests)
+
+
+def _minute(value: datetime) -> str:
+    return value.astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M")
+
+
+class ServiceStreamReader(DataSourceStreamReader):
+    """Instantaneous values as a stream: the offset is the fetch cursor (a UTC minute).
+
+    Each micro-batch requests the windows from the last committed cursor to
+    now (or to the ``until`` option), one partition per state and slice, so
+    a restarted query resumes where its checkpoint left off and never asks
+    for a window twice.
+    """
+
+    def __init__(self, options: dict[str, str]):
+        self.options = options
+
+    def initialOffset(self) -> dict:
+        return {"cursor": _minute(datetime.fromisoformat(self.options["start"]))}
+
+    def latestOffset(self) -> dict:
+        now = datetime.now(timezone.utc)
+        if "until" in self.options:
+            now = min(now, datetime.fromisoformat(self.options["until"]).astimezone(timezone.utc))
+        return {"cursor": _minute(now)}
+
+    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
+        a = datetime.fromisoformat(start["cursor"]).replace(tzinfo=timezone.utc)
+        b = datetime.fromisoformat(end["cursor"]).replace(tzinfo=timezone.utc)
+        states = [s.strip() for s in self.options.get("states", defaults.FEED["stateCd"]).split(",") if s.strip()]
+        windows = instant_slices(a, b, int(self.options.get("slice_minutes", "360")))
+        return [ServicePartition([(state, x, y)]) for state in states for x, y in windows]
+
+    def read(self, partition: ServicePartition) -> Iterator[tuple]:
+        return _fetch_rows(self.options, "iv", partition.requests)
+
+    def commit(self, end: dict) -> None:
+        return None
 
 
 class GaugeServiceSource(DataSource):
@@ -147,6 +195,9 @@ class GaugeServiceSource(DataSource):
     def reader(self, schema: StructType) -> DataSourceReader:
         return ServiceReader(dict(self.options))
 
+    def streamReader(self, schema: StructType) -> DataSourceStreamReader:
+        return ServiceStreamReader(dict(self.options))
+
 
 def register(spark) -> None:
     """Make ``spark.read.format("gauge_service")`` available in this session."""
@@ -172,3 +223,18 @@ def fetch_daily(spark, as_of: date, years_back: int = defaults.HISTORY_YEARS,
             .option("end", as_of.isoformat()).option("years_back", str(years_back))
             .option("chunk_years", str(chunk_years)).option("max_parallel", str(max_parallel))
             .options(**options).load())
+
+
+def stream_instant(spark, start: datetime, states: str = defaults.FEED["stateCd"], slice_minutes: int = 60,
+                   **options: str):
+    """Instantaneous-value responses as a streaming DataFrame, starting at ``start``.
+
+    Each row gets a ``fetch_id`` derived from its state and window, so the
+    rows fit the landed-payload table and its flattening.
+    """
+    register(spark)
+    stream = (spark.readStream.format("gauge_service").option("states", states)
+              .option("start", start.isoformat()).option("slice_minutes", str(slice_minutes))
+              .options(**options).load())
+    return stream.select(F.xxhash64("state_cd", "start_dt", "end_dt").alias("fetch_id"), "state_cd", "start_dt",
+                         "end_dt", "fetched_at", "http_status", "body")

@@ -54,3 +54,23 @@ def test_versions_take_newest_complete(spark, tmp_path):
     os.makedirs(str(tmp_path / "t" / "v=99999999T999999999999-broken"))
     assert versions.current_version(spark, table).endswith(path.rsplit("/", 1)[1])
     assert [r.run_seq for r in versions.read_current(spark, table, schemas.RUN_LOG).collect()] == [2]
+
+
+def test_service_stream_resumes_from_its_cursor(spark, tmp_path):
+    spark.sparkContext.addPyFile(os.path.join(HERE, "fake_service.py"))
+    start = datetime(2025, 11, 29, tzinfo=timezone.utc)
+    out, checkpoint = str(tmp_path / "out"), str(tmp_path / "cp")
+
+    def run(until):
+        stream = service.stream_instant(spark, start, slice_minutes=60, transport="fake_service:fetch",
+                                        until=until.isoformat())
+        query = (stream.writeStream.format("parquet").option("path", out)
+                 .option("checkpointLocation", checkpoint).trigger(processingTime="1 second").start())
+        query.processAllAvailable()
+        query.stop()
+
+    run(start + timedelta(hours=3))
+    run(start + timedelta(hours=5))
+    run(start + timedelta(hours=5))
+    got = sorted((r.start_dt, r.end_dt) for r in spark.read.parquet(out).collect())
+    assert got == [(f"2025-11-29T0{h}:00", f"2025-11-29T0{h + 1}:00") for h in range(5)]
