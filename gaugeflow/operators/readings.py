@@ -119,31 +119,11 @@ def time_lag_rate_of_change(series_df: DataFrame,
     """Add ``pct_change_<label>`` against the flow actually ``lag`` earlier.
 
     ``prev`` is the non-NULL flow of the gauge's latest reading at or
-    before ``t - lag``, however long before.  An as-of lookup done in one
-    ordered pass: every reading emits one probe per lag at ``t - lag``;
-    probes and flowed readings are merged per gauge in time order
-    (readings first at equal instants) and each probe carries forward the
-    last flow seen.  Probes are then folded back into one row per reading.
+    before ``t - lag``, however long before: a range-frame lookback per
+    gauge and day bucket (see :func:`series.time_lookback`).
     """
-    labels = list(lags)
-    flowed = series_df.filter(F.col("flow_cfs").isNotNull()).select(
-        "site_no", F.col(TS).alias("_t"), F.lit(0).alias("_probe"), F.lit(None).cast("string").alias("_label"),
-        F.lit(None).cast("timestamp").alias("_at"), F.col("flow_cfs").alias("_value"),
-        F.lit(None).cast("double").alias("_own"))
-    shifted = F.explode(F.array(*[F.struct(F.lit(label).alias("label"), (F.col(TS) - F.lit(lag)).alias("t"))
-                                  for label, lag in lags.items()]))
-    probes = (series_df.select("site_no", F.col(TS).alias("_at"), F.col("flow_cfs").alias("_own"),
-                               shifted.alias("_p"))
-              .select("site_no", F.col("_p.t").alias("_t"), F.lit(1).alias("_probe"),
-                      F.col("_p.label").alias("_label"), "_at", F.lit(None).cast("double").alias("_value"),
-                      "_own"))
-    merged = series.carry_forward(flowed.unionByName(probes), ["site_no"], ["_t", "_probe"],
-                                  F.col("_value"), "_prev", ts_col="_t", bucket=bucket)
-    folded = (merged.filter("_probe = 1").groupBy("site_no", "_at")
-              .agg(F.first("_own").alias("flow_cfs"),
-                   *[F.max(F.when(F.col("_label") == label, F.col("_prev"))).alias(f"_prev_{label}")
-                     for label in labels]))
-    result = folded.withColumnRenamed("_at", TS)
-    for label in labels:
-        result = result.withColumn(f"pct_change_{label}", fl.pct_change("flow_cfs", f"_prev_{label}"))
-    return result.drop(*[f"_prev_{label}" for label in labels])
+    micros = {f"_prev_{label}": int(lag.total_seconds() * 1_000_000) for label, lag in lags.items()}
+    looked = series.time_lookback(series_df, ["site_no"], "flow_cfs", micros, bucket=bucket)
+    for label in lags:
+        looked = looked.withColumn(f"pct_change_{label}", fl.pct_change("flow_cfs", f"_prev_{label}"))
+    return looked.drop(*micros)

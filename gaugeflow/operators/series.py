@@ -256,3 +256,45 @@ def carry_forward(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
     return (staged.join(carried, [*keys, BUCKET], "inner")
                   .withColumn(out, F.coalesce("_in_bucket", "_carry"))
                   .drop("_in_bucket", "_carry"))
+
+
+def time_lookback(df: DataFrame, keys: Sequence[str], value: str, lags: Mapping[str, int],
+                  ts_col: str = "timestamp_utc", bucket: str = defaults.SERIES_BUCKET) -> DataFrame:
+    """Add ``out`` = the last non-NULL ``value`` at or before ``ts - lag`` (micros), per ``keys``.
+
+    Rows must be unique per key and instant.  Partitioned by ``(keys,
+    bucket)`` with range frames on the instant; each bucket also receives,
+    as a halo, the rows of the previous bucket's last ``max(lag)``, and
+    anything older comes from a per-bucket table carried forward, so no
+    gauge is processed in one task and the data is shuffled once.
+    """
+    width = max(interval_micros(bucket), max(lags.values()))
+    reach = max(lags.values())
+    ts = F.unix_micros(F.col(ts_col))
+    b = F.floor(ts / width).cast("bigint")
+    rows = df.withColumn("_t", ts).withColumn(BUCKET, b).withColumn("_halo", F.lit(False))
+    # Rows within `reach` of their bucket's end also serve the next bucket.
+    halo = (rows.filter(F.col(value).isNotNull() & (F.col("_t") >= (F.col(BUCKET) + 1) * width - reach))
+            .withColumn(BUCKET, F.col(BUCKET) + 1).withColumn("_halo", F.lit(True)))
+    merged = rows.unionByName(halo)
+    w = Window.partitionBy(*keys, BUCKET).orderBy("_t")
+    looked = merged.select(
+        "*", *[F.last(value, ignorenulls=True).over(w.rangeBetween(Window.unboundedPreceding, -lag)).alias(f"_in_{out}")
+               for out, lag in lags.items()]).filter(~F.col("_halo"))
+    # Per bucket: the last value of the bucket, and the last one before the part that is
+    # handed on as the next bucket's halo.
+    has = F.col(value).isNotNull()
+    early = has & (F.col("_t") < (F.col(BUCKET) + 1) * width - reach)
+    table = (rows.groupBy(*keys, BUCKET)
+             .agg(F.max_by(F.when(has, F.col(value)), F.when(has, F.col("_t"))).alias("_last"),
+                  F.max_by(F.when(early, F.col(value)), F.when(early, F.col("_t"))).alias("_early")))
+    two_back = (Window.partitionBy(*keys).orderBy(BUCKET)
+                .rangeBetween(Window.unboundedPreceding, -2))
+    carried = table.select(*keys, BUCKET, F.last("_last", ignorenulls=True).over(two_back).alias("_older"))
+    previous = table.select(*keys, (F.col(BUCKET) + 1).alias(BUCKET), F.col("_early").alias("_prev_early"))
+    carry = (carried.join(previous, [*keys, BUCKET], "left")
+             .select(*keys, BUCKET, F.coalesce("_prev_early", "_older").alias("_carry")))
+    out = looked.join(carry, [*keys, BUCKET], "left")
+    for name in lags:
+        out = out.withColumn(name, F.coalesce(F.col(f"_in_{name}"), F.col("_carry")))
+    return out.drop("_t", "_halo", "_carry", BUCKET, *[f"_in_{name}" for name in lags])

@@ -91,3 +91,18 @@ def test_busy_gauges_get_narrower_buckets(spark):
     assert all(0 < w < day for w in widths.values())
     relaxed = series.with_widths(df, ["site_no"], bucket="1 day", bucket_rows=10**9)
     assert {r[series.WIDTH] for r in relaxed.select(series.WIDTH).distinct().collect()} == {day}
+
+
+@pytest.mark.parametrize("seed", [11, 12, 13])
+@pytest.mark.parametrize("bucket", ["10 minutes", "1 hour", "1 day"])
+def test_time_lookback_matches_plain_range_window(spark, seed, bucket):
+    df = (random_series(spark, seed).filter("timestamp_utc IS NOT NULL")
+          .dropDuplicates(["site_no", "timestamp_utc"]))
+    lags = {"h1": 600_000_000, "h2": 3_600_000_000, "h3": 7_200_000_000}
+    got = series.time_lookback(df, ["site_no"], "v", lags, bucket=bucket)
+    t = F.unix_micros("timestamp_utc")
+    w = Window.partitionBy("site_no").orderBy(t)
+    want = df.select("*", *[F.last("v", ignorenulls=True).over(w.rangeBetween(Window.unboundedPreceding, -lag))
+                            .alias(name) for name, lag in lags.items()])
+    cols = ["seq", *lags]
+    assert sorted(got.select(cols).collect()) == sorted(want.select(cols).collect())

@@ -97,3 +97,14 @@ def test_same_reading_in_two_batches_is_stored_once(spark):
         st.stream_rolling_store(spark, ws["landing"], empty, ws["store"], ws["checkpoint"], AS_OF).awaitTermination()
     got = st.current_store(spark, ws["store"], empty).collect()
     assert [(r.site_no, r.flow_cfs) for r in got] == [("01000009", 2.0)]
+
+
+def test_response_landed_twice_is_taken_once(spark):
+    ws = st.workspace(spark, "test_stream_relanded")
+    payload = responses(spark)
+    land(payload, ws["landing"], [1])
+    st.stream_readings(spark, ws["landing"], ws["readings"], ws["quarantine"], ws["checkpoint"]).awaitTermination()
+    land(payload, ws["landing"], [1, 3])
+    st.stream_readings(spark, ws["landing"], ws["readings"], ws["quarantine"], ws["checkpoint"]).awaitTermination()
+    got = sorted(st.read_streamed_readings(spark, ws["readings"]).collect())
+    assert got == sorted(ingest.ingest_readings(payload.filter(F.col("fetch_id").isin(1, 3))).collect())
