@@ -58,6 +58,24 @@ def high_flow_days_per_year(history: DataFrame, q: float = defaults.BASELINE_QUA
                  F.count(F.when(F.col("flow_cfs") >= F.col("_p90"), 1)).alias("high_days")))
 
 
+def baseline_drift(stored: DataFrame, history: DataFrame, q: float = defaults.BASELINE_QUANTILE,
+                   sentinels: Iterable[float] = defaults.FLOW_SENTINELS) -> DataFrame:
+    """Stored thresholds against thresholds rebuilt from the current daily history.
+
+    One row per threshold group present in either (a full outer join on
+    the group): both thresholds, the change (rebuilt minus stored, NULL if
+    one is missing) and the change relative to a non-zero stored value.
+    Stored copies of one group count once.
+    """
+    kept = stored.groupBy(*bl.GROUP).agg(F.max("p90_flow_cfs").alias("stored_p90_flow_cfs"))
+    rebuilt = build_baseline(history, q, sentinels).withColumnRenamed("p90_flow_cfs", "rebuilt_p90_flow_cfs")
+    both = kept.join(rebuilt, bl.GROUP, "full")
+    change = F.col("rebuilt_p90_flow_cfs") - F.col("stored_p90_flow_cfs")
+    return both.select(*bl.GROUP, "stored_p90_flow_cfs", "rebuilt_p90_flow_cfs", change.alias("change"),
+                       F.when(F.col("stored_p90_flow_cfs") != 0, change / F.col("stored_p90_flow_cfs"))
+                       .alias("relative_change"))
+
+
 # --- jobs over a folder of tables ------------------------------------------------------------
 
 def _daily(spark: SparkSession, root: str) -> DataFrame:
@@ -99,6 +117,10 @@ def high_flow_days_per_year_job(spark: SparkSession, root: str) -> DataFrame:
     return high_flow_days_per_year(_daily(spark, root))
 
 
+def baseline_drift_job(spark: SparkSession, root: str) -> DataFrame:
+    return baseline_drift(read_table(spark, root, "p90_baseline"), _daily(spark, root))
+
+
 def build_p90_baseline_job(spark: SparkSession, root: str) -> DataFrame:
     """Build the baseline from history and landed daily responses and publish it.
 
@@ -172,3 +194,16 @@ SELECT site_no, site_name, CASE WHEN lat >= 37.5 THEN 'north' ELSE 'south' END A
        CAST(dayofyear(date) AS INTEGER) AS day_of_year, quantile_cont(flow_cfs, 0.9) AS p90_flow_cfs
 FROM h WHERE {_USABLE} AND site_no IS NOT NULL AND site_name IS NOT NULL AND date IS NOT NULL GROUP BY ALL
 """
+
+# Stored thresholds against thresholds rebuilt from the daily history.
+BASELINE_DRIFT_SQL = f"""
+WITH s AS (SELECT site_no, site_name, north_south, day_of_year, max(p90_flow_cfs) AS stored_p90_flow_cfs
+           FROM p90_baseline GROUP BY ALL),
+r AS (SELECT site_no, site_name, north_south, day_of_year, p90_flow_cfs AS rebuilt_p90_flow_cfs
+      FROM ({SEASONAL_P90_SQL}))
+SELECT site_no, site_name, north_south, day_of_year, stored_p90_flow_cfs, rebuilt_p90_flow_cfs,
+       rebuilt_p90_flow_cfs - stored_p90_flow_cfs AS change,
+       CASE WHEN stored_p90_flow_cfs <> 0
+            THEN (rebuilt_p90_flow_cfs - stored_p90_flow_cfs) / stored_p90_flow_cfs END AS relative_change
+FROM s FULL OUTER JOIN r USING (site_no, site_name, north_south, day_of_year)
+"""
