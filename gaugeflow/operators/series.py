@@ -11,11 +11,19 @@ the number of readings:
 * :func:`ordered_lags` - the value ``n`` rows earlier.  Rows within
   ``max(n)`` of a bucket start take their lag from the *edge set* (the
   first and last ``max(n)`` rows of every bucket), which holds every row
-  such a lag can reach.
-* :func:`running_total` - a prefix sum in order: within-bucket cumulative
-  sums plus per-bucket totals accumulated over the (small) bucket table.
+  such a lag can reach; the edge set is repaired the same way with coarser
+  buckets.
+* :func:`running_aggregate` / :func:`running_total` - a running sum or
+  maximum in order: within-bucket running values plus the aggregates of
+  all earlier buckets, taken from the (small) bucket table.
+* :func:`carry_forward` - the last non-NULL value so far, the same way.
+* :func:`time_lookback` - the last non-NULL value at or before ``t - lag``:
+  range frames per bucket, a halo of the previous bucket's tail, and a
+  carried value for anything older.
 * :func:`latest_delivery` - one row per gauge and instant, the latest
-  delivery winning.
+  delivery winning; :func:`latest_row` - the first row per key in an order,
+  planned as a window group limit.
+* :func:`with_widths` - optional narrower buckets for the busiest gauges.
 """
 
 from __future__ import annotations
