@@ -27,7 +27,7 @@ from gaugeflow.functions import time as tm
 from gaugeflow.operators import baseline as bl
 from gaugeflow.operators import readings as rd
 from gaugeflow.operators import series
-from gaugeflow.sources import files
+from gaugeflow.sources import files, versions
 from gaugeflow.sources.tables import read_table
 from gaugeflow.plans.common_sql import CHOSEN_BASELINE_SQL, DELIVERED_SERIES_SQL, rate_of_change_sql
 
@@ -183,10 +183,12 @@ def _inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, root, "gauge_readings"), read_table(spark, root, "p90_baseline")
 
 
-def publish_snapshot(spark: SparkSession, snapshot: DataFrame) -> DataFrame:
-    """Write the snapshot as a new table version and return it read back."""
-    path = session.run_dir(spark, "snapshot")
-    snapshot.write.mode("errorifexists").parquet(path)
+def publish_snapshot(spark: SparkSession, snapshot: DataFrame, table_dir: str | None = None) -> DataFrame:
+    """Write the snapshot as a new table version (readers keep the previous one until it is complete).
+
+    Returns the published version read back.
+    """
+    path = versions.publish(snapshot, table_dir or session.work_dir(spark, "snapshot"))
     return spark.read.schema(schemas.SNAPSHOT).parquet(path)
 
 
@@ -237,9 +239,9 @@ def site_detail_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def publish_snapshot_csv_job(spark: SparkSession, root: str) -> DataFrame:
-    """Write the snapshot as headed CSV to a fresh folder and read it back by schema."""
-    path = session.run_dir(spark, "snapshot_csv")
-    files.write_csv(_snapshot(spark, root), path)
+    """Write the snapshot as headed CSV (a new version, replacing the previous for readers) and read it back."""
+    path = versions.publish(_snapshot(spark, root), session.work_dir(spark, "snapshot_csv"), fmt="csv",
+                            options=files.CSV_OPTIONS)
     return files.read_csv(spark, path, schemas.SNAPSHOT)
 
 
