@@ -28,3 +28,12 @@ def test_audits_read_only_needed_columns(spark, data_dir):
     formatted = df._sc._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
     explained = df._jdf.queryExecution().explainString(formatted)
     assert "ReadSchema: struct<site_no:string,flow_cfs:double>" in explained
+
+
+def test_detail_page_shares_the_snapshot_shuffle(spark, data_dir):
+    df = snapshot.site_detail_job(spark, f"{data_dir}/sf0.01")
+    df.collect()
+    final = plan_of(df).split("== Initial Plan ==")[0]
+    store_shuffles = [line for line in final.splitlines()
+                      if "REPARTITION_BY_COL" in line and "ReusedExchange" not in line]
+    assert len(store_shuffles) == 1
