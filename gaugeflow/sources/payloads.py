@@ -102,19 +102,13 @@ def flatten_daily_points(payloads: DataFrame, keep: Sequence[str] = ()) -> DataF
         F.col("latitude").alias("lat"))
 
 
-def flatten_daily(payloads: DataFrame, sentinels: Iterable[float] = defaults.FLOW_SENTINELS,
-                  observe_as: str | None = None) -> DataFrame:
+def flatten_daily(payloads: DataFrame, sentinels: Iterable[float] = defaults.FLOW_SENTINELS) -> DataFrame:
     """Daily-value responses to dated daily flows, unmeasured values dropped.
 
     Values that are NULL, empty, ``Ice`` or other text, NaN or a sentinel
-    are dropped; zeros and other negatives are kept.  With ``observe_as``
-    the counts of points read and dropped are recorded as a Spark
-    observation of that name, filled when the result is computed.
+    are dropped; zeros and other negatives are kept.
     """
     points = flatten_daily_points(payloads).withColumn("flow_cfs", fl.parse_flow("_raw", sentinels))
-    if observe_as:
-        points = points.observe(observe_as, F.count(F.lit(1)).alias("points_read"),
-                                F.count(F.when(F.col("flow_cfs").isNull(), 1)).alias("points_dropped"))
     return points.filter(F.col("flow_cfs").isNotNull()).select(
         "site_no", "site_name", "date", "flow_cfs", "lat")
 
