@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from gaugeflow import defaults
 from gaugeflow.functions import flow as fl
 from gaugeflow.operators import readings as rd
-from gaugeflow.operators import series
+from gaugeflow.operators import series, stats
 
 TS = "timestamp_utc"
 
@@ -155,14 +155,18 @@ def reading_gaps(readings: DataFrame, longer_than: timedelta = timedelta(hours=2
 def site_cadence(readings: DataFrame, bucket: str = defaults.SERIES_BUCKET) -> DataFrame:
     """Each gauge's number of instants, first and last, and median interval in seconds.
 
-    The exact median keeps one count per distinct interval value, so a
-    regular gauge costs a handful of entries however many readings it has.
+    The exact median comes from two histogram passes (see
+    :func:`gaugeflow.operators.stats.exact_median_micros`), so even a gauge
+    with irregular sub-second intervals is never gathered in one task.
     """
     prev = _previous_instant(distinct_instants(readings), bucket)
-    return (prev.withColumn("_gap", _seconds_between(TS, "_prev")).groupBy("site_no")
-            .agg(F.count(F.lit(1)).alias("instants"), F.min(TS).alias("first_utc"),
-                 F.max(TS).alias("last_utc"),
-                 F.percentile("_gap", F.lit(0.5)).alias("median_interval_s")))
+    gaps = prev.select("site_no", (F.unix_micros(TS) - F.unix_micros("_prev")).alias("_gap_us"))
+    median = stats.exact_median_micros(gaps, ["site_no"], "_gap_us", "_median_us")
+    counts = prev.groupBy("site_no").agg(F.count(F.lit(1)).alias("instants"), F.min(TS).alias("first_utc"),
+                                         F.max(TS).alias("last_utc"))
+    return (counts.join(median, "site_no", "left")
+            .select("site_no", "instants", "first_utc", "last_utc",
+                    (F.col("_median_us") / 1_000_000).alias("median_interval_s")))
 
 
 def approx_site_flow_quantiles(series_df: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -106,3 +106,19 @@ def test_time_lookback_matches_plain_range_window(spark, seed, bucket):
                             .alias(name) for name, lag in lags.items()])
     cols = ["seq", *lags]
     assert sorted(got.select(cols).collect()) == sorted(want.select(cols).collect())
+
+
+@pytest.mark.parametrize("seed", [21, 22])
+def test_exact_median_micros_matches_percentile(spark, seed):
+    import random as rnd
+
+    from gaugeflow.operators import stats
+
+    rng = rnd.Random(seed)
+    rows = [(rng.choice(["A", "B", "C"]), rng.choice([rng.randint(0, 3_000_000), 300_000_000, 900_000_000]))
+            for _ in range(rng.randint(1, 400))]
+    rows.append(("D", 5))
+    df = spark.createDataFrame(rows, "k string, v long")
+    got = {r.k: r.m for r in stats.exact_median_micros(df, ["k"], "v", "m").collect()}
+    want = {r.k: r.m for r in df.groupBy("k").agg(F.percentile("v", F.lit(0.5)).alias("m")).collect()}
+    assert got == want
