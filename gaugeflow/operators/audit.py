@@ -159,11 +159,12 @@ def site_cadence(readings: DataFrame, bucket: str = defaults.SERIES_BUCKET) -> D
     :func:`gaugeflow.operators.stats.exact_median_micros`), so even a gauge
     with irregular sub-second intervals is never gathered in one task.
     """
-    prev = _previous_instant(distinct_instants(readings), bucket)
+    instants = distinct_instants(readings)
+    prev = _previous_instant(instants, bucket)
     gaps = prev.select("site_no", (F.unix_micros(TS) - F.unix_micros("_prev")).alias("_gap_us"))
     median = stats.exact_median_micros(gaps, ["site_no"], "_gap_us", "_median_us")
-    counts = prev.groupBy("site_no").agg(F.count(F.lit(1)).alias("instants"), F.min(TS).alias("first_utc"),
-                                         F.max(TS).alias("last_utc"))
+    counts = instants.groupBy("site_no").agg(F.count(F.lit(1)).alias("instants"), F.min(TS).alias("first_utc"),
+                                             F.max(TS).alias("last_utc"))
     return (counts.join(median, "site_no", "left")
             .select("site_no", "instants", "first_utc", "last_utc",
                     (F.col("_median_us") / 1_000_000).alias("median_interval_s")))
