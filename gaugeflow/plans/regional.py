@@ -215,7 +215,8 @@ FROM l WHERE last = 1
 
 # Rows of gauge 00099001, from the north when it is there.
 FIND_SITE_SQL = f"""
-WITH m AS (SELECT * FROM ({SCAN_REGIONAL_FILES_SQL}) WHERE site_no = '{DEFAULT_LOOKUP}' OR site_name = '{DEFAULT_LOOKUP}')
+WITH m AS (SELECT * FROM ({SCAN_REGIONAL_FILES_SQL})
+           WHERE site_no = '{DEFAULT_LOOKUP}' OR site_name = '{DEFAULT_LOOKUP}')
 SELECT region, site_no, site_name, timestamp_utc, flow_cfs FROM m
 WHERE region = 'north' OR NOT EXISTS (SELECT 1 FROM m WHERE region = 'north')
 """

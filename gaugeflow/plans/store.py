@@ -267,7 +267,8 @@ SELECT site_no, count(*) AS rows,
        count(*) FILTER (WHERE isnan(flow_cfs)) AS nan_flow,
        count(*) FILTER (WHERE flow_cfs = -9999) AS sentinel_9999,
        count(*) FILTER (WHERE flow_cfs = -999999) AS sentinel_999999,
-       count(*) FILTER (WHERE flow_cfs < 0 AND NOT isnan(flow_cfs) AND flow_cfs NOT IN (-9999, -999999)) AS negative_flow,
+       count(*) FILTER (WHERE flow_cfs < 0 AND NOT isnan(flow_cfs) AND flow_cfs NOT IN (-9999, -999999))
+         AS negative_flow,
        count(*) FILTER (WHERE flow_cfs = 0) AS zero_flow,
        count(*) FILTER (WHERE flow_cfs > 0 AND NOT isnan(flow_cfs)) AS positive_flow
 FROM gauge_readings GROUP BY site_no
@@ -378,7 +379,8 @@ b AS (SELECT a.*, f3.prev AS p3 FROM a ASOF LEFT JOIN f f3
         ON a.site_no = f3.site_no AND a.timestamp_utc - INTERVAL 3 HOUR >= f3.t),
 c AS (SELECT b.*, f6.prev AS p6 FROM b ASOF LEFT JOIN f f6
         ON b.site_no = f6.site_no AND b.timestamp_utc - INTERVAL 6 HOUR >= f6.t)
-SELECT site_no, timestamp_utc, flow_cfs, {pct_change_sql('flow_cfs', 'p1')} AS pct_change_1h, {pct_change_sql('flow_cfs', 'p3')} AS pct_change_3h,
+SELECT site_no, timestamp_utc, flow_cfs, {pct_change_sql('flow_cfs', 'p1')} AS pct_change_1h,
+       {pct_change_sql('flow_cfs', 'p3')} AS pct_change_3h,
        {pct_change_sql('flow_cfs', 'p6')} AS pct_change_6h
 FROM c
 """
@@ -403,6 +405,7 @@ FROM g GROUP BY site_no, island
 # Daily mean, minimum and maximum of each gauge's delivered valid flows per UTC date.
 DAILY_MEANS_FROM_READINGS_SQL = f"""
 SELECT site_no, CAST(timestamp_utc AT TIME ZONE 'UTC' AS DATE) AS date, count(*) AS readings,
-       CAST(sum(CAST(flow_cfs AS DECIMAL(38, 9))) / count(*) AS DOUBLE) AS mean_flow_cfs, min(flow_cfs) AS min_flow_cfs, max(flow_cfs) AS max_flow_cfs
+       CAST(sum(CAST(flow_cfs AS DECIMAL(38, 9))) / count(*) AS DOUBLE) AS mean_flow_cfs,
+       min(flow_cfs) AS min_flow_cfs, max(flow_cfs) AS max_flow_cfs
 FROM ({DELIVERED_SERIES_SQL}) WHERE flow_cfs IS NOT NULL GROUP BY 1, 2
 """
