@@ -97,6 +97,29 @@ def refresh(spark: SparkSession, warehouse: Warehouse, iv_payloads: DataFrame, a
     return snapshot
 
 
+def new_high_flow_alerts(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Gauges at high flow in the ``after`` snapshot that were not (or were absent) in ``before``.
+
+    Both snapshots hold one row per gauge, so this is a left join of two
+    per-gauge tables.
+    """
+    prior = before.select("site_no", F.col("high_flow").alias("_was_high"),
+                          F.col("timestamp_utc").alias("previous_timestamp_utc"))
+    return (after.filter(F.col("high_flow")).join(prior, "site_no", "left")
+            .filter(~F.coalesce(F.col("_was_high"), F.lit(False)))
+            .select("site_no", "site_name", "timestamp_utc", "flow_cfs", "p90_flow_cfs", "ratio",
+                    "pct_change_3h", "previous_timestamp_utc"))
+
+
+def new_high_flow_alerts_job(spark: SparkSession, root: str, as_of: datetime = ingest.REFRESH_AS_OF) -> DataFrame:
+    """Alerts of one refresh: the snapshot of the store before and after taking in the landed responses."""
+    session.prepare(spark)
+    old = read_table(spark, root, "gauge_readings")
+    baseline = read_table(spark, root, "p90_baseline")
+    refreshed = ingest.refresh_rolling_store(old, read_table(spark, root, "iv_payloads"), as_of)
+    return new_high_flow_alerts(site_snapshot(old, baseline), site_snapshot(refreshed, baseline))
+
+
 def refresh_run_job(spark: SparkSession, root: str, as_of: datetime = ingest.REFRESH_AS_OF) -> DataFrame:
     """One refresh over the tables under ``root`` into a fresh warehouse; returns the snapshot."""
     session.prepare(spark)
@@ -112,3 +135,12 @@ def refresh_run_job(spark: SparkSession, root: str, as_of: datetime = ingest.REF
 
 # The snapshot of the store after one refresh at 2025-12-01 12:00 UTC (stored baseline present).
 REFRESH_RUN_SQL = site_snapshot_sql(f"({REFRESHED_STORE_ROWS_SQL})")
+
+# Gauges high after the refresh at 2025-12-01 12:00 UTC that were not high before it.
+NEW_HIGH_FLOW_ALERTS_SQL = f"""
+WITH b AS ({site_snapshot_sql()}), a AS ({REFRESH_RUN_SQL})
+SELECT a.site_no, a.site_name, a.timestamp_utc, a.flow_cfs, a.p90_flow_cfs, a.ratio, a.pct_change_3h,
+       b.timestamp_utc AS previous_timestamp_utc
+FROM a LEFT JOIN b ON a.site_no = b.site_no
+WHERE a.high_flow AND NOT COALESCE(b.high_flow, false)
+"""

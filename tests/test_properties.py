@@ -67,3 +67,19 @@ def _has_metrics(spark) -> bool:
 
     path = session.work_dir(spark, "metrics")
     return any(name.endswith(".parquet") for name in os.listdir(path.replace("file:", "")))
+
+
+def test_new_high_flow_alerts_cases(spark):
+    from datetime import datetime
+
+    t0, t1 = datetime(2025, 11, 30), datetime(2025, 12, 1)
+
+    def snap(rows):
+        full = [(s, f"G {s}", t, 10.0, 38.0, -78.0, None, None, None, 335, None, None, 5.0, 2.0, high, 200.0)
+                for s, t, high in rows]
+        return spark.createDataFrame(full, schemas.SNAPSHOT)
+
+    before = snap([("A", t0, False), ("B", t0, True), ("C", t0, False)])
+    after = snap([("A", t1, True), ("B", t1, True), ("C", t1, False), ("D", t1, True)])
+    got = {r.site_no: r.previous_timestamp_utc for r in refresh.new_high_flow_alerts(before, after).collect()}
+    assert got == {"A": t0, "D": None}
