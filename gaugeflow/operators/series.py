@@ -56,27 +56,27 @@ def with_widths(df: DataFrame, keys: Sequence[str], ts_col: str = "timestamp_utc
                 limit: int = defaults.BUSY_GAUGE_LIMIT) -> DataFrame:
     """Add each row's bucket width in microseconds: the default, or narrower for a busy gauge.
 
-    A gauge's average rows per default bucket is ``rows * width / span``
-    (one small aggregate over the key and instant columns).  Gauges above
-    ``bucket_rows`` get the default width halved until they fit.  The table
-    of busy gauges is cut to the ``limit`` busiest, which bounds what is
-    broadcast; any others keep the default width, which only leaves their
-    tasks larger.
+    A gauge is busy when its fullest default bucket holds more than
+    ``bucket_rows`` rows (a grouped count over the key and instant columns,
+    robust to readings with bad clocks far from the rest).  Busy gauges get
+    the default width halved until their fullest bucket would fit.  The
+    table of busy gauges is cut to the ``limit`` busiest, which bounds what
+    is broadcast; any others keep the default width, which only leaves
+    their tasks larger.
     """
     if WIDTH in df.columns:
         return df
     base = interval_micros(bucket)
     ts = F.col(ts_col)
-    stats = (df.filter(ts.isNotNull()).groupBy(*keys)
-             .agg(F.count(F.lit(1)).alias("_n"), F.min(ts).alias("_lo"), F.max(ts).alias("_hi")))
-    span = F.unix_micros("_hi") - F.unix_micros("_lo") + F.lit(base)
-    per_bucket = F.col("_n") * F.lit(base) / span
-    halvings = F.ceil(F.log2(per_bucket / F.lit(bucket_rows)))
-    busy = (stats.withColumn("_per_bucket", per_bucket).filter(F.col("_per_bucket") > bucket_rows)
-            .select(*keys, "_per_bucket",
+    per_bucket = (df.filter(ts.isNotNull())
+                  .groupBy(*keys, F.floor(F.unix_micros(ts) / base).alias("_b")).agg(F.count(F.lit(1)).alias("_c"))
+                  .groupBy(*keys).agg(F.max("_c").alias("_fullest")))
+    halvings = F.ceil(F.log2(F.col("_fullest") / F.lit(bucket_rows)))
+    busy = (per_bucket.filter(F.col("_fullest") > bucket_rows)
+            .select(*keys, "_fullest",
                     F.greatest(F.lit(1), F.floor(F.lit(base) / F.pow(F.lit(2), halvings))).cast("bigint")
                     .alias("_narrow"))
-            .orderBy(F.col("_per_bucket").desc()).limit(limit).drop("_per_bucket"))
+            .orderBy(F.col("_fullest").desc()).limit(limit).drop("_fullest"))
     return (df.join(F.broadcast(busy), list(keys), "left")
             .withColumn(WIDTH, F.coalesce(F.col("_narrow"), F.lit(base).cast("bigint"))).drop("_narrow"))
 

@@ -21,7 +21,10 @@ def skewed_store(spark):
     return spark.createDataFrame(rows, schemas.GAUGE_READINGS)
 
 
-def test_hot_gauge_is_split_across_partitions(spark):
+def test_hot_gauge_is_split_across_partitions(spark, monkeypatch):
+    from gaugeflow import defaults
+
+    monkeypatch.setattr(defaults, "BUCKET_ROWS", 1000)
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
         series_df = rd.delivered_series(skewed_store(spark), co_bucket=True)
