@@ -120,7 +120,7 @@ def time_lag_rate_of_change(series_df: DataFrame,
 
     ``prev`` is the non-NULL flow of the gauge's latest reading at or
     before ``t - lag``, however long before: a range-frame lookback per
-    gauge and day bucket (see :func:`series.time_lookback`).
+    gauge and time bucket (see :func:`series.time_lookback`).
     """
     micros = {f"_prev_{label}": int(lag.total_seconds() * 1_000_000) for label, lag in lags.items()}
     looked = series.time_lookback(series_df, ["site_no"], "flow_cfs", micros, bucket=bucket)

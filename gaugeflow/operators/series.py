@@ -267,22 +267,33 @@ def carry_forward(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
 
 
 def time_lookback(df: DataFrame, keys: Sequence[str], value: str, lags: Mapping[str, int],
-                  ts_col: str = "timestamp_utc", bucket: str = defaults.SERIES_BUCKET) -> DataFrame:
+                  ts_col: str = "timestamp_utc", bucket: str = defaults.SERIES_BUCKET,
+                  bucket_rows: int | None = None) -> DataFrame:
     """Add ``out`` = the last non-NULL ``value`` at or before ``ts - lag`` (micros), per ``keys``.
 
     Rows must be unique per key and instant.  Partitioned by ``(keys,
-    bucket)`` with range frames on the instant; each bucket also receives,
-    as a halo, the rows of the previous bucket's last ``max(lag)``, and
-    anything older comes from a per-bucket table carried forward, so no
-    gauge is processed in one task and the data is shuffled once.
+    bucket)`` (busy gauges get narrower buckets, never narrower than the
+    longest lag) with range frames on the instant; each bucket also
+    receives, as a halo, the rows of the previous bucket's last
+    ``max(lag)``, and anything older comes from a per-bucket table carried
+    forward, so no gauge is processed in one task and the data is shuffled
+    once.
     """
-    width = max(interval_micros(bucket), max(lags.values()))
     reach = max(lags.values())
+    if bucket_rows is None:
+        bucket_rows = defaults.BUCKET_ROWS
+    if bucket_rows:
+        df = with_widths(df, keys, ts_col, bucket, bucket_rows)
+    else:
+        df = df.withColumn(WIDTH, F.lit(interval_micros(bucket)).cast("bigint"))
+    width = F.col(WIDTH)
     ts = F.unix_micros(F.col(ts_col))
-    b = F.floor(ts / width).cast("bigint")
-    rows = df.withColumn("_t", ts).withColumn(BUCKET, b).withColumn("_halo", F.lit(False))
+    rows = (df.withColumn(WIDTH, F.greatest(width, F.lit(reach).cast("bigint")))
+            .withColumn("_t", ts).withColumn(BUCKET, F.floor(ts / width).cast("bigint"))
+            .withColumn("_halo", F.lit(False)))
     # Rows within `reach` of their bucket's end also serve the next bucket.
-    halo = (rows.filter(F.col(value).isNotNull() & (F.col("_t") >= (F.col(BUCKET) + 1) * width - reach))
+    tail_start = (F.col(BUCKET) + 1) * width - reach
+    halo = (rows.filter(F.col(value).isNotNull() & (F.col("_t") >= tail_start))
             .withColumn(BUCKET, F.col(BUCKET) + 1).withColumn("_halo", F.lit(True)))
     merged = rows.unionByName(halo)
     w = Window.partitionBy(*keys, BUCKET).orderBy("_t")
@@ -292,7 +303,7 @@ def time_lookback(df: DataFrame, keys: Sequence[str], value: str, lags: Mapping[
     # Per bucket: the last value of the bucket, and the last one before the part that is
     # handed on as the next bucket's halo.
     has = F.col(value).isNotNull()
-    early = has & (F.col("_t") < (F.col(BUCKET) + 1) * width - reach)
+    early = has & (F.col("_t") < tail_start)
     table = (rows.groupBy(*keys, BUCKET)
              .agg(F.max_by(F.when(has, F.col(value)), F.when(has, F.col("_t"))).alias("_last"),
                   F.max_by(F.when(early, F.col(value)), F.when(early, F.col("_t"))).alias("_early")))
@@ -305,4 +316,4 @@ def time_lookback(df: DataFrame, keys: Sequence[str], value: str, lags: Mapping[
     out = looked.join(carry, [*keys, BUCKET], "left")
     for name in lags:
         out = out.withColumn(name, F.coalesce(F.col(f"_in_{name}"), F.col("_carry")))
-    return out.drop("_t", "_halo", "_carry", BUCKET, *[f"_in_{name}" for name in lags])
+    return out.drop("_t", "_halo", "_carry", BUCKET, WIDTH, *[f"_in_{name}" for name in lags])

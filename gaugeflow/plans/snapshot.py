@@ -4,7 +4,7 @@ The snapshot answers, for every gauge: what is its latest valid flow, how
 fast has it changed over the last 12, 36 and 72 readings, and how does it
 compare with its seasonal threshold for this day of the year?
 
-Plan shape: the store is shuffled once, by ``(site_no, day bucket)``;
+Plan shape: the store is shuffled once, by ``(site_no, time bucket)``;
 de-duplication and the three lags run on that partitioning, the edge
 repair touches only rows near bucket edges, and "latest valid row per
 gauge" is a window group limit that keeps one row per gauge per task

@@ -16,7 +16,7 @@ def test_snapshot_shuffles_the_store_once(spark, data_dir):
     df.collect()
     final = plan_of(df).split("== Initial Plan ==")[0]
     assert "BatchEvalPython" not in final and "ArrowEvalPython" not in final
-    # The store is shuffled once, by (site_no, day bucket); the edge repair reads that shuffle again.
+    # The store is shuffled once, by (site_no, time bucket); the edge repair reads that shuffle again.
     store_shuffles = [line for line in final.splitlines()
                       if "REPARTITION_BY_COL" in line and "ReusedExchange" not in line]
     assert len(store_shuffles) == 1

@@ -94,12 +94,12 @@ def test_busy_gauges_get_narrower_buckets(spark):
 
 
 @pytest.mark.parametrize("seed", [11, 12, 13])
-@pytest.mark.parametrize("bucket", ["10 minutes", "1 hour", "1 day"])
-def test_time_lookback_matches_plain_range_window(spark, seed, bucket):
+@pytest.mark.parametrize("bucket, rows", [("10 minutes", 0), ("1 hour", 0), ("1 day", 0), ("30 days", 5)])
+def test_time_lookback_matches_plain_range_window(spark, seed, bucket, rows):
     df = (random_series(spark, seed).filter("timestamp_utc IS NOT NULL")
           .dropDuplicates(["site_no", "timestamp_utc"]))
     lags = {"h1": 600_000_000, "h2": 3_600_000_000, "h3": 7_200_000_000}
-    got = series.time_lookback(df, ["site_no"], "v", lags, bucket=bucket)
+    got = series.time_lookback(df, ["site_no"], "v", lags, bucket=bucket, bucket_rows=rows)
     t = F.unix_micros("timestamp_utc")
     w = Window.partitionBy("site_no").orderBy(t)
     want = df.select("*", *[F.last("v", ignorenulls=True).over(w.rangeBetween(Window.unboundedPreceding, -lag))
