@@ -4,6 +4,10 @@ Oracle queries are DuckDB SQL over the stored tables registered as
 views under their own names; tests compare each job with its query.
 """
 
+# A flow with NaN and the "no value" sentinels as NULL.
+CLEAN_FLOW_SQL = ("CASE WHEN flow_cfs IS NULL OR isnan(flow_cfs) OR flow_cfs IN (-9999, -999999) THEN NULL "
+                  "ELSE flow_cfs END")
+
 # Newest delivery first; full tie-break so the pick never depends on row order.
 DELIVERY_ORDER_SQL = ("fetch_id DESC, ingested_at DESC, flow_cfs DESC NULLS LAST, site_name DESC NULLS LAST, "
                       "latitude DESC NULLS LAST, longitude DESC NULLS LAST")
@@ -11,9 +15,7 @@ DELIVERY_ORDER_SQL = ("fetch_id DESC, ingested_at DESC, flow_cfs DESC NULLS LAST
 def delivered_series_sql(source: str = "gauge_readings") -> str:
     """Delivered series of a store relation: one row per gauge and instant, latest delivery, flows cleaned."""
     return f"""
-SELECT site_no, site_name, timestamp_utc,
-       CASE WHEN flow_cfs IS NULL OR isnan(flow_cfs) OR flow_cfs IN (-9999, -999999) THEN NULL
-            ELSE flow_cfs END AS flow_cfs,
+SELECT site_no, site_name, timestamp_utc, {CLEAN_FLOW_SQL} AS flow_cfs,
        latitude, longitude, fetch_id, ingested_at
 FROM (SELECT *, row_number() OVER (PARTITION BY site_no, timestamp_utc
                                    ORDER BY {DELIVERY_ORDER_SQL}) AS delivery

@@ -97,27 +97,33 @@ def flatten_daily_payloads_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def seasonal_p90_job(spark: SparkSession, root: str) -> DataFrame:
+    """Exact seasonal 90th-percentile thresholds from the stored daily history."""
     return build_baseline(_daily(spark, root))
 
 
 def approx_seasonal_p90_job(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate seasonal thresholds (sketches) from the stored daily history."""
     return bl.approx_seasonal_quantile(bl.seasonal_values(_daily(spark, root))).select(
         "site_no", "site_name", "north_south", "day_of_year", "p90_flow_cfs")
 
 
 def baseline_support_job(spark: SparkSession, root: str) -> DataFrame:
+    """How many daily values, over which years, stand behind each threshold group."""
     return baseline_support(_daily(spark, root))
 
 
 def history_coverage_job(spark: SparkSession, root: str) -> DataFrame:
+    """Span and completeness of each gauge's daily history."""
     return audit.history_coverage(_daily(spark, root))
 
 
 def high_flow_days_per_year_job(spark: SparkSession, root: str) -> DataFrame:
+    """Measured and high days per gauge and calendar year."""
     return high_flow_days_per_year(_daily(spark, root))
 
 
 def baseline_drift_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stored thresholds against thresholds rebuilt from the daily history."""
     return baseline_drift(read_table(spark, root, "p90_baseline"), _daily(spark, root))
 
 

@@ -24,8 +24,8 @@ from gaugeflow.operators import audit
 from gaugeflow.operators import readings as rd
 from gaugeflow.operators import series
 from gaugeflow.sources import files, payloads, versions
-from gaugeflow.plans.common_sql import (DELIVERED_SERIES_SQL, DELIVERY_ORDER_SQL, PARSED_FLOW_SQL,
-                                         PARSED_INSTANT_SQL, series_points_sql)
+from gaugeflow.plans.common_sql import (CLEAN_FLOW_SQL, DELIVERED_SERIES_SQL, DELIVERY_ORDER_SQL,
+                                         PARSED_FLOW_SQL, PARSED_INSTANT_SQL, series_points_sql)
 from gaugeflow.sources.tables import read_table
 
 TS = "timestamp_utc"
@@ -217,11 +217,13 @@ def ingest_instant_payloads_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def payload_quarantine_job(spark: SparkSession, root: str) -> DataFrame:
+    """Landed responses that cannot be flattened, with the reason."""
     _prepared(spark)
     return payloads.payload_quarantine(read_table(spark, root, "iv_payloads"))
 
 
 def fetch_window_gaps_job(spark: SparkSession, root: str) -> DataFrame:
+    """Gaps and overlaps between consecutive requested windows per state."""
     _prepared(spark)
     return payloads.window_gaps(read_table(spark, root, "iv_payloads"))
 
@@ -248,6 +250,7 @@ def compact_store_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_metrics_job(spark: SparkSession, root: str, as_of: datetime = REFRESH_AS_OF) -> DataFrame:
+    """Row counts of one refresh, appended to the metrics table."""
     _prepared(spark)
     landed = read_table(spark, root, "iv_payloads")
     store = refresh_rolling_store(read_table(spark, root, "gauge_readings"), landed, as_of)
@@ -297,13 +300,11 @@ SELECT fetch_id, fetched_at, site_no, site_name, {PARSED_INSTANT_SQL} AS timesta
 FROM ({series_points_sql('iv_payloads', 'fetch_id, fetched_at', 'http_status = 200')})
 """
 
-_CLEAN = ("CASE WHEN flow_cfs IS NULL OR isnan(flow_cfs) OR flow_cfs IN (-9999, -999999) THEN NULL "
-          "ELSE flow_cfs END")
 
 # The refreshed store as of 2025-12-01 12:00 UTC with 24 hours of retention, all store columns.
 REFRESHED_STORE_ROWS_SQL = f"""
 WITH a AS (
-  SELECT site_no, site_name, timestamp_utc, {_CLEAN} AS flow_cfs, latitude, longitude,
+  SELECT site_no, site_name, timestamp_utc, {CLEAN_FLOW_SQL} AS flow_cfs, latitude, longitude,
          0 AS arrival, CAST(NULL AS TIMESTAMPTZ) AS fetched, fetch_id, ingested_at FROM gauge_readings
   UNION ALL
   SELECT site_no, site_name, timestamp_utc, flow_cfs, latitude, longitude, 1, fetched_at, fetch_id, fetched_at

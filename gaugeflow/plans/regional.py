@@ -20,7 +20,7 @@ from gaugeflow.operators.columns import select_present, time_ordered
 from gaugeflow.operators import readings as rd
 from gaugeflow.operators import series
 from gaugeflow.sources import files, versions
-from gaugeflow.plans.common_sql import pct_change_sql
+from gaugeflow.plans.common_sql import CLEAN_FLOW_SQL, pct_change_sql
 from gaugeflow.sources.tables import read_table
 
 TS = "timestamp_utc"
@@ -106,6 +106,7 @@ def _tagged(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scan_regional_files_job(spark: SparkSession, root: str) -> DataFrame:
+    """Regional readings tagged with the region named by their file."""
     return _tagged(spark, root)
 
 
@@ -123,10 +124,12 @@ def exceedance_history_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def high_flow_sites_job(spark: SparkSession, root: str) -> DataFrame:
+    """Gauges that reached high flow at any regional reading."""
     return high_flow_sites(_history(spark, root))
 
 
 def exceedance_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every valid regional reading against its thresholds, published as a table."""
     summary = exceedance_summary(_tagged(spark, root), read_table(spark, root, "p90_baseline"))
     path = versions.publish(summary, session.work_dir(spark, "exceedance_summary"))
     return spark.read.parquet(path)
@@ -142,21 +145,21 @@ def regional_change_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def find_site_job(spark: SparkSession, root: str) -> DataFrame:
+    """The regional readings of the default lookup gauge, in time order."""
     return time_ordered(find_site(_tagged(spark, root)), by_site=False)
 
 
 def daily_exceedance_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Gauges reporting and at high flow per UTC day and region."""
     return daily_exceedance_counts(_history(spark, root))
 
 
 # --- oracle SQL (DuckDB, over tables registered as views under their names) ------------------
 
-_CLEAN = ("CASE WHEN flow_cfs IS NULL OR isnan(flow_cfs) OR flow_cfs IN (-9999, -999999) THEN NULL "
-          "ELSE flow_cfs END")
 
 # Regional rows tagged with the region named by their file.
 SCAN_REGIONAL_FILES_SQL = f"""
-SELECT site_no, site_name, timestamp_utc, {_CLEAN} AS flow_cfs,
+SELECT site_no, site_name, timestamp_utc, {CLEAN_FLOW_SQL} AS flow_cfs,
        CASE WHEN contains(regexp_extract(source_file, '([^/]*)$', 1), 'north') THEN 'north' ELSE 'south' END
          AS region
 FROM regional_readings

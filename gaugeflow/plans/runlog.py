@@ -16,6 +16,7 @@ RUN_AS_OF = datetime(2025, 12, 1, 12, 0, tzinfo=timezone.utc)
 
 
 def clean_run_log_job(spark: SparkSession, root: str) -> DataFrame:
+    """The raw run log as typed entries."""
     session.prepare(spark)
     return runlog.clean_run_log(read_table(spark, root, "refresh_log"))
 

@@ -203,34 +203,42 @@ def _snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reading_exceedance_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every valid delivered reading against its chosen threshold."""
     return reading_exceedance(*_inputs(spark, root))
 
 
 def map_layer_job(spark: SparkSession, root: str) -> DataFrame:
+    """The map layer of the current snapshot."""
     return map_layer(_snapshot(spark, root))
 
 
 def map_center_job(spark: SparkSession, root: str) -> DataFrame:
+    """The centre of the map layer."""
     return map_center(map_layer(_snapshot(spark, root)))
 
 
 def rising_high_sites_job(spark: SparkSession, root: str) -> DataFrame:
+    """Gauges at high flow that rose sharply over the 3-hour lag."""
     return rising_high_sites(_snapshot(spark, root))
 
 
 def region_status_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshot counts per region."""
     return region_status_counts(_snapshot(spark, root))
 
 
 def snapshot_labels_job(spark: SparkSession, root: str) -> DataFrame:
+    """Display labels of the snapshot's numbers."""
     return snapshot_labels(_snapshot(spark, root))
 
 
 def seasonal_flow_rank_job(spark: SparkSession, root: str) -> DataFrame:
+    """How unusual each gauge's latest flow is for the day of the year."""
     return seasonal_flow_rank(_snapshot(spark, root), read_table(spark, root, "daily_flows"))
 
 
 def site_detail_job(spark: SparkSession, root: str) -> DataFrame:
+    """Detail-page rows for every detail request."""
     readings, baseline = _inputs(spark, root)
     requests = read_table(spark, root, "site_requests")
     deliveries = rd.delivered_series(readings, co_bucket=True)

@@ -14,8 +14,8 @@ from gaugeflow.operators import audit
 from gaugeflow.operators import baseline as bl
 from gaugeflow.operators import readings as rd
 from gaugeflow.operators import series
-from gaugeflow.plans.common_sql import (CHOSEN_BASELINE_SQL, DELIVERED_SERIES_SQL, DELIVERY_ORDER_SQL,
-                                         RATE_OF_CHANGE_SQL, pct_change_sql)
+from gaugeflow.plans.common_sql import (CHOSEN_BASELINE_SQL, CLEAN_FLOW_SQL, DELIVERED_SERIES_SQL,
+                                         DELIVERY_ORDER_SQL, RATE_OF_CHANGE_SQL, pct_change_sql)
 from gaugeflow.sources.tables import read_table
 
 TS = "timestamp_utc"
@@ -75,117 +75,139 @@ def _readings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def valid_readings_job(spark: SparkSession, root: str) -> DataFrame:
+    """Store readings that can be analysed, with their UTC day of year."""
     return rd.valid_readings(_readings(spark, root))
 
 
 def attach_baseline_job(spark: SparkSession, root: str) -> DataFrame:
+    """Valid readings with every stored threshold of their gauge and day."""
     valid = rd.valid_readings(_readings(spark, root))
     return bl.attach_baseline(valid, read_table(spark, root, "p90_baseline"))
 
 
 def rate_of_change_job(spark: SparkSession, root: str) -> DataFrame:
+    """Rates of change over 12, 36 and 72 readings for every delivered reading."""
     deliveries = rd.delivered_series(_readings(spark, root), co_bucket=True)
     return rd.rate_of_change(deliveries).select(
         "site_no", TS, "flow_cfs", "pct_change_1h", "pct_change_3h", "pct_change_6h")
 
 
 def time_lag_rate_of_change_job(spark: SparkSession, root: str) -> DataFrame:
+    """Rates of change against the flow one, three and six hours earlier."""
     deliveries = rd.delivered_series(_readings(spark, root)).select("site_no", TS, "flow_cfs")
     return rd.time_lag_rate_of_change(deliveries).select(
         "site_no", TS, "flow_cfs", "pct_change_1h", "pct_change_3h", "pct_change_6h")
 
 
 def latest_per_site_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each gauge's newest stored reading."""
     return rd.latest_per_site(_readings(spark, root))
 
 
 def trailing_window_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each gauge's readings within six hours of its own newest reading."""
     deliveries = rd.delivered_series(_readings(spark, root))
     return rd.trailing_window(deliveries, defaults.DETAIL_WINDOW).select(
         "site_no", "site_name", TS, "flow_cfs")
 
 
 def retain_recent_job(spark: SparkSession, root: str) -> DataFrame:
+    """Store rows inside the 24-hour horizon before ``STORE_AS_OF``."""
     return rd.retain_recent(_readings(spark, root), STORE_AS_OF, defaults.RETENTION)
 
 
 def local_time_series_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every delivered reading with its New York wall-clock time."""
     deliveries = rd.delivered_series(_readings(spark, root))
     return deliveries.select("site_no", TS, tm.wall_time(TS, DETAIL_ZONE).alias("local_time"),
                              "flow_cfs")
 
 
 def store_duplicates_job(spark: SparkSession, root: str) -> DataFrame:
+    """Gauge and instant pairs delivered more than once."""
     return audit.store_duplicates(_readings(spark, root))
 
 
 def site_name_changes_job(spark: SparkSession, root: str) -> DataFrame:
+    """Gauges seen under more than one exact name."""
     return audit.site_name_changes(_readings(spark, root))
 
 
 def gauge_regions_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each gauge's latest known location and region."""
     return audit.gauge_regions(_readings(spark, root))
 
 
 def ingest_latency_job(spark: SparkSession, root: str) -> DataFrame:
+    """How late readings arrive after their instant, per gauge."""
     return audit.ingest_latency(_readings(spark, root))
 
 
 def sentinel_audit_job(spark: SparkSession, root: str) -> DataFrame:
+    """How stored flows split into missing, NaN, sentinel, negative, zero and positive."""
     return audit.sentinel_audit(_readings(spark, root))
 
 
 def stripped_id_pairs_job(spark: SparkSession, root: str) -> DataFrame:
+    """Gauge ids that also occur with their leading zeros stripped."""
     return audit.stripped_id_pairs(_readings(spark, root))
 
 
 def reading_gaps_job(spark: SparkSession, root: str) -> DataFrame:
+    """Holes longer than two hours in each gauge's readings."""
     return audit.reading_gaps(_readings(spark, root))
 
 
 def site_cadence_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each gauge's number of instants, first and last, and median interval."""
     return audit.site_cadence(_readings(spark, root))
 
 
 def approx_site_flow_quantiles_job(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate flow quartiles and 90th percentile per gauge."""
     return audit.approx_site_flow_quantiles(rd.delivered_series(_readings(spark, root)))
 
 
 def ingest_cursor_job(spark: SparkSession, root: str) -> DataFrame:
+    """The instant the next fetch starts from."""
     return audit.ingest_cursor(_readings(spark, root), STORE_AS_OF)
 
 
 def site_ingest_cursor_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per-gauge fetch cursors and the common fetch start."""
     return audit.site_ingest_cursor(_readings(spark, root), STORE_AS_OF)
 
 
 def baseline_key_conflicts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Gauge and day keys with more than one stored threshold."""
     session.prepare(spark)
     return audit.baseline_key_conflicts(read_table(spark, root, "p90_baseline"))
 
 
 def baseline_coverage_job(spark: SparkSession, root: str) -> DataFrame:
+    """How many valid readings per gauge find a (usable) threshold."""
     valid = rd.valid_readings(_readings(spark, root))
     return audit.baseline_coverage(valid, read_table(spark, root, "p90_baseline"))
 
 
 def unmatched_requests_job(spark: SparkSession, root: str) -> DataFrame:
+    """Dashboard requests naming no stored gauge, with the likely id."""
     readings = _readings(spark, root)
     return audit.unmatched_requests(read_table(spark, root, "site_requests"), readings)
 
 
 def daily_means_from_readings_job(spark: SparkSession, root: str) -> DataFrame:
+    """Daily mean, minimum and maximum flow per gauge and UTC date."""
     return daily_means_from_readings(_readings(spark, root))
 
 
 def exceedance_episodes_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each gauge's runs of consecutive readings at or above its threshold."""
     return exceedance_episodes(_readings(spark, root), read_table(spark, root, "p90_baseline"))
 
 
 # --- oracle SQL (DuckDB, over tables registered as views under their names) ------------------
 
-_CLEAN_FLOW = ("CASE WHEN flow_cfs IS NULL OR isnan(flow_cfs) OR flow_cfs IN (-9999, -999999) "
-               "THEN NULL ELSE flow_cfs END")
 _USABLE = "flow_cfs IS NOT NULL AND NOT isnan(flow_cfs) AND flow_cfs NOT IN (-9999, -999999)"
 _UTC_DOY = "CAST(dayofyear(timestamp_utc AT TIME ZONE 'UTC') AS INTEGER)"
 
@@ -204,7 +226,7 @@ LEFT JOIN p90_baseline b ON v.site_no = b.site_no AND v.day_of_year = b.day_of_y
 
 # Each gauge's newest stored row, any flow.
 LATEST_PER_SITE_SQL = f"""
-SELECT site_no, site_name, timestamp_utc, {_CLEAN_FLOW} AS flow_cfs, latitude, longitude
+SELECT site_no, site_name, timestamp_utc, {CLEAN_FLOW_SQL} AS flow_cfs, latitude, longitude
 FROM (SELECT *, row_number() OVER (PARTITION BY site_no
               ORDER BY timestamp_utc DESC, {DELIVERY_ORDER_SQL}) AS rn
       FROM gauge_readings WHERE timestamp_utc IS NOT NULL)
