@@ -16,7 +16,6 @@ the number of readings:
 * :func:`running_aggregate` / :func:`running_total` - a running sum or
   maximum in order: within-bucket running values plus the aggregates of
   all earlier buckets, taken from the (small) bucket table.
-* :func:`carry_forward` - the last non-NULL value so far, the same way.
 * :func:`time_lookback` - the last non-NULL value at or before ``t - lag``:
   range frames per bucket, a halo of the previous bucket's tail, and a
   carried value for anything older.
@@ -242,30 +241,6 @@ def latest_row(df: DataFrame, keys: Sequence[str], newest_first: Sequence[Column
     return df.withColumn("_newest", F.row_number().over(w)).filter("_newest = 1").drop("_newest")
 
 
-def carry_forward(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str], value: Column,
-                  out: str, ts_col: str = "timestamp_utc", bucket: str = defaults.SERIES_BUCKET) -> DataFrame:
-    """Add ``out`` = the last non-NULL ``value`` up to and including each row, per ``keys``.
-
-    ``order_cols`` are ascending sort columns starting with ``ts_col``.
-    Within a bucket a running ``last(ignorenulls)`` window; the value
-    carried into a bucket comes from the bucket table (one row per gauge
-    and bucket), so no gauge is processed in one task.
-    """
-    df = with_bucket(df, ts_col, bucket, keys=keys)
-    order = [F.col(c).asc() for c in order_cols]
-    running = (Window.partitionBy(*keys, BUCKET).orderBy(*order)
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    staged = df.withColumn("_in_bucket", F.last(value, ignorenulls=True).over(running))
-    has = value.isNotNull()
-    bucket_last = (df.groupBy(*keys, BUCKET)
-                   .agg(F.max_by(F.when(has, value), F.when(has, F.struct(*order_cols))).alias("_last")))
-    before = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    carried = bucket_last.select(*keys, BUCKET, F.last("_last", ignorenulls=True).over(before).alias("_carry"))
-    return (staged.join(carried, [*keys, BUCKET], "inner")
-                  .withColumn(out, F.coalesce("_in_bucket", "_carry"))
-                  .drop("_in_bucket", "_carry"))
-
-
 def time_lookback(df: DataFrame, keys: Sequence[str], value: str, lags: Mapping[str, int],
                   ts_col: str = "timestamp_utc", bucket: str = defaults.SERIES_BUCKET,
                   bucket_rows: int | None = None) -> DataFrame:

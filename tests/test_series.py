@@ -61,16 +61,6 @@ def test_running_total_and_max_match_plain_window(spark, seed):
     assert sorted(got.select(cols).collect()) == sorted(want.select(cols).collect())
 
 
-@pytest.mark.parametrize("seed", [6, 7])
-def test_carry_forward_matches_plain_window(spark, seed):
-    df = random_series(spark, seed).filter("timestamp_utc IS NOT NULL")
-    got = series.carry_forward(df, ["site_no"], ["timestamp_utc", "seq"], F.col("v"), "c", bucket="3 minutes")
-    w = (Window.partitionBy("site_no").orderBy("timestamp_utc", "seq")
-         .rowsBetween(Window.unboundedPreceding, 0))
-    want = df.withColumn("c", F.last("v", ignorenulls=True).over(w))
-    assert sorted(got.select("seq", "c").collect()) == sorted(want.select("seq", "c").collect())
-
-
 def test_latest_delivery_ignores_input_order(spark):
     rows = [("A", datetime(2025, 1, 1), 1.0, 1, datetime(2025, 1, 1, 0, 5), "N", None, None),
             ("A", datetime(2025, 1, 1), 2.0, 2, datetime(2025, 1, 1, 0, 6), "N", None, None),
