@@ -192,19 +192,20 @@ def _sort_cols(order: Sequence[Column | str]) -> list[Column]:
 def running_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], value: Column,
                       out: str, how: str = "sum", include_current: bool = True,
                       ts_col: str = "timestamp_utc", bucket: str = defaults.SERIES_BUCKET,
-                      bucket_expr: Column | None = None) -> DataFrame:
+                      bucket_expr: Column | None = None, bucket_rows: int | None = None) -> DataFrame:
     """Add ``out`` = running ``sum`` or ``max`` of ``value`` per ``keys`` in ``order``.
 
     With ``include_current=False`` only strictly earlier rows count (NULL
     for the first row).  Within-bucket running aggregates plus the
     aggregates of all earlier buckets, taken from the bucket table (one row
     per key and bucket).  ``bucket_expr`` replaces the time bucket, for
-    series ordered by something other than an instant.
+    series ordered by something other than an instant; ``bucket_rows``
+    as in :func:`with_bucket` (0 keeps every key at ``bucket``).
     """
     if bucket_expr is not None:
         df = df.withColumn(BUCKET, bucket_expr)
     else:
-        df = with_bucket(df, ts_col, bucket, keys=keys)
+        df = with_bucket(df, ts_col, bucket, keys=keys, bucket_rows=bucket_rows)
     agg = {"sum": F.sum, "max": F.max}[how]
     df = df.withColumn("_v", value)
     upto = Window.currentRow if include_current else -1
@@ -226,9 +227,11 @@ def running_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[Column
 
 
 def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], value: Column,
-                  out: str, ts_col: str = "timestamp_utc", bucket: str = defaults.SERIES_BUCKET) -> DataFrame:
+                  out: str, ts_col: str = "timestamp_utc", bucket: str = defaults.SERIES_BUCKET,
+                  bucket_rows: int | None = None) -> DataFrame:
     """Add ``out`` = sum of ``value`` over the rows up to and including this one, per ``keys`` in ``order``."""
-    return running_aggregate(df, keys, order, value.cast("bigint"), out, "sum", True, ts_col, bucket)
+    return running_aggregate(df, keys, order, value.cast("bigint"), out, "sum", True, ts_col, bucket,
+                             bucket_rows=bucket_rows)
 
 
 def latest_row(df: DataFrame, keys: Sequence[str], newest_first: Sequence[Column]) -> DataFrame:

@@ -128,7 +128,8 @@ def window_gaps(payloads: DataFrame) -> DataFrame:
         F.try_to_timestamp(F.concat("start_dt", F.lit("Z")), utc).alias("_start"),
         F.try_to_timestamp(F.concat("end_dt", F.lit("Z")), utc).alias("_end"))
     ran = series.running_aggregate(timed, ["state_cd"], ["_start", "fetch_id"], F.col("_end"), "_prev_end",
-                                   how="max", include_current=False, ts_col="_start", bucket="1 day")
+                                   how="max", include_current=False, ts_col="_start", bucket="1 day",
+                                   bucket_rows=0)
     return (ran.filter(F.col("_prev_end").isNotNull())
             .select("fetch_id", "state_cd", "start_dt",
                     F.date_format("_prev_end", fmt).alias("prev_end"),
