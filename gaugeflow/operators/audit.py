@@ -133,9 +133,18 @@ def stripped_id_pairs(readings: DataFrame) -> DataFrame:
             .select("short_id", "full_id", "short_rows", "full_rows"))
 
 
-def distinct_instants(readings: DataFrame) -> DataFrame:
-    """Distinct non-NULL instants per gauge."""
-    return rd.with_instant(readings).select("site_no", TS).distinct()
+def distinct_instants(readings: DataFrame, co_bucket: bool = False,
+                      bucket: str = defaults.SERIES_BUCKET) -> DataFrame:
+    """Distinct non-NULL instants per gauge.
+
+    With ``co_bucket`` the de-duplication runs on the ``(site_no, time
+    bucket)`` partitioning that a following ordered operator reuses, so
+    both cost one shuffle.
+    """
+    instants = rd.with_instant(readings).select("site_no", TS)
+    if not co_bucket:
+        return instants.distinct()
+    return series.latest_delivery(instants, newest_first=[F.col(TS)], co_bucket=True, bucket=bucket)
 
 
 def _previous_instant(instants: DataFrame, bucket: str) -> DataFrame:
@@ -146,7 +155,7 @@ def _previous_instant(instants: DataFrame, bucket: str) -> DataFrame:
 def reading_gaps(readings: DataFrame, longer_than: timedelta = timedelta(hours=2),
                  bucket: str = defaults.SERIES_BUCKET) -> DataFrame:
     """Holes longer than ``longer_than`` between consecutive instants of a gauge."""
-    prev = _previous_instant(distinct_instants(readings), bucket)
+    prev = _previous_instant(distinct_instants(readings, co_bucket=True, bucket=bucket), bucket)
     return (prev.filter(F.col(TS) - F.col("_prev") > F.lit(longer_than))
             .select("site_no", F.col("_prev").alias("gap_start"), F.col(TS).alias("gap_end"),
                     F.floor(_seconds_between(TS, "_prev")).cast("bigint").alias("gap_seconds")))
@@ -159,7 +168,7 @@ def site_cadence(readings: DataFrame, bucket: str = defaults.SERIES_BUCKET) -> D
     :func:`gaugeflow.operators.stats.exact_median_micros`), so even a gauge
     with irregular sub-second intervals is never gathered in one task.
     """
-    instants = distinct_instants(readings)
+    instants = distinct_instants(readings, co_bucket=True, bucket=bucket)
     prev = _previous_instant(instants, bucket)
     gaps = prev.select("site_no", (F.unix_micros(TS) - F.unix_micros("_prev")).alias("_gap_us"))
     median = stats.exact_median_micros(gaps, ["site_no"], "_gap_us", "_median_us")
