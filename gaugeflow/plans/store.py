@@ -36,17 +36,50 @@ def exceedance_episodes(readings: DataFrame, baseline: DataFrame,
     grouped aggregate (partial before its shuffle) then gives start, end,
     length and peak ratio.
     """
+    rows = _episode_rows(_compared_series(readings, baseline, sentinels, bucket), bucket)
+    return (rows.groupBy("site_no", "_episode")
+            .agg(F.min(TS).alias("start_utc"), F.max(TS).alias("end_utc"),
+                 F.count(F.lit(1)).alias("readings"), F.max("ratio").alias("peak_ratio"))
+            .drop("_episode"))
+
+
+def _compared_series(readings: DataFrame, baseline: DataFrame, sentinels: Iterable[float],
+                     bucket: str) -> DataFrame:
     valid = (rd.delivered_series(readings, sentinels, co_bucket=True, bucket=bucket)
              .filter(F.col("flow_cfs").isNotNull())
              .withColumn("day_of_year", tm.day_of_year(TS)))
     chosen = bl.choose_baseline(baseline).select("site_no", "day_of_year", "p90_flow_cfs")
-    compared = bl.compare_to_threshold(valid.join(chosen, ["site_no", "day_of_year"], "left"), "positive")
+    return bl.compare_to_threshold(valid.join(chosen, ["site_no", "day_of_year"], "left"), "positive")
+
+
+def _episode_rows(compared: DataFrame, bucket: str) -> DataFrame:
+    """The high readings, each with ``_episode``: the running count of non-high readings before it."""
     numbered = series.running_total(compared, ["site_no"], [F.col(TS).asc()],
                                     (~F.col("high_flow")).cast("int"), "_episode", bucket=bucket)
-    return (numbered.filter("high_flow").groupBy("site_no", "_episode")
-            .agg(F.min(TS).alias("start_utc"), F.max(TS).alias("end_utc"),
-                 F.count(F.lit(1)).alias("readings"), F.max("ratio").alias("peak_ratio"))
-            .drop("_episode"))
+    return numbered.filter("high_flow")
+
+
+def site_recession_rate(readings: DataFrame, baseline: DataFrame,
+                        sentinels: Iterable[float] = defaults.FLOW_SENTINELS,
+                        bucket: str = defaults.SERIES_BUCKET) -> DataFrame:
+    """How fast each high-flow episode recedes after its peak.
+
+    Per exceedance episode: the peak (the reading with the greatest ratio,
+    the earliest on ties) and its flow, the episode's last reading and its
+    flow, the hours from peak to end, and the mean fall in cfs per hour over
+    them (NULL when the episode ends at its peak).
+    """
+    rows = _episode_rows(_compared_series(readings, baseline, sentinels, bucket), bucket)
+    peak_order = F.struct(F.col("ratio"), (-F.unix_micros(TS)).alias("_earlier"))
+    agg = rows.groupBy("site_no", "_episode").agg(
+        F.min(TS).alias("start_utc"), F.max(TS).alias("end_utc"),
+        F.max_by(TS, peak_order).alias("peak_utc"), F.max_by("flow_cfs", peak_order).alias("peak_flow_cfs"),
+        F.max_by("flow_cfs", F.col(TS)).alias("end_flow_cfs"))
+    hours = (F.unix_micros("end_utc") - F.unix_micros("peak_utc")) / 3_600_000_000
+    return agg.select("site_no", "start_utc", "peak_utc", "end_utc", "peak_flow_cfs", "end_flow_cfs",
+                      hours.alias("hours_after_peak"),
+                      F.when(hours > 0, (F.col("peak_flow_cfs") - F.col("end_flow_cfs")) / hours)
+                      .alias("fall_cfs_per_hour"))
 
 
 def daily_means_from_readings(readings: DataFrame,
@@ -201,6 +234,11 @@ def daily_means_from_readings_job(spark: SparkSession, root: str) -> DataFrame:
     return daily_means_from_readings(_readings(spark, root))
 
 
+def site_recession_rate_job(spark: SparkSession, root: str) -> DataFrame:
+    """How fast each high-flow episode recedes after its peak."""
+    return site_recession_rate(_readings(spark, root), read_table(spark, root, "p90_baseline"))
+
+
 def exceedance_episodes_job(spark: SparkSession, root: str) -> DataFrame:
     """Each gauge's runs of consecutive readings at or above its threshold."""
     return exceedance_episodes(_readings(spark, root), read_table(spark, root, "p90_baseline"))
@@ -431,3 +469,27 @@ SELECT site_no, CAST(timestamp_utc AT TIME ZONE 'UTC' AS DATE) AS date, count(*)
        min(flow_cfs) AS min_flow_cfs, max(flow_cfs) AS max_flow_cfs
 FROM ({DELIVERED_SERIES_SQL}) WHERE flow_cfs IS NOT NULL GROUP BY 1, 2
 """
+
+# Peak, end and fall rate of each exceedance episode.
+SITE_RECESSION_RATE_SQL = f"""
+WITH v AS (SELECT *, CAST(dayofyear(timestamp_utc AT TIME ZONE 'UTC') AS INTEGER) AS day_of_year
+           FROM ({DELIVERED_SERIES_SQL}) WHERE flow_cfs IS NOT NULL),
+r AS (SELECT v.site_no, v.timestamp_utc, v.flow_cfs,
+             flow_cfs / CASE WHEN b.p90_flow_cfs > 0 THEN b.p90_flow_cfs END AS ratio
+      FROM v LEFT JOIN ({CHOSEN_BASELINE_SQL}) b ON v.site_no = b.site_no AND v.day_of_year = b.day_of_year),
+h AS (SELECT *, COALESCE(ratio >= 1, false) AS high,
+             row_number() OVER (PARTITION BY site_no ORDER BY timestamp_utc) AS i FROM r),
+g AS (SELECT *, i - row_number() OVER (PARTITION BY site_no ORDER BY timestamp_utc) AS island
+      FROM h WHERE high),
+e AS (SELECT site_no, min(timestamp_utc) AS start_utc, max(timestamp_utc) AS end_utc,
+             arg_max(timestamp_utc, (ratio, -epoch_us(timestamp_utc))) AS peak_utc,
+             arg_max(flow_cfs, (ratio, -epoch_us(timestamp_utc))) AS peak_flow_cfs,
+             arg_max(flow_cfs, timestamp_utc) AS end_flow_cfs
+      FROM g GROUP BY site_no, island)
+SELECT site_no, start_utc, peak_utc, end_utc, peak_flow_cfs, end_flow_cfs,
+       (epoch_us(end_utc) - epoch_us(peak_utc)) / 3600000000 AS hours_after_peak,
+       CASE WHEN epoch_us(end_utc) > epoch_us(peak_utc)
+            THEN (peak_flow_cfs - end_flow_cfs) / ((epoch_us(end_utc) - epoch_us(peak_utc)) / 3600000000) END
+         AS fall_cfs_per_hour
+FROM e
+"""
