@@ -80,3 +80,22 @@ def test_regional_csv_round_trip(spark, tmp_path):
     assert sorted((r.site_no, r.site_name, r.flow_cfs, r.region) for r in got.collect()) == sorted(
         (r[0], r[1], r[3], "north") for r in rows)
     assert files.scan_regions(spark, [str(tmp_path / "none.csv")], schemas.REGIONAL_FILE).count() == 0
+
+
+def test_recession_after_peak(spark):
+    from gaugeflow.plans import store
+
+    doy = int(T0.strftime("%j"))
+    baseline = spark.createDataFrame([("01", "GAUGE 01", "north", doy, 10.0)], schemas.P90_BASELINE)
+    # Made-up flows: one episode peaking twice at 40 (earliest wins), then falling to 16 an hour later;
+    # a second episode of a single reading (12 after a non-high 5).
+    flows = [5.0, 40.0, 30.0, 40.0, 16.0, 5.0, 12.0, 5.0]
+    readings = spark.createDataFrame(
+        [("01", "GAUGE 01", T0 + timedelta(minutes=20 * i), f, 38.0, -78.0, i, T0) for i, f in enumerate(flows)],
+        schemas.GAUGE_READINGS)
+    got = sorted(store.site_recession_rate(readings, baseline).collect(), key=lambda r: r.start_utc)
+    first, second = got
+    assert first.peak_utc == T0 + timedelta(minutes=20) and first.peak_flow_cfs == 40.0
+    assert first.end_utc == T0 + timedelta(minutes=80) and first.end_flow_cfs == 16.0
+    assert first.hours_after_peak == 1.0 and first.fall_cfs_per_hour == 24.0
+    assert second.hours_after_peak == 0.0 and second.fall_cfs_per_hour is None
