@@ -99,3 +99,13 @@ def test_recession_after_peak(spark):
     assert first.end_utc == T0 + timedelta(minutes=80) and first.end_flow_cfs == 16.0
     assert first.hours_after_peak == 1.0 and first.fall_cfs_per_hour == 24.0
     assert second.hours_after_peak == 0.0 and second.fall_cfs_per_hour is None
+
+
+def test_write_by_region_skips_empty_input(spark, tmp_path):
+    empty = spark.createDataFrame([], "north_south string, site_no string")
+    target = tmp_path / "regions"
+    assert files.write_by_region(empty, str(target)) is False
+    assert not target.exists()
+    rows = spark.createDataFrame([("north", "01"), ("south", "02")], "north_south string, site_no string")
+    assert files.write_by_region(rows, str(target)) is True
+    assert sorted(p.name for p in target.iterdir() if p.is_dir()) == ["north_south=north", "north_south=south"]
