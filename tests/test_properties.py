@@ -83,3 +83,18 @@ def test_new_high_flow_alerts_cases(spark):
     after = snap([("A", t1, True), ("B", t1, True), ("C", t1, False), ("D", t1, True)])
     got = {r.site_no: r.previous_timestamp_utc for r in refresh.new_high_flow_alerts(before, after).collect()}
     assert got == {"A": t0, "D": None}
+
+
+def test_refresh_builds_baseline_only_when_empty(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    warehouse = refresh.Warehouse(session.run_dir(spark, "test_warehouse_baseline"))
+    empty = spark.createDataFrame([], schemas.P90_BASELINE)
+    refresh.refresh(spark, warehouse, read_table(spark, root, "iv_payloads"), ingest.REFRESH_AS_OF,
+                    store=read_table(spark, root, "gauge_readings"), baseline=empty,
+                    daily=read_table(spark, root, "daily_flows"), dv_payloads=read_table(spark, root, "dv_payloads"))
+    built = versions.read_current(spark, warehouse.table("p90_baseline"), schemas.P90_BASELINE)
+    assert built is not None and built.count() > 0
+    first_version = versions.current_version(spark, warehouse.table("p90_baseline"))
+    refresh.refresh(spark, warehouse, read_table(spark, root, "iv_payloads"), ingest.REFRESH_AS_OF,
+                    daily=read_table(spark, root, "daily_flows"))
+    assert versions.current_version(spark, warehouse.table("p90_baseline")) == first_version
