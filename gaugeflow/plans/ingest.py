@@ -134,12 +134,6 @@ def regional_extract(iv_payloads: DataFrame, as_of: datetime, window: timedelta
                          "site_no", "site_name", TS, "flow_cfs")
 
 
-def _count_rows(metric: str, df: DataFrame, cond=None, region: str = "all") -> DataFrame:
-    counted = F.count(F.lit(1)) if cond is None else F.count(F.when(cond, 1))
-    return df.agg(counted.cast("bigint").alias("value")).select(
-        F.lit(metric).alias("metric"), F.lit(region).alias("region"), "value")
-
-
 def _counts(df: DataFrame, named: dict[tuple[str, str], object]) -> DataFrame:
     """One pass over ``df`` counting rows per condition, unpivoted to ``(metric, region, value)``."""
     aggs = [(F.count(F.lit(1)) if cond is None else F.count(F.when(cond, 1))).cast("bigint").alias(f"c{i}")
@@ -207,15 +201,21 @@ def ingest_instant_payloads_job(spark: SparkSession, root: str) -> DataFrame:
     versions.publish(quarantined, session.work_dir(spark, "quarantine"))
     path = write_readings(ingest_readings(landed), session.work_dir(spark, "readings"))
     written = spark.read.parquet(path).select(*INGESTED_COLUMNS)
-    counts = [_count_rows("responses", landed),
-              _count_rows("usable_responses", payloads.parse_bodies(landed), payloads.is_usable()),
-              _count_rows("readings", written),
-              _count_rows("readings_with_flow", written, F.col("flow_cfs").isNotNull())]
-    append_metrics(spark, counts[0].unionByName(counts[1]).unionByName(counts[2]).unionByName(counts[3]),
-                   datetime.now(timezone.utc))
+    counts = _counts(payloads.parse_bodies(landed),
+                     {("responses", "all"): None, ("usable_responses", "all"): payloads.is_usable()})
+    counts = counts.unionByName(_counts(written, {("readings", "all"): None,
+                                                  ("readings_with_flow", "all"): F.col("flow_cfs").isNotNull()}))
+    append_metrics(spark, counts, datetime.now(timezone.utc))
     return written
 
 
+def _landed_readings(spark: SparkSession, landed: DataFrame) -> DataFrame:
+    """Flatten landed responses once into a new readings version and read it back (cutting lineage)."""
+    flat = ingest_readings(landed, keep=("fetch_id", "fetched_at"))
+    path = write_readings(flat, session.work_dir(spark, "readings"))
+    return spark.read.parquet(path).select(*flat.columns)
+
+
 def payload_quarantine_job(spark: SparkSession, root: str) -> DataFrame:
     """Landed responses that cannot be flattened, with the reason."""
     _prepared(spark)
@@ -235,7 +235,8 @@ def refresh_rolling_store_job(spark: SparkSession, root: str, as_of: datetime =
     cursor = audit.ingest_cursor(old, as_of)
     append_metrics(spark, cursor.select(F.lit("cursor_epoch_s").alias("metric"), F.lit("all").alias("region"),
                                         F.unix_seconds("cursor").alias("value")), as_of)
-    store = refresh_rolling_store(old, read_table(spark, root, "iv_payloads"), as_of)
+    new = _landed_readings(spark, read_table(spark, root, "iv_payloads"))
+    store = refresh_from_readings(old, new, as_of)
     path = versions.publish(store, session.work_dir(spark, "store"))
     return spark.read.schema(schemas.GAUGE_READINGS).parquet(path).select(*READING_COLUMNS)
 
@@ -253,8 +254,10 @@ def ingest_metrics_job(spark: SparkSession, root: str, as_of: datetime = REFRESH
     """Row counts of one refresh, appended to the metrics table."""
     _prepared(spark)
     landed = read_table(spark, root, "iv_payloads")
-    store = refresh_rolling_store(read_table(spark, root, "gauge_readings"), landed, as_of)
-    metrics = ingest_metrics(landed, store, read_table(spark, root, "p90_baseline"))
+    new = _landed_readings(spark, landed)
+    store = refresh_from_readings(read_table(spark, root, "gauge_readings"), new, as_of)
+    metrics = ingest_metrics(landed, store, read_table(spark, root, "p90_baseline"),
+                             readings=new.select(*INGESTED_COLUMNS))
     return append_metrics(spark, metrics, as_of)
 
 
