@@ -119,13 +119,15 @@ def compact(readings: DataFrame, sentinels: Iterable[float] = defaults.FLOW_SENT
 
 def regional_extract(iv_payloads: DataFrame, as_of: datetime, window: timedelta = defaults.RETENTION,
                      split: float = defaults.NORTH_SOUTH_SPLIT,
-                     sentinels: Iterable[float] = defaults.FLOW_SENTINELS) -> DataFrame:
+                     sentinels: Iterable[float] = defaults.FLOW_SENTINELS, flattened: bool = False) -> DataFrame:
     """The last ``window`` of landed readings, one per gauge and instant, tagged north or south.
 
     Rows between ``as_of - window`` and ``as_of`` (both inclusive); for a
-    gauge and instant the row of the latest response wins.
+    gauge and instant the row of the latest response wins.  With
+    ``flattened`` the input is already readings with ``fetch_id`` and
+    ``fetched_at`` (see :func:`ingest_readings`).
     """
-    new = ingest_readings(iv_payloads, sentinels, keep=("fetch_id", "fetched_at"))
+    new = iv_payloads if flattened else ingest_readings(iv_payloads, sentinels, keep=("fetch_id", "fetched_at"))
     recent = new.filter(F.col(TS).between(F.lit(as_of - window), F.lit(as_of)))
     newest_first = [F.col("fetched_at").desc(), F.col("fetch_id").desc(), F.col("flow_cfs").desc_nulls_last(),
                     F.col("site_name").desc_nulls_last(), F.col("latitude").desc_nulls_last()]
@@ -264,9 +266,13 @@ def ingest_metrics_job(spark: SparkSession, root: str, as_of: datetime = REFRESH
 def regional_extract_job(spark: SparkSession, root: str, as_of: datetime = REFRESH_AS_OF) -> DataFrame:
     """Extract the last 24 hours and write one headed CSV output per region."""
     _prepared(spark)
-    extract = regional_extract(read_table(spark, root, "iv_payloads"), as_of)
-    files.write_by_region(extract, session.run_dir(spark, "regional_extract"))
-    return extract
+    extract = regional_extract(_landed_readings(spark, read_table(spark, root, "iv_payloads")), as_of,
+                               flattened=True)
+    path = session.run_dir(spark, "regional_extract")
+    if not files.write_by_region(extract, path):
+        return extract
+    schema = T.StructType(schemas.REGIONAL_FILE.fields + [T.StructField("north_south", T.StringType())])
+    return files.read_csv(spark, path, schema).select("north_south", "site_no", "site_name", TS, "flow_cfs")
 
 
 # --- oracle SQL (DuckDB, over tables registered as views under their names) ------------------
