@@ -98,3 +98,23 @@ def test_refresh_builds_baseline_only_when_empty(spark, data_dir):
     refresh.refresh(spark, warehouse, read_table(spark, root, "iv_payloads"), ingest.REFRESH_AS_OF,
                     daily=read_table(spark, root, "daily_flows"))
     assert versions.current_version(spark, warehouse.table("p90_baseline")) == first_version
+
+
+def test_ordered_jobs_ignore_input_order(spark, data_dir):
+    from gaugeflow.operators import audit
+    from gaugeflow.operators import readings as rd
+    from gaugeflow.plans import store
+
+    readings = read_table(spark, f"{data_dir}/odd", "gauge_readings")
+    baseline = read_table(spark, f"{data_dir}/odd", "p90_baseline")
+    shuffled = readings.orderBy(F.rand(3)).repartition(6)
+    jobs = {
+        "rate_of_change": lambda r: rd.rate_of_change(rd.delivered_series(r, co_bucket=True)).drop("_bucket"),
+        "time_lag": lambda r: rd.time_lag_rate_of_change(rd.delivered_series(r).select(
+            "site_no", "timestamp_utc", "flow_cfs")),
+        "episodes": lambda r: store.exceedance_episodes(r, baseline),
+        "gaps": audit.reading_gaps,
+        "cadence": audit.site_cadence,
+    }
+    for name, job in jobs.items():
+        assert sorted(job(readings).collect()) == sorted(job(shuffled).collect()), name
