@@ -61,3 +61,21 @@ def test_high_flow_site_listed_once_and_regional_change_keeps_null_row(spark):
     assert [(r.site_no, r.site_name) for r in sites] == [("01", "FIRST NAME")]
     change = regional.regional_change(tagged(spark, rows)).collect()
     assert [(r.site_no, r.flow_cfs, r.timestamp_utc) for r in change] == [("01", None, t0 + timedelta(hours=3))]
+
+
+def test_seasonal_quantile_interpolates(spark):
+    from datetime import date
+
+    from gaugeflow.plans import history
+
+    # 1 March is day 60 in 2001, 2002, 2003 and 2005 (no leap years): one group of four values.
+    rows = [("01", "G", date(year, 3, 1), float(v), 38.0)
+            for year, v in zip([2001, 2002, 2003, 2005], [10, 20, 30, 40])]
+    # 1 May is day 122 in leap year 2000 and day 121 in 2001-2003; a sentinel is not a value.
+    rows += [("02", "H", date(2000, 5, 1), 10.0, 36.0)]
+    rows += [("02", "H", date(2000 + k, 5, 1), float(v), 36.0) for k, v in [(1, 20), (2, 30), (3, 40)]]
+    rows += [("03", "K", date(2021, 5, 1), 7.0, 36.0), ("03", "K", date(2022, 5, 1), -999999.0, 36.0)]
+    got = {(r.site_no, r.north_south, r.day_of_year): r.p90_flow_cfs
+           for r in history.build_baseline(spark.createDataFrame(rows, schemas.DAILY_FLOWS)).collect()}
+    assert got == {("01", "north", 60): 37.0, ("02", "south", 122): 10.0, ("02", "south", 121): 38.0,
+                   ("03", "south", 121): 7.0}
