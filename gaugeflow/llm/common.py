@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gaugeflow import session
 from gaugeflow.sources.tables import table_path
@@ -34,10 +37,26 @@ def save(df: DataFrame, job: str) -> DataFrame:
     executor costs at most a re-read.
     """
     path = session.run_dir(df.sparkSession, job)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame, job: str, column: str) -> DataFrame:
+    """``df`` written to shared storage, with its rows numbered 0, 1, ... in ``column``.
+
+    Rows count on in partition order, so a sorted frame is numbered in its
+    order.  Only one row count per written file reaches the driver.
+    """
+    saved = save(df, job)
+    place = saved.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    counts = sorted(tuple(r) for r in place.groupBy("_file").agg(F.count("*")).collect())
+    before = {name: at - n for (name, n), at in zip(counts, accumulate(n for _, n in counts))}
+    if not before:
+        return saved.withColumn(column, F.lit(0).cast("long"))
+    offsets = F.from_json(F.lit(json.dumps(before)), "map<string,bigint>")
+    return place.withColumn(column, F.col("_row") + offsets[F.col("_file")]).drop("_file", "_row")
+
+
 def map_batches(df: DataFrame, fn: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema: str) -> DataFrame:
     """Apply ``fn`` to every non-empty Arrow batch of ``df``, row groups staying where they are."""
 
