@@ -9,20 +9,15 @@ result to shared storage and gives the next stage the written rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gaugeflow import session
 from gaugeflow.llm import common, decontaminate, language, mixing, near_dedup, token_shards
 
-# Most ids broadcast when documents are taken out by id (8 bytes each).
-MOST_BROADCAST_IDS = 1_000_000
-
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` but for the ids in ``dropped``; the ids are broadcast only when few."""
+    """``docs`` but for the ids in ``dropped``."""
     ids = common.save(dropped.select("doc_id").distinct(), "corpus_pipeline")
-    few = ids.count() <= MOST_BROADCAST_IDS
-    return docs.join(F.broadcast(ids) if few else ids, "doc_id", "left_anti")
+    return docs.join(common.small(ids), "doc_id", "left_anti")
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -16,6 +16,9 @@ from gaugeflow.sources.tables import table_path
 # Rows per Arrow batch: bounds what a Python worker holds when texts are long.
 BATCH_ROWS = 1000
 
+# Rows of a few ids each that a join may broadcast (some tens of MB).
+MOST_BROADCAST_ROWS = 1_000_000
+
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Session settings of the corpus jobs; executors get the package for their Python functions."""
@@ -41,6 +44,14 @@ def save(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def small(df: DataFrame) -> DataFrame:
+    """``df`` marked for broadcast when it has few rows of ids, else as it is, for a shuffled join.
+
+    ``df`` should be a written table, since its rows are counted here.
+    """
+    return F.broadcast(df) if df.count() <= MOST_BROADCAST_ROWS else df
+
+
 def numbered(df: DataFrame, job: str, column: str) -> DataFrame:
     """``df`` written to shared storage, with its rows numbered 0, 1, ... in ``column``.
 
