@@ -55,22 +55,12 @@ CHUNK_YEARS = 5
 # Feed selection of the instantaneous and daily services.
 FEED = {"stateCd": "VA", "parameterCd": "00060", "siteType": "ST", "siteStatus": "active"}
 
-# Time bucket used to split each gauge's ordered series across tasks: wide,
-# so that a gauge reporting every few minutes fills a bucket with thousands
-# of readings and only a few per cent of them sit near a bucket edge.
-SERIES_BUCKET = "30 days"
-
-# A gauge whose fullest bucket holds more readings than this gets narrower
-# buckets (the bucket halved until it fits), so a gauge holding a large
-# share of all rows is cut into task-sized slices.  Found with one grouped
-# count over (site_no, bucket) per ordered job.  At most BUSY_GAUGE_LIMIT
-# gauges are narrowed per job (the busiest), which bounds the broadcast
-# list; the others keep the default bucket.  Widths change only how work
-# is split, never a result; None turns narrowing off.
-BUCKET_ROWS = 250_000
-BUSY_GAUGE_LIMIT = 10_000
-
-# Coarser buckets, as multiples of a gauge's bucket, used to repair lags
-# that cross bucket edges.  The last repair is a plain window over at most
-# 2 x (largest lag) rows per gauge and coarsest bucket (a year by default).
-EDGE_LEVELS = (12,)
+# Time bucket used to split each gauge's ordered series across tasks.  A day
+# of readings is bounded by how often a gauge can report, however long the
+# store reaches back, so no task grows with the history of one gauge.
+SERIES_BUCKET = "1 day"
+
+# Coarser buckets, each as a multiple of the one before (thirty days, then
+# about a year), used to repair lags that cross bucket edges.  The last repair
+# is a plain window over at most 2 x (largest lag) rows per gauge and year.
+EDGE_LEVELS = (30, 12)

@@ -46,8 +46,14 @@ def clean_flow(flow: ColumnOrName, sentinels: Iterable[float] = defaults.FLOW_SE
 
 
 def parse_flow(raw: ColumnOrName, sentinels: Iterable[float] = defaults.FLOW_SENTINELS) -> Column:
-    """Service text (``"12.5"``, ``"Ice"``, ``""``, ``"-9999"``) to a cleaned double."""
-    return clean_flow(_col(raw).try_cast("double"), sentinels)
+    """Service text (``"12.5"``, ``"Ice"``, ``""``, ``"-9999"``) to a cleaned double.
+
+    Only plain decimal numbers count: ``12d``, ``0x1p3`` and numbers beyond
+    the range of a double give NULL.
+    """
+    raw = _col(raw)
+    number = F.when(raw.rlike(r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"), raw.try_cast("double"))
+    return clean_flow(F.when(F.abs(number) < POS_INF, number), sentinels)
 
 
 def pct_change(flow: ColumnOrName, prev: ColumnOrName) -> Column:

@@ -35,9 +35,12 @@ def day_of_year(date_or_ts: ColumnOrName, is_instant: bool = True) -> Column:
 def parse_instant(raw: ColumnOrName) -> Column:
     """ISO 8601 text with any UTC offset to an instant; no offset means UTC.
 
-    Unparseable text gives NULL.
+    Offsets may be hours alone, and seconds may be left out.  Unparseable
+    text gives NULL.
     """
-    raw = F.trim(_col(raw))
+    raw = F.regexp_replace(F.trim(_col(raw)), "z$", "Z")
+    raw = F.regexp_replace(raw, r"([T ]\d{2}:\d{2})(?=$|Z|[+-])", "$1:00")
+    raw = F.regexp_replace(raw, r"([T ]\d{2}:\d{2}:[\d.]+[+-]\d{2})$", "$1:00")
     has_zone = raw.rlike(r"(Z|[+-]\d{2}:?\d{2})$")
     return F.try_to_timestamp(F.when(has_zone, raw).otherwise(F.concat(raw, F.lit("Z"))))
 
@@ -50,11 +53,14 @@ def observation_date(raw: ColumnOrName) -> Column:
 def wall_time(ts: ColumnOrName, zone: str | Column) -> Column:
     """UTC instant to wall-clock time (``TIMESTAMP_NTZ``) in an IANA zone.
 
-    ``zone`` is a zone name, or a Column of zone names (NULL gives NULL).
-    Wall time repeats when clocks go back, so sort and filter on the
+    ``zone`` is a zone name, or a Column of zone names (NULL and
+    unknown names give NULL).  Wall time repeats when clocks go back, so sort and filter on the
     instant.  Needs the session zone to be UTC (see ``gaugeflow.session``).
     """
-    zone = F.lit(zone) if isinstance(zone, str) else zone
+    if isinstance(zone, str):
+        zone = F.lit(zone)
+    else:
+        zone = F.when(F.try_to_timestamp(F.concat(F.lit("2000-01-01 00:00:00 "), zone)).isNotNull(), zone)
     return F.convert_timezone(F.lit("UTC"), zone, _col(ts).cast("timestamp_ntz"))
 
 

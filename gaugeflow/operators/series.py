@@ -22,7 +22,6 @@ the number of readings:
 * :func:`latest_delivery` - one row per gauge and instant, the latest
   delivery winning; :func:`latest_row` - the first row per key in an order,
   planned as a window group limit.
-* :func:`with_widths` - optional narrower buckets for the busiest gauges.
 """
 
 from __future__ import annotations
@@ -35,7 +34,6 @@ from pyspark.sql import functions as F
 from gaugeflow import defaults
 
 BUCKET = "_bucket"
-WIDTH = "_width"
 _POS = "_pos"
 _SIZE = "_size"
 _LAST_BUCKET = 2**62  # bucket of rows without an instant; sorts after all others
@@ -50,54 +48,12 @@ def interval_micros(interval: str) -> int:
     return int(float(amount) * scale)
 
 
-def with_widths(df: DataFrame, keys: Sequence[str], ts_col: str = "timestamp_utc",
-                bucket: str = defaults.SERIES_BUCKET, bucket_rows: int = 20_000,
-                limit: int = defaults.BUSY_GAUGE_LIMIT) -> DataFrame:
-    """Add each row's bucket width in microseconds: the default, or narrower for a busy gauge.
-
-    A gauge is busy when its fullest default bucket holds more than
-    ``bucket_rows`` rows (a grouped count over the key and instant columns,
-    robust to readings with bad clocks far from the rest).  Busy gauges get
-    the default width halved until their fullest bucket would fit.  The
-    table of busy gauges is cut to the ``limit`` busiest, which bounds what
-    is broadcast; any others keep the default width, which only leaves
-    their tasks larger.
-    """
-    if WIDTH in df.columns:
-        return df
-    base = interval_micros(bucket)
-    ts = F.col(ts_col)
-    per_bucket = (df.filter(ts.isNotNull())
-                  .groupBy(*keys, F.floor(F.unix_micros(ts) / base).alias("_b")).agg(F.count(F.lit(1)).alias("_c"))
-                  .groupBy(*keys).agg(F.max("_c").alias("_fullest")))
-    halvings = F.ceil(F.log2(F.col("_fullest") / F.lit(bucket_rows)))
-    busy = (per_bucket.filter(F.col("_fullest") > bucket_rows)
-            .select(*keys, "_fullest",
-                    F.greatest(F.lit(1), F.floor(F.lit(base) / F.pow(F.lit(2), halvings))).cast("bigint")
-                    .alias("_narrow"))
-            .orderBy(F.col("_fullest").desc()).limit(limit).drop("_fullest"))
-    return (df.join(F.broadcast(busy), list(keys), "left")
-            .withColumn(WIDTH, F.coalesce(F.col("_narrow"), F.lit(base).cast("bigint"))).drop("_narrow"))
-
-
-def with_bucket(df: DataFrame, ts_col: str = "timestamp_utc", bucket: str = defaults.SERIES_BUCKET,
-                keys: Sequence[str] | None = None, bucket_rows: int | None = None) -> DataFrame:
-    """Add the time bucket of each row; rows without an instant share the last bucket.
-
-    With ``keys`` and a row target (``bucket_rows``, else
-    ``defaults.BUCKET_ROWS`` read at call time) the width adapts per gauge
-    (see :func:`with_widths`); otherwise every row uses ``bucket``.
-    """
+def with_bucket(df: DataFrame, ts_col: str = "timestamp_utc", bucket: str = defaults.SERIES_BUCKET) -> DataFrame:
+    """Add the time bucket of each row; rows without an instant share the last bucket."""
     if BUCKET in df.columns:
         return df
-    if bucket_rows is None:
-        bucket_rows = defaults.BUCKET_ROWS
-    if keys and bucket_rows:
-        df = with_widths(df, keys, ts_col, bucket, bucket_rows)
-    else:
-        df = df.withColumn(WIDTH, F.lit(interval_micros(bucket)).cast("bigint"))
-    b = F.floor(F.unix_micros(F.col(ts_col)) / F.col(WIDTH))
-    return df.withColumn(BUCKET, F.coalesce(b, F.lit(_LAST_BUCKET).cast("bigint"))).drop(WIDTH)
+    b = F.floor(F.unix_micros(F.col(ts_col)) / interval_micros(bucket))
+    return df.withColumn(BUCKET, F.coalesce(b, F.lit(_LAST_BUCKET).cast("bigint")))
 
 
 def delivery_order() -> list[Column]:
@@ -126,7 +82,7 @@ def latest_delivery(df: DataFrame, keys: Sequence[str] = ("site_no", "timestamp_
         newest_first = delivery_order()
     parts = list(keys)
     if co_bucket:
-        df = with_bucket(df, ts_col, bucket, keys=[keys[0]]).repartition(F.col(keys[0]), F.col(BUCKET))
+        df = with_bucket(df, ts_col, bucket).repartition(F.col(keys[0]), F.col(BUCKET))
         parts = [keys[0], BUCKET, *keys[1:]]
     w = Window.partitionBy(*parts).orderBy(*newest_first)
     return df.withColumn("_delivery", F.row_number().over(w)).filter("_delivery = 1").drop("_delivery")
@@ -135,7 +91,7 @@ def latest_delivery(df: DataFrame, keys: Sequence[str] = ("site_no", "timestamp_
 def ordered_lags(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
                  lags: Mapping[str, tuple[str, int]], ts_col: str = "timestamp_utc",
                  bucket: str = defaults.SERIES_BUCKET, coarser: Sequence[int] = defaults.EDGE_LEVELS,
-                 bucket_rows: int | None = None, _level: int = 0) -> DataFrame:
+                 _level: int = 0) -> DataFrame:
     """Add ``out = lag(value, n)`` per ``keys`` in ``order``, for each ``out: (value, n)``.
 
     ``order`` must start with ``ts_col`` (rows without an instant sort
@@ -146,11 +102,11 @@ def ordered_lags(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     per coarsest bucket.
     """
     if _level == 0:
-        df = with_bucket(df, ts_col, bucket, keys=keys, bucket_rows=bucket_rows)
+        df = with_bucket(df, ts_col, bucket)
         bucket_col = BUCKET
     else:
         # A coarser bucket is a run of whole level-0 buckets: floor(bucket / factor) is the
-        # bucket of width `factor` times the gauge's own width.
+        # bucket `factor` times as wide.
         bucket_col = f"{BUCKET}{_level}"
         last = F.lit(_LAST_BUCKET).cast("bigint")
         df = df.withColumn(bucket_col, F.when(F.col(BUCKET) == last, last)
@@ -175,7 +131,7 @@ def ordered_lags(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     edge_rows = (staged.filter((F.col(pos) <= depth) | (F.col(pos) > F.col(size) - depth))
                  .drop(*lags))
     if coarser:
-        repaired = ordered_lags(edge_rows, keys, order, lags, ts_col, bucket, coarser, bucket_rows, _level + 1)
+        repaired = ordered_lags(edge_rows, keys, order, lags, ts_col, bucket, coarser, _level + 1)
         repaired = repaired.drop(f"{BUCKET}{_level + 1}")
     else:
         across = Window.partitionBy(*keys).orderBy(F.col(bucket_col), *order)
@@ -192,20 +148,19 @@ def _sort_cols(order: Sequence[Column | str]) -> list[Column]:
 def running_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], value: Column,
                       out: str, how: str = "sum", include_current: bool = True,
                       ts_col: str = "timestamp_utc", bucket: str = defaults.SERIES_BUCKET,
-                      bucket_expr: Column | None = None, bucket_rows: int | None = None) -> DataFrame:
+                      bucket_expr: Column | None = None) -> DataFrame:
     """Add ``out`` = running ``sum`` or ``max`` of ``value`` per ``keys`` in ``order``.
 
     With ``include_current=False`` only strictly earlier rows count (NULL
     for the first row).  Within-bucket running aggregates plus the
     aggregates of all earlier buckets, taken from the bucket table (one row
     per key and bucket).  ``bucket_expr`` replaces the time bucket, for
-    series ordered by something other than an instant; ``bucket_rows``
-    as in :func:`with_bucket` (0 keeps every key at ``bucket``).
+    series ordered by something other than an instant.
     """
     if bucket_expr is not None:
         df = df.withColumn(BUCKET, bucket_expr)
     else:
-        df = with_bucket(df, ts_col, bucket, keys=keys, bucket_rows=bucket_rows)
+        df = with_bucket(df, ts_col, bucket)
     agg = {"sum": F.sum, "max": F.max}[how]
     df = df.withColumn("_v", value)
     upto = Window.currentRow if include_current else -1
@@ -227,11 +182,9 @@ def running_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[Column
 
 
 def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], value: Column,
-                  out: str, ts_col: str = "timestamp_utc", bucket: str = defaults.SERIES_BUCKET,
-                  bucket_rows: int | None = None) -> DataFrame:
+                  out: str, ts_col: str = "timestamp_utc", bucket: str = defaults.SERIES_BUCKET) -> DataFrame:
     """Add ``out`` = sum of ``value`` over the rows up to and including this one, per ``keys`` in ``order``."""
-    return running_aggregate(df, keys, order, value.cast("bigint"), out, "sum", True, ts_col, bucket,
-                             bucket_rows=bucket_rows)
+    return running_aggregate(df, keys, order, value.cast("bigint"), out, "sum", True, ts_col, bucket)
 
 
 def latest_row(df: DataFrame, keys: Sequence[str], newest_first: Sequence[Column]) -> DataFrame:
@@ -245,29 +198,20 @@ def latest_row(df: DataFrame, keys: Sequence[str], newest_first: Sequence[Column
 
 
 def time_lookback(df: DataFrame, keys: Sequence[str], value: str, lags: Mapping[str, int],
-                  ts_col: str = "timestamp_utc", bucket: str = defaults.SERIES_BUCKET,
-                  bucket_rows: int | None = None) -> DataFrame:
+                  ts_col: str = "timestamp_utc", bucket: str = defaults.SERIES_BUCKET) -> DataFrame:
     """Add ``out`` = the last non-NULL ``value`` at or before ``ts - lag`` (micros), per ``keys``.
 
     Rows must be unique per key and instant.  Partitioned by ``(keys,
-    bucket)`` (busy gauges get narrower buckets, never narrower than the
-    longest lag) with range frames on the instant; each bucket also
+    bucket)`` (never narrower than the longest lag) with range frames on the instant; each bucket also
     receives, as a halo, the rows of the previous bucket's last
     ``max(lag)``, and anything older comes from a per-bucket table carried
     forward, so no gauge is processed in one task and the data is shuffled
     once.
     """
     reach = max(lags.values())
-    if bucket_rows is None:
-        bucket_rows = defaults.BUCKET_ROWS
-    if bucket_rows:
-        df = with_widths(df, keys, ts_col, bucket, bucket_rows)
-    else:
-        df = df.withColumn(WIDTH, F.lit(interval_micros(bucket)).cast("bigint"))
-    width = F.col(WIDTH)
+    width = max(interval_micros(bucket), reach)
     ts = F.unix_micros(F.col(ts_col))
-    rows = (df.withColumn(WIDTH, F.greatest(width, F.lit(reach).cast("bigint")))
-            .withColumn("_t", ts).withColumn(BUCKET, F.floor(ts / width).cast("bigint"))
+    rows = (df.withColumn("_t", ts).withColumn(BUCKET, F.floor(ts / width).cast("bigint"))
             .withColumn("_halo", F.lit(False)))
     # Rows within `reach` of their bucket's end also serve the next bucket.
     tail_start = (F.col(BUCKET) + 1) * width - reach
@@ -294,4 +238,4 @@ def time_lookback(df: DataFrame, keys: Sequence[str], value: str, lags: Mapping[
     out = looked.join(carry, [*keys, BUCKET], "left")
     for name in lags:
         out = out.withColumn(name, F.coalesce(F.col(f"_in_{name}"), F.col("_carry")))
-    return out.drop("_t", "_halo", "_carry", BUCKET, WIDTH, *[f"_in_{name}" for name in lags])
+    return out.drop("_t", "_halo", "_carry", BUCKET, *[f"_in_{name}" for name in lags])

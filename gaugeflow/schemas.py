@@ -68,7 +68,6 @@ RUN_LOG = _struct(("run_seq", L), ("timestamp_utc", TS))
 
 # Service payload: only the fields the flattening reads.  ``_corrupt``
 # receives the text of a body that is not valid JSON.
-CORRUPT_COLUMN = "_corrupt"
 PAYLOAD = T.StructType([
     T.StructField("value", T.StructType([
         T.StructField("timeSeries", T.ArrayType(T.StructType([
@@ -76,7 +75,7 @@ PAYLOAD = T.StructType([
                 T.StructField("siteName", S),
                 T.StructField("siteCode", T.ArrayType(_struct(("value", S)))),
                 T.StructField("geoLocation", T.StructType([
-                    T.StructField("geogLocation", _struct(("latitude", D), ("longitude", D))),
+                    T.StructField("geogLocation", _struct(("latitude", S), ("longitude", S))),
                 ])),
             ])),
             T.StructField("values", T.ArrayType(T.StructType([
@@ -84,7 +83,6 @@ PAYLOAD = T.StructType([
             ]))),
         ]))),
     ])),
-    T.StructField(CORRUPT_COLUMN, S),
 ])
 
 TABLES = {

@@ -1,9 +1,10 @@
 """Landed responses of the gauge service, flattened into tables.
 
 Each landed row holds one raw JSON document.  Bodies are parsed with a
-declared schema (only the fields read below); a body that is not valid JSON
-lands in the corrupt-record column, which is how unusable responses are
-told apart from valid but empty ones such as ``{}``.
+declared schema (only the fields read below, all as text, so that one field
+of an unexpected type costs its own value and not the response).  Whether a
+body is valid JSON is tested apart from that, so a valid document without
+readings, such as ``{}``, is usable.
 
 Per series only the *first* site code and the *first* ``values`` block are
 read; a later block is ignored and a series without one gives no rows.
@@ -22,18 +23,21 @@ from gaugeflow.functions import time as tm
 from gaugeflow.operators import series
 
 PARSED = "_doc"
+VALID = "_valid"
 
 
 def parse_bodies(payloads: DataFrame, body_col: str = "body") -> DataFrame:
-    """Add the parsed document of each body (declared schema, corrupt text kept aside)."""
-    options = {"columnNameOfCorruptRecord": schemas.CORRUPT_COLUMN, "mode": "PERMISSIVE"}
-    return payloads.withColumn(PARSED, F.from_json(F.col(body_col), schemas.PAYLOAD, options))
+    """Add the parsed document of each body by the declared schema, and whether it is valid JSON."""
+    options = {"mode": "PERMISSIVE"}
+    # Inside brackets, text after the document is an error too, and an empty body is no element.
+    alone = F.json_array_length(F.concat(F.lit("["), F.col(body_col), F.lit("]"))) == 1
+    return payloads.withColumns({PARSED: F.from_json(F.col(body_col), schemas.PAYLOAD, options),
+                                 VALID: F.coalesce(alone, F.lit(False))})
 
 
-def parses(doc: Column | None = None) -> Column:
-    """True when the body was valid JSON."""
-    doc = F.col(PARSED) if doc is None else doc
-    return doc.isNotNull() & doc[schemas.CORRUPT_COLUMN].isNull()
+def parses() -> Column:
+    """True when the body is one valid JSON document, whatever its shape."""
+    return F.col(VALID)
 
 
 def is_usable(status_col: str | None = "http_status") -> Column:
@@ -66,8 +70,8 @@ def _points(parsed: DataFrame, keep: Sequence[str]) -> DataFrame:
         *keep,
         F.get(F.col(f"{info}.siteCode"), 0)["value"].alias("site_no"),
         F.col(f"{info}.siteName").alias("site_name"),
-        F.col(f"{info}.geoLocation.geogLocation.latitude").alias("latitude"),
-        F.col(f"{info}.geoLocation.geogLocation.longitude").alias("longitude"),
+        F.col(f"{info}.geoLocation.geogLocation.latitude").try_cast("double").alias("latitude"),
+        F.col(f"{info}.geoLocation.geogLocation.longitude").try_cast("double").alias("longitude"),
         F.explode(F.get(F.col("_s.values"), 0)["value"]).alias("_p"),
     )
 
@@ -128,8 +132,7 @@ def window_gaps(payloads: DataFrame) -> DataFrame:
         F.try_to_timestamp(F.concat("start_dt", F.lit("Z")), utc).alias("_start"),
         F.try_to_timestamp(F.concat("end_dt", F.lit("Z")), utc).alias("_end"))
     ran = series.running_aggregate(timed, ["state_cd"], ["_start", "fetch_id"], F.col("_end"), "_prev_end",
-                                   how="max", include_current=False, ts_col="_start", bucket="1 day",
-                                   bucket_rows=0)
+                                   how="max", include_current=False, ts_col="_start", bucket="1 day")
     return (ran.filter(F.col("_prev_end").isNotNull())
             .select("fetch_id", "state_cd", "start_dt",
                     F.date_format("_prev_end", fmt).alias("prev_end"),

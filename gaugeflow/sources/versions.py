@@ -24,6 +24,12 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, and those above it, unless it exists."""
+    fs, folder, _ = _fs(spark, path)
+    fs.mkdirs(folder)
+
+
 def new_version_path(table_dir: str) -> str:
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"{table_dir.rstrip('/')}/v={stamp}-{uuid.uuid4().hex[:8]}"

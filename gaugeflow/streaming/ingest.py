@@ -8,8 +8,9 @@ nothing.  Runs use ``availableNow``: take everything landed, then stop.
 
 Every micro-batch writes its outputs into folders named by the batch id,
 so a batch retried after a failure overwrites its own partial output and
-never duplicates it.  A response landed twice (same ``fetch_id``) within
-the watermark delay is taken once.
+never duplicates it.  A response landed twice (same ``fetch_id``) is
+taken once, and one that lands late is taken like any other: the stream
+remembers the ids it has taken instead of waiting for a time.
 """
 
 from __future__ import annotations
@@ -28,18 +29,17 @@ from gaugeflow.sources import payloads, versions
 
 BATCH_PREFIX = "batch="
 
-# How long a re-landed copy of a response is still recognised as a repeat.
-REPEAT_WINDOW = "2 days"
-
 
 def landed_responses(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The landed instantaneous-value responses as a streaming DataFrame, repeats dropped."""
+    """The landed instantaneous-value responses as a streaming DataFrame, repeats dropped.
+
+    The landing folder is made if nothing has landed yet.
+    """
+    versions.make_folder(spark, landing_dir)
     reader = spark.readStream.schema(schemas.IV_PAYLOADS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(landing_dir)
-    return (stream.withWatermark("fetched_at", REPEAT_WINDOW)
-            .dropDuplicatesWithinWatermark(["fetch_id"]))
+    return reader.parquet(landing_dir).dropDuplicates(["fetch_id"])
 
 
 def _batch_path(table_dir: str, batch_id: int) -> str:
@@ -75,14 +75,6 @@ def read_streamed_readings(spark: SparkSession, readings_dir: str) -> DataFrame:
             .select(*ingest.INGESTED_COLUMNS))
 
 
-def _store_version(spark: SparkSession, store_dir: str, before_batch: int) -> DataFrame | None:
-    """The newest complete store version written by a batch earlier than ``before_batch``."""
-    for path in reversed(versions.complete_versions(spark, store_dir)):
-        if int(path.rsplit("v=", 1)[1].split("-", 1)[0]) < before_batch:
-            return spark.read.schema(schemas.GAUGE_READINGS).parquet(path)
-    return None
-
-
 def _publish_batch_version(df: DataFrame, table_dir: str, batch_id: int) -> str:
     """Write the version of ``batch_id``; a retried batch replaces its own partial write."""
     path = f"{table_dir.rstrip('/')}/v={batch_id:012d}-batch"
@@ -91,29 +83,29 @@ def _publish_batch_version(df: DataFrame, table_dir: str, batch_id: int) -> str:
 
 
 def stream_rolling_store(spark: SparkSession, landing_dir: str, initial_store: DataFrame, store_dir: str,
-                         checkpoint: str, as_of: datetime, retention: timedelta = defaults.RETENTION,
+                         checkpoint: str, as_of: datetime | Callable[[], datetime], retention: timedelta = defaults.RETENTION,
                          baseline: DataFrame | None = None, snapshot_dir: str | None = None,
                          sentinels: Iterable[float] = defaults.FLOW_SENTINELS) -> StreamingQuery:
     """Maintain the rolling store from the stream of landed responses.
 
-    Each micro-batch merges its readings into the previous store version
-    (the initial store before the first batch): the last arrival wins per
-    gauge and instant, rows before ``as_of - retention`` are dropped, and
-    the complete result is published as a new store version.  With
-    ``baseline`` and ``snapshot_dir`` the per-gauge snapshot of the new
-    store is republished after each increment as well.
+    Each micro-batch keeps its readings under ``store_dir/increments`` and
+    publishes, as a new store version, what one batch refresh of the initial
+    store with all readings taken so far gives; so the order in which
+    responses land never matters, and an increment without readings publishes
+    a version too.  ``as_of`` is an instant, or a function that tells the
+    time of each increment; readings before ``as_of - retention`` are
+    dropped.  With ``baseline`` and ``snapshot_dir`` the per-gauge snapshot
+    of the new store is republished after each increment as well.
     """
+    increments = f"{store_dir.rstrip('/')}/increments"
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = ingest.ingest_readings(batch, sentinels, keep=("fetch_id", "fetched_at")).persist()
-        try:
-            if new.isEmpty():
-                return
-            current = _store_version(spark, store_dir, batch_id)
-            old = initial_store if current is None else current
-            merged = ingest.merge_store(old, new, as_of, retention, sentinels)
-            path = _publish_batch_version(merged, store_dir, batch_id)
-        finally:
-            new.unpersist()
+        new = ingest.ingest_readings(batch, sentinels, keep=("fetch_id", "fetched_at"))
+        new.write.mode("overwrite").parquet(_batch_path(increments, batch_id))
+        taken = spark.read.schema(new.schema).option("basePath", increments).parquet(f"{increments}/{BATCH_PREFIX}*")
+        now = as_of() if callable(as_of) else as_of
+        path = _publish_batch_version(
+            ingest.refresh_from_readings(initial_store, taken, now, retention, sentinels), store_dir, batch_id)
         if baseline is not None and snapshot_dir is not None:
             store = spark.read.schema(schemas.GAUGE_READINGS).parquet(path)
             _publish_batch_version(site_snapshot(store, baseline), snapshot_dir, batch_id)
@@ -132,7 +124,7 @@ def current_snapshot(spark: SparkSession, snapshot_dir: str) -> DataFrame | None
 
 
 def stream_snapshot(spark: SparkSession, landing_dir: str, initial_store: DataFrame, baseline: DataFrame,
-                    store_dir: str, snapshot_dir: str, checkpoint: str, as_of: datetime,
+                    store_dir: str, snapshot_dir: str, checkpoint: str, as_of: datetime | Callable[[], datetime],
                     retention: timedelta = defaults.RETENTION) -> StreamingQuery:
     """Keep the rolling store and republish the per-gauge snapshot after every increment."""
     return stream_rolling_store(spark, landing_dir, initial_store, store_dir, checkpoint, as_of, retention,

@@ -116,3 +116,27 @@ def test_parse_log_time(spark):
     assert got[1] == datetime(2025, 11, 17, 16, 57, 21)
     assert got[2:] == [None, None, None]
     assert not math.isnan(0.0)
+
+
+def test_only_plain_numbers_and_all_iso_times_parse(spark):
+    from gaugeflow.functions import flow, time
+
+    texts = ["12", " -1.5e2 ", ".5", "7.", "12d", "0x1p3", "1e400", "NaN", "Infinity", "", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r[0] for r in df.select(flow.parse_flow("t")).collect()] == [12, -150, 0.5, 7] + [None] * 7
+    times = ["2025-03-01T22:00:00.000-05", "2025-03-01T22:00", "2025-03-01T22:00z", "2025-03-01T22:00:30+0530",
+             "2025-03-01T22:00-05:00", "2025-03-01", "soon"]
+    got = spark.createDataFrame([(t,) for t in times], "t string").select(
+        time.parse_instant("t").cast("string")).collect()
+    assert [r[0] for r in got] == ["2025-03-02 03:00:00", "2025-03-01 22:00:00", "2025-03-01 22:00:00",
+                                   "2025-03-01 16:30:30", "2025-03-02 03:00:00", None, None]
+
+
+def test_unknown_zone_gives_no_wall_time(spark):
+    from pyspark.sql import functions as F
+
+    from gaugeflow.functions import time
+
+    df = spark.createDataFrame([("Europe/Paris",), ("Mars/Base",), (None,)], "z string")
+    got = df.select(time.wall_time(F.lit("2025-01-01 00:00:00").cast("timestamp"), F.col("z")).cast("string")).collect()
+    assert [r[0] for r in got] == ["2025-01-01 01:00:00", None, None]

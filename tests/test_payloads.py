@@ -62,3 +62,15 @@ def test_window_gaps(spark):
     df = spark.createDataFrame([(*r, datetime(2025, 12, 1), 200, "{}") for r in rows], schemas.IV_PAYLOADS)
     got = {r.fetch_id: (r.prev_end, r.gap_minutes) for r in payloads.window_gaps(df).collect()}
     assert got == {2: ("2025-11-29T03:00", 0), 3: ("2025-11-29T06:00", -60), 4: ("2025-11-29T07:00", 150)}
+
+
+def test_one_bad_field_costs_its_own_value_only(spark):
+    body = ('{"value":{"timeSeries":[{"sourceInfo":{"siteName":"A","siteCode":[{"value":"01"}],"geoLocation":'
+            '{"geogLocation":{"latitude":"38.5","longitude":"x"}}},"values":[{"value":[{"value":"1","dateTime":'
+            '"2025-03-01T22:00-05"}]}]}]}}')
+    df = landed(spark, [(200, body), (200, body + " x"), (200, "[]"), (200, "123"), (200, '{"value":"no data"}'),
+                        (200, ""), (200, None)])
+    got = payloads.flatten_instant(df, keep=()).collect()
+    assert [(r.latitude, r.longitude, r.flow_cfs, r.timestamp_utc.isoformat()) for r in got] == [
+        (38.5, None, 1.0, "2025-03-02T03:00:00")]
+    assert sum(r.reason == "unparseable" for r in payloads.payload_quarantine(df).collect()) == 3

@@ -31,15 +31,13 @@ def random_series(spark, seed: int, n: int = 600):
 
 
 @pytest.mark.parametrize("seed", [1, 2, 3])
-@pytest.mark.parametrize("bucket, coarser, rows", [("1 minute", (1440,), 20_000), ("10 minutes", (), 20_000),
-                                                   ("1 day", (), 20_000), ("1 minute", (5, 60, 1440), 20_000),
-                                                   ("1 day", (4, 64), 3)])
-def test_ordered_lags_match_plain_window(spark, seed, bucket, coarser, rows):
+@pytest.mark.parametrize("bucket, coarser", [("1 minute", (1440,)), ("10 minutes", ()), ("1 day", ()),
+                                             ("1 minute", (5, 60, 1440))])
+def test_ordered_lags_match_plain_window(spark, seed, bucket, coarser):
     df = random_series(spark, seed)
     order = [F.col("timestamp_utc").asc_nulls_last(), F.col("seq").asc()]
     lags = {"l1": ("v", 1), "l5": ("v", 5), "l12": ("v", 12)}
-    got = series.ordered_lags(df, ["site_no"], order, lags, bucket=bucket, coarser=coarser,
-                              bucket_rows=rows).drop(series.BUCKET)
+    got = series.ordered_lags(df, ["site_no"], order, lags, bucket=bucket, coarser=coarser).drop(series.BUCKET)
     w = Window.partitionBy("site_no").orderBy(*order)
     want = df.select("*", *[F.lag(v, n).over(w).alias(o) for o, (v, n) in lags.items()])
     cols = ["site_no", "seq", "l1", "l5", "l12"]
@@ -72,24 +70,13 @@ def test_latest_delivery_ignores_input_order(spark):
         assert [(r.fetch_id, r.flow_cfs) for r in got] == [(2, 2.0)]
 
 
-def test_busy_gauges_get_narrower_buckets(spark):
-    df = random_series(spark, 9)
-    widths = {r.site_no: r[series.WIDTH] for r in
-              series.with_widths(df, ["site_no"], bucket="1 day", bucket_rows=3)
-              .select("site_no", series.WIDTH).distinct().collect()}
-    day = 86_400_000_000
-    assert all(0 < w < day for w in widths.values())
-    relaxed = series.with_widths(df, ["site_no"], bucket="1 day", bucket_rows=10**9)
-    assert {r[series.WIDTH] for r in relaxed.select(series.WIDTH).distinct().collect()} == {day}
-
-
 @pytest.mark.parametrize("seed", [11, 12, 13])
-@pytest.mark.parametrize("bucket, rows", [("10 minutes", 0), ("1 hour", 0), ("1 day", 0), ("30 days", 5)])
-def test_time_lookback_matches_plain_range_window(spark, seed, bucket, rows):
+@pytest.mark.parametrize("bucket", ["10 minutes", "1 hour", "1 day"])
+def test_time_lookback_matches_plain_range_window(spark, seed, bucket):
     df = (random_series(spark, seed).filter("timestamp_utc IS NOT NULL")
           .dropDuplicates(["site_no", "timestamp_utc"]))
     lags = {"h1": 600_000_000, "h2": 3_600_000_000, "h3": 7_200_000_000}
-    got = series.time_lookback(df, ["site_no"], "v", lags, bucket=bucket, bucket_rows=rows)
+    got = series.time_lookback(df, ["site_no"], "v", lags, bucket=bucket)
     t = F.unix_micros("timestamp_utc")
     w = Window.partitionBy("site_no").orderBy(t)
     want = df.select("*", *[F.last("v", ignorenulls=True).over(w.rangeBetween(Window.unboundedPreceding, -lag))

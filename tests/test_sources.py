@@ -74,3 +74,14 @@ def test_service_stream_resumes_from_its_cursor(spark, tmp_path):
     run(start + timedelta(hours=5))
     got = sorted((r.start_dt, r.end_dt) for r in spark.read.parquet(out).collect())
     assert got == [(f"2025-11-29T0{h}:00", f"2025-11-29T0{h + 1}:00") for h in range(5)]
+
+
+def test_region_comes_from_the_last_part_of_the_path(spark):
+    from pyspark.sql import functions as F
+
+    from gaugeflow.sources import files
+
+    paths = ["data/north_extract/part-0001.csv", "x/north_va.csv", "north_va.csv", "x/North.csv", "a/south_va.csv"]
+    df = spark.createDataFrame([(p,) for p in paths], "p string")
+    assert [r[0] for r in df.select(files.region_of_file(F.col("p"))).collect()] == [
+        "south", "north", "north", "south", "south"]

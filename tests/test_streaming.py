@@ -108,3 +108,38 @@ def test_response_landed_twice_is_taken_once(spark):
     st.stream_readings(spark, ws["landing"], ws["readings"], ws["quarantine"], ws["checkpoint"]).awaitTermination()
     got = sorted(st.read_streamed_readings(spark, ws["readings"]).collect())
     assert got == sorted(ingest.ingest_readings(payload.filter(F.col("fetch_id").isin(1, 3))).collect())
+
+
+def test_late_responses_count_whatever_the_order_of_landing(spark):
+    ws = st.workspace(spark, "test_stream_late")
+    t = datetime(2025, 12, 1, 6, 0)
+    rows = [(k, "VA", "", "", landed, 200, body("01000009", t, [float(k)]))
+            for k, landed in ((1, datetime(2025, 12, 10)), (2, datetime(2025, 11, 30)), (3, datetime(2025, 12, 9)))]
+    payload = spark.createDataFrame(rows, schemas.IV_PAYLOADS)
+    empty = spark.createDataFrame([], schemas.GAUGE_READINGS)
+    for k in (1, 2, 3):
+        land(payload, ws["landing"], [k])
+        st.stream_readings(spark, ws["landing"], ws["readings"], ws["quarantine"], ws["checkpoint"]).awaitTermination()
+        st.stream_rolling_store(spark, ws["landing"], empty, ws["store"], ws["checkpoint"] + "-store",
+                                lambda: AS_OF).awaitTermination()
+    assert sorted(r.fetch_id for r in st.read_streamed_readings(spark, ws["readings"]).collect()) == [1, 2, 3]
+    assert [r.flow_cfs for r in st.current_store(spark, ws["store"], empty).collect()] == [1.0]
+
+
+def test_increment_without_readings_publishes_what_the_batch_gives(spark):
+    ws = st.workspace(spark, "test_stream_unusable")
+    payload, initial = responses(spark), old_store(spark)
+    baseline = spark.createDataFrame([], schemas.P90_BASELINE)
+
+    def run():
+        st.stream_snapshot(spark, ws["landing"], initial, baseline, ws["store"], ws["snapshot"], ws["checkpoint"],
+                           AS_OF).awaitTermination()
+
+    run()  # nothing has landed yet
+    land(payload, ws["landing"], [2, 4])
+    run()
+    batch = ingest.refresh_rolling_store(initial, payload.filter("fetch_id in (2, 4)"), AS_OF)
+    cols = ingest.READING_COLUMNS
+    assert sorted(st.current_store(spark, ws["store"], initial).select(cols).collect(), key=str) == sorted(
+        batch.select(cols).collect(), key=str)
+    assert sorted(st.current_snapshot(spark, ws["snapshot"]).collect()) == sorted(site_snapshot(batch, baseline).collect())
