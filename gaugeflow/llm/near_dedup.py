@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeflow.llm.common import map_batches, prepare, read, save, texts_of
+from gaugeflow.llm.common import map_batches, prepare, read, save, small, texts_of
 from gaugeflow.llm.components import connected_components
 
 SHINGLE_WORDS = 5
@@ -199,9 +199,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     bands = classes.select("rep", "n_shingles", F.posexplode("bands").alias("band", "key"))
     keys = bands.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     members = save(bands.join(keys, "key"), "near_dedup")
-    wanted = members.select(F.col("rep").alias("doc_id")).distinct()
+    wanted = save(members.select(F.col("rep").alias("doc_id")).distinct(), "near_dedup")
     # Ids may repeat in the input; any of their texts in the class of the id will do.
-    sets = save(map_batches(docs.join(wanted, "doc_id"), _sets, "rep long, shingles binary")
+    sets = save(map_batches(docs.join(small(wanted), "doc_id"), _sets, "rep long, shingles binary")
                 .dropDuplicates(["rep"]), "near_dedup")
     links = spark.createDataFrame([], "a long, b long")
     labels = spark.createDataFrame([], "rep long, label long")
