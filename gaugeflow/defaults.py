@@ -48,6 +48,10 @@ RETENTION = timedelta(hours=24)
 DETAIL_WINDOW = timedelta(hours=6)
 RUN_LOG_KEEP = 100
 
+# How late a gauge may report: every fetch asks again for at least this long before the newest reading, so
+# that a late gauge without stored readings is not skipped.
+LATEST_REPORT = timedelta(hours=6)
+
 # History backfill: span and chunk, in years of 365 days.
 HISTORY_YEARS = 20
 CHUNK_YEARS = 5

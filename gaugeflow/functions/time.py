@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 ColumnOrName = Column | str
 
 MICROS_PER_DAY = 86_400_000_000
+MICROS_PER_HOUR = 3_600_000_000
 
 
 def _col(c: ColumnOrName) -> Column:
@@ -23,6 +24,16 @@ def utc_date(ts: ColumnOrName) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / MICROS_PER_DAY).cast("int"))
 
 
+def utc_hour(ts: ColumnOrName) -> Column:
+    """The start of the UTC hour that holds an instant."""
+    return F.timestamp_micros(F.floor(F.unix_micros(_col(ts)) / MICROS_PER_HOUR) * MICROS_PER_HOUR)
+
+
+def utc_minute(raw: ColumnOrName) -> Column:
+    """A requested window's ``yyyy-MM-ddTHH:mm`` as a UTC instant; NULL when it is anything else."""
+    return F.try_to_timestamp(F.concat(_col(raw), F.lit("Z")), F.lit("yyyy-MM-dd'T'HH:mmX"))
+
+
 def day_of_year(date_or_ts: ColumnOrName, is_instant: bool = True) -> Column:
     """Ordinal day 1..366 of the UTC date of an instant (or of a date).
 

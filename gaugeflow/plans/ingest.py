@@ -184,9 +184,11 @@ def read_metrics(spark: SparkSession) -> DataFrame:
 
 def append_metrics(spark: SparkSession, metrics: DataFrame, run_time: datetime) -> DataFrame:
     """Append metrics to the shared metrics table with the run time; returns what was appended."""
-    stamped = metrics.select(F.lit(run_time).alias("run_time"), "metric", "region", "value")
+    path = versions.publish(metrics, session.work_dir(spark, "run_metrics"))
+    counted = spark.read.schema(metrics.schema).parquet(path)
+    stamped = counted.select(F.lit(run_time).alias("run_time"), "metric", "region", "value")
     stamped.write.mode("append").parquet(session.work_dir(spark, "metrics"))
-    return metrics
+    return counted
 
 
 # --- jobs over a folder of tables ------------------------------------------------------------
@@ -230,6 +232,12 @@ def fetch_window_gaps_job(spark: SparkSession, root: str) -> DataFrame:
     return payloads.window_gaps(read_table(spark, root, "iv_payloads"))
 
 
+def refetch_plan_job(spark: SparkSession, root: str) -> DataFrame:
+    """Periods of the response backlog to be requested again."""
+    _prepared(spark)
+    return payloads.refetch_plan(read_table(spark, root, "iv_backlog"))
+
+
 def refresh_rolling_store_job(spark: SparkSession, root: str, as_of: datetime = REFRESH_AS_OF) -> DataFrame:
     """Refresh the store from landed responses and publish it as a new version."""
     _prepared(spark)
@@ -263,11 +271,15 @@ def ingest_metrics_job(spark: SparkSession, root: str, as_of: datetime = REFRESH
     return append_metrics(spark, metrics, as_of)
 
 
+def landed_extract(spark: SparkSession, root: str, as_of: datetime = REFRESH_AS_OF) -> DataFrame:
+    """The last 24 hours of the landed responses under ``root``, by region."""
+    _prepared(spark)
+    return regional_extract(_landed_readings(spark, read_table(spark, root, "iv_payloads")), as_of, flattened=True)
+
+
 def regional_extract_job(spark: SparkSession, root: str, as_of: datetime = REFRESH_AS_OF) -> DataFrame:
     """Extract the last 24 hours and write one headed CSV output per region."""
-    _prepared(spark)
-    extract = regional_extract(_landed_readings(spark, read_table(spark, root, "iv_payloads")), as_of,
-                               flattened=True)
+    extract = landed_extract(spark, root, as_of)
     path = session.run_dir(spark, "regional_extract")
     if not files.write_by_region(extract, path):
         return extract
@@ -302,6 +314,21 @@ SELECT fetch_id, state_cd, start_dt, strftime(pe, '%Y-%m-%dT%H:%M') AS prev_end,
 FROM t WHERE pe IS NOT NULL
 """
 
+# Periods of each state's span without a usable response, and how often they were requested in vain.
+REFETCH_PLAN_SQL = """
+WITH w AS (SELECT state_cd, s, e, http_status = 200 AND json_valid(body) AS usable
+           FROM (SELECT *, TRY_CAST(start_dt || ':00Z' AS TIMESTAMPTZ) AS s, TRY_CAST(end_dt || ':00Z' AS TIMESTAMPTZ) AS e
+                 FROM iv_backlog) WHERE e > s),
+edges AS (SELECT state_cd, unnest([min(s), max(e)]) AS s FROM w GROUP BY state_cd),
+c AS (SELECT state_cd, s, e FROM w WHERE usable UNION ALL SELECT state_cd, s, s FROM edges),
+g AS (SELECT state_cd, s AS to_utc, max(e) OVER (PARTITION BY state_cd ORDER BY s, e
+                                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS from_utc FROM c)
+SELECT state_cd, from_utc, to_utc,
+       (SELECT count(*) FROM w WHERE w.state_cd = g.state_cd AND usable IS NOT TRUE AND w.s < g.to_utc
+                                 AND w.e > g.from_utc) AS failed_requests
+FROM g WHERE to_utc > from_utc
+"""
+
 _NEW_READINGS = f"""
 SELECT fetch_id, fetched_at, site_no, site_name, {PARSED_INSTANT_SQL} AS timestamp_utc,
        {PARSED_FLOW_SQL} AS flow_cfs, latitude, longitude

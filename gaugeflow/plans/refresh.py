@@ -11,6 +11,7 @@ the same inputs publishes the same store and snapshot.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -21,7 +22,7 @@ from gaugeflow import defaults, schemas, session
 from gaugeflow.operators import runlog
 from gaugeflow.plans import history, ingest
 from gaugeflow.plans.ingest import REFRESHED_STORE_ROWS_SQL
-from gaugeflow.plans.snapshot import site_snapshot, site_snapshot_sql
+from gaugeflow.plans.snapshot import publish_snapshot, site_snapshot, site_snapshot_sql
 from gaugeflow.sources import payloads, versions
 from gaugeflow.sources.tables import read_table
 
@@ -66,24 +67,29 @@ def refresh(spark: SparkSession, warehouse: Warehouse, iv_payloads: DataFrame, a
     store_path = versions.publish(new_store, warehouse.table("store"))
     published_store = spark.read.schema(schemas.GAUGE_READINGS).parquet(store_path)
 
-    current_baseline = _current_or(spark, warehouse.table("p90_baseline"), schemas.P90_BASELINE, baseline)
-    if current_baseline is None or current_baseline.isEmpty():
-        if daily is None:
-            daily = spark.createDataFrame([], schemas.DAILY_FLOWS)
-        built = history.build_baseline(history.daily_history(daily, dv_payloads))
-        if not built.isEmpty():
-            path = versions.publish(built, warehouse.table("p90_baseline"))
-            current_baseline = spark.read.schema(schemas.P90_BASELINE).parquet(path)
-        else:
-            current_baseline = spark.createDataFrame([], schemas.P90_BASELINE)
-
-    snapshot_path = versions.publish(site_snapshot(published_store, current_baseline), warehouse.table("snapshot"))
-    snapshot = spark.read.schema(schemas.SNAPSHOT).parquet(snapshot_path)
-
-    metrics = ingest.ingest_metrics(iv_payloads, published_store, current_baseline, readings=new)
+    current = current_baseline(spark, warehouse, baseline, lambda: history.daily_history(
+        spark.createDataFrame([], schemas.DAILY_FLOWS) if daily is None else daily, dv_payloads))
+    snapshot = publish_snapshot(spark, site_snapshot(published_store, current), warehouse.table("snapshot"))
+
+    metrics = ingest.ingest_metrics(iv_payloads, published_store, current, readings=new)
     metrics.select(F.lit(as_of).alias("run_time"), "metric", "region", "value").write.mode("append") \
         .parquet(warehouse.table("metrics"))
+    log_run(spark, warehouse, as_of, run_log)
+    return snapshot
+
 
+def current_baseline(spark: SparkSession, warehouse: Warehouse, seed: DataFrame | None,
+                     daily_history: Callable[[], DataFrame]) -> DataFrame:
+    """The published baseline, else ``seed``; built from ``daily_history()`` and published if absent or empty."""
+    current = _current_or(spark, warehouse.table("p90_baseline"), schemas.P90_BASELINE, seed)
+    if current is not None and not current.isEmpty():
+        return current
+    path = versions.publish(history.build_baseline(daily_history()), warehouse.table("p90_baseline"))
+    return spark.read.schema(schemas.P90_BASELINE).parquet(path)
+
+
+def log_run(spark: SparkSession, warehouse: Warehouse, as_of: datetime, run_log: DataFrame | None = None) -> None:
+    """Append the run at ``as_of`` to the published run log (started from ``run_log``), keeping the newest entries."""
     log = _current_or(spark, warehouse.table("run_log"), schemas.RUN_LOG, None)
     if log is None:
         raw = run_log if run_log is not None else spark.createDataFrame([], schemas.REFRESH_LOG)
@@ -94,7 +100,6 @@ def refresh(spark: SparkSession, warehouse: Warehouse, iv_payloads: DataFrame, a
                                     F.lit(as_of).cast("timestamp").alias("timestamp_utc"))
         appended = log.unionByName(new).orderBy(F.col("run_seq").desc()).limit(defaults.RUN_LOG_KEEP)
     versions.publish(appended, warehouse.table("run_log"))
-    return snapshot
 
 
 def new_high_flow_alerts(before: DataFrame, after: DataFrame) -> DataFrame:

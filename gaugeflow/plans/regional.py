@@ -13,19 +13,23 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeflow import defaults, session
+from gaugeflow import defaults, schemas, session
 from gaugeflow.functions import time as tm
 from gaugeflow.operators import baseline as bl
 from gaugeflow.operators.columns import select_present, time_ordered
 from gaugeflow.operators import readings as rd
 from gaugeflow.operators import series
 from gaugeflow.sources import files, versions
+from gaugeflow.plans import ingest
 from gaugeflow.plans.common_sql import CLEAN_FLOW_SQL, pct_change_sql
 from gaugeflow.sources.tables import read_table
 
 TS = "timestamp_utc"
 CHANGES = ["pct_change_1h", "pct_change_3h", "pct_change_6h"]
 
+# The CSV file of each region's last 24 hours.
+REGION_FILES = {"north": "north_va_last24.csv", "south": "south_va_last24.csv"}
+
 # Default lookup of :func:`find_site`: the high-rate tidal gauge.
 DEFAULT_LOOKUP = "00099001"
 
@@ -98,6 +102,24 @@ def daily_exceedance_counts(history: DataFrame) -> DataFrame:
                  F.countDistinct(F.when(F.col("high_flow"), F.col("site_no"))).alias("sites_high")))
 
 
+def write_region_files(extract: DataFrame, folder: str) -> list[str]:
+    """Write each region's rows of a written ``extract`` as a headed CSV table under ``folder``; returns the paths.
+
+    A region without rows gets no file.
+    """
+    for region, name in REGION_FILES.items():
+        rows = extract.filter(F.col("north_south") == region).select("site_no", "site_name", TS, "flow_cfs")
+        if not rows.isEmpty():
+            files.write_csv(rows, f"{folder}/{name}")
+    return [f"{folder}/{name}" for name in REGION_FILES.values()]
+
+
+def read_region_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The region files by declared schema, tagged with their region; missing ones are skipped, empty names NULL."""
+    tagged = files.scan_regions(spark, paths, schemas.REGIONAL_FILE)
+    return tagged.withColumn("site_name", F.nullif("site_name", F.lit("")))
+
+
 # --- jobs over a folder of tables ------------------------------------------------------------
 
 def _tagged(spark: SparkSession, root: str) -> DataFrame:
@@ -116,13 +138,26 @@ def _history(spark: SparkSession, root: str) -> DataFrame:
 
 def exceedance_history_job(spark: SparkSession, root: str) -> DataFrame:
     """Publish the exceedance history and the high-flow gauge list beside it."""
-    history = _history(spark, root)
-    path = versions.publish(history, session.work_dir(spark, "exceedance_history"))
-    published = spark.read.parquet(path)
-    versions.publish(high_flow_sites(published), session.work_dir(spark, "high_flow_sites"))
+    return _publish_history(spark, _history(spark, root), "exceedance_history")
+
+
+def _publish_history(spark: SparkSession, history: DataFrame, table: str) -> DataFrame:
+    path = versions.publish(history, session.work_dir(spark, table))
+    published = spark.read.schema(history.schema).parquet(path)
+    versions.publish(high_flow_sites(published), session.work_dir(spark, f"{table}_high_flow_sites"))
     return published
 
 
+def regional_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """Landed readings to region files to the exceedance report; the gauges at high flow are listed beside it."""
+    extract = ingest.landed_extract(spark, root)
+    written = spark.read.schema(extract.schema).parquet(
+        versions.publish(extract, session.work_dir(spark, "regional_rows")))
+    paths = write_region_files(written, session.run_dir(spark, "regional_report_files"))
+    report = exceedance_history(read_region_files(spark, paths), read_table(spark, root, "p90_baseline"))
+    return _publish_history(spark, report, "regional_report")
+
+
 def high_flow_sites_job(spark: SparkSession, root: str) -> DataFrame:
     """Gauges that reached high flow at any regional reading."""
     return high_flow_sites(_history(spark, root))
@@ -168,9 +203,11 @@ FROM regional_readings
 _ORDER = ("timestamp_utc ASC NULLS LAST, flow_cfs ASC NULLS LAST, site_name ASC NULLS LAST, "
           "region ASC NULLS LAST")
 
-# Every valid regional reading with rates of change and every threshold of its day.
-EXCEEDANCE_HISTORY_SQL = f"""
-WITH t AS ({SCAN_REGIONAL_FILES_SQL}),
+
+def exceedance_history_sql(source: str) -> str:
+    """Every valid reading of a tagged relation with rates of change and every threshold of its day."""
+    return f"""
+WITH t AS ({source}),
 l AS (SELECT *, lag(flow_cfs, 12) OVER w AS p1, lag(flow_cfs, 36) OVER w AS p3, lag(flow_cfs, 72) OVER w AS p6
       FROM t WINDOW w AS (PARTITION BY site_no ORDER BY {_ORDER})),
 v AS (SELECT *, CAST(dayofyear(timestamp_utc AT TIME ZONE 'UTC') AS INTEGER) AS day_of_year,
@@ -184,6 +221,15 @@ SELECT v.site_no, v.site_name, v.timestamp_utc, v.region, v.flow_cfs, b.p90_flow
 FROM v LEFT JOIN p90_baseline b ON v.site_no = b.site_no AND v.day_of_year = b.day_of_year
 """
 
+
+# The regional files' readings against every threshold of their day.
+EXCEEDANCE_HISTORY_SQL = exceedance_history_sql(SCAN_REGIONAL_FILES_SQL)
+
+# The last 24 hours of landed readings against every threshold of their day.
+REGIONAL_REPORT_SQL = exceedance_history_sql(
+    f"SELECT site_no, nullif(site_name, '') AS site_name, timestamp_utc, flow_cfs, north_south AS region "
+    f"FROM ({ingest.REGIONAL_EXTRACT_SQL})")
+
 # Gauges with any high-flow row, named by the earliest named high-flow row.
 HIGH_FLOW_SITES_SQL = f"""
 SELECT site_no, arg_min(site_name, (timestamp_utc, site_name)) FILTER (WHERE high_flow AND site_name IS NOT NULL)

@@ -15,7 +15,7 @@ before its (tiny) shuffle.  The baseline is reduced to one row per
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from datetime import timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +33,9 @@ from gaugeflow.plans.common_sql import CHOSEN_BASELINE_SQL, DELIVERED_SERIES_SQL
 
 SNAPSHOT_COLUMNS = [f.name for f in schemas.SNAPSHOT.fields]
 
+# The past instant that the audit job over a table folder looks at.
+AUDIT_AS_OF = datetime(2025, 11, 15, 12, 0, tzinfo=timezone.utc)
+
 
 def changes_series(readings: DataFrame, lags: Mapping[str, int] = defaults.ROW_LAGS,
                    sentinels: Iterable[float] = defaults.FLOW_SENTINELS,
@@ -64,6 +67,14 @@ def snapshot_from_changes(changed: DataFrame, baseline: DataFrame) -> DataFrame:
     return bl.compare_to_threshold(joined, "positive").select(*SNAPSHOT_COLUMNS)
 
 
+def snapshot_as_of(readings: DataFrame, baseline: DataFrame, as_of: datetime) -> DataFrame:
+    """The snapshot as the store stood at ``as_of``: only deliveries that had arrived by then count.
+
+    The thresholds are the ones stored now.
+    """
+    return site_snapshot(readings.filter(F.col("ingested_at") <= F.lit(as_of)), baseline)
+
+
 def reading_exceedance(readings: DataFrame, baseline: DataFrame,
                        sentinels: Iterable[float] = defaults.FLOW_SENTINELS) -> DataFrame:
     """Every valid delivered reading compared with its chosen threshold."""
@@ -78,6 +89,24 @@ def reading_exceedance(readings: DataFrame, baseline: DataFrame,
         "percentile")
 
 
+def gauge_status_timeline(readings: DataFrame, baseline: DataFrame,
+                          sentinels: Iterable[float] = defaults.FLOW_SENTINELS) -> DataFrame:
+    """Per gauge and UTC hour, the hour's last valid reading compared with its chosen threshold.
+
+    Hours without a valid reading have no row.  De-duplication and the
+    hourly aggregate share one shuffle by gauge and day; only one row per
+    gauge and hour meets the baseline.
+    """
+    valid = rd.delivered_series(readings, sentinels, co_bucket=True).filter(F.col("flow_cfs").isNotNull())
+    hourly = (valid.groupBy("site_no", series.BUCKET, tm.utc_hour("timestamp_utc").alias("hour_utc"))
+              .agg(F.max_by("flow_cfs", "timestamp_utc").alias("flow_cfs"),
+                   F.max("timestamp_utc").alias("timestamp_utc"))
+              .withColumn("day_of_year", tm.day_of_year("timestamp_utc")))
+    chosen = bl.choose_baseline(baseline).select("site_no", "day_of_year", "p90_flow_cfs")
+    compared = bl.compare_to_threshold(hourly.join(chosen, ["site_no", "day_of_year"], "left"), "positive")
+    return compared.select("site_no", "hour_utc", "timestamp_utc", "flow_cfs", "p90_flow_cfs", "ratio", "high_flow")
+
+
 def map_layer(snapshot: DataFrame) -> DataFrame:
     """Mappable gauges (latest valid flow >= 0) with trend colour, size class and status."""
     return (snapshot.filter(F.col("flow_cfs") >= 0)
@@ -207,6 +236,16 @@ def reading_exceedance_job(spark: SparkSession, root: str) -> DataFrame:
     return reading_exceedance(*_inputs(spark, root))
 
 
+def snapshot_as_of_job(spark: SparkSession, root: str, as_of: datetime = AUDIT_AS_OF) -> DataFrame:
+    """The snapshot as the store stood at a past instant."""
+    return snapshot_as_of(*_inputs(spark, root), as_of)
+
+
+def gauge_status_timeline_job(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly status history of every gauge."""
+    return gauge_status_timeline(*_inputs(spark, root))
+
+
 def map_layer_job(spark: SparkSession, root: str) -> DataFrame:
     """The map layer of the current snapshot."""
     return map_layer(_snapshot(spark, root))
@@ -294,6 +333,18 @@ FROM (SELECT v.site_no, v.timestamp_utc, v.flow_cfs, v.day_of_year,
       LEFT JOIN ({CHOSEN_BASELINE_SQL}) b ON v.site_no = b.site_no AND v.day_of_year = b.day_of_year)
 """
 
+# The snapshot from the deliveries that had arrived by 2025-11-15 12:00 UTC.
+SNAPSHOT_AS_OF_SQL = site_snapshot_sql(
+    "(SELECT * FROM gauge_readings WHERE ingested_at <= TIMESTAMPTZ '2025-11-15 12:00:00+00')")
+
+# The last valid reading of every gauge and UTC hour against its threshold.
+GAUGE_STATUS_TIMELINE_SQL = f"""
+SELECT site_no, time_bucket(INTERVAL 1 HOUR, timestamp_utc) AS hour_utc, max(timestamp_utc) AS timestamp_utc,
+       arg_max(flow_cfs, timestamp_utc) AS flow_cfs, arg_max_null(p90_flow_cfs, timestamp_utc) AS p90_flow_cfs,
+       arg_max_null(ratio, timestamp_utc) AS ratio, arg_max(high_flow, timestamp_utc) AS high_flow
+FROM ({READING_EXCEEDANCE_SQL}) GROUP BY ALL
+"""
+
 # The map layer: mappable snapshot gauges with colour, size and status.
 MAP_LAYER_SQL = f"""
 SELECT site_no, site_name, latitude, longitude, flow_cfs, pct_change_3h, p90_flow_cfs, high_flow,

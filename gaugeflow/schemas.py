@@ -88,6 +88,7 @@ PAYLOAD = T.StructType([
 TABLES = {
     "gauge_readings": GAUGE_READINGS,
     "iv_payloads": IV_PAYLOADS,
+    "iv_backlog": IV_PAYLOADS,
     "dv_payloads": DV_PAYLOADS,
     "daily_flows": DAILY_FLOWS,
     "p90_baseline": P90_BASELINE,

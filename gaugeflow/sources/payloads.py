@@ -125,16 +125,50 @@ def window_gaps(payloads: DataFrame) -> DataFrame:
     The running maximum is bucketed by request day, so one state holding
     every request still spreads over many tasks.
     """
-    fmt = "yyyy-MM-dd'T'HH:mm"
-    utc = F.lit(fmt + "X")
-    timed = payloads.select(
-        "fetch_id", "state_cd", "start_dt",
-        F.try_to_timestamp(F.concat("start_dt", F.lit("Z")), utc).alias("_start"),
-        F.try_to_timestamp(F.concat("end_dt", F.lit("Z")), utc).alias("_end"))
+    timed = payloads.select("fetch_id", "state_cd", "start_dt", tm.utc_minute("start_dt").alias("_start"),
+                            tm.utc_minute("end_dt").alias("_end"))
     ran = series.running_aggregate(timed, ["state_cd"], ["_start", "fetch_id"], F.col("_end"), "_prev_end",
                                    how="max", include_current=False, ts_col="_start", bucket="1 day")
     return (ran.filter(F.col("_prev_end").isNotNull())
             .select("fetch_id", "state_cd", "start_dt",
-                    F.date_format("_prev_end", fmt).alias("prev_end"),
+                    F.date_format("_prev_end", "yyyy-MM-dd'T'HH:mm").alias("prev_end"),
                     ((F.unix_seconds("_start") - F.unix_seconds("_prev_end")) / 60).cast("bigint")
                     .alias("gap_minutes")))
+
+
+def refetch_plan(payloads: DataFrame) -> DataFrame:
+    """The periods of each state's requested span that no usable response covers, to be requested again.
+
+    Windows with an unreadable time, or an end not after the start, are
+    left out.  ``failed_requests`` counts the unusable responses that share
+    more than an instant with the period; 0 means it was never requested.
+    Both steps are running aggregates over windows in time order, bucketed
+    by day, so one state may hold every request.
+    """
+    windows = (parse_bodies(payloads)
+               .select("state_cd", tm.utc_minute("start_dt").alias("_from"), tm.utc_minute("end_dt").alias("_to"),
+                       is_usable().alias("_usable"))
+               .filter("_to > _from"))
+    # The span's ends count as covered instants, so periods at either end are found too.
+    ends = (windows.groupBy("state_cd").agg(F.min("_from").alias("_lo"), F.max("_to").alias("_hi"))
+            .select("state_cd", F.explode(F.array("_lo", "_hi")).alias("_from")).withColumn("_to", F.col("_from")))
+    covered = windows.filter("_usable").select("state_cd", "_from", "_to").unionByName(ends)
+    reached = series.running_aggregate(covered, ["state_cd"], ["_from", "_to"], F.col("_to"), "_reached", how="max",
+                                       include_current=False, ts_col="_from", bucket="1 day")
+    periods = (reached.filter("_from > _reached")
+               .select("state_cd", F.col("_reached").alias("from_utc"), F.col("_from").alias("to_utc")))
+    # Failed windows that start before the period ends, less those that end by its start.
+    failed = windows.filter(~F.coalesce("_usable", F.lit(False)))
+    no_period = F.lit(None).cast("timestamp")
+    marks = None
+    for edge, sign, window_edge, window_rank in (("to_utc", 1, "_from", 1), ("from_utc", -1, "_to", -1)):
+        asked = periods.select("state_cd", F.lit(sign).alias("_sign"), F.col(edge).alias("_at"), F.lit(0).alias("_rank"),
+                               "from_utc", "to_utc")
+        seen = failed.select("state_cd", F.lit(sign).alias("_sign"), F.col(window_edge).alias("_at"),
+                             F.lit(window_rank).alias("_rank"), no_period.alias("from_utc"), no_period.alias("to_utc"))
+        part = asked.unionByName(seen)
+        marks = part if marks is None else marks.unionByName(part)
+    counted = series.running_total(marks, ["state_cd", "_sign"], ["_at", "_rank"], F.col("_rank") != 0, "_seen",
+                                   ts_col="_at", bucket="1 day")
+    return (counted.filter("_rank = 0").groupBy("state_cd", "from_utc", "to_utc")
+            .agg(F.sum(F.col("_sign") * F.col("_seen")).cast("bigint").alias("failed_requests")))

@@ -106,10 +106,12 @@ def _fetch_rows(options: dict[str, str], service: str, requests: list[tuple[str,
     url = options.get("base_url", SERVICE_URLS[service])
     timeout = float(options.get("timeout_seconds", TIMEOUTS[service]))
     pause = float(options.get("pause_seconds", "1" if service == "dv" else "0"))
+    # The service reads an instant without an offset as local time.
+    zone = "Z" if service == "iv" else ""
     for k, (state, a, b) in enumerate(requests):
         if k and pause:
             time.sleep(pause)
-        params = {"format": "json", "stateCd": state, "startDT": a, "endDT": b,
+        params = {"format": "json", "stateCd": state, "startDT": a + zone, "endDT": b + zone,
                   "parameterCd": defaults.FEED["parameterCd"], "siteType": defaults.FEED["siteType"],
                   "siteStatus": defaults.FEED["siteStatus"]}
         status, body = fetch(url, params, timeout)

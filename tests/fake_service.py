@@ -8,7 +8,7 @@ import json
 def fetch(url: str, params: dict[str, str], timeout: float) -> tuple[int, str]:
     if params["stateCd"] == "XX":
         return 503, "<html>unavailable</html>"
-    point = {"value": "42.0", "dateTime": params["startDT"] + (":00Z" if "T" in params["startDT"] else "T00:00:00.000")}
+    point = {"value": "42.0", "dateTime": params["startDT"] + ("" if "T" in params["startDT"] else "T00:00:00.000")}
     series = {"sourceInfo": {"siteName": f"FAKE {params['stateCd']}", "siteCode": [{"value": "00000001"}]},
               "values": [{"value": [point]}]}
     return 200, json.dumps({"value": {"timeSeries": [series]}})
