@@ -33,14 +33,14 @@ def read(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def save(df: DataFrame, job: str) -> DataFrame:
+def save(df: DataFrame, job: str, **options: str) -> DataFrame:
     """Write ``df`` to a fresh folder of the shared work area and read it back.
 
     Cuts the lineage without keeping anything on one executor, so a lost
-    executor costs at most a re-read.
+    executor costs at most a re-read.  ``options`` go to the Parquet writer.
     """
     path = session.run_dir(df.sparkSession, job)
-    df.write.option("compression", "zstd").parquet(path)
+    df.write.option("compression", "zstd").options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -52,13 +52,13 @@ def small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= MOST_BROADCAST_ROWS else df
 
 
-def numbered(df: DataFrame, job: str, column: str) -> DataFrame:
+def numbered(df: DataFrame, job: str, column: str, **options: str) -> DataFrame:
     """``df`` written to shared storage, with its rows numbered 0, 1, ... in ``column``.
 
     Rows count on in partition order, so a sorted frame is numbered in its
     order.  Only one row count per written file reaches the driver.
     """
-    saved = save(df, job)
+    saved = save(df, job, **options)
     place = saved.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
     counts = sorted(tuple(r) for r in place.groupBy("_file").agg(F.count("*")).collect())
     before = {name: at - n for (name, n), at in zip(counts, accumulate(n for _, n in counts))}
