@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import base64
 import os
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -38,42 +37,20 @@ PACKED_OPTIONS = {"parquet.compression.codec.zstd.level": "9", "parquet.page.siz
 
 # How the rank files split a text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_WIDE_SPACE = re.compile(r"\s\s")
-_CACHED_PIECES, _CACHED_CHARS = 400_000, 40
 # Spark's text writer ends every record; two bytes keep 16-bit ids aligned.
 TRAILER = "\n\0"
 _PIECES = "array<struct<doc_id:bigint,first_token:bigint,tokens:int>>"
 
 
 class Tokenizer:
-    """Byte-pair encoding to packed 16-bit ids, remembering frequent words.
-
-    The pattern never joins characters across a single space between two
-    non-spaces, so such words can be encoded one by one.
-    """
+    """Byte-pair encoding of texts to packed 16-bit ids."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.end = len(ranks)
-        self.known: dict[str, bytes] = {}
-
-    def _encode(self, text: str) -> bytes:
-        return np.array(self.encoding.encode_ordinary(text), "<u2").tobytes()
-
-    def _piece(self, piece: str) -> bytes:
-        found = self._encode(piece)
-        if len(piece) <= _CACHED_CHARS:
-            if len(self.known) >= _CACHED_PIECES:
-                self.known.clear()
-            self.known[piece] = found
-        return found
 
     def __call__(self, text: str) -> bytes:
-        if _WIDE_SPACE.search(text):
-            return self._encode(text)
-        get = self.known.get
-        return b"".join([get(p) or self._piece(p) for p in text.replace(" ", "\0 ").split("\0") if p]) \
-            if "\0" not in text else self._encode(text)
+        return np.array(self.encoding.encode_ordinary(text), "<u2").tobytes()
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
