@@ -239,3 +239,20 @@ def time_lookback(df: DataFrame, keys: Sequence[str], value: str, lags: Mapping[
     for name in lags:
         out = out.withColumn(name, F.coalesce(F.col(f"_in_{name}"), F.col("_carry")))
     return out.drop("_t", "_halo", "_carry", BUCKET, *[f"_in_{name}" for name in lags])
+
+
+def time_lookahead(df: DataFrame, keys: Sequence[str], value: str, out: str, reach: int,
+                   ts_col: str = "timestamp_utc", bucket: str = defaults.SERIES_BUCKET) -> DataFrame:
+    """Add ``out`` = the last ``value`` after ``ts`` and at most ``reach`` (micros) later, per ``keys``; NULL if none.
+
+    Partitioned by ``(keys, bucket)``; each bucket also receives the first
+    ``reach`` of the next one.
+    """
+    width = max(interval_micros(bucket), reach)
+    rows = (df.withColumn("_t", F.unix_micros(F.col(ts_col)))
+            .withColumn(BUCKET, F.floor(F.col("_t") / width).cast("bigint")).withColumn("_halo", F.lit(False)))
+    halo = (rows.filter(F.col("_t") - F.col(BUCKET) * width < reach)
+            .withColumn(BUCKET, F.col(BUCKET) - 1).withColumn("_halo", F.lit(True)))
+    later = Window.partitionBy(*keys, BUCKET).orderBy("_t").rangeBetween(1, reach)
+    return (rows.unionByName(halo).withColumn(out, F.last(value).over(later)).filter(~F.col("_halo"))
+            .drop("_t", "_halo", BUCKET))
