@@ -6,8 +6,10 @@ diverge from what its own suffix predicts by more than chance explains, and
 its distribution is smoothed by that suffix's.  Whole tokens seen in training
 are the last states: their counts are smoothed by the letters' prediction,
 which alone stands for unseen ones.  Letters are therefore counted once per
-distinct word: they have to predict new words.  A text's probability is the product of
-its tokens'.
+distinct word: they have to predict new words.  Frequent sequences of words
+extend the tree the same way: a token is predicted from the longest known
+sequence before it, smoothed by the shorter ones.  A text's probability is the
+product of its tokens'.
 
 Word counts over all training texts feed the tree and a plain word-frequency
 score to compare with.  Counts of rare words are looked up by a join, those of
@@ -22,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +35,10 @@ DEPTH = 5
 CONTEXT_SHARE, LETTER_SHARE = 5e-6, 1e-6
 # Words with at least this share of all tokens are held by every task: at most a million.
 FREQUENT_SHARE = 1e-6
+# Words before a token that may predict it; sequences need the same share as frequent words.
+WORDS_BEFORE = 2
+DISCOUNT = 0.7
+WORD_BITS = 20
 END_OF_TEXT = b"\n"
 HELD_WORDS = 500_000
 
@@ -71,7 +78,8 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _count_letters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_codes(parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """``(code, n)`` over arrays of codes, added up within some millions of them."""
     held, n = [], 0
 
     def flush() -> pa.RecordBatch:
@@ -79,19 +87,21 @@ def _count_letters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         held.clear()
         return pa.record_batch([pa.array(codes), pa.array(counts)], ["code", "n"])
 
-    for batch in batches:
-        words = batch.column("word").to_pylist()
-        if words:
-            codes, _ = letter_codes(words)
-            held.append(codes)
-            n += len(codes)
-        if n > 2_000_000:
+    for codes in parts:
+        held.append(codes)
+        n += len(codes)
+        if n > 5_000_000:
             yield flush()
             n = 0
     if held:
         yield flush()
 
 
+def _count_letters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    words = (batch.column("word").to_pylist() for batch in batches)
+    return _count_codes(letter_codes(w)[0] for w in words if w)
+
+
 class SuffixTree:
     """Retained contexts by length, each with log10 probabilities of next letters and of backing off."""
 
@@ -153,6 +163,91 @@ def grow_tree(words: DataFrame) -> SuffixTree:
     return tree
 
 
+def split_texts(batch: pa.RecordBatch) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """Distinct tokens of a batch, the place of every token among them, and the texts' token counts."""
+    places: dict[bytes, int] = {END_OF_TEXT: 0}
+    at, sizes = [], []
+    for text in texts_of(batch):
+        words = text.lower().split()
+        at += [places.setdefault(w, len(places)) for w in words]
+        at.append(0)
+        sizes.append(len(words) + 1)
+    return list(places), np.array(at, np.int64), np.array(sizes, np.int64)
+
+
+class WordContexts:
+    """Frequent words, and the sequences of them that predict a next word.
+
+    A sequence's state is its place among those of its length.  Each level
+    holds the sequences one word longer: sorted codes (state before, last word),
+    what a code adds to its last word's chance, and per state before it the
+    weight left to the shorter context.  The last entries stand for anything unknown.
+    """
+
+    def __init__(self, words: list[bytes], counts: np.ndarray, alone: np.ndarray) -> None:
+        self.ids = dict(zip(words, range(len(words))))
+        self.counts, self.alone = counts, np.append(alone, 1.0)
+        self.levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+
+    def ids_of(self, words: list[bytes]) -> np.ndarray:
+        return np.fromiter((self.ids.get(w, -1) for w in words), np.int64, len(words))
+
+    def follow(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Chance of every token of whole texts, and codes of the sequences one word longer than the levels (or -1).
+
+        A token that is not frequent gets the weight left to its own probability.
+        """
+        end = self.ids.get(END_OF_TEXT, -2)
+        chance, state = self.alone[ids], ids
+        before = np.concatenate([[max(end, -1)], ids])[:-1]
+        for codes, gain, left in self.levels:
+            own = np.where((before >= 0) & (state >= 0), before << WORD_BITS | ids, -1)
+            at = np.searchsorted(codes[:-1], own)
+            state = np.where(codes[at] == own, at, -1)
+            chance = left[before] * chance + gain[state]
+            # The end of a text is a context of the next text's first word, but what led to it is not.
+            before = np.concatenate([[-1], np.where(ids == end, -1, state)])[:-1]
+        return chance, np.where((before >= 0) & (state >= 0), before << WORD_BITS | ids, -1)
+
+    def grow(self, codes: np.ndarray, counts: np.ndarray) -> None:
+        """Add a level of sorted codes with their counts; contexts that don't diverge from shorter ones add nothing."""
+        words, state = [codes & ((1 << WORD_BITS) - 1)], codes >> WORD_BITS
+        for known, _, _ in reversed(self.levels):
+            words.append(known[state] & ((1 << WORD_BITS) - 1))
+            state = known[state] >> WORD_BITS
+        words.append(state)
+        shorter = self.follow(np.stack(words[::-1], 1).ravel())[0][len(words) - 1::len(words)]
+
+        def per_context(values: np.ndarray | None = None) -> np.ndarray:
+            return np.bincount(before, values, minlength=len(self.counts))
+
+        before = codes >> WORD_BITS
+        own = (counts - DISCOUNT) / self.counts[before]
+        left = 1 - per_context(own)
+        gain = per_context(counts * np.log(own / shorter + left[before])) + (self.counts - per_context(counts)) * np.log(left)
+        keep = gain > per_context() + 5
+        self.levels.append((np.append(codes, -2), np.append(np.where(keep[before], own, 0.0), 0.0),
+                            np.append(np.where(keep, left, 1.0), 1.0)))
+        self.counts = counts
+
+
+def grow_contexts(docs: DataFrame, contexts: WordContexts, total: int) -> None:
+    """Add the frequent sequences of the texts, one length after another; each length is at most a million."""
+    for _ in range(WORDS_BEFORE):
+        held = docs.sparkSession.sparkContext.broadcast(contexts)
+
+        def codes_of(batch: pa.RecordBatch, held: Broadcast = held) -> np.ndarray:
+            words, at, _ = split_texts(batch)
+            codes = held.value.follow(held.value.ids_of(words)[at])[1]
+            return codes[codes >= 0]
+
+        found = docs.select("text").mapInArrow(
+            lambda batches, codes_of=codes_of: _count_codes(codes_of(b) for b in batches if b.num_rows),
+            "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).where(
+            F.col("n") >= max(2.0, FREQUENT_SHARE * total)).toArrow().sort_by("code")
+        contexts.grow(found.column("code").to_numpy(), found.column("n").to_numpy().astype(float))
+
+
 def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     """Scores of all texts of ``docs`` (``doc_id``, ``text``), learning from those where ``training`` holds.
 
@@ -169,28 +264,23 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     frequent = counts.where(common).toArrow()
     # Weight of the letters' prediction against the counts: one for each distinct word.
     unseen = max(distinct, 1)
-    held = docs.sparkSession.sparkContext.broadcast((grow_tree(counts), dict(zip(
-        frequent.column("word").to_pylist(), frequent.column("n").to_pylist()))))
+    tree = grow_tree(counts)
+    words, n = frequent.column("word").to_pylist(), frequent.column("n").to_numpy().astype(float)
+    letters = tree.score_words(words) if words else np.empty(0)
+    contexts = WordContexts(words, n, (n + unseen * 10.0 ** letters) / (total + unseen))
+    grow_contexts(docs.where("training"), contexts, total)
+    held = docs.sparkSession.sparkContext.broadcast((tree, contexts, np.log10(n + 0.5)))
 
     def score(batch: pa.RecordBatch) -> pa.RecordBatch:
-        tree, known = held.value
-        tokens, sizes = [], []
-        for text in texts_of(batch):
-            words = text.lower().split()
-            tokens += words
-            tokens.append(END_OF_TEXT)
-            sizes.append(len(words) + 1)
-        places: dict[bytes, int] = {}
-        at = np.fromiter((places.setdefault(t, len(places)) for t in tokens), np.int64, len(tokens))
-        words, docs_n = list(places), batch.num_rows
-        counted = np.fromiter((known.get(w, 0) for w in words), np.int64, len(words))
-        doc = np.repeat(np.arange(docs_n), sizes)
-        letters = tree.score_words(words)
-        found = counted[at] > 0
-        sums = np.bincount(doc[found], weights=np.log10(counted + unseen * 10.0 ** letters)[at[found]],
-                           minlength=docs_n).astype(float)
-        base = np.bincount(doc[found], weights=np.log10(counted[at[found]] + 0.5), minlength=docs_n).astype(float)
+        tree, contexts, log_counts = held.value
+        words, at, sizes = split_texts(batch)
+        docs_n, ids = batch.num_rows, contexts.ids_of(words)
+        doc, found = np.repeat(np.arange(docs_n), sizes), ids[at] >= 0
+        sums = np.bincount(doc, weights=np.log10(contexts.follow(ids[at])[0]), minlength=docs_n)
+        base = np.bincount(doc[found], weights=log_counts[ids[at[found]]], minlength=docs_n).astype(float)
         n_found = np.bincount(doc[found], minlength=docs_n)
+        letters = np.zeros(len(words))
+        letters[ids < 0] = tree.score_words([w for w, i in zip(words, ids.tolist()) if i < 0] or [b""])[:(ids < 0).sum()]
         rare, times = np.unique(doc[~found] * len(words) + at[~found], return_counts=True)
         rows = batch.column("row").to_numpy()
         whole = pa.StructArray.from_arrays(
@@ -211,13 +301,13 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     joined = parts.join(counts.where(~common), "word", "left").groupBy("row").agg(
         F.max("whole").alias("whole"), F.sum(F.when(n > 0, F.col("times")).otherwise(0)).alias("known"),
         F.sum(F.col("times") * F.log10(n + 0.5)).alias("base"),
-        F.sum(F.col("times") * F.log10(n + unseen * F.pow(F.lit(10.0), "letters"))).alias("score"))
+        F.sum(F.col("times") * F.log10((n + unseen * F.pow(F.lit(10.0), "letters")) / (total + unseen))).alias("score"))
     least = math.log10(total + 0.5 * (distinct + 1))
     return joined.select(
         "whole.doc_id", (~F.col("whole.training")).alias("held_out"), F.col("whole.tokens").alias("n_tokens"),
         (F.col("whole.known") + F.col("known")).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
         (F.col("whole.base") + F.col("base") - F.col("whole.tokens") * least).alias("base_score"),
-        (F.col("whole.score") + F.col("score") - F.col("whole.tokens") * math.log10(total + unseen)).alias("score"))
+        (F.col("whole.score") + F.col("score")).alias("score"))
 
 
 def score_documents_job(spark: SparkSession, root: str) -> DataFrame:

@@ -39,7 +39,7 @@ def test_held_out_texts_cost_little_more_than_by_word_frequencies(spark, data_di
     # Half a count for every possible new word is no distribution, so it can look cheaper than a model that is one.
     got = st.score_documents_job(spark, os.path.join(data_dir, "sf0.01")).where("held_out").agg(
         F.sum("score"), F.sum("base_score")).first()
-    assert got[0] > 1.15 * got[1]
+    assert got[0] > 1.05 * got[1]
 
 
 def test_next_letters_sum_to_one_and_odd_rows(spark):
@@ -53,3 +53,19 @@ def test_next_letters_sum_to_one_and_odd_rows(spark):
         assert sum(10 ** tree.score(np.arange(256) + (before << 8))) == pytest.approx(1)
     assert st.score_texts(docs, F.lit(False)).where("n_known > 0 or train_tokens > 0").count() == 0
     assert st.score_texts(docs.limit(0), F.lit(True)).count() == 0
+
+
+def test_next_words_sum_to_one_after_any_context(spark):
+    common.prepare(spark)
+    texts = ["a b c a b d"] * 60 + ["b c", "c b a", ""] * 20
+    words = ["a", "b", "c", "d", "\n"]
+    counts = Counter(w for t in texts for w in [*t.split(), "\n"])
+    n = np.array([counts[w] for w in words], float)
+    contexts = st.WordContexts([w.encode() for w in words], n, n / n.sum())
+    st.grow_contexts(spark.createDataFrame([(t,) for t in texts], "text string"), contexts, int(n.sum()))
+    assert [len(level[0]) > 1 for level in contexts.levels] == [True] * st.WORDS_BEFORE
+    for before in ([], [0], [0, 1], [2, 0, 1], [3, 4], [-1, 1], [-1]):
+        after = [contexts.follow(np.array([*before, w]))[0][-1] for w in range(5)]
+        assert sum(after) == pytest.approx(1)
+    # Both words before tell "c" or "d" apart better than the last one does.
+    assert contexts.follow(np.array([4, 0, 1, 2, 0, 1, 3]))[0][-1] > n[3] / n[1]
