@@ -18,8 +18,9 @@ frequent words (a bounded number) in every task.
 
 from __future__ import annotations
 
+import itertools
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -165,11 +166,11 @@ def grow_tree(words: DataFrame) -> SuffixTree:
 
 def split_texts(batch: pa.RecordBatch) -> tuple[list[bytes], np.ndarray, np.ndarray]:
     """Distinct tokens of a batch, the place of every token among them, and the texts' token counts."""
-    places: dict[bytes, int] = {END_OF_TEXT: 0}
+    places: defaultdict[bytes, int] = defaultdict(itertools.count(1).__next__, {END_OF_TEXT: 0})
     at, sizes = [], []
     for text in texts_of(batch):
         words = text.lower().split()
-        at += [places.setdefault(w, len(places)) for w in words]
+        at.extend(map(places.__getitem__, words))
         at.append(0)
         sizes.append(len(words) + 1)
     return list(places), np.array(at, np.int64), np.array(sizes, np.int64)
