@@ -96,6 +96,16 @@ def trailing_window(series_df: DataFrame, window: timedelta = defaults.DETAIL_WI
             .drop("_newest"))
 
 
+def delivered_window(readings: DataFrame, window: timedelta = defaults.DETAIL_WINDOW,
+                     sentinels: Iterable[float] = defaults.FLOW_SENTINELS) -> DataFrame:
+    """The delivered series within ``window`` of each gauge's newest instant.
+
+    Repeated deliveries never change the newest instant, so the window is cut
+    first and only its rows are compared for repeats.
+    """
+    return delivered_series(trailing_window(with_instant(readings), window), sentinels)
+
+
 def rate_of_change(series_df: DataFrame, lags: Mapping[str, int] = defaults.ROW_LAGS,
                    order: list[Column] | None = None, keys: tuple[str, ...] = ("site_no",),
                    bucket: str = defaults.SERIES_BUCKET) -> DataFrame:

@@ -156,17 +156,15 @@ def snapshot_labels(snapshot: DataFrame) -> DataFrame:
     )
 
 
-def site_detail(requests: DataFrame, deliveries: DataFrame, snapshot: DataFrame,
+def site_detail(requests: DataFrame, readings: DataFrame, snapshot: DataFrame,
                 window: timedelta = defaults.DETAIL_WINDOW) -> DataFrame:
     """Detail-page rows for every ``detail`` request naming a snapshot gauge.
 
-    ``deliveries`` is the delivered series (one row per gauge and instant,
-    flows cleaned), e.g. the one the snapshot was computed from, so both
-    share one shuffle of the store.  Rows are the gauge's readings within
-    ``window`` of its own newest reading, with wall-clock time in the
+    ``readings`` is the store as delivered.  Rows are the gauge's readings
+    within ``window`` of its own newest reading, with wall-clock time in the
     viewer's zone and the snapshot's changes, threshold and status.  The
-    window is computed once per requested gauge, then fanned out to
-    requests.
+    window is cut out of the store once per requested gauge, then fanned out
+    to requests.
     """
     wanted = (requests.filter(F.col("action") == "detail")
               .select("request_id", "site_no", "tz_name"))
@@ -174,7 +172,7 @@ def site_detail(requests: DataFrame, deliveries: DataFrame, snapshot: DataFrame,
                            "p90_flow_cfs",
                            fl.flow_status("flow_cfs", "p90_flow_cfs", defaults.STATUS_NORMAL_DETAIL)
                            .alias("status"))
-    recent = rd.trailing_window(rd.site_series(deliveries, wanted), window)
+    recent = rd.delivered_window(rd.site_series(readings, wanted), window)
     rows = (wanted.join(snap, "site_no")
             .join(recent.select("site_no", "site_name", "timestamp_utc", "flow_cfs"), "site_no"))
     return rows.select("request_id", "site_no", "site_name", "timestamp_utc",
@@ -280,9 +278,7 @@ def site_detail_job(spark: SparkSession, root: str) -> DataFrame:
     """Detail-page rows for every detail request."""
     readings, baseline = _inputs(spark, root)
     requests = read_table(spark, root, "site_requests")
-    deliveries = rd.delivered_series(readings, co_bucket=True)
-    changed = rd.rate_of_change(deliveries).drop(series.BUCKET)
-    return site_detail(requests, deliveries.drop(series.BUCKET), snapshot_from_changes(changed, baseline))
+    return site_detail(requests, readings, site_snapshot(readings, baseline))
 
 
 def publish_snapshot_csv_job(spark: SparkSession, root: str) -> DataFrame:

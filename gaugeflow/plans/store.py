@@ -139,8 +139,7 @@ def latest_per_site_job(spark: SparkSession, root: str) -> DataFrame:
 
 def trailing_window_job(spark: SparkSession, root: str) -> DataFrame:
     """Each gauge's readings within six hours of its own newest reading."""
-    deliveries = rd.delivered_series(_readings(spark, root))
-    return rd.trailing_window(deliveries, defaults.DETAIL_WINDOW).select(
+    return rd.delivered_window(_readings(spark, root), defaults.DETAIL_WINDOW).select(
         "site_no", "site_name", TS, "flow_cfs")
 
 

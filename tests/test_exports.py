@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
+
+from pyspark.sql import functions as F
 
 from gaugeflow import schemas
 from gaugeflow.operators import exports, runlog
-from gaugeflow.plans.exports import write_exports
+from gaugeflow.plans.exports import export_series, write_exports
 from gaugeflow.sources import files
 
 T0 = datetime(2025, 11, 20, 12, 0)
@@ -65,3 +67,21 @@ def test_run_log_keeps_newest_by_append_order(spark):
     cleaned = {r.line_no: r for r in runlog.clean_run_log(log).collect()}
     assert cleaned[51].is_marker and cleaned[51].run_time is None
     assert cleaned[28].out_of_order and not cleaned[27].out_of_order
+
+
+def test_export_writes_files_and_manifest_once(spark, tmp_path):
+    name = 'ALDER "RUN", VA'
+    store = spark.createDataFrame(
+        [("01000001", name, T0 - timedelta(hours=h), float(h), 38.0, -78.0, 1, T0 - timedelta(hours=h)) for h in (0, 24, 25)]
+        + [("01000001", name, T0, 9.0, 38.0, -78.0, 2, T0), ("01000001", name, T0 - timedelta(hours=1), 5.0, 38.0, -78.0, 3,
+                                                              T0 + timedelta(hours=1))], schemas.GAUGE_READINGS)
+    asked = requests(spark, 1).unionByName(requests(spark, 1, site="02000002").withColumn("request_id", F.lit(7).cast("long")))
+    names = exports.next_export_name(asked, store, listing(spark, []))
+    rows = export_series(asked, store, names, str(tmp_path / "out"), str(tmp_path / "manifest"))
+    assert sorted((r.request_id, r.timestamp_utc, r.flow_cfs) for r in rows.collect()) == [
+        (0, T0 - timedelta(hours=24), 24.0), (0, T0, 9.0)]
+    entry = spark.read.parquet(str(tmp_path / "manifest")).collect()
+    assert [(r.request_id, r.site_no, r.n) for r in entry] == [(0, "01000001", 1)]
+    back = files.read_csv(spark, f"{entry[0].folder}/*", schemas.READING).collect()
+    assert [(r.site_name, r.timestamp_utc, r.flow_cfs) for r in back] == [
+        (name, T0 - timedelta(hours=24), 24.0), (name, T0, 9.0)]
