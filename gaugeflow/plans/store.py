@@ -90,12 +90,15 @@ def daily_means_from_readings(readings: DataFrame,
     behind them, comparable with the daily-value service's daily means.  A
     grouped aggregate, partially aggregated before its shuffle; the mean
     comes from an exact decimal sum, so it does not depend on the order in
-    which partial sums are combined.
+    which partial sums are combined.  A day with a flow too large for that
+    gets the ordinary mean.
     """
+    exact = F.col("flow_cfs").try_cast("decimal(38,9)")
     valid = rd.delivered_series(readings, sentinels).filter(F.col("flow_cfs").isNotNull())
     return (valid.groupBy("site_no", tm.utc_date(TS).alias("date"))
             .agg(F.count(F.lit(1)).alias("readings"),
-                 (F.sum(F.col("flow_cfs").cast("decimal(38,9)")) / F.count(F.lit(1))).cast("double")
+                 F.coalesce(F.when(F.count(exact) == F.count(F.lit(1)),
+                                   (F.try_sum(exact) / F.count(F.lit(1))).cast("double")), F.avg("flow_cfs"))
                  .alias("mean_flow_cfs"),
                  F.min("flow_cfs").alias("min_flow_cfs"), F.max("flow_cfs").alias("max_flow_cfs")))
 
