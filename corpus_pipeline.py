@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from gaugeflow import session
 from gaugeflow.llm import common, decontaminate, language, mixing, near_dedup, token_shards
 
+# Documents are near-duplicates from this similarity of their 5-word shingle sets on.
+NEAR_PERCENT = 80
+
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """``docs`` but for the ids in ``dropped``."""
@@ -29,7 +32,7 @@ def keep_identified(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the document with the smallest id of every group of near-duplicates, once."""
     common.prepare(spark)
-    found = common.save(near_dedup.near_duplicates(docs), "corpus_pipeline")
+    found = common.save(near_dedup.near_duplicates(docs, NEAR_PERCENT), "corpus_pipeline")
     kept = _without(docs, found.where("not kept"))
     repeated = common.save(found.where("kept").groupBy("doc_id").count().where("count > 1"), "corpus_pipeline")
     if repeated.isEmpty():

@@ -14,6 +14,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,16 +28,22 @@ from gaugeflow.llm.components import connected_components
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 85
-# 20 bands of 6 minima: two documents at the threshold share no band with probability 8e-5.
-BANDS, ROWS = 20, 6
+# Minima per band, and how likely two documents at the threshold may share no band: 20 bands for 85 %, 32 for 80 %.
+ROWS, MISSED = 6, 8e-5
 FIRST_BANDS = 4
 # Shingles held by one block of documents that share a band key (8 bytes each).
 BLOCK_SHINGLES = 1_000_000
 
 _rng = np.random.default_rng(20240917)
 _WORD_FACTORS = _rng.integers(1, 2**63, SHINGLE_WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_HASH_A = (_rng.integers(1, 2**63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1))[:, None]
-_HASH_B = _rng.integers(1, 2**63, BANDS * ROWS, dtype=np.uint64)[:, None]
+
+
+def band_hashes(percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Factors and offsets of the universal hashes, one per minimum of the bands that a threshold needs."""
+    bands = math.ceil(math.log(MISSED) / math.log1p(-min(percent / 100, 0.999) ** ROWS))
+    rng = np.random.default_rng(20240918)
+    factors = rng.integers(1, 2**63, bands * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+    return factors[:, None], rng.integers(1, 2**63, bands * ROWS, dtype=np.uint64)[:, None]
 
 
 def shingle_set(text: bytes) -> np.ndarray:
@@ -55,24 +62,24 @@ def shingle_set(text: bytes) -> np.ndarray:
     return np.unique(mixed)
 
 
-def band_keys(shingles: np.ndarray) -> list[int]:
+def band_keys(shingles: np.ndarray, hashes: tuple[np.ndarray, np.ndarray]) -> list[int]:
     """One 64-bit key per band: the hash of its minima over the set."""
-    minima = np.full(BANDS * ROWS, np.iinfo(np.uint64).max, np.uint64)
+    factors, offsets = hashes
+    minima = np.full(len(factors), np.iinfo(np.uint64).max, np.uint64)
     for start in range(0, len(shingles), 2048):
-        part = shingles[None, start:start + 2048] * _HASH_A
-        part += _HASH_B
+        part = shingles[None, start:start + 2048] * factors
+        part += offsets
         np.minimum(minima, part.min(axis=1), out=minima)
-    bands = minima.reshape(BANDS, ROWS)
-    return [xxhash.xxh3_64_intdigest(bands[i].tobytes(), seed=i) - 2**63 for i in range(BANDS)]
+    return [xxhash.xxh3_64_intdigest(band.tobytes(), seed=i) - 2**63 for i, band in enumerate(minima.reshape(-1, ROWS))]
 
 
-def _fingerprint(batch: pa.RecordBatch) -> pa.RecordBatch:
+def _fingerprint(batch: pa.RecordBatch, hashes: tuple[np.ndarray, np.ndarray]) -> pa.RecordBatch:
     sizes, digests, keys = [], [], []
     for text in texts_of(batch):
         found = shingle_set(text)
         sizes.append(len(found))
         digests.append(xxhash.xxh3_128_digest(found.tobytes()) if len(found) else None)
-        keys.append(band_keys(found) if len(found) else None)
+        keys.append(band_keys(found, hashes) if len(found) else None)
     return pa.record_batch([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
                             pa.array(keys, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "digest", "bands"])
 
@@ -97,7 +104,7 @@ class _Forest:
 
 
 def link_group(ids: list[int], sets: list[np.ndarray], labels: list[int], sides: list[int],
-               cross: bool) -> list[tuple[int, int]]:
+               cross: bool, percent: int = SIMILARITY_PERCENT) -> list[tuple[int, int]]:
     """Links that join groups among documents sharing a band key, each confirmed on the full sets.
 
     ``labels`` are components known already.  With ``cross``, only pairs from
@@ -121,14 +128,14 @@ def link_group(ids: list[int], sets: list[np.ndarray], labels: list[int], sides:
     side = [sides[i] for i in order]
     links, low = [], 0
     for j, size in enumerate(sizes):
-        while 100 * sizes[low] < SIMILARITY_PERCENT * size:
+        while 100 * sizes[low] < percent * size:
             low += 1
         mine = forest.root(j)
         for i in range(j - 1, low - 1, -1):
             if cross and side[i] == side[j]:
                 continue
             both = (bits[i] & bits[j]).bit_count()
-            if 100 * both >= SIMILARITY_PERCENT * (sizes[i] + size - both):
+            if 100 * both >= percent * (sizes[i] + size - both):
                 other = forest.root(i)
                 if other != mine:
                     forest.parent[other] = mine
@@ -136,13 +143,13 @@ def link_group(ids: list[int], sets: list[np.ndarray], labels: list[int], sides:
     return links
 
 
-def _link_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _link_groups(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Rows arrive sorted by group; each group is compared when it is complete."""
 
     def flush(rows: list[tuple]) -> pa.RecordBatch:
         ids, labels, sides, sets = zip(*rows)
         links = link_group(list(ids), [np.frombuffer(s, np.uint64) for s in sets], list(labels), list(sides),
-                           current[1] != current[2])
+                           current[1] != current[2], percent)
         return pa.record_batch([pa.array([x[0] for x in links], pa.int64()),
                                 pa.array([x[1] for x in links], pa.int64())], ["a", "b"])
 
@@ -178,11 +185,11 @@ def _groups(members: DataFrame) -> DataFrame:
                       "rep", "label", "side")
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """``(doc_id, n_shingles, component_id, kept)``, one row per row of ``docs`` (``doc_id``, ``text``).
 
     Documents are linked when their 5-word shingle sets have a Jaccard
-    similarity of at least 0.85; ``component_id`` is the smallest id
+    similarity of at least ``percent`` / 100; ``component_id`` is the smallest id
     reachable and ``kept`` marks that document.  A text of fewer words is one
     shingle.  NULL, empty and white-space texts have no shingles and are
     linked with nothing.  Rows repeating an id share its component.  A row
@@ -191,8 +198,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    prints = save(map_batches(docs, _fingerprint, "doc_id long, n_shingles long, digest binary, bands array<long>"),
-                  "near_dedup")
+    hashes = band_hashes(percent)
+    prints = save(map_batches(docs, lambda batch: _fingerprint(batch, hashes),
+                              "doc_id long, n_shingles long, digest binary, bands array<long>"), "near_dedup")
     classes = save(prints.where("digest is not null and doc_id is not null").groupBy("digest").agg(
         F.min("doc_id").alias("rep"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands")),
         "near_dedup")
@@ -210,7 +218,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         groups = _groups(known).join(sets, "rep")
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
         found = groups.repartition(partitions, "key", "lo", "hi").sortWithinPartitions("key", "lo", "hi").select(
-            "key", "lo", "hi", "rep", "label", "side", "shingles").mapInArrow(_link_groups, "a long, b long")
+            "key", "lo", "hi", "rep", "label", "side", "shingles").mapInArrow(
+            lambda batches: _link_groups(batches, percent), "a long, b long")
         links = save(links.unionByName(found), "near_dedup")
         labels = save(connected_components(links).select(F.col("node").alias("rep"), F.col("component").alias("label")),
                       "near_dedup")

@@ -73,3 +73,16 @@ def test_stored_documents(spark, data_dir):
     got = {r.doc_id: (r.n_shingles, r.component_id, r.kept)
            for r in near_dedup.near_duplicates_job(spark, folder).collect()}
     assert got == _brute(rows)
+
+
+def test_threshold_decides_which_copies_are_linked(spark):
+    common.prepare(spark)
+    words = [f"w{i}" for i in range(104)]
+    rows = []
+    for family in range(40):
+        own = [f"{w}f{family}" for w in words]
+        # 100 shingles each, of which 90 are shared: a similarity of 90 / 110.
+        rows += [(2 * family, " ".join(own)), (2 * family + 1, " ".join(own[:94] + [f"x{i}f{family}" for i in range(10)]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert near_dedup.near_duplicates(docs).where("kept").count() == 80
+    assert near_dedup.near_duplicates(docs, 80).where("kept").count() == 40

@@ -28,3 +28,11 @@ def test_stages_take_effect_and_keep_clean_documents(spark, tmp_path):
     assert sorted(r.doc_id for r in kept.collect()) == list(range(30))
     index = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert index and {i for r in index for i in r.doc_ids} <= set(range(30))
+
+
+def test_copies_from_a_similarity_of_four_fifths_on_are_dropped(spark):
+    words = [f"w{i}" for i in range(104)]
+    rows = [(1, " ".join(words)), (2, " ".join(words[:94] + [f"x{i}" for i in range(10)])),
+            (3, " ".join(words[:90] + [f"y{i}" for i in range(14)]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.keep_one_of_each(spark, docs, "").collect()) == [1, 3]
