@@ -13,6 +13,7 @@ per suffix, reach the driver; priors per host stay distributed.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,11 +24,15 @@ from pyspark.sql import functions as F
 from gaugeflow.llm.common import map_batches, prepare, read, save, texts_of
 
 FEATURES = 1 << 15
-# A declared language is modelled when at least this share of declarations names it: at most 100 languages.
-LEAST_SHARE = 0.01
+# A declared language is modelled from this many trigrams of text on, however rare it is in the corpus.
+LEAST_TRIGRAMS = 500
+# Codes that name no single language.
+NO_LANGUAGE = ("mis", "mul", "und", "zxx")
 # Trigrams overlap, so long texts would claim certainty: evidence is scaled to at most this many of them.
 MOST_TRIGRAMS = 150
-SMOOTHING = 0.5
+# Share of each language's trigram chances taken from all languages together: the same for all, so that
+# languages with little text are neither favoured nor held back on trigrams they have not shown.
+SHARED = 0.1
 PRIOR_WEIGHT = 20.0
 LEAST_CONFIDENCE = 0.5
 
@@ -50,26 +55,41 @@ def primary_language(declared: Column) -> Column:
     return F.nullif(F.regexp_extract(F.lower(F.trim(declared)), "^([a-z]{2,3})(?:[-_].*)?$", 1), F.lit(""))
 
 
+def known_languages(spark: SparkSession, codes: list[str]) -> list[str]:
+    """Those of ``codes`` that name a language, sorted: a few hundred codes do, which bounds the model."""
+    locale = spark.sparkContext._jvm.java.util.Locale
+    return sorted(c for c in codes if c not in NO_LANGUAGE
+                  and locale.forLanguageTag(c).getDisplayLanguage(locale.ENGLISH).lower() != c)
+
+
 def train(docs: DataFrame) -> tuple[list[str], np.ndarray]:
     """Languages and their log probabilities per trigram, from ``docs`` (``declared``, ``text``)."""
-    shares = docs.where("declared is not null").groupBy("declared").count()
-    total = shares.agg(F.sum("count")).first()[0] or 0
-    names = sorted(r.declared for r in shares.where(F.col("count") >= LEAST_SHARE * total).collect())
+    declared = docs.where("declared is not null").select("declared").distinct().collect()
+    names = known_languages(docs.sparkSession, [r.declared for r in declared])
     places = {name: i for i, name in enumerate(names)}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((len(places), FEATURES), np.int64)
+        sums: dict[str, np.ndarray] = {}
         for batch in batches:
             for name, text in zip(batch.column("declared").to_pylist(), texts_of(batch)):
-                sums[places[name]] += np.bincount(trigrams(text), minlength=FEATURES)
-        at = np.flatnonzero(sums)
-        yield pa.record_batch([pa.array(at), pa.array(sums.ravel()[at])], ["cell", "n"])
-
-    logs = np.full((len(names), FEATURES), SMOOTHING)
+                if name not in sums:
+                    sums[name] = np.zeros(FEATURES, np.int64)
+                sums[name] += np.bincount(trigrams(text), minlength=FEATURES)
+        for name, own in sums.items():
+            at = np.flatnonzero(own)
+            yield pa.record_batch([pa.array(at + places[name] * FEATURES), pa.array(own[at])], ["cell", "n"])
+
+    counts = np.zeros((len(names), FEATURES), np.float32)
     known = docs.where(F.col("declared").isin(names)).select("declared", "text")
     cells = known.mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    logs.ravel()[cells.column("cell").to_numpy()] += cells.column("n").to_numpy()
-    return names, np.log(logs / logs.sum(axis=1, keepdims=True)).astype(np.float32)
+    counts.ravel()[cells.column("cell").to_numpy()] = cells.column("n").to_numpy()
+    sizes = counts.sum(axis=1, dtype=float)
+    enough = np.flatnonzero(sizes >= LEAST_TRIGRAMS)
+    if not len(enough):
+        return [], counts[:0]
+    chances = counts[enough] / sizes[enough, None].astype(np.float32)
+    shared = (chances.mean(axis=0) + np.float32(1 / FEATURES)) / 2
+    return [names[i] for i in enough], np.log((1 - SHARED) * chances + SHARED * shared).astype(np.float32)
 
 
 def _text_evidence(docs: DataFrame, logs: np.ndarray) -> DataFrame:
@@ -144,9 +164,7 @@ def identify(docs: DataFrame) -> DataFrame:
         suffixes.select(F.struct("suffix").alias("_s"), "suffix_prior"), F.struct("suffix") == F.col("_s")).select(
         F.struct("host", "suffix").alias("_address"), smoothed(F.col("sums"), F.col("suffix_prior")).alias("prior"))
     no_claim = F.array(*[F.lit(0.0)] * n)
-    claimed = F.lit(None).cast("array<double>")
-    for claim, values in claim_log.items():
-        claimed = F.when(F.col("claim") == claim, F.array(*map(F.lit, values))).otherwise(claimed)
+    claimed = F.from_json(F.lit(json.dumps(claim_log)), "map<string,array<double>>")[F.col("claim")]
     logs_of = F.zip_with(F.zip_with("text_log", F.coalesce(claimed, no_claim), lambda a, b: a + b),
                          F.coalesce("prior", flat), lambda a, p: a + F.log(p))
     named = F.array(*map(F.lit, names))

@@ -37,3 +37,18 @@ def test_stored_documents_and_pages(spark, data_dir):
     assert sum(r.language == r.declared for r in got) >= 0.97 * len(got) > 100
     pages = language.identify_pages_job(spark, folder).collect()
     assert sum(r.language == r.declared for r in pages) >= 0.9 * len(pages)
+
+
+def test_rare_languages_are_told_among_many(spark):
+    common.prepare(spark)
+    codes = ["is", "fi", "haw", "eu", "cy"]
+    rare = {c: " ".join(f"{a}{c}{b}" for a in "aeiou" for b in ("ka", "lo", "mi", "tu")) for c in codes}
+    rows = [(i, EN, "en") for i in range(3000)]
+    rows += [(10_000 + 10 * k + i, rare[c] * 2, c) for k, c in enumerate(codes) for i in range(8)]
+    # The right language without a declaration, and codes that name no language.
+    rows += [(20_000 + k, rare[c], None) for k, c in enumerate(codes)] + [(30_000 + i, EN * 9, "qqq") for i in range(9)]
+    got = {r.doc_id: r.language for r in language.identify(
+        spark.createDataFrame(rows, "doc_id long, text string, declared string")).collect()}
+    for k, c in enumerate(codes):
+        assert {got[10_000 + 10 * k + i] for i in range(8)} | {got[20_000 + k]} == {c}
+    assert {got[i] for i in got if i < 3000 or i >= 30_000} == {"en"}
