@@ -1,19 +1,18 @@
-"""Language-model scores from a probabilistic suffix tree.
-
-The tree predicts the next letter of a token from the longest known suffix
-of the letters before it.  A context is kept when its next-letter counts
-diverge from what its own suffix predicts by more than chance explains, and
-its distribution is smoothed by that suffix's.  Whole tokens seen in training
-are the last states: their counts are smoothed by the letters' prediction,
-which alone stands for unseen ones.  Letters are therefore counted once per
-distinct word: they have to predict new words.  Frequent sequences of words
-extend the tree the same way: a token is predicted from the longest known
-sequence before it, smoothed by the shorter ones.  A text's probability is the
-product of its tokens'.
-
-Word counts over all training texts feed the tree and a plain word-frequency
-score to compare with.  Counts of rare words are looked up by a join, those of
-frequent words (a bounded number) in every task.
+"""Language-model scores from probabilistic suffix trees.
+
+One tree predicts the next letter of a word from up to five letters before
+it, another the next word of a text from up to two words before it.  A
+sequence of symbols enters a tree when it occurs at least twice, and a context
+is kept when its next symbols diverge from what its own suffix predicts by
+more than chance explains; its distribution is smoothed by that suffix's.
+Single words are smoothed by the letters' prediction, which alone stands for
+unseen ones.  Letters are therefore counted once per distinct word: they have
+to predict new words.  A text's probability is the product of its words'.
+
+The trees grow with the texts, so they are stored tables.  Each sequence has
+one value there, made so that the sum over all sequences of a text is the log
+probability of the text.  Sequences are counted and looked up in buckets of
+their hashes: a task packs what it has for a bucket into one row.
 """
 
 from __future__ import annotations
@@ -21,232 +20,224 @@ from __future__ import annotations
 import itertools
 import math
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow.llm.common import map_batches, prepare, read, save, texts_of
 
-DEPTH = 5
-# A context needs this share of all letters, a next letter in it this one: bounds the tree.
-CONTEXT_SHARE, LETTER_SHARE = 5e-6, 1e-6
-# Words with at least this share of all tokens are held by every task: at most a million.
-FREQUENT_SHARE = 1e-6
-# Words before a token that may predict it; sequences need the same share as frequent words.
-WORDS_BEFORE = 2
+# Symbols of the longest sequences: the predicted one and those before it.
+LETTERS, WORDS = 6, 3
+LEAST_COUNT = 2
 DISCOUNT = 0.7
-WORD_BITS = 20
 END_OF_TEXT = b"\n"
 HELD_WORDS = 500_000
+SUMS = ("value", "base", "known", "tokens")
+# Sequences in a bucket, and those packed at once by a task.
+BUCKET_SEQUENCES, PACKED = 8_000_000, 4_000_000
 
-
-def letter_codes(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """For every letter and the end of each word: five letters before it and itself as one number; and word starts."""
-    sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
-    starts = np.cumsum(sizes) - sizes
-    letters = np.frombuffer(b" ".join(words) + b" ", np.uint8).astype(np.int64)
-    place = np.arange(len(letters)) - np.repeat(starts, sizes)
-    codes = letters.copy()
-    for back in range(1, DEPTH + 1):
-        codes[back:] |= np.where(place[back:] >= back, letters[:-back], 0) << (8 * back)
-    return codes, starts
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+# Symbols of some items one after the other, each item between two end symbols, and the items' sizes with both.
+Symbols = tuple[np.ndarray, np.ndarray]
 
 
 def count_words(docs: DataFrame) -> DataFrame:
-    """``(word binary, n)`` over the texts, with one end token per text."""
+    """``(word binary, n, seen)``: occurrences in the ``training`` texts and in all, with one end token per text."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: Counter = Counter()
+        held: tuple[Counter, Counter] = Counter(), Counter()
 
-        def flush() -> pa.RecordBatch:
-            out = pa.record_batch([pa.array(list(held), pa.binary()), pa.array(list(held.values()), pa.int64())],
-                                  ["word", "n"])
-            held.clear()
-            return out
+        def flush() -> Iterator[pa.RecordBatch]:
+            for training, words in enumerate(held):
+                n = pa.array(list(words.values()), pa.int64())
+                yield pa.record_batch([pa.array(list(words), pa.binary()), n if training else pa.array(np.zeros(len(n), np.int64)), n],
+                                      ["word", "n", "seen"])
+                words.clear()
 
         for batch in batches:
-            for text in texts_of(batch):
-                held.update(text.lower().split())
-            held[END_OF_TEXT] += batch.num_rows
-            if len(held) > HELD_WORDS:
-                yield flush()
-        yield flush()
+            for text, training in zip(texts_of(batch), batch.column("training").to_pylist()):
+                held[training].update(text.lower().split())
+                held[training][END_OF_TEXT] += 1
+            if len(held[0]) + len(held[1]) > HELD_WORDS:
+                yield from flush()
+        yield from flush()
 
-    return docs.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return docs.select("text", "training").mapInArrow(count, "word binary, n long, seen long").groupBy("word").agg(
+        F.sum("n").alias("n"), F.sum("seen").alias("seen"))
 
 
-def _count_codes(parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """``(code, n)`` over arrays of codes, added up within some millions of them."""
-    held, n = [], 0
+def word_key(word: bytes) -> int:
+    return xxhash.xxh3_64_intdigest(word)
 
-    def flush() -> pa.RecordBatch:
-        codes, counts = np.unique(np.concatenate(held), return_counts=True)
-        held.clear()
-        return pa.record_batch([pa.array(codes), pa.array(counts)], ["code", "n"])
-
-    for codes in parts:
-        held.append(codes)
-        n += len(codes)
-        if n > 5_000_000:
-            yield flush()
-            n = 0
-    if held:
-        yield flush()
-
-
-def _count_letters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    words = (batch.column("word").to_pylist() for batch in batches)
-    return _count_codes(letter_codes(w)[0] for w in words if w)
-
-
-class SuffixTree:
-    """Retained contexts by length, each with log10 probabilities of next letters and of backing off."""
-
-    def __init__(self) -> None:
-        self.levels: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = []
-
-    def score(self, codes: np.ndarray) -> np.ndarray:
-        """log10 probability of the last letter of each code after the letters before it."""
-        out, open_ = np.zeros(len(codes)), np.arange(len(codes))
-        for length in range(len(self.levels) - 1, -1, -1):
-            contexts, back, pairs, logs = self.levels[length]
-            own = codes[open_] & ((1 << (8 * length + 8)) - 1)
-            at = np.minimum(np.searchsorted(contexts, own >> 8), len(contexts) - 1)
-            known = contexts[at] == own >> 8 if len(contexts) else np.zeros(len(own), bool)
-            pair = np.minimum(np.searchsorted(pairs, own), len(pairs) - 1)
-            hit = known & (pairs[pair] == own) if len(pairs) else np.zeros(len(own), bool)
-            out[open_[hit]] += logs[pair[hit]]
-            missed = known & ~hit
-            out[open_[missed]] += back[at[missed]]
-            open_ = open_[~hit]
-        out[open_] -= math.log10(256)
-        return out
-
-    def grow(self, pairs: np.ndarray, counts: np.ndarray) -> None:
-        """Add the contexts one letter longer: ``pairs`` (context and next letter, sorted) with their counts."""
-        if not len(pairs):
-            self.levels.append((np.empty(0, np.int64), np.empty(0), np.empty(0, np.int64), np.empty(0)))
-            return
-        shorter = 10.0 ** self.score(pairs)
-        contexts, of, distinct = np.unique(pairs >> 8, return_inverse=True, return_counts=True)
-        total = np.bincount(of, weights=counts)
-        gain = np.bincount(of, weights=counts * np.log(counts / total[of] / shorter))
-        keep = (gain > distinct + 5) | (len(self.levels) == 0)
-        back = distinct / (total + distinct)
-        logs = np.log10(counts / (total + distinct)[of] + back[of] * shorter)
-        self.levels.append((contexts[keep], np.log10(back[keep]), pairs[keep[of]], logs[keep[of]]))
-
-    def score_words(self, words: list[bytes]) -> np.ndarray:
-        codes, starts = letter_codes(words)
-        distinct, at = np.unique(codes, return_inverse=True)
-        return np.add.reduceat(self.score(distinct)[at], starts)
-
-
-def grow_tree(words: DataFrame) -> SuffixTree:
-    """The suffix tree of counted words; what reaches the driver is bounded by the share limits."""
-    codes = save(words.mapInArrow(_count_letters, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")),
-                 "suffix_tree")
-    letters = codes.agg(F.sum("n")).first()[0] or 0
-    tree = SuffixTree()
-    for length in range(DEPTH + 1):
-        pair = F.col("code").bitwiseAND(F.lit((1 << (8 * length + 8)) - 1))
-        pairs = codes.groupBy(pair.alias("pair")).agg(F.sum("n").alias("n"))
-        large = pairs.groupBy(F.shiftright("pair", 8).alias("context")).agg(F.sum("n").alias("total")).where(
-            F.col("total") >= CONTEXT_SHARE * letters)
-        kept = pairs.where(F.col("n") >= LETTER_SHARE * letters).withColumn("context", F.shiftright("pair", 8)).join(
-            large, "context", "left_semi").select("pair", "n").toArrow()
-        order = np.argsort(kept.column("pair").to_numpy())
-        tree.grow(kept.column("pair").to_numpy()[order], kept.column("n").to_numpy()[order].astype(float))
-    return tree
-
-
-def split_texts(batch: pa.RecordBatch) -> tuple[list[bytes], np.ndarray, np.ndarray]:
-    """Distinct tokens of a batch, the place of every token among them, and the texts' token counts."""
+
+def symbols_of_texts(batch: pa.RecordBatch) -> Symbols:
     places: defaultdict[bytes, int] = defaultdict(itertools.count(1).__next__, {END_OF_TEXT: 0})
     at, sizes = [], []
     for text in texts_of(batch):
         words = text.lower().split()
+        at.append(0)
         at.extend(map(places.__getitem__, words))
         at.append(0)
-        sizes.append(len(words) + 1)
-    return list(places), np.array(at, np.int64), np.array(sizes, np.int64)
+        sizes.append(len(words) + 2)
+    return np.fromiter(map(word_key, places), np.uint64, len(places))[np.array(at, np.int64)], np.array(sizes, np.int64)
 
 
-class WordContexts:
-    """Frequent words, and the sequences of them that predict a next word.
+def symbols_of_words(batch: pa.RecordBatch) -> Symbols:
+    words = batch.column("word").to_pylist()
+    letters = np.frombuffer(b"".join(b" %b " % w for w in words), np.uint8)
+    return (letters.astype(np.uint64) + np.uint64(1)) * _FACTOR, np.fromiter(map(len, words), np.int64, len(words)) + 2
 
-    A sequence's state is its place among those of its length.  Each level
-    holds the sequences one word longer: sorted codes (state before, last word),
-    what a code adds to its last word's chance, and per state before it the
-    weight left to the shorter context.  The last entries stand for anything unknown.
-    """
 
-    def __init__(self, words: list[bytes], counts: np.ndarray, alone: np.ndarray) -> None:
-        self.ids = dict(zip(words, range(len(words))))
-        self.counts, self.alone = counts, np.append(alone, 1.0)
-        self.levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-
-    def ids_of(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter((self.ids.get(w, -1) for w in words), np.int64, len(words))
-
-    def follow(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Chance of every token of whole texts, and codes of the sequences one word longer than the levels (or -1).
-
-        A token that is not frequent gets the weight left to its own probability.
-        """
-        end = self.ids.get(END_OF_TEXT, -2)
-        chance, state = self.alone[ids], ids
-        before = np.concatenate([[max(end, -1)], ids])[:-1]
-        for codes, gain, left in self.levels:
-            own = np.where((before >= 0) & (state >= 0), before << WORD_BITS | ids, -1)
-            at = np.searchsorted(codes[:-1], own)
-            state = np.where(codes[at] == own, at, -1)
-            chance = left[before] * chance + gain[state]
-            # The end of a text is a context of the next text's first word, but what led to it is not.
-            before = np.concatenate([[-1], np.where(ids == end, -1, state)])[:-1]
-        return chance, np.where((before >= 0) & (state >= 0), before << WORD_BITS | ids, -1)
-
-    def grow(self, codes: np.ndarray, counts: np.ndarray) -> None:
-        """Add a level of sorted codes with their counts; contexts that don't diverge from shorter ones add nothing."""
-        words, state = [codes & ((1 << WORD_BITS) - 1)], codes >> WORD_BITS
-        for known, _, _ in reversed(self.levels):
-            words.append(known[state] & ((1 << WORD_BITS) - 1))
-            state = known[state] >> WORD_BITS
-        words.append(state)
-        shorter = self.follow(np.stack(words[::-1], 1).ravel())[0][len(words) - 1::len(words)]
-
-        def per_context(values: np.ndarray | None = None) -> np.ndarray:
-            return np.bincount(before, values, minlength=len(self.counts))
-
-        before = codes >> WORD_BITS
-        own = (counts - DISCOUNT) / self.counts[before]
-        left = 1 - per_context(own)
-        gain = per_context(counts * np.log(own / shorter + left[before])) + (self.counts - per_context(counts)) * np.log(left)
-        keep = gain > per_context() + 5
-        self.levels.append((np.append(codes, -2), np.append(np.where(keep[before], own, 0.0), 0.0),
-                            np.append(np.where(keep, left, 1.0), 1.0)))
-        self.counts = counts
-
-
-def grow_contexts(docs: DataFrame, contexts: WordContexts, total: int) -> None:
-    """Add the frequent sequences of the texts, one length after another; each length is at most a million."""
-    for _ in range(WORDS_BEFORE):
-        held = docs.sparkSession.sparkContext.broadcast(contexts)
-
-        def codes_of(batch: pa.RecordBatch, held: Broadcast = held) -> np.ndarray:
-            words, at, _ = split_texts(batch)
-            codes = held.value.follow(held.value.ids_of(words)[at])[1]
-            return codes[codes >= 0]
-
-        found = docs.select("text").mapInArrow(
-            lambda batches, codes_of=codes_of: _count_codes(codes_of(b) for b in batches if b.num_rows),
-            "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).where(
-            F.col("n") >= max(2.0, FREQUENT_SHARE * total)).toArrow().sort_by("code")
-        contexts.grow(found.column("code").to_numpy(), found.column("n").to_numpy().astype(float))
+def sequences(symbols: Symbols, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """By length: place of the last symbol, and keys of the sequence, of it without its last and without its first symbol."""
+    own, sizes = symbols
+    place = np.arange(len(own)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    keys = own
+    for length in range(1, longest + 1):
+        at = np.flatnonzero(place >= max(1, length - 1))
+        if length == 1:
+            yield at, keys[at], np.zeros(len(at), np.uint64), np.zeros(len(at), np.uint64)
+            continue
+        longer = np.zeros_like(keys)
+        mixed = (keys[at - 1] ^ (keys[at - 1] >> np.uint64(29))) * _FACTOR
+        longer[at] = (mixed ^ (mixed >> np.uint64(32))) * _FACTOR + own[at]
+        yield at, longer[at], keys[at - 1], keys[at]
+        keys = longer
+
+
+def _packed(keys: np.ndarray, bits: int, *columns: np.ndarray) -> Iterator[tuple]:
+    """Bucket (the first ``bits`` of the keys), keys and columns of each bucket, for sorted keys."""
+    starts = np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits)
+    edges = [*np.searchsorted(keys, starts).tolist(), len(keys)]
+    for bucket, (start, end) in enumerate(itertools.pairwise(edges)):
+        if end > start:
+            yield bucket, *(c[start:end].tobytes() for c in (keys, *columns))
+
+
+def bucket_bits(n: int | None) -> int:
+    """So many that a bucket of ``n`` sequences is of bounded size."""
+    return max(1, math.ceil(math.log2(max(n or 0, 1) / BUCKET_SEQUENCES)))
+
+
+def _chunks(batches: Iterator[pa.RecordBatch], symbols_of: Callable, longest: int) -> Iterator[tuple[Symbols, np.ndarray]]:
+    """Symbols of many batches together, and the ``row`` of each item."""
+    held, n = [], 0
+    for batch in batches:
+        if batch.num_rows:
+            held.append((*symbols_of(batch), batch.column("row").to_numpy()))
+            n += len(held[-1][0]) * longest
+        if n > PACKED:
+            yield (np.concatenate([h[0] for h in held]), np.concatenate([h[1] for h in held])), np.concatenate([h[2] for h in held])
+            held, n = [], 0
+    if held:
+        yield (np.concatenate([h[0] for h in held]), np.concatenate([h[1] for h in held])), np.concatenate([h[2] for h in held])
+
+
+def count_sequences(items: DataFrame, symbols_of: Callable, longest: int, bits: int) -> DataFrame:
+    """``(length, key, before, shorter, n)`` of all sequences that occur often enough."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for symbols, _ in _chunks(batches, symbols_of, longest):
+            for length, (_, keys, before, shorter) in enumerate(sequences(symbols, longest), 1):
+                distinct, first, n = np.unique(keys, return_index=True, return_counts=True)
+                rows = list(_packed(distinct, bits, before[first], shorter[first], n.astype(np.uint32)))
+                if rows:
+                    yield pa.record_batch([pa.array([length] * len(rows), pa.int32()), *map(pa.array, zip(*rows))],
+                                          ["length", "bucket", "keys", "before", "shorter", "n"])
+
+    def add_up(table: pa.Table) -> pa.Table:
+        keys, before, shorter = (np.frombuffer(b"".join(table.column(c).to_pylist()), np.int64) for c in ("keys", "before", "shorter"))
+        n = np.frombuffer(b"".join(table.column("n").to_pylist()), np.uint32)
+        distinct, first, at = np.unique(keys, return_index=True, return_inverse=True)
+        sums = np.bincount(at, n).astype(np.int64)
+        often = sums >= LEAST_COUNT
+        first = first[often]
+        return pa.table({"length": np.full(len(first), table.column("length")[0].as_py(), np.int32), "key": distinct[often],
+                         "before": before[first], "shorter": shorter[first], "n": sums[often]})
+
+    return items.mapInArrow(pack, "length int, bucket long, keys binary, before binary, shorter binary, n binary").groupBy(
+        "length", "bucket").applyInArrow(add_up, "length int, key long, before long, shorter long, n long")
+
+
+def grow(found: DataFrame, known: DataFrame, lengths: range) -> DataFrame:
+    """``(key, value)`` of a tree: ``known`` has ``(key, n, chance)`` of the sequences one symbol shorter than the first length."""
+    values = known.select("key", F.log10("chance").alias("value"))
+    for length in lengths:
+        rows = save(found.where(F.col("length") == length).join(known.select(F.col("key").alias("before"), F.col("n").alias("total")), "before")
+                    .join(known.select(F.col("key").alias("shorter"), F.col("chance").alias("less")), "shorter")
+                    .withColumn("own", (F.col("n") - DISCOUNT) / F.col("total")), "suffix_tree")
+        left = rows.groupBy("before").agg((1 - F.sum("own")).alias("left"))
+        rows = rows.join(left, "before")
+        gain = F.sum(F.col("n") * F.log(F.col("own") / F.col("less") + F.col("left"))) + (
+            F.first("total") - F.sum("n")) * F.log(F.first("left"))
+        kept = save(rows.groupBy("before").agg(gain.alias("gain"), F.count("*").alias("nexts"), F.first("left").alias("left"))
+                    .where("gain > nexts + 5").select("before", "left"), "suffix_tree")
+        known = save(rows.drop("left").join(kept, "before", "left").select(
+            "key", "n", F.when(F.col("left").isNull(), F.col("less")).otherwise(
+                F.col("own") + F.col("left") * F.col("less")).alias("chance"), "less", "left"), "suffix_tree")
+        values = values.unionByName(kept.select(F.col("before").alias("key"), F.log10("left").alias("value"))).unionByName(
+            known.where("left is not null").select("key", F.log10(F.col("chance") / F.col("left") / F.col("less")).alias("value")))
+    return save(values.groupBy("key").agg(F.sum("value").alias("value")), "suffix_tree")
+
+
+def add_values(items: DataFrame, symbols_of: Callable, longest: int, bits: int, values: DataFrame) -> DataFrame:
+    """``row`` of each item with the sums of the columns ``SUMS`` of ``values`` over its sequences."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for symbols, rows in _chunks(batches, symbols_of, longest):
+            item = np.repeat(np.arange(len(rows), dtype=np.uint32), symbols[1])
+            for at, keys, _, _ in sequences(symbols, longest):
+                order = np.argsort(keys)
+                packed = []
+                for bucket, own, of in _packed(keys[order], bits, item[at[order]]):
+                    present, of = np.unique(np.frombuffer(of, np.uint32), return_inverse=True)
+                    packed.append((bucket, own, of.astype(np.uint32).tobytes(), rows[present].tobytes()))
+                if packed:
+                    yield pa.record_batch([*map(pa.array, zip(*packed))], ["bucket", "keys", "items", "rows"])
+
+    def look_up(packed: pa.Table, table: pa.Table) -> pa.Table:
+        order = np.argsort(table.column("key").to_numpy())
+        known = np.append(table.column("key").to_numpy()[order], 0)
+        columns = [np.append(table.column(c).to_numpy()[order], 0.0) for c in SUMS]
+        rows, sums = [], [[] for _ in SUMS]
+        for keys, items, of in zip(*(packed.column(c).to_pylist() for c in ("keys", "items", "rows"))):
+            keys, items, of = np.frombuffer(keys, np.int64), np.frombuffer(items, np.uint32), np.frombuffer(of, np.int64)
+            at = np.searchsorted(known[:-1], keys)
+            at[known[at] != keys] = len(known) - 1
+            rows.append(of)
+            for out, column in zip(sums, columns):
+                out.append(np.bincount(items, column[at], minlength=len(of)))
+        rows, sums = (np.concatenate(rows), [np.concatenate(s) for s in sums]) if rows else (np.empty(0, np.int64), [np.empty(0)] * len(SUMS))
+        distinct, at = np.unique(rows, return_inverse=True)
+        return pa.table({"row": distinct, **{c: np.bincount(at, s, minlength=len(distinct)) for c, s in zip(SUMS, sums)}})
+
+    return items.mapInArrow(pack, "bucket long, keys binary, items binary, rows binary").groupBy("bucket").cogroup(
+        values.withColumn("bucket", F.shiftrightunsigned("key", 64 - bits)).groupBy("bucket")).applyInArrow(
+        look_up, "row long, " + ", ".join(f"{c} double" for c in SUMS)).groupBy("row").agg(*[F.sum(c).alias(c) for c in SUMS])
+
+
+def score_letters(words: DataFrame) -> DataFrame:
+    """``(row, letters)``: log10 probability of each word (``row``, ``word``, ``n``) by its letters; those with ``n`` train."""
+    spark, training = words.sparkSession, words.where("n > 0")
+    letters = training.agg(F.sum(F.length("word") + 1)).first()[0] or 1
+    start = spark.createDataFrame([(0, letters, 1 / 256)], "key long, n long, chance double")
+    found = save(count_sequences(training, symbols_of_words, LETTERS, bucket_bits(letters)), "suffix_tree")
+    values = grow(found, start, range(1, LETTERS + 1))
+    each = values.where("key = 0").first().value
+    most = words.agg(F.sum(F.length("word") + 1)).first()[0]
+    sums = add_values(words, symbols_of_words, LETTERS, bucket_bits(LETTERS * (most or 0)), values.select(
+        "key", "value", *[F.lit(0.0).alias(c) for c in SUMS[1:]]))
+    return words.select("row", (F.length("word") + 1).alias("size")).join(sums, "row", "left").select(
+        "row", (F.coalesce("value", F.lit(0.0)) + F.col("size") * each).alias("letters"))
+
+
+def _with_keys(batch: pa.RecordBatch) -> pa.RecordBatch:
+    keys = np.fromiter(map(word_key, batch.column("word").to_pylist()), np.uint64, batch.num_rows).astype(np.int64)
+    return pa.record_batch([pa.array(keys), *batch.columns], ["row", *batch.schema.names])
 
 
 def score_texts(docs: DataFrame, training: Column) -> DataFrame:
@@ -254,61 +245,27 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
 
     Returns ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score,
     score``: log10 probabilities of the text by word frequencies (half a count
-    added) and by the suffix tree.  NULL and empty texts are an end token
+    added) and by the suffix trees.  NULL and empty texts are an end token
     alone.  Without training texts every letter is equally likely.
     """
-    docs = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.col("text").cast("string"),
-                       F.coalesce(training, F.lit(False)).alias("training"))
-    counts = save(count_words(docs.where("training")), "suffix_tree")
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    common = F.col("n") >= max(1.0, FREQUENT_SHARE * total)
-    frequent = counts.where(common).toArrow()
+    docs = save(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.col("text").cast("string"),
+                            F.coalesce(training, F.lit(False)).alias("training")), "suffix_tree")
+    words = save(map_batches(count_words(docs), _with_keys, "row long, word binary, n long, seen long"), "suffix_tree")
+    total, distinct, seen = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0), F.sum("seen")).first()
     # Weight of the letters' prediction against the counts: one for each distinct word.
     unseen = max(distinct, 1)
-    tree = grow_tree(counts)
-    words, n = frequent.column("word").to_pylist(), frequent.column("n").to_numpy().astype(float)
-    letters = tree.score_words(words) if words else np.empty(0)
-    contexts = WordContexts(words, n, (n + unseen * 10.0 ** letters) / (total + unseen))
-    grow_contexts(docs.where("training"), contexts, total)
-    held = docs.sparkSession.sparkContext.broadcast((tree, contexts, np.log10(n + 0.5)))
-
-    def score(batch: pa.RecordBatch) -> pa.RecordBatch:
-        tree, contexts, log_counts = held.value
-        words, at, sizes = split_texts(batch)
-        docs_n, ids = batch.num_rows, contexts.ids_of(words)
-        doc, found = np.repeat(np.arange(docs_n), sizes), ids[at] >= 0
-        sums = np.bincount(doc, weights=np.log10(contexts.follow(ids[at])[0]), minlength=docs_n)
-        base = np.bincount(doc[found], weights=log_counts[ids[at[found]]], minlength=docs_n).astype(float)
-        n_found = np.bincount(doc[found], minlength=docs_n)
-        letters = np.zeros(len(words))
-        letters[ids < 0] = tree.score_words([w for w, i in zip(words, ids.tolist()) if i < 0] or [b""])[:(ids < 0).sum()]
-        rare, times = np.unique(doc[~found] * len(words) + at[~found], return_counts=True)
-        rows = batch.column("row").to_numpy()
-        whole = pa.StructArray.from_arrays(
-            [batch.column("doc_id"), batch.column("training"), pa.array(sizes, pa.int64()), pa.array(n_found, pa.int64()),
-             pa.array(base), pa.array(sums)], ["doc_id", "training", "tokens", "known", "base", "score"])
-        # A document's own row carries a key that is no word, so that such rows spread over the join.
-        keys = [b"\n%d" % r for r in rows.tolist()] + [words[i] for i in (rare % len(words)).tolist()]
-        return pa.record_batch([
-            pa.array(np.concatenate([rows, rows[rare // len(words)]])), pa.array(keys, pa.binary()),
-            pa.array(np.concatenate([np.zeros(docs_n, np.int64), times])),
-            pa.array(np.concatenate([np.zeros(docs_n), letters[rare % len(words)]]).astype(np.float32)),
-            pa.concat_arrays([whole, pa.nulls(len(rare), whole.type)])], ["row", "word", "times", "letters", "whole"])
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    parts = map_batches(docs, score, "row long, word binary, times long, letters float, whole struct<doc_id:" + kind +
-                        ",training:boolean,tokens:bigint,known:bigint,base:double,score:double>")
-    n = F.coalesce("n", F.lit(0))
-    joined = parts.join(counts.where(~common), "word", "left").groupBy("row").agg(
-        F.max("whole").alias("whole"), F.sum(F.when(n > 0, F.col("times")).otherwise(0)).alias("known"),
-        F.sum(F.col("times") * F.log10(n + 0.5)).alias("base"),
-        F.sum(F.col("times") * F.log10((n + unseen * F.pow(F.lit(10.0), "letters")) / (total + unseen))).alias("score"))
+    known = save(words.join(score_letters(words), "row").select(F.col("row").alias("key"), "n", (
+        (F.col("n") + unseen * F.pow(F.lit(10.0), "letters")) / (total + unseen)).alias("chance")), "suffix_tree")
+    found = save(count_sequences(docs.where("training"), symbols_of_texts, WORDS, bucket_bits(total)), "suffix_tree")
+    values = grow(found, known, range(2, WORDS + 1)).join(known.select(
+        "key", F.log10(F.col("n") + 0.5).alias("base"), (F.col("n") > 0).cast("double").alias("known"),
+        F.lit(1.0).alias("tokens")), "key", "left").na.fill(0.0)
+    sums = add_values(docs, symbols_of_texts, WORDS, bucket_bits(WORDS * (seen or 0)), values)
     least = math.log10(total + 0.5 * (distinct + 1))
-    return joined.select(
-        "whole.doc_id", (~F.col("whole.training")).alias("held_out"), F.col("whole.tokens").alias("n_tokens"),
-        (F.col("whole.known") + F.col("known")).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("whole.base") + F.col("base") - F.col("whole.tokens") * least).alias("base_score"),
-        (F.col("whole.score") + F.col("score")).alias("score"))
+    return docs.drop("text").join(sums, "row").select(
+        "doc_id", (~F.col("training")).alias("held_out"), F.col("tokens").cast("long").alias("n_tokens"),
+        F.col("known").cast("long").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
+        (F.col("base") - F.col("tokens") * least).alias("base_score"), F.col("value").alias("score"))
 
 
 def score_documents_job(spark: SparkSession, root: str) -> DataFrame:
