@@ -24,9 +24,15 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents whose language can't be told, such as texts without letters."""
+    """Drop documents whose language can't be told, such as texts without letters.
+
+    When no language can be learned from the declarations, only the latter go.
+    """
     common.prepare(spark)
-    return _without(docs, language.identify_documents(docs).where("language is null"))
+    found = common.save(language.identify_documents(docs).select("doc_id", "language", "text_language"), "corpus_pipeline")
+    if found.where("text_language is not null").isEmpty():
+        return docs.where(language.has_letters(docs["text"]))
+    return _without(docs, found.where("language is null"))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

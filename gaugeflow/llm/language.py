@@ -50,6 +50,11 @@ def trigrams(text: bytes) -> np.ndarray:
     return ((codes * np.uint32(2654435761)) >> np.uint32(32 - 15)).astype(np.int64)
 
 
+def has_letters(text: Column) -> Column:
+    """Whether a text gives any trigrams; false for NULL."""
+    return F.coalesce(text.cast("string").rlike("[A-Za-z]|[^\\x00-\\x7F]"), F.lit(False))
+
+
 def primary_language(declared: Column) -> Column:
     """``en`` of ``EN-us``; NULL when nothing usable is declared."""
     return F.nullif(F.regexp_extract(F.lower(F.trim(declared)), "^([a-z]{2,3})(?:[-_].*)?$", 1), F.lit(""))

@@ -36,3 +36,11 @@ def test_copies_from_a_similarity_of_four_fifths_on_are_dropped(spark):
             (3, " ".join(words[:90] + [f"y{i}" for i in range(14)]))]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert sorted(r.doc_id for r in corpus_pipeline.keep_one_of_each(spark, docs, "").collect()) == [1, 3]
+
+
+def test_without_declared_languages_only_texts_without_letters_go(spark):
+    rows = [(1, _text(1)), (2, "12 34 !"), (3, None), (4, "щука"), (5, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr(
+        "*", "CAST(NULL AS string) AS lang", "'s' AS source", "1L AS n_chars")
+    kept = corpus_pipeline.keep_identified(spark, docs, "")
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 4]
