@@ -15,6 +15,8 @@ from gaugeflow.llm import common, decontaminate, language, mixing, near_dedup, t
 
 # Documents are near-duplicates from this similarity of their 5-word shingle sets on.
 NEAR_PERCENT = 80
+# Benchmark items of fewer words occur in texts that have nothing to do with them.
+TELLING_WORDS = 5
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
@@ -48,10 +50,9 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that contain ten consecutive words of a benchmark item."""
+    """Drop documents that contain ten consecutive words of a benchmark item, or the whole of a shorter one."""
     common.prepare(spark)
-    return decontaminate.remove_contamination(docs, common.read(spark, root, "benchmark"),
-                                              min_words=decontaminate.WINDOW_WORDS)
+    return decontaminate.remove_contamination(docs, common.read(spark, root, "benchmark"), min_words=TELLING_WORDS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

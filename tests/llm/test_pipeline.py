@@ -44,3 +44,11 @@ def test_without_declared_languages_only_texts_without_letters_go(spark):
         "*", "CAST(NULL AS string) AS lang", "'s' AS source", "1L AS n_chars")
     kept = corpus_pipeline.keep_identified(spark, docs, "")
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 4]
+
+
+def test_whole_short_benchmark_items_are_leaks(spark, tmp_path):
+    items = ["which river is the longest here", "who named this river", "the longest river of this whole region"]
+    spark.createDataFrame(list(enumerate(items)), "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = [(i, f"{_text(i)} {item} {_text(i + 9)}") for i, item in enumerate(items)] + [(3, _text(3))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path)).collect()) == [1, 3]
