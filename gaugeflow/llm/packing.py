@@ -18,9 +18,11 @@ without an id are packed like any other.  Columns other than ``doc_id`` and
 
 from __future__ import annotations
 
+import json
 import os
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -35,35 +37,80 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 2048
 END = np.zeros(1, "<u4").tobytes()
 
-# Words whose ids a task remembers, and the longest such word: some 200 MB.
-REMEMBERED_WORDS = 500_000
+# Words whose ids a Python worker remembers, and the longest such word: some 200 MB.
+REMEMBERED_WORDS = 1_000_000
 LONGEST_REMEMBERED = 40
 
+MARKS = ".,;:!?"
+WORD_END = "</w>"
+
 
 class WordEncoder:
-    """Texts to little-endian 32-bit ids, for a tokenizer that drops white space and never joins words."""
+    """Texts to little-endian 32-bit ids, word by word, each new word once.
+
+    For tokenizers that drop white space, tell runs of letters from marks and
+    close every run with a token that ends in ``</w>``.  New words of Latin
+    letters, nearly all there are, are encoded together without the pattern
+    that finds runs in a text; the token ends tell them apart again.
+    """
 
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True
+        to_bytes = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
+        self.letters = Tokenizer.from_str(json.dumps({**json.loads(tokenizer), "added_tokens": [], "pre_tokenizer": {
+            "type": "Sequence", "pretokenizers": [{"type": "WhitespaceSplit"}, to_bytes]}}))
+        vocabulary = self.tokenizer.get_vocab()
+        self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.closes[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
         self.known: dict[str, bytes] = {}
 
-    def __call__(self, text: str) -> bytes:
-        words = text.replace("\n", " ").split(" ")
-        new = list({w for w in words if w not in self.known})
-        if new:
-            if len(self.known) > REMEMBERED_WORDS:
-                self.known.clear()
-                new = list(set(words))
-            found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            self.known.update(zip(new, (np.array(e.ids, "<u4").tobytes() for e in found)))
-        ids = b"".join(map(self.known.__getitem__, words))
+    def _learn_letters(self, words: list[str]) -> None:
+        ids = np.array(self.letters.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, "<u4")
+        ends = ((np.flatnonzero(self.closes[ids]) + 1) * 4).tolist()
+        packed = ids.tobytes()
+        self.known.update(zip(words, (packed[a:b] for a, b in zip([0, *ends], ends)), strict=True))
+
+    def _learn(self, words: set[str]) -> None:
+        letters, others, marked = set(), set(), {}
+        for word in words:
+            body = word.rstrip(MARKS)
+            if not body.isalpha() or max(body) > "\u024f":
+                others.add(word)
+                continue
+            letters.add(body)
+            if body != word:
+                marked[word] = body, word[len(body):]
+                others.add(word[len(body):])
+        letters, others = list(letters.difference(self.known)), list(others.difference(self.known))
+        if letters:
+            self._learn_letters(letters)
+        if others:
+            found = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
+            self.known.update(zip(others, (np.array(e.ids, "<u4").tobytes() for e in found)))
+        for word, (body, marks) in marked.items():
+            self.known[word] = self.known[body] + self.known[marks]
+
+    def __call__(self, texts: list[str]) -> list[bytes]:
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known.clear()
+        words = [text.replace("\n", " ").split(" ") for text in texts]
+        new = set().union(*words).difference(self.known)
+        self._learn(new)
+        ids = [b"".join(map(self.known.__getitem__, each)) for each in words]
         for word in new:
             if len(word) > LONGEST_REMEMBERED:
-                del self.known[word]
+                self.known.pop(word, None)
+                self.known.pop(word.rstrip(MARKS), None)
         return ids
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer: str) -> WordEncoder:
+    """The encoder of this Python worker, which keeps its words from task to task."""
+    return WordEncoder(tokenizer)
+
+
 def cut_pieces(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_TOKENS) -> DataFrame:
     """Encoded documents, each with an end id, in pieces of at most ``length`` ids.
 
@@ -75,11 +122,12 @@ def cut_pieces(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_TOKENS) -
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encode, size = WordEncoder(model.value), 4 * length
+        encode, size = _encoder(model.value), 4 * length
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                ids = encode(text or "") + END
+            texts = encode([text or "" for text in batch.column(1).to_pylist()])
+            for doc_id, ids in zip(batch.column(0).to_pylist(), texts):
+                ids += END
                 for piece, at in enumerate(range(0, len(ids), size)):
                     part = ids[at:at + size]
                     rows.append((doc_id, piece, at // 4, len(part) // 4, part))

@@ -31,8 +31,10 @@ def test_words_encode_as_in_the_whole_text(spark, data_dir):
         encode = pk.WordEncoder(file.read())
     plain = plain_encoder()
     stored = [r.text for r in common.read(spark, os.path.join(data_dir, "sf0.001"), "documents").collect()]
-    for text in [t for _, t in TEXTS] + stored:
-        assert unpack(encode(text or "")) + [0] == plain(text)
+    odd = ["naïve, É. É. e\u0301, word?! word... 'sample don't. a.b U.S. ß ŉ ǅ x\u0301. ªb, 日本。 Ωmega, \u00a0end", "¡Hola! ¿qué? (Was), \"so\"."]
+    texts = [t or "" for _, t in TEXTS] + odd + stored
+    for _ in range(2):
+        assert [unpack(ids) + [0] for ids in encode(texts)] == [plain(t) for t in texts]
 
 
 def test_fullest_combination_is_the_fullest():
