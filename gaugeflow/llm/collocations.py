@@ -18,7 +18,8 @@ count each time.  Columns other than ``text`` and ``lang`` are ignored.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 from zlib import crc32
 
 import numpy as np
@@ -41,6 +42,9 @@ SPREAD = np.uint64(0x9E3779B97F4A7C15)
 # Distinct strings that a task adds up before it hands them on: some 100 MB.
 HELD_STRINGS = 500_000
 
+# Bits of the table that tells frequent phrases: 32 MB.
+FILTER_BITS = 1 << 28
+
 # No UTF-8 text has this byte: it stands for the punctuation between pieces, and marks a chunk that starts a piece.
 BREAK = b"\xff"
 # Lower-cases A-Z and turns punctuation and line ends into breaks.
@@ -69,16 +73,31 @@ def chunks_of(text: bytes, overlap: int = LONGEST_PHRASE - 1, every: int = TRIGG
         start, opens = (end + 1, True) if closes else (end - overlap, False)
 
 
-def phrases_of(chunk: bytes, longest: int = LONGEST_PHRASE) -> list[bytes]:
-    """Every phrase of up to ``longest`` words that counts for the chunk, repeats included."""
-    words = chunk.split()
+def phrases_in(chunks: list[bytes], size: int, overlap: int = LONGEST_PHRASE - 1, seeds: list[int] | None = None,
+               frequent: np.ndarray | None = None) -> tuple[list[bytes], np.ndarray]:
+    """The phrases of ``size`` words that count for each chunk, and the position of its chunk for each.
+
+    With ``frequent`` only phrases whose parts without the last and without
+    the first word are both marked there; ``seeds`` are the checksums of the
+    languages of the chunks.
+    """
+    words = b" ".join(chunks).split()
+    lengths = np.array([chunk.count(b" ") + 1 for chunk in chunks], np.int64)
     # Phrases that end within the words shared with the chunk before count there.
-    shared = 0 if chunk.startswith(b"\t") else longest - 1
-    found = words[shared:]
-    for size in range(2, longest + 1):
-        first = max(0, shared - size + 1)
-        found += map(b" ".join, zip(*(words[first + k:] for k in range(size))))
-    return found
+    shared = np.array([0 if chunk.startswith(b"\t") else overlap for chunk in chunks], np.int64)
+    chunk = np.repeat(np.arange(len(chunks)), lengths)
+    end = np.arange(len(words)) - np.repeat(np.cumsum(lengths) - lengths, lengths) + size
+    counts = (end <= lengths[chunk]) & (end > shared[chunk])
+    if frequent is not None:
+        sums = list(map(crc32, words, np.repeat(seeds, lengths).tolist()))
+        following = [b" " + word for word in words]
+        for k in range(1, size - 1):
+            sums = list(map(crc32, following[k:], sums))
+        places = np.array(sums, np.int64) & (FILTER_BITS - 1)
+        marked = np.append(frequent[places >> 3] >> (places & 7) & 1 > 0, np.zeros(size, bool))
+        counts &= marked[:len(words)] & marked[1:len(words) + 1]
+    at = np.flatnonzero(counts)
+    return [b" ".join(words[i:i + size]) for i in at.tolist()] if size > 1 else [words[i] for i in at.tolist()], chunk[at]
 
 
 def _rows(counts: dict[str | None, Counter[bytes]]) -> pa.RecordBatch:
@@ -89,7 +108,7 @@ def _rows(counts: dict[str | None, Counter[bytes]]) -> pa.RecordBatch:
                            ["lang", "string", "n"])
 
 
-def _added_up(df: DataFrame, count) -> DataFrame:
+def _added_up(df: DataFrame, count: Callable[[dict, pa.RecordBatch], None]) -> DataFrame:
     """``lang, string, n`` summed over what ``count(counts, batch)`` adds for every Arrow batch of ``df``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,30 +124,60 @@ def _added_up(df: DataFrame, count) -> DataFrame:
     return df.mapInArrow(run, "lang string, string binary, n long").groupBy("lang", "string").agg(F.sum("n").alias("n"))
 
 
-def phrase_counts(docs: DataFrame, longest: int = LONGEST_PHRASE, every: int = TRIGGER_EVERY) -> DataFrame:
-    """Occurrences ``n`` of every phrase (``string``) of up to ``longest`` words, per ``lang``.
-
-    The empty phrase counts all words of the language.
-    """
+def chunk_counts(docs: DataFrame, overlap: int = LONGEST_PHRASE - 1, every: int = TRIGGER_EVERY) -> DataFrame:
+    """The distinct chunks (``string``) of all texts per ``lang``, with their occurrences ``n``."""
 
     def parse(counts: dict, batch: pa.RecordBatch) -> None:
         for lang, text in zip(batch.column(0).to_pylist(), texts_of(batch)):
-            counts.setdefault(lang, Counter()).update(chunks_of(text, longest - 1, every))
+            counts.setdefault(lang, Counter()).update(chunks_of(text, overlap, every))
 
-    def search(counts: dict, batch: pa.RecordBatch) -> None:
-        for lang, chunk, n in zip(*(c.to_pylist() for c in batch.columns)):
-            held = counts.setdefault(lang, Counter())
-            found = phrases_of(chunk, longest)
-            held[b""] += n * (chunk.count(b" ") + 1 - (0 if chunk.startswith(b"\t") else longest - 1))
-            if n == 1:
-                held.update(found)
-            else:
-                for phrase in found:
-                    held[phrase] += n
+    return _added_up(docs.select(F.coalesce(F.col("lang").cast("string"), F.lit(NO_LANGUAGE)).alias("lang"),
+                                 F.col("text").cast("string").alias("text")), parse)
 
-    texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit(NO_LANGUAGE)).alias("lang"),
-                        F.col("text").cast("string").alias("text"))
-    return _added_up(_added_up(texts, parse), search)
+
+def _marks(phrases: DataFrame) -> np.ndarray:
+    """A bit for the checksum of every phrase and its language, in a table of fixed size."""
+    place = F.crc32(F.concat("lang", "phrase")).bitwiseAND(F.lit(FILTER_BITS - 1)) + 1
+    parts = phrases.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    marks = np.zeros(FILTER_BITS // 8, np.uint8)
+    for part, bits in parts.toLocalIterator():
+        marks[(part - 1) * len(bits):part * len(bits)] = np.frombuffer(bits, np.uint8)
+    return marks
+
+
+def phrase_counts(docs: DataFrame, longest: int = LONGEST_PHRASE, least: int = LEAST_COUNT) -> DataFrame:
+    """``lang, phrase, a``: the phrases of up to ``longest`` words with at least ``least`` occurrences ``a``.
+
+    The empty phrase counts all words of a language.  Sizes are counted one
+    after another, since a phrase is as frequent as ``least`` only if both its
+    parts of one word less are.  These are told by a table of checksum bits of
+    fixed size: a wrong hit costs a needless count and never a phrase.
+    """
+    chunks = save(chunk_counts(docs, longest - 1), "collocations")
+    levels, marks = [], None
+    for size in range(1, longest + 1):
+
+        def search(counts: dict, batch: pa.RecordBatch, size: int = size, marks=marks) -> None:
+            langs, strings, times = (column.to_pylist() for column in batch.columns)
+            codes = {lang: code for code, lang in enumerate(dict.fromkeys(langs))}
+            seeds = [crc32(lang.encode()) for lang in langs]
+            phrases, chunk = phrases_in(strings, size, longest - 1, seeds, None if marks is None else marks.value)
+            times = np.array(times, np.int64)[chunk].tolist()
+            of_lang = list(map(Counter, [()] * len(codes)))
+            for phrase, code, n in zip(phrases, np.array([codes[lang] for lang in langs])[chunk].tolist(), times):
+                of_lang[code][phrase] += n
+            for lang, found in zip(codes, of_lang):
+                if size == 1:
+                    found[b""] = sum(found.values())
+                counts.setdefault(lang, Counter()).update(found)
+
+        level = _added_up(chunks, search).where((F.col("n") >= least) | (F.length("string") == 0))
+        levels.append(save(level.select("lang", F.col("string").cast("string").alias("phrase"), F.col("n").alias("a")),
+                           "collocations"))
+        if size < longest:
+            marks = docs.sparkSession.sparkContext.broadcast(_marks(levels[-1]))
+    return reduce(DataFrame.unionByName, levels)
 
 
 def _exact(column: str) -> Column:
@@ -144,8 +193,7 @@ def collocations(docs: DataFrame, longest: int = LONGEST_PHRASE, least: int = LE
     one has at least ``covered_percent`` of its occurrences.  Equal scores go by
     occurrences, then by the phrase.
     """
-    frequent = save(phrase_counts(docs, longest).where((F.col("n") >= least) | (F.length("string") == 0))
-                    .select("lang", F.col("string").cast("string").alias("phrase"), F.col("n").alias("a")), "collocations")
+    frequent = phrase_counts(docs, longest, least)
     words = frequent.where("phrase = ''").select("lang", F.col("a").alias("n"))
     counts = frequent.where("phrase <> ''")
     candidates = counts.withColumn("words", F.split("phrase", " ")).where(F.size("words") > 1)

@@ -62,7 +62,8 @@ def test_chunks_hold_every_phrase_once():
     for _, text in made_up(1, 300):
         expected = Counter(" ".join(w[i:i + size]).encode() for w in words_in(text) for size in (1, 2, 3)
                            for i in range(len(w) - size + 1))
-        assert Counter(p for chunk in co.chunks_of(text.encode(), every=3) for p in co.phrases_of(chunk)) == expected
+        chunks = list(co.chunks_of(text.encode(), every=3))
+        assert Counter(p for size in (1, 2, 3) for p in co.phrases_in(chunks, size)[0]) == expected
 
 
 def test_equal_text_gives_equal_chunks():
