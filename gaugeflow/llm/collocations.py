@@ -20,6 +20,8 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import reduce
+from itertools import compress
+from operator import add
 from zlib import crc32
 
 import numpy as np
@@ -35,8 +37,8 @@ COVERED_PERCENT = 50
 MOST_PHRASES = 2000
 NO_LANGUAGE = "und"
 
-# A chunk ends about every eighth word, or with its piece.
-TRIGGER_EVERY = 8
+# A chunk has about this many words, unless its piece ends before.
+TRIGGER_EVERY = 32
 # An odd factor that carries every bit of a checksum to the upper half of 64.
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
 # Distinct strings that a task adds up before it hands them on: some 100 MB.
@@ -82,6 +84,7 @@ def phrases_in(chunks: list[bytes], size: int, overlap: int = LONGEST_PHRASE - 1
     languages of the chunks.
     """
     words = b" ".join(chunks).split()
+    following = [b" " + word for word in words]
     lengths = np.array([chunk.count(b" ") + 1 for chunk in chunks], np.int64)
     # Phrases that end within the words shared with the chunk before count there.
     shared = np.array([0 if chunk.startswith(b"\t") else overlap for chunk in chunks], np.int64)
@@ -90,14 +93,14 @@ def phrases_in(chunks: list[bytes], size: int, overlap: int = LONGEST_PHRASE - 1
     counts = (end <= lengths[chunk]) & (end > shared[chunk])
     if frequent is not None:
         sums = list(map(crc32, words, np.repeat(seeds, lengths).tolist()))
-        following = [b" " + word for word in words]
         for k in range(1, size - 1):
             sums = list(map(crc32, following[k:], sums))
         places = np.array(sums, np.int64) & (FILTER_BITS - 1)
         marked = np.append(frequent[places >> 3] >> (places & 7) & 1 > 0, np.zeros(size, bool))
         counts &= marked[:len(words)] & marked[1:len(words) + 1]
-    at = np.flatnonzero(counts)
-    return [b" ".join(words[i:i + size]) for i in at.tolist()] if size > 1 else [words[i] for i in at.tolist()], chunk[at]
+    at = counts.tolist()
+    parts = [compress(words, at), *(compress(following[k:], at) for k in range(1, size))]
+    return list(reduce(lambda left, right: map(add, left, right), parts)), chunk[counts]
 
 
 def _rows(counts: dict[str | None, Counter[bytes]]) -> pa.RecordBatch:
@@ -160,17 +163,17 @@ def phrase_counts(docs: DataFrame, longest: int = LONGEST_PHRASE, least: int = L
 
         def search(counts: dict, batch: pa.RecordBatch, size: int = size, marks=marks) -> None:
             langs, strings, times = (column.to_pylist() for column in batch.columns)
-            codes = {lang: code for code, lang in enumerate(dict.fromkeys(langs))}
             seeds = [crc32(lang.encode()) for lang in langs]
             phrases, chunk = phrases_in(strings, size, longest - 1, seeds, None if marks is None else marks.value)
-            times = np.array(times, np.int64)[chunk].tolist()
-            of_lang = list(map(Counter, [()] * len(codes)))
-            for phrase, code, n in zip(phrases, np.array([codes[lang] for lang in langs])[chunk].tolist(), times):
-                of_lang[code][phrase] += n
-            for lang, found in zip(codes, of_lang):
+            lang_of, n = np.array(langs, object)[chunk], np.array(times, np.int64)[chunk]
+            for lang in set(langs):
+                held, mine = counts.setdefault(lang, Counter()), lang_of == lang
+                held.update(compress(phrases, (mine & (n == 1)).tolist()))
+                repeated = mine & (n > 1)
+                for phrase, occurrences in zip(compress(phrases, repeated.tolist()), n[repeated].tolist()):
+                    held[phrase] += occurrences
                 if size == 1:
-                    found[b""] = sum(found.values())
-                counts.setdefault(lang, Counter()).update(found)
+                    held[b""] += int(n[mine].sum())
 
         level = _added_up(chunks, search).where((F.col("n") >= least) | (F.length("string") == 0))
         levels.append(save(level.select("lang", F.col("string").cast("string").alias("phrase"), F.col("n").alias("a")),

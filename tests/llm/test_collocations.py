@@ -67,7 +67,7 @@ def test_chunks_hold_every_phrase_once():
 
 
 def test_equal_text_gives_equal_chunks():
-    shared = " ".join(f"s{i}" for i in range(200))
+    shared = " ".join(f"s{i}" for i in range(900))
     one, two = (set(co.chunks_of(f"{before} {shared} end".encode())) for before in ("a b c", "quite another start"))
     assert len(one & two) >= len(one) - 2 > 10
 
