@@ -82,5 +82,5 @@ PARSED_FLOW_SQL = ("CASE WHEN TRY_CAST(raw_value AS DOUBLE) IS NULL OR isnan(TRY
                    "ELSE TRY_CAST(raw_value AS DOUBLE) END")
 
 # Point time to an instant: converted by its offset, no offset meaning UTC.
-PARSED_INSTANT_SQL = ("CASE WHEN regexp_matches(raw_time, '(Z|[+-][0-9]{2}:?[0-9]{2})$') "
+PARSED_INSTANT_SQL = ("CASE WHEN regexp_matches(raw_time, '[T ].*(Z|[+-][0-9]{2}(:?[0-9]{2})?)$') "
                       "THEN TRY_CAST(raw_time AS TIMESTAMPTZ) ELSE TRY_CAST(raw_time || 'Z' AS TIMESTAMPTZ) END")

@@ -30,6 +30,8 @@ from gaugeflow.sources.tables import read_table
 
 TS = "timestamp_utc"
 READING_COLUMNS = rd.READING_COLUMNS
+# Marks the store rows that came from landed responses.
+LANDED = "landed"
 INGESTED_COLUMNS = ["fetch_id", "site_no", "site_name", TS, "flow_cfs", "latitude", "longitude"]
 
 # The instant of the refresh the jobs over a table folder replay.
@@ -65,18 +67,26 @@ def merge_store(old: DataFrame, new: DataFrame, as_of: datetime,
     ``dedupe=False`` the batch is only appended and trimmed, every delivery
     kept.
     """
-    horizon = F.lit(as_of - retention)
-    old_rows = old.select(*READING_COLUMNS, "fetch_id", "ingested_at",
-                          F.lit(0).alias("_arrival"), F.lit(None).cast("timestamp").alias("_fetched"))
-    new_rows = new.select(*READING_COLUMNS, "fetch_id", F.col("fetched_at").alias("ingested_at"),
-                          F.lit(1).alias("_arrival"), F.col("fetched_at").alias("_fetched"))
-    both = rd.with_clean_flow(old_rows.unionByName(new_rows), sentinels)
-    kept = both.filter(F.col(TS).isNotNull() & (F.col(TS) >= horizon))
+    return merge_landed(old.withColumn(LANDED, F.lit(False)), new, as_of, retention, sentinels, dedupe).drop(LANDED)
+
+
+def merge_landed(store: DataFrame, new: DataFrame, as_of: datetime, retention: timedelta = defaults.RETENTION,
+                 sentinels: Iterable[float] = defaults.FLOW_SENTINELS, dedupe: bool = True) -> DataFrame:
+    """:func:`merge_store` for a store that tells by ``landed`` which rows earlier merges brought.
+
+    Those rank by the ``fetched_at`` of their response, which they keep as
+    ``ingested_at``, so merging responses one after another, in any order,
+    gives the same store as merging them at once.
+    """
+    columns = [*READING_COLUMNS, "fetch_id", "ingested_at", LANDED]
+    new_rows = new.withColumns({"ingested_at": F.col("fetched_at"), LANDED: F.lit(True)}).select(*columns)
+    both = rd.with_clean_flow(store.select(*columns).unionByName(new_rows), sentinels)
+    kept = both.filter(F.col(TS).isNotNull() & (F.col(TS) >= F.lit(as_of - retention)))
     if not dedupe:
-        return kept.select(*READING_COLUMNS, "fetch_id", "ingested_at")
-    newest_first = [F.col("_arrival").desc(), F.col("_fetched").desc_nulls_last(), *series.delivery_order()]
-    latest = series.latest_delivery(kept, newest_first=newest_first)
-    return latest.select(*READING_COLUMNS, "fetch_id", "ingested_at")
+        return kept
+    fetched = F.when(F.col(LANDED), F.col("ingested_at"))
+    newest_first = [F.col(LANDED).desc(), fetched.desc_nulls_last(), *series.delivery_order()]
+    return series.latest_delivery(kept, newest_first=newest_first).select(*columns)
 
 
 def refresh_from_readings(old: DataFrame, new: DataFrame, as_of: datetime,

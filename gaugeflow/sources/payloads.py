@@ -29,8 +29,11 @@ VALID = "_valid"
 def parse_bodies(payloads: DataFrame, body_col: str = "body") -> DataFrame:
     """Add the parsed document of each body by the declared schema, and whether it is valid JSON."""
     options = {"mode": "PERMISSIVE"}
-    # Inside brackets, text after the document is an error too, and an empty body is no element.
-    alone = F.json_array_length(F.concat(F.lit("["), F.col(body_col), F.lit("]"))) == 1
+    # An empty body is no element, and text after the document breaks at least one of the two wrappings:
+    # a stray bracket that closes the one leaves the other open.
+    element = F.json_array_length(F.concat(F.lit("["), F.col(body_col), F.lit("]"))) == 1
+    member = F.size(F.json_object_keys(F.concat(F.lit('{"d":'), F.col(body_col), F.lit("}")))) == 1
+    alone = element & member
     return payloads.withColumns({PARSED: F.from_json(F.col(body_col), schemas.PAYLOAD, options),
                                  VALID: F.coalesce(alone, F.lit(False))})
 

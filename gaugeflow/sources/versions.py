@@ -15,6 +15,8 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from gaugeflow import session
+
 SUCCESS = "_SUCCESS"
 
 
@@ -46,6 +48,17 @@ def publish(df: DataFrame, table_dir: str, partition_by: tuple[str, ...] = (), f
     return path
 
 
+def written(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to a fresh folder of the shared work area and read back.
+
+    For results that a plan uses several times: they are computed once, and a
+    lost executor costs at most a re-read.
+    """
+    path = session.run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def complete_versions(spark: SparkSession, table_dir: str) -> list[str]:
     """Folders of the complete versions, oldest first."""
     fs, root, jvm = _fs(spark, table_dir)

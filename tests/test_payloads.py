@@ -74,3 +74,14 @@ def test_one_bad_field_costs_its_own_value_only(spark):
     assert [(r.latitude, r.longitude, r.flow_cfs, r.timestamp_utc.isoformat()) for r in got] == [
         (38.5, None, 1.0, "2025-03-02T03:00:00")]
     assert sum(r.reason == "unparseable" for r in payloads.payload_quarantine(df).collect()) == 3
+
+
+def test_text_after_the_document_is_not_valid(spark):
+    # Made-up bodies: each would pass if only what follows one closing bracket went unread.
+    good = '{"value": {"timeSeries": []}}'
+    bodies = [good, f" {good}\n", "{}", f"{good}] x", f"{good}}} x", f"{good}],[1", f'{good},"e":1', f"{good}}},{{1", f"{good} x", "", " ", None]
+    df = spark.createDataFrame([(k, "VA", "", "", None, 200, text) for k, text in enumerate(bodies)], schemas.IV_PAYLOADS)
+    reasons = {r.fetch_id: r.reason for r in payloads.payload_quarantine(df).collect()}
+    assert reasons == dict.fromkeys(range(3, len(bodies)), "unparseable")
+    usable = payloads.parse_bodies(df).where(payloads.is_usable()).collect()
+    assert [r.fetch_id for r in usable] == [0, 1, 2]

@@ -143,3 +143,53 @@ def test_increment_without_readings_publishes_what_the_batch_gives(spark):
     assert sorted(st.current_store(spark, ws["store"], initial).select(cols).collect(), key=str) == sorted(
         batch.select(cols).collect(), key=str)
     assert sorted(st.current_snapshot(spark, ws["snapshot"]).collect()) == sorted(site_snapshot(batch, baseline).collect())
+
+
+def update_rows(spark):
+    """Responses that revise, blank and repeat readings, come late, or bring none."""
+    t = datetime(2025, 11, 30, 0, 0)
+
+    def at(hours):
+        return t + timedelta(hours=hours)
+
+    rows = [(1, at(2), body("01000001", t, [5.0, 50.0, 1.0])), (2, at(3), body("01000001", at(0.25), [50.0, "Ice"])),
+            (3, at(3), body("01000002", at(2), [90.0])), (4, at(4), "{}"), (5, at(5), body("01000001", at(0.25), ["Ice"])),
+            (6, at(24.25), body("01000003", at(-40), [90.0])), (7, at(24.3), body("01000002", at(2), [90.0, 2.0])),
+            (8, at(60), body("01000003", at(59), [3.0, 70.0])), (9, at(61), body("01000003", at(59.25), [7.0]))]
+    return spark.createDataFrame([(k, "VA", "", "", fetched, 200, text) for k, fetched, text in rows], schemas.IV_PAYLOADS)
+
+
+# Counts after each update above, worked out by hand: readings, stored readings, gauges, gauges at high flow.
+UPDATES = {1: (3, 3, 1, 0), 2: (2, 3, 1, 1), 3: (1, 4, 2, 2), 5: (1, 4, 2, 1), 6: (1, 3, 2, 1), 7: (2, 3, 2, 0), 8: (2, 2, 1, 1),
+           9: (1, 2, 1, 0)}
+
+
+def test_update_history_whatever_the_increments(spark):
+    payload = update_rows(spark)
+    days = [(f"0100000{k}", "", "north", day, 10.0) for k in (1, 2, 3) for day in (334, 335, 336)]
+    baseline = spark.createDataFrame(days, schemas.P90_BASELINE)
+    for n, increments in enumerate(([[1, 2, 3, 4, 5, 6, 7, 8, 9]], [[1, 2], [3, 4, 5, 6], [7, 8, 9]], [[7, 1], [4], [9, 3, 5], [2, 8, 6]])):
+        ws = st.workspace(spark, "test_update_history")
+        for ids in increments:
+            land(payload, ws["landing"], ids)
+            st.stream_update_history(spark, ws["landing"], baseline, ws["history"], ws["checkpoint"]).awaitTermination()
+        got = {r.fetch_id: tuple(r)[2:] for r in st.read_update_history(spark, ws["history"]).collect()}
+        assert got == UPDATES, n
+
+
+def test_store_increment_reads_only_the_version_before_it(spark):
+    ws = st.workspace(spark, "test_stream_increment")
+    payload, empty = update_rows(spark), spark.createDataFrame([], schemas.GAUGE_READINGS)
+    clock = [datetime(2025, 11, 30, 5)]
+    for ids in ([5], [2, 1], [3]):
+        land(payload, ws["landing"], ids)
+        st.stream_rolling_store(spark, ws["landing"], empty, ws["store"], ws["checkpoint"], lambda: clock[0]).awaitTermination()
+    merged = ingest.refresh_rolling_store(empty, payload.where("fetch_id in (1, 2, 3, 5)"), clock[0])
+    cols = ingest.READING_COLUMNS
+    assert sorted(st.current_store(spark, ws["store"], empty).select(cols).collect(), key=str) == sorted(
+        merged.select(cols).collect(), key=str)
+    # Later, everything stored has aged out, and what was merged before is not read again.
+    clock[0] = datetime(2025, 12, 2, 12)
+    land(payload, ws["landing"], [8])
+    st.stream_rolling_store(spark, ws["landing"], empty, ws["store"], ws["checkpoint"], lambda: clock[0]).awaitTermination()
+    assert {r.fetch_id for r in st.current_store(spark, ws["store"], empty).collect()} == {8}
