@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugeflow import session
 from gaugeflow.sources.files import CSV_OPTIONS
-from gaugeflow.plans import exports, history, ingest, refresh, regional, runlog, snapshot, store, updates
+from gaugeflow.plans import exports, fetching, history, ingest, refresh, regional, runlog, snapshot, store, updates
 
-MODULES = (snapshot, store, ingest, history, regional, exports, runlog, refresh, updates)
+MODULES = (snapshot, store, ingest, history, regional, exports, runlog, refresh, updates, fetching)
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -13,6 +13,8 @@ Options:
 * ``states``: comma-separated state codes (default ``VA``).
 * ``start``, ``end``: ISO instants (``iv``) or dates (``dv``) of the range.
 * ``slice_minutes`` (``iv``): length of one request window.
+* ``windows`` (``iv``): instead of states and a range, the very requests to
+  make, as ``state,start,end`` separated by semicolons.
 * ``chunk_years`` (``dv``): length of one request, in years of 365 days;
   each chunk starts the day after the previous one ends and the last is
   clipped to ``end``.
@@ -124,6 +126,8 @@ class ServiceReader(DataSourceReader):
         self.service = options.get("service", "iv")
 
     def _requests(self) -> list[tuple[str, str, str]]:
+        if "windows" in self.options:
+            return [tuple(window.split(",")) for window in self.options["windows"].split(";")]
         states = [s.strip() for s in self.options.get("states", defaults.FEED["stateCd"]).split(",") if s.strip()]
         if self.service == "iv":
             start = datetime.fromisoformat(self.options["start"]).astimezone(timezone.utc)
@@ -216,6 +220,19 @@ def fetch_instant(spark, start: datetime, end: datetime, states: str = defaults.
             .option("slice_minutes", str(slice_minutes)).options(**options).load())
 
 
+def _with_fetch_id(responses):
+    """Responses as landed-payload rows; the id is derived from state and window."""
+    return responses.select(F.xxhash64("state_cd", "start_dt", "end_dt").alias("fetch_id"), "state_cd", "start_dt",
+                            "end_dt", "fetched_at", "http_status", "body")
+
+
+def fetch_windows(spark, windows: list[tuple[str, str, str]], **options: str):
+    """Responses to the given ``(state, start, end)`` requests, one partition each, as landed-payload rows."""
+    register(spark)
+    return _with_fetch_id(spark.read.format("gauge_service").option("service", "iv").options(**options)
+                          .option("windows", ";".join(map(",".join, windows))).load())
+
+
 def fetch_daily(spark, as_of: date, years_back: int = defaults.HISTORY_YEARS,
                 chunk_years: int = defaults.CHUNK_YEARS, states: str = defaults.FEED["stateCd"],
                 max_parallel: int = 4, **options: str):
@@ -238,5 +255,4 @@ def stream_instant(spark, start: datetime, states: str = defaults.FEED["stateCd"
     stream = (spark.readStream.format("gauge_service").option("states", states)
               .option("start", start.isoformat()).option("slice_minutes", str(slice_minutes))
               .options(**options).load())
-    return stream.select(F.xxhash64("state_cd", "start_dt", "end_dt").alias("fetch_id"), "state_cd", "start_dt",
-                         "end_dt", "fetched_at", "http_status", "body")
+    return _with_fetch_id(stream)

@@ -59,6 +59,12 @@ def written(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` has ended."""
+    fs, marker, _ = _fs(spark, f"{path.rstrip('/')}/{SUCCESS}")
+    return fs.exists(marker)
+
+
 def complete_versions(spark: SparkSession, table_dir: str) -> list[str]:
     """Folders of the complete versions, oldest first."""
     fs, root, jvm = _fs(spark, table_dir)

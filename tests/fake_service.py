@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 
 
 def fetch(url: str, params: dict[str, str], timeout: float) -> tuple[int, str]:
@@ -12,3 +13,13 @@ def fetch(url: str, params: dict[str, str], timeout: float) -> tuple[int, str]:
     series = {"sourceInfo": {"siteName": f"FAKE {params['stateCd']}", "siteCode": [{"value": "00000001"}]},
               "values": [{"value": [point]}]}
     return 200, json.dumps({"value": {"timeSeries": [series]}})
+
+
+def fetch_flaky(url: str, params: dict[str, str], timeout: float) -> tuple[int, str]:
+    """Logs each request as a file in the folder ``url``; the first for a window that starts at an odd hour fails."""
+    window = params["startDT"].replace(":", "")
+    asked = sum(name.startswith(window) for name in os.listdir(url))
+    open(os.path.join(url, f"{window}-{asked}"), "x").close()
+    if not asked and int(params["startDT"][11:13]) % 2:
+        return 503, "<html>busy</html>"
+    return fetch(url, params, timeout)
