@@ -27,8 +27,8 @@ FILLS = 4
 
 def _sizes(batch: pa.RecordBatch) -> pa.RecordBatch:
     sizes = [len(t.split()) for t in texts_of(batch)]
-    return pa.record_batch([batch.column("row"), batch.column("doc_id"), batch.column("source"),
-                            pa.array(sizes, pa.int64())], ["row", "doc_id", "source", "size"])
+    return pa.record_batch([*(batch.column(c) for c in ("row", "key", "doc_id", "source")), pa.array(sizes, pa.int64())],
+                           ["row", "key", "doc_id", "source", "size"])
 
 
 def source_targets(sizes: DataFrame) -> DataFrame:
@@ -54,6 +54,11 @@ def source_targets(sizes: DataFrame) -> DataFrame:
     return sources.select("source_no", "source", "source_size", F.least(cap, F.col("weight") * level).alias("target"))
 
 
+def _exact_sum(value: Column) -> Column:
+    """A sum that doesn't depend on the order of its rows."""
+    return F.sum(value.cast("decimal(38,9)")).cast("double")
+
+
 def _rate(tilt: Column, size: Column) -> Column:
     return F.lit(float(MOST_COPIES)) / (1 + F.exp(-tilt * size))
 
@@ -75,8 +80,8 @@ def solve_tilts(sizes: DataFrame, targets: DataFrame) -> DataFrame:
             break
         rate, size = _rate(F.col("tilt"), F.col("size")), F.col("size").cast("double")
         sums = counts.join(state.where("error > 0").select("source_no", "tilt"), "source_no").groupBy("source_no").agg(
-            F.sum(F.col("n") * size * rate).alias("got"),
-            F.sum(F.col("n") * size * size * rate * (1 - rate / MOST_COPIES)).alias("slope"))
+            _exact_sum(F.col("n") * size * rate).alias("got"),
+            _exact_sum(F.col("n") * size * size * rate * (1 - rate / MOST_COPIES)).alias("slope"))
         step = F.col("tilt") + (F.col("target") - F.col("got")) / F.col("slope")
         moved = state.join(sums, "source_no", "left").withColumns({
             "lo": F.when(F.col("got") < F.col("target"), F.col("tilt")).otherwise(F.col("lo")),
@@ -89,18 +94,18 @@ def solve_tilts(sizes: DataFrame, targets: DataFrame) -> DataFrame:
 
 
 def _round(docs: DataFrame, sources: DataFrame) -> DataFrame:
-    """``docs`` (``row, source_no, size, rate, ...``) with whole ``copies`` near each source's target.
+    """``docs`` (``row, key, source_no, size, rate, ...``) with whole ``copies`` near each source's target.
 
-    Copy k of a document is due at level ``k - rate - u`` with a fixed
-    pseudo-random ``u`` in [0, 1); at level 0 this rounds every rate without
+    Copy k of a document is due at level ``k - rate - u`` with a
+    pseudo-random ``u`` in [0, 1) drawn from its ``key``; at level 0 this rounds every rate without
     bias.  Each source's level is moved until its copies just fit the target,
     the largest copies that still fit fill what is left, and a last one may
     pass the target where that comes closer.
     """
-    chance = F.pmod(F.xxhash64("doc_id", "row"), F.lit(1 << 40)) / float(1 << 40)
+    chance = F.pmod(F.xxhash64("key"), F.lit(1 << 40)) / float(1 << 40)
     due = F.transform(F.sequence(F.lit(1), F.lit(MOST_COPIES)), lambda k: k - F.col("rate") - F.col("chance"))
     copies = docs.where("size > 0").withColumn("chance", chance).select(
-        "row", "source_no", "size", F.posexplode(due).alias("copy", "due"))
+        "row", "key", "source_no", "size", F.posexplode(due).alias("copy", "due"))
     copies = save(copies, "mixing")
     levels = sources.select("source_no", "target", F.lit(-2.0).alias("level"), F.lit(0.0).alias("taken"))
     width = 4.0
@@ -119,12 +124,12 @@ def _round(docs: DataFrame, sources: DataFrame) -> DataFrame:
             "source_no", "target", (F.col("level") + F.coalesce("bin", F.lit(BINS)) * width).alias("level"),
             F.coalesce("upto", "taken").alias("taken")), "mixing")
     left = save(copies.join(levels, "source_no").where("due >= level").select(
-        "row", "copy", "source_no", "size"), "mixing")
+        "row", "key", "copy", "source_no", "size"), "mixing")
     room = levels.select("source_no", (F.col("target") - F.col("taken")).alias("room"))
     added = docs.sparkSession.createDataFrame([], "source_no long, row long, copy int, size long")
     for last in [False] * FILLS + [True]:
         open_copies = left.join(added.select("row", "copy"), ["row", "copy"], "left_anti")
-        best = F.struct("size", "row", "copy")
+        best = F.struct("size", "key", "row", "copy")
         pick = open_copies.join(room, "source_no").where("size < 2 * room" if last else "size <= room").groupBy(
             "source_no").agg((F.min(best) if last else F.max(best)).alias("pick"))
         found = save(pick.select("source_no", "pick.row", "pick.copy", "pick.size"), "mixing")
@@ -141,12 +146,13 @@ def mix(docs: DataFrame) -> DataFrame:
 
     ``docs`` has ``doc_id``, ``text`` and ``source``.  ``size`` is the number
     of words, 0 for NULL and empty texts, which are never taken.  ``taken`` is
-    ``copies * size``.  NULL is a source of its own.  An empty table gives an
+    ``copies * size``; it depends on what the rows hold, not on how they are
+    stored or split.  NULL is a source of its own.  An empty table gives an
     empty result.  Repeated rows are documents of their own.
     """
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"),
-                       F.col("source").cast("string"), F.col("text").cast("string"))
-    sizes = save(map_batches(rows, _sizes, "row long, doc_id long, source string, size long"), "mixing")
+    rows = docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), F.col("text").cast("string")).select(
+        F.monotonically_increasing_id().alias("row"), F.xxhash64("doc_id", "source", "text").alias("key"), "*")
+    sizes = save(map_batches(rows, _sizes, "row long, key long, doc_id long, source string, size long"), "mixing")
     targets = source_targets(sizes)
     known = save(sizes.withColumn("_source", F.struct("source")).join(
         targets.select("source_no", F.struct("source").alias("_source")), "_source").drop("_source", "source"), "mixing")
@@ -154,7 +160,7 @@ def mix(docs: DataFrame) -> DataFrame:
     rated = known.join(sources, "source_no").withColumn("rate", F.when(
         F.col("tilt") == float("inf"), float(MOST_COPIES)).when(F.col("tilt") == float("-inf"), 0.0).otherwise(
         _rate(F.col("tilt"), F.col("size"))))
-    done = _round(rated.select("row", "doc_id", "source_no", "size", "source_size", "target", "rate"), sources)
+    done = _round(rated.select("row", "key", "doc_id", "source_no", "size", "source_size", "target", "rate"), sources)
     return done.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"),
                        "copies", "rate")
 

@@ -60,3 +60,12 @@ def test_few_documents_and_empty_table(spark):
     mixed = mixing.apply_mix(docs)
     assert mixed.columns == docs.columns
     assert sum(len(r.text.split()) for r in mixed.collect()) == 10
+
+
+def test_same_mix_however_the_rows_are_split(spark):
+    common.prepare(spark)
+    rows = [(i, "word " * (1 + i * 7 % 90), f"s{i % 7 % 3}") for i in range(3000)] + 5 * [(7, "again and again", "s1")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    one, other = (sorted(mixing.mix(docs.repartition(n, "text" if n == 4 else "doc_id")).select("doc_id", "size", "taken").collect())
+                  for n in (4, 64))
+    assert one == other
