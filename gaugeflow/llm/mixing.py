@@ -9,6 +9,9 @@ grouped sums.  The rates are then rounded into 0, 1 or 2 copies.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,8 +30,8 @@ FILLS = 4
 
 def _sizes(batch: pa.RecordBatch) -> pa.RecordBatch:
     sizes = [len(t.split()) for t in texts_of(batch)]
-    return pa.record_batch([*(batch.column(c) for c in ("row", "key", "doc_id", "source")), pa.array(sizes, pa.int64())],
-                           ["row", "key", "doc_id", "source", "size"])
+    return pa.record_batch([*(batch.column(c) for c in ("key", "doc_id", "source")), pa.array(sizes, pa.int64())],
+                           ["key", "doc_id", "source", "size"])
 
 
 def source_targets(sizes: DataFrame) -> DataFrame:
@@ -93,8 +96,14 @@ def solve_tilts(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     return state.select(*targets.columns, "tilt")
 
 
-def _round(docs: DataFrame, sources: DataFrame) -> DataFrame:
-    """``docs`` (``row, key, source_no, size, rate, ...``) with whole ``copies`` near each source's target.
+def _due() -> list[Column]:
+    """The level at which each copy of a document (``key, rate``) is due."""
+    chance = F.pmod(F.xxhash64("key"), F.lit(1 << 40)) / float(1 << 40)
+    return [k - F.col("rate") - chance for k in range(1, MOST_COPIES + 1)]
+
+
+def _round(docs: DataFrame, sources: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Levels per source, and single copies besides, that bring whole copies near each source's target.
 
     Copy k of a document is due at level ``k - rate - u`` with a
     pseudo-random ``u`` in [0, 1) drawn from its ``key``; at level 0 this rounds every rate without
@@ -102,10 +111,7 @@ def _round(docs: DataFrame, sources: DataFrame) -> DataFrame:
     the largest copies that still fit fill what is left, and a last one may
     pass the target where that comes closer.
     """
-    chance = F.pmod(F.xxhash64("key"), F.lit(1 << 40)) / float(1 << 40)
-    due = F.transform(F.sequence(F.lit(1), F.lit(MOST_COPIES)), lambda k: k - F.col("rate") - F.col("chance"))
-    copies = docs.where("size > 0").withColumn("chance", chance).select(
-        "row", "key", "source_no", "size", F.posexplode(due).alias("copy", "due"))
+    copies = docs.where("size > 0").select("key", "source_no", "size", F.posexplode(F.array(*_due())).alias("copy", "due"))
     copies = save(copies, "mixing")
     levels = sources.select("source_no", "target", F.lit(-2.0).alias("level"), F.lit(0.0).alias("taken"))
     width = 4.0
@@ -124,21 +130,53 @@ def _round(docs: DataFrame, sources: DataFrame) -> DataFrame:
             "source_no", "target", (F.col("level") + F.coalesce("bin", F.lit(BINS)) * width).alias("level"),
             F.coalesce("upto", "taken").alias("taken")), "mixing")
     left = save(copies.join(levels, "source_no").where("due >= level").select(
-        "row", "key", "copy", "source_no", "size"), "mixing")
+        "key", "copy", "source_no", "size"), "mixing")
     room = levels.select("source_no", (F.col("target") - F.col("taken")).alias("room"))
-    added = docs.sparkSession.createDataFrame([], "source_no long, row long, copy int, size long")
+    added = docs.sparkSession.createDataFrame([], "source_no long, key long, copy int, size long")
     for last in [False] * FILLS + [True]:
-        open_copies = left.join(added.select("row", "copy"), ["row", "copy"], "left_anti")
-        best = F.struct("size", "key", "row", "copy")
+        open_copies = left.join(added.select("key", "copy"), ["key", "copy"], "left_anti")
+        best = F.struct("size", "key", "copy")
         pick = open_copies.join(room, "source_no").where("size < 2 * room" if last else "size <= room").groupBy(
             "source_no").agg((F.min(best) if last else F.max(best)).alias("pick"))
-        found = save(pick.select("source_no", "pick.row", "pick.copy", "pick.size"), "mixing")
+        found = save(pick.select("source_no", "pick.key", "pick.copy", "pick.size"), "mixing")
         added = added.unionByName(found)
         room = save(room.join(found.select("source_no", "size"), "source_no", "left").select(
             "source_no", (F.col("room") - F.coalesce("size", F.lit(0))).alias("room")), "mixing")
-    taken = copies.join(levels, "source_no").where("due < level").select("row").unionByName(added.select("row"))
-    return docs.join(taken.groupBy("row").agg(F.count("*").alias("copies")), "row", "left").withColumn(
-        "copies", F.coalesce("copies", F.lit(0).cast("long")))
+    return levels.select("source_no", "level"), added
+
+
+def _key() -> Column:
+    return F.xxhash64("doc_id", "source", "text")
+
+
+def _with_copies(rows: DataFrame, plan: DataFrame, extra: DataFrame) -> DataFrame:
+    """``rows`` (``key, source, size``) with the ``source_size``, ``target``, ``rate`` and ``copies`` of each.
+
+    ``plan`` has a row per source and ``extra`` a few per source, so neither
+    join moves the rows while these tables are small.
+    """
+    rated = rows.withColumn("_source", F.struct("source")).join(plan, "_source").withColumn("rate", F.when(
+        F.col("tilt") == float("inf"), float(MOST_COPIES)).when(F.col("tilt") == float("-inf"), 0.0).otherwise(
+        _rate(F.col("tilt"), F.col("size"))))
+    if "level" not in plan.columns:
+        return rated
+    due = reduce(add, [(at < F.col("level")).cast("long") for at in _due()])
+    return rated.join(extra, "key", "left").withColumn("copies", F.when(
+        F.col("size") > 0, F.least(due + F.coalesce("added", F.lit(0)), F.lit(MOST_COPIES))).otherwise(0).cast("long"))
+
+
+def _plan(docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Sizes of all documents, how to treat each source, and the keys of single copies taken besides."""
+    rows = docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), F.col("text").cast("string")).select(
+        _key().alias("key"), "*")
+    sizes = save(map_batches(rows, _sizes, "key long, doc_id long, source string, size long"), "mixing")
+    sources = solve_tilts(save(sizes.withColumn("_source", F.struct("source")).join(
+        (targets := source_targets(sizes)).select("source_no", F.struct("source").alias("_source")), "_source").drop(
+        "_source", "source"), "mixing"), targets)
+    plan = save(sources.select("source_no", F.struct("source").alias("_source"), "source_size", "target", "tilt"), "mixing")
+    levels, added = _round(_with_copies(sizes, plan, plan), plan)
+    return sizes, save(plan.join(levels, "source_no"), "mixing"), save(
+        added.groupBy("key").agg(F.count("*").alias("added")), "mixing")
 
 
 def mix(docs: DataFrame) -> DataFrame:
@@ -148,33 +186,26 @@ def mix(docs: DataFrame) -> DataFrame:
     of words, 0 for NULL and empty texts, which are never taken.  ``taken`` is
     ``copies * size``; it depends on what the rows hold, not on how they are
     stored or split.  NULL is a source of its own.  An empty table gives an
-    empty result.  Repeated rows are documents of their own.
+    empty result.  Repeated rows are documents of their own that are taken
+    equally often.
     """
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), F.col("text").cast("string")).select(
-        F.monotonically_increasing_id().alias("row"), F.xxhash64("doc_id", "source", "text").alias("key"), "*")
-    sizes = save(map_batches(rows, _sizes, "row long, key long, doc_id long, source string, size long"), "mixing")
-    targets = source_targets(sizes)
-    known = save(sizes.withColumn("_source", F.struct("source")).join(
-        targets.select("source_no", F.struct("source").alias("_source")), "_source").drop("_source", "source"), "mixing")
-    sources = solve_tilts(known, targets)
-    rated = known.join(sources, "source_no").withColumn("rate", F.when(
-        F.col("tilt") == float("inf"), float(MOST_COPIES)).when(F.col("tilt") == float("-inf"), 0.0).otherwise(
-        _rate(F.col("tilt"), F.col("size"))))
-    done = _round(rated.select("row", "key", "doc_id", "source_no", "size", "source_size", "target", "rate"), sources)
-    return done.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"),
-                       "copies", "rate")
+    return _with_copies(*_plan(docs)).select("doc_id", "size", "source_size", "target", (
+        F.col("copies") * F.col("size")).alias("taken"), "copies", "rate")
 
 
 def apply_mix(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs``, each as often as the mix takes its document.
+    """The rows of ``docs``, each as often as :func:`mix` takes it.
 
-    Rows sharing an id are repeated alike, by the larger number; rows without
-    an id too.
+    The copies are worked out again while the texts are read, so no text is
+    shuffled.
     """
-    copies = save(mix(docs).groupBy(F.struct("doc_id").alias("_id")).agg(F.max("copies").alias("_copies")).where(
-        "_copies > 0"), "mixing")
-    return docs.withColumn("_id", F.struct(F.col("doc_id").cast("long").alias("doc_id"))).join(copies, "_id").withColumn(
-        "_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(docs.columns)
+    _, plan, extra = _plan(docs)
+    words = F.coalesce(F.regexp_count("text", F.lit(r"[^ \t-\x0D]+")), F.lit(0)).cast("long")
+    rows = docs.select(F.struct("*").alias("doc")).select(
+        "doc", F.col("doc.doc_id").cast("long").alias("doc_id"), F.col("doc.source").cast("string").alias("source"),
+        F.col("doc.text").cast("string").alias("text")).select("doc", "source", _key().alias("key"), words.alias("size"))
+    taken = _with_copies(rows, plan, extra).where("copies > 0")
+    return taken.select("doc", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("doc.*")
 
 
 def mix_job(spark: SparkSession, root: str) -> DataFrame:

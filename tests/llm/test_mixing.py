@@ -69,3 +69,13 @@ def test_same_mix_however_the_rows_are_split(spark):
     one, other = (sorted(mixing.mix(docs.repartition(n, "text" if n == 4 else "doc_id")).select("doc_id", "size", "taken").collect())
                   for n in (4, 64))
     assert one == other
+
+
+def test_applied_mix_has_each_row_as_often_as_it_is_taken(spark):
+    common.prepare(spark)
+    rows = [(i, None if i == 5 else "a\x0bb\x1c c d\n" * (i % 40), None if i % 5 == 0 else f"s{i % 3}", i) for i in range(800)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, size long").repartition(6)
+    copies = {r.doc_id: r.copies for r in mixing.mix(docs).collect() if r.copies}
+    applied = mixing.apply_mix(docs)
+    assert applied.columns == docs.columns
+    assert {r.doc_id: r["count"] for r in applied.groupBy("doc_id").count().collect()} == copies
