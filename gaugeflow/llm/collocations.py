@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gaugeflow.llm.common import prepare, read, save, texts_of
+from gaugeflow.llm.common import FILTER_BITS, marks, prepare, read, save, texts_of
 
 LONGEST_PHRASE = 3
 LEAST_COUNT = 10
@@ -44,9 +44,6 @@ SPREAD = np.uint64(0x9E3779B97F4A7C15)
 # Distinct strings that a task adds up before it hands them on: some 100 MB.
 HELD_STRINGS = 500_000
 
-# Bits of the table that tells frequent phrases: 32 MB.
-FILTER_BITS = 1 << 28
-
 # No UTF-8 text has this byte: it stands for the punctuation between pieces, and marks a chunk that starts a piece.
 BREAK = b"\xff"
 # Lower-cases A-Z and turns punctuation and line ends into breaks.
@@ -138,17 +135,6 @@ def chunk_counts(docs: DataFrame, overlap: int = LONGEST_PHRASE - 1, every: int
                                  F.col("text").cast("string").alias("text")), parse)
 
 
-def _marks(phrases: DataFrame) -> np.ndarray:
-    """A bit for the checksum of every phrase and its language, in a table of fixed size."""
-    place = F.crc32(F.concat("lang", "phrase")).bitwiseAND(F.lit(FILTER_BITS - 1)) + 1
-    parts = phrases.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
-    marks = np.zeros(FILTER_BITS // 8, np.uint8)
-    for part, bits in parts.toLocalIterator():
-        marks[(part - 1) * len(bits):part * len(bits)] = np.frombuffer(bits, np.uint8)
-    return marks
-
-
 def phrase_counts(docs: DataFrame, longest: int = LONGEST_PHRASE, least: int = LEAST_COUNT) -> DataFrame:
     """``lang, phrase, a``: the phrases of up to ``longest`` words with at least ``least`` occurrences ``a``.
 
@@ -158,13 +144,14 @@ def phrase_counts(docs: DataFrame, longest: int = LONGEST_PHRASE, least: int = L
     fixed size: a wrong hit costs a needless count and never a phrase.
     """
     chunks = save(chunk_counts(docs, longest - 1), "collocations")
-    levels, marks = [], None
+    levels, frequent = [], None
+    place = F.crc32(F.concat("lang", "phrase")).bitwiseAND(F.lit(FILTER_BITS - 1))
     for size in range(1, longest + 1):
 
-        def search(counts: dict, batch: pa.RecordBatch, size: int = size, marks=marks) -> None:
+        def search(counts: dict, batch: pa.RecordBatch, size: int = size, frequent=frequent) -> None:
             langs, strings, times = (column.to_pylist() for column in batch.columns)
             seeds = [crc32(lang.encode()) for lang in langs]
-            phrases, chunk = phrases_in(strings, size, longest - 1, seeds, None if marks is None else marks.value)
+            phrases, chunk = phrases_in(strings, size, longest - 1, seeds, None if frequent is None else frequent.value)
             lang_of, n = np.array(langs, object)[chunk], np.array(times, np.int64)[chunk]
             for lang in set(langs):
                 held, mine = counts.setdefault(lang, Counter()), lang_of == lang
@@ -179,7 +166,7 @@ def phrase_counts(docs: DataFrame, longest: int = LONGEST_PHRASE, least: int = L
         levels.append(save(level.select("lang", F.col("string").cast("string").alias("phrase"), F.col("n").alias("a")),
                            "collocations"))
         if size < longest:
-            marks = docs.sparkSession.sparkContext.broadcast(_marks(levels[-1]))
+            frequent = docs.sparkSession.sparkContext.broadcast(marks(levels[-1], place))
     return reduce(DataFrame.unionByName, levels)
 
 

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from itertools import accumulate
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow import session
@@ -16,8 +19,10 @@ from gaugeflow.sources.tables import table_path
 # Rows per Arrow batch: bounds what a Python worker holds when texts are long.
 BATCH_ROWS = 1000
 
-# Rows of a few ids each that a join may broadcast (some tens of MB).
-MOST_BROADCAST_ROWS = 1_000_000
+# Bits of a table that tells which values may be in a set: 32 MB, whatever the size of the set.
+FILTER_BITS = 1 << 28
+
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def prepare(spark: SparkSession) -> SparkSession:
@@ -33,6 +38,17 @@ def read(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+@contextmanager
+def freed_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Shuffle files of writes in this block are removed as soon as the write is done, not when memory runs low."""
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+
+
 def save(df: DataFrame, job: str, **options: str) -> DataFrame:
     """Write ``df`` to a fresh folder of the shared work area and read it back.
 
@@ -40,16 +56,46 @@ def save(df: DataFrame, job: str, **options: str) -> DataFrame:
     executor costs at most a re-read.  ``options`` go to the Parquet writer.
     """
     path = session.run_dir(df.sparkSession, job)
-    df.write.option("compression", "zstd").options(**options).parquet(path)
+    with freed_shuffles(df.sparkSession):
+        df.write.option("compression", "zstd").options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def small(df: DataFrame) -> DataFrame:
-    """``df`` marked for broadcast when it has few rows of ids, else as it is, for a shuffled join.
+def marks(df: DataFrame, place: Column) -> np.ndarray:
+    """``FILTER_BITS`` bits, with those at the ``place`` of every row of ``df`` set."""
+    at = place + 1
+    parts = df.groupBy(F.bitmap_bucket_number(at).alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(at)).alias("bits"))
+    table = np.zeros(FILTER_BITS // 8, np.uint8)
+    for part, bits in parts.toLocalIterator():
+        table[(part - 1) * len(bits):part * len(bits)] = np.frombuffer(bits, np.uint8)
+    return table
+
+
+def may_be_in(ids: DataFrame, column: str) -> Column:
+    """Whether the value of ``column`` may be one of ``ids``, a table with a column of that name and type.
+
+    Never false for one that is.  How often it is true for another grows with
+    the number of ids (0.4 % at a million), so what passes still needs a join.
+    """
+    place = F.xxhash64(column).bitwiseAND(F.lit(FILTER_BITS - 1))
+    table = ids.sparkSession.sparkContext.broadcast(marks(ids, place))
+
+    @F.pandas_udf("boolean")
+    def marked(places: pd.Series) -> pd.Series:
+        at = places.to_numpy()
+        return pd.Series(table.value[at >> 3] >> (at & 7) & 1 > 0)
+
+    return marked(place)
+
+
+def without(df: DataFrame, ids: DataFrame, column: str) -> DataFrame:
+    """The rows of ``df`` whose ``column`` is not among ``ids``; only rows that may be are moved for the comparison.
 
-    ``df`` should be a written table, since its rows are counted here.
+    Rows with a NULL there stay.
     """
-    return F.broadcast(df) if df.count() <= MOST_BROADCAST_ROWS else df
+    maybe = may_be_in(ids, column)
+    return df.where(~maybe).unionByName(df.where(maybe).join(ids.select(column), column, "left_anti"))
 
 
 def numbered(df: DataFrame, job: str, column: str, **options: str) -> DataFrame:

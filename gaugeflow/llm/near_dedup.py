@@ -15,7 +15,10 @@
 from __future__ import annotations
 
 import math
+from bisect import bisect_left, bisect_right
+from collections import defaultdict
 from collections.abc import Iterator
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeflow.llm.common import map_batches, prepare, read, save, small, texts_of
+from gaugeflow.llm.common import map_batches, may_be_in, prepare, read, save, texts_of
 from gaugeflow.llm.components import connected_components
 
 SHINGLE_WORDS = 5
@@ -89,57 +92,55 @@ def _sets(batch: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch([batch.column("doc_id"), pa.array(found, pa.binary())], ["rep", "shingles"])
 
 
-class _Forest:
-    """Union-find over the positions of one group."""
-
-    def __init__(self, labels: list[int]):
-        first: dict[int, int] = {}
-        self.parent = [first.setdefault(c, i) for i, c in enumerate(labels)]
-
-    def root(self, i: int) -> int:
-        while self.parent[i] != i:
-            self.parent[i] = self.parent[self.parent[i]]
-            i = self.parent[i]
-        return i
-
-
 def link_group(ids: list[int], sets: list[np.ndarray], labels: list[int], sides: list[int],
                cross: bool, percent: int = SIMILARITY_PERCENT) -> list[tuple[int, int]]:
     """Links that join groups among documents sharing a band key, each confirmed on the full sets.
 
     ``labels`` are components known already.  With ``cross``, only pairs from
-    different ``sides`` are compared.  Intersections are counted on bit sets
-    over the shingles of the group.
+    different ``sides`` are compared.  The group is searched from its most
+    typical document on: each document reached is compared only with those
+    not reached yet, so many copies of one text take few comparisons each.
+    Intersections are counted on bit sets over the shingles of the group.
     """
-    order = sorted(range(len(ids)), key=lambda i: len(sets[i]))
-    sizes = [len(sets[i]) for i in order]
-    joined, where, counts = np.unique(np.concatenate([sets[i] for i in order]), return_inverse=True, return_counts=True)
+    joined, where, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     shared = counts > 1
     place = np.cumsum(shared) - 1
-    width = int(shared.sum())
-    bits, start = [], 0
+    sizes = [len(s) for s in sets]
+    bits, typical, start = [], [], 0
     for size in sizes:
         own = where[start:start + size]
-        row = np.zeros(width, np.uint8)
+        row = np.zeros(int(shared.sum()), np.uint8)
         row[place[own[shared[own]]]] = 1
         bits.append(int.from_bytes(np.packbits(row).tobytes(), "big"))
+        typical.append(-counts[own].mean())
         start += size
-    forest = _Forest([labels[i] for i in order])
-    side = [sides[i] for i in order]
-    links, low = [], 0
-    for j, size in enumerate(sizes):
-        while 100 * sizes[low] < percent * size:
-            low += 1
-        mine = forest.root(j)
-        for i in range(j - 1, low - 1, -1):
-            if cross and side[i] == side[j]:
-                continue
-            both = (bits[i] & bits[j]).bit_count()
-            if 100 * both >= percent * (sizes[i] + size - both):
-                other = forest.root(i)
-                if other != mine:
-                    forest.parent[other] = mine
-                    links.append((ids[order[i]], ids[order[j]]))
+    fellows = defaultdict(list)
+    for i, label in enumerate(labels):
+        fellows[label].append(i)
+    # Ordered by size: those that can be similar to a document lie together.
+    left = sorted(range(len(ids)), key=sizes.__getitem__)
+    reached, links = set(), []
+    for first in sorted(range(len(ids)), key=typical.__getitem__):
+        if first in reached:
+            continue
+        reached.update(fellows[labels[first]])
+        waiting = sorted((typical[i], i) for i in fellows[labels[first]])
+        while waiting:
+            j = heappop(waiting)[1]
+            left = [i for i in left if i not in reached]
+            if not left:
+                return links
+            low = bisect_left(left, percent * sizes[j], key=lambda i: 100 * sizes[i])
+            high = bisect_right(left, 100 * sizes[j], key=lambda i: percent * sizes[i])
+            for i in left[low:high]:
+                if i in reached or cross and sides[i] == sides[j]:
+                    continue
+                both = (bits[i] & bits[j]).bit_count()
+                if 100 * both >= percent * (sizes[i] + sizes[j] - both):
+                    links.append((ids[i], ids[j]))
+                    for k in fellows[labels[i]]:
+                        reached.add(k)
+                        heappush(waiting, (typical[k], k))
     return links
 
 
@@ -207,10 +208,10 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataF
     bands = classes.select("rep", "n_shingles", F.posexplode("bands").alias("band", "key"))
     keys = bands.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     members = save(bands.join(keys, "key"), "near_dedup")
-    wanted = save(members.select(F.col("rep").alias("doc_id")).distinct(), "near_dedup")
+    # The few sets computed besides find no member to join.
+    wanted = docs.where("doc_id is not null").where(may_be_in(members.select(F.col("rep").alias("doc_id")), "doc_id"))
     # Ids may repeat in the input; any of their texts in the class of the id will do.
-    sets = save(map_batches(docs.join(small(wanted), "doc_id"), _sets, "rep long, shingles binary")
-                .dropDuplicates(["rep"]), "near_dedup")
+    sets = save(map_batches(wanted, _sets, "rep long, shingles binary").dropDuplicates(["rep"]), "near_dedup")
     links = spark.createDataFrame([], "a long, b long")
     labels = spark.createDataFrame([], "rep long, label long")
     for part in (F.col("band") < FIRST_BANDS, F.col("band") >= FIRST_BANDS):

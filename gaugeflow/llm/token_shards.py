@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow import session
-from gaugeflow.llm.common import numbered, prepare, read
+from gaugeflow.llm.common import freed_shuffles, numbered, prepare, read
 
 TOKENIZER_FILE = "byte_bpe_multi_50k.tiktoken"
 SEQUENCE_TOKENS = 2048
@@ -147,10 +147,11 @@ def write_shards(docs: DataFrame, folder: str, tokenizer: str, length: int = SEQ
     if total:
         shards = -(-total // per_shard)
         parts = min(shards, 100_000)
-        placed.select("shard", "slot", "ids").repartitionById(
-            parts, F.floor(F.col("shard") * parts / shards).cast("int")).sortWithinPartitions("shard", "slot").select(
-            "shard", F.col("ids").cast("string").alias("value")).write.partitionBy("shard").option(
-            "lineSep", TRAILER).text(folder)
+        ordered = placed.select("shard", "slot", "ids").repartitionById(
+            parts, F.floor(F.col("shard") * parts / shards).cast("int")).sortWithinPartitions("shard", "slot")
+        with freed_shuffles(docs.sparkSession):
+            ordered.select("shard", F.col("ids").cast("string").alias("value")).write.partitionBy("shard").option(
+                "lineSep", TRAILER).text(folder)
     stride = 2 * length + len(TRAILER)
     return placed.select("slot", "shard", ((F.col("slot") % per_shard) * stride).alias("byte_offset"), "n_tokens",
                          F.array_distinct("pieces.doc_id").alias("doc_ids"), "pieces")

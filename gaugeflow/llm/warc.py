@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow import session
-from gaugeflow.llm.common import map_batches, prepare, read, save, small
+from gaugeflow.llm.common import map_batches, may_be_in, prepare, read, save
 
 LEAST_REVISIT_BYTES = 0
 # Captures per archive file: a file is read by one task, one record at a time.
@@ -90,7 +90,9 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2025-01-01T00:00:
         rows = zip(*(batch.column(c).to_pylist() for c in ("page_id", "url", "payload", "refers_to")))
         return pa.record_batch([pa.array([capture(*row, date) for row in rows], pa.binary())], ["value"])
 
-    joined = pages.join(small(revisits), "page_id", "left")
+    maybe = may_be_in(revisits, "page_id")
+    joined = pages.where(maybe).join(revisits, "page_id", "left").unionByName(
+        pages.where(~maybe).withColumn("refers_to", F.lit(None).cast("long")))
     map_batches(joined, records, "value binary").select(F.col("value").cast("string")).write.option(
         "compression", "gzip").option("lineSep", END).option("maxRecordsPerFile", CAPTURES_PER_FILE).text(folder)
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import random
 
+import numpy as np
+
 from gaugeflow.llm import common, near_dedup
 
 
@@ -57,6 +59,32 @@ def test_matches_brute_force_on_copies_with_edits(spark, monkeypatch):
         assert got == expected
 
 
+def test_group_links_join_what_all_pairs_join():
+    rng = np.random.default_rng(3)
+    for case in range(60):
+        centres = [rng.choice(2000, 60, replace=False) for _ in range(4)]
+        sets = []
+        for _ in range(40):
+            own = centres[rng.integers(4)].copy()
+            own[rng.integers(60, size=rng.integers(7))] = rng.integers(2000, 4000)
+            sets.append(np.unique(own[:rng.integers(50, 61)]).astype(np.uint64))
+        labels, sides = [i // 3 if case % 3 else i for i in range(40)], [int(i) for i in rng.integers(2, size=40)]
+        cross = case % 2 == 1
+        pairs = [(i, j) for i in range(40) for j in range(i) if not (cross and sides[i] == sides[j]) and 100 * len(
+            np.intersect1d(sets[i], sets[j])) >= 85 * len(np.union1d(sets[i], sets[j]))]
+        links = near_dedup.link_group(list(range(40)), sets, labels, sides, cross)
+        assert {tuple(sorted(p)) for p in links} <= {tuple(sorted(p)) for p in pairs}
+
+        def components(edges, labels=labels):
+            of = list(labels)
+            for a, b in edges:
+                of = [of[a] if c == of[b] else c for c in of]
+            return {frozenset(i for i in range(40) if of[i] == c) for c in of}
+
+        assert components(links) == components(pairs)
+        assert len(links) == len(set(labels)) - len(components(pairs))
+
+
 def test_repeated_rows_missing_ids_and_empty_table(spark):
     common.prepare(spark)
     rows = [(7, "a b c d e f"), (7, "a b c d e f"), (None, "a b c d e f"), (None, "q r s t u v"), (3, "A b c d e f")]
