@@ -188,10 +188,16 @@ def _rewritten(text: str, spans: list[tuple[int, str, int]]) -> list[tuple[str,
 
 
 def train(docs: DataFrame) -> np.ndarray:
-    """Weights from at most ``SAMPLE_DOCUMENTS`` texts with a digit or ``@``, chosen by hashed text."""
-    text = F.col("text").cast("string")
-    rows = docs.select(text.alias("text")).where("text rlike '[0-9@]' and length(text) < 20000").orderBy(
-        F.xxhash64("text"), "text").limit(SAMPLE_DOCUMENTS).collect()
+    """Weights from about ``SAMPLE_DOCUMENTS`` different texts with a digit or ``@``, those with the lowest hashes.
+
+    The hash that these stay below follows from the number of such texts, so
+    no more than these leave their tasks, however many there are.
+    """
+    texts = docs.select(F.col("text").cast("string").alias("text")).where(
+        "text rlike '[0-9@]' and length(text) < 20000").withColumn("hash", F.xxhash64("text"))
+    n = texts.agg(F.approx_count_distinct("hash", 0.01)).first()[0]
+    highest = min(-2**63 + 2**64 * SAMPLE_DOCUMENTS // max(n, 1), 2**63 - 1)
+    rows = texts.where(F.col("hash") <= highest).groupBy("hash").agg(F.min("text").alias("text")).orderBy("hash").collect()
     known = [(r.text, pattern_spans(r.text)) for r in rows]
     return fit([*(e for t, s in known for e in _rewritten(t, s)), *known])
 
