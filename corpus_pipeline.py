@@ -22,7 +22,7 @@ TELLING_WORDS = 5
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """``docs`` but for the ids in ``dropped``."""
     ids = common.save(dropped.select("doc_id").distinct(), "corpus_pipeline")
-    return docs.join(common.small(ids), "doc_id", "left_anti")
+    return common.without(docs, ids, "doc_id")
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
