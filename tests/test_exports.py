@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gaugeflow import schemas
 from gaugeflow.operators import exports, runlog
-from gaugeflow.plans.exports import export_series, write_exports
+from gaugeflow.plans.exports import export_next, export_series, write_exports
 from gaugeflow.sources import files
 
 T0 = datetime(2025, 11, 20, 12, 0)
@@ -85,3 +85,13 @@ def test_export_writes_files_and_manifest_once(spark, tmp_path):
     back = files.read_csv(spark, f"{entry[0].folder}/*", schemas.READING).collect()
     assert [(r.site_name, r.timestamp_utc, r.flow_cfs) for r in back] == [
         (name, T0 - timedelta(hours=24), 24.0), (name, T0, 9.0)]
+
+
+def test_later_runs_take_other_names(spark, tmp_path):
+    store, folder = readings(spark), str(tmp_path / "manifest")
+    there = listing(spark, ["ALDER_RUN_AT_RT_1_2,_VA_20251120_2.csv"])
+    numbers = []
+    for run in range(2):
+        rows = export_next(requests(spark, 2), store, there, str(tmp_path / f"run{run}"), folder)
+        numbers.append(sorted(r.export_name.rsplit("_", 1)[1] for r in rows.collect()))
+    assert numbers == [["1.csv", "3.csv"], ["4.csv", "5.csv"]]
