@@ -95,3 +95,14 @@ def test_later_runs_take_other_names(spark, tmp_path):
         rows = export_next(requests(spark, 2), store, there, str(tmp_path / f"run{run}"), folder)
         numbers.append(sorted(r.export_name.rsplit("_", 1)[1] for r in rows.collect()))
     assert numbers == [["1.csv", "3.csv"], ["4.csv", "5.csv"]]
+
+
+def test_stored_readings_are_moved_once_for_an_export(spark):
+    names = spark.createDataFrame([(0, "A_1.csv")], "request_id long, export_name string")
+    # Without broadcasts, as with many requests: by gauge and hour, then by request and instant.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = exports.export_rows(requests(spark, 1), readings(spark), names)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "LeftSemi" not in plan and "hashpartitioning(site_no" in plan
