@@ -32,10 +32,11 @@ FORECAST_TO = datetime(2025, 12, 1, tzinfo=timezone.utc)
 
 def with_past_and_actual(readings: DataFrame, ahead: timedelta = AHEAD) -> DataFrame:
     """Valid delivered readings with the flow ``ahead`` earlier and the latest one within ``ahead`` after."""
-    valid = rd.delivered_series(readings).filter(F.col("flow_cfs").isNotNull()).select(
-        "site_no", "timestamp_utc", "flow_cfs")
+    # Looking back and ahead reads its input several times, so each is written once.
+    valid = versions.written(rd.delivered_series(readings).filter(F.col("flow_cfs").isNotNull()).select(
+        "site_no", "timestamp_utc", "flow_cfs"), "forecast_readings")
     reach = ahead // timedelta(microseconds=1)
-    past = series.time_lookback(valid, ["site_no"], "flow_cfs", {"past_cfs": reach})
+    past = versions.written(series.time_lookback(valid, ["site_no"], "flow_cfs", {"past_cfs": reach}), "forecast_past")
     return series.time_lookahead(past, ["site_no"], "flow_cfs", "actual_cfs", reach)
 
 

@@ -8,6 +8,7 @@ instant.
 from __future__ import annotations
 
 import random
+import re
 from datetime import datetime, timedelta
 
 import pytest
@@ -99,3 +100,11 @@ def test_exact_median_micros_matches_percentile(spark, seed):
     got = {r.k: r.m for r in stats.exact_median_micros(df, ["k"], "v", "m").collect()}
     want = {r.k: r.m for r in df.groupBy("k").agg(F.percentile("v", F.lit(0.5)).alias("m")).collect()}
     assert got == want
+
+
+def test_lookahead_does_not_read_a_frame_anew_for_every_row(spark):
+    rows = spark.range(3).selectExpr("'a' AS site_no", "timestamp_seconds(id) AS timestamp_utc", "double(id) AS flow")
+    ahead = series.time_lookahead(rows, ["site_no"], "flow", "later", 1_000_000)
+    assert sorted((r.flow, r.later) for r in ahead.collect()) == [(0.0, 1.0), (1.0, 2.0), (2.0, None)]
+    frames = re.findall(r"specifiedwindowframe\(rangeframe, ([^,]*),", ahead._jdf.queryExecution().toString().lower())
+    assert frames and all(start.startswith("unboundedpreceding") for start in frames)
