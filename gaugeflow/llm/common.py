@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import json
+import zlib
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 from itertools import accumulate
 
 import numpy as np
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow import session
+from gaugeflow.session import freed_shuffles
 from gaugeflow.sources.tables import table_path
 
 # Rows per Arrow batch: bounds what a Python worker holds when texts are long.
@@ -22,8 +23,6 @@ BATCH_ROWS = 1000
 # Bits of a table that tells which values may be in a set: 32 MB, whatever the size of the set.
 FILTER_BITS = 1 << 28
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Session settings of the corpus jobs; executors get the package for their Python functions."""
@@ -38,17 +37,6 @@ def read(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-@contextmanager
-def freed_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Shuffle files of writes in this block are removed as soon as the write is done, not when memory runs low."""
-    before = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
-
-
 def save(df: DataFrame, job: str, **options: str) -> DataFrame:
     """Write ``df`` to a fresh folder of the shared work area and read it back.
 
@@ -61,6 +49,23 @@ def save(df: DataFrame, job: str, **options: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class Marks(np.ndarray):
+    """A table of bits that is sent and stored compressed: the fewer are set, the smaller it is."""
+
+    def __reduce__(self) -> tuple:
+        return _unpacked, (zlib.compress(self, 1),)
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(packed), np.uint8)
+
+
+def marked(table: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Whether the bit of each value is set; a value's place is its remainder by the number of bits."""
+    at = values & values.dtype.type(len(table) * 8 - 1)
+    return table[at >> at.dtype.type(3)] >> (at & at.dtype.type(7)).astype(np.uint8) & 1 > 0
+
+
 def marks(df: DataFrame, place: Column) -> np.ndarray:
     """``FILTER_BITS`` bits, with those at the ``place`` of every row of ``df`` set."""
     at = place + 1
@@ -69,7 +74,7 @@ def marks(df: DataFrame, place: Column) -> np.ndarray:
     table = np.zeros(FILTER_BITS // 8, np.uint8)
     for part, bits in parts.toLocalIterator():
         table[(part - 1) * len(bits):part * len(bits)] = np.frombuffer(bits, np.uint8)
-    return table
+    return table.view(Marks)
 
 
 def may_be_in(ids: DataFrame, column: str) -> Column:
@@ -82,11 +87,10 @@ def may_be_in(ids: DataFrame, column: str) -> Column:
     table = ids.sparkSession.sparkContext.broadcast(marks(ids, place))
 
     @F.pandas_udf("boolean")
-    def marked(places: pd.Series) -> pd.Series:
-        at = places.to_numpy()
-        return pd.Series(table.value[at >> 3] >> (at & 7) & 1 > 0)
+    def is_marked(places: pd.Series) -> pd.Series:
+        return pd.Series(marked(table.value, places.to_numpy()))
 
-    return marked(place)
+    return is_marked(place)
 
 
 def without(df: DataFrame, ids: DataFrame, column: str) -> DataFrame:

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import pickle
+
+import numpy as np
+from pyspark.sql import functions as F
+
 from gaugeflow.llm import common
 
 
@@ -15,3 +20,10 @@ def test_rows_without_listed_ids(spark, monkeypatch):
         monkeypatch.setattr(common, "FILTER_BITS", bits)
         assert sorted(r.text for r in common.without(rows, ids, "doc_id").collect()) == expected
     assert common.without(rows, ids.limit(0), "doc_id").count() == 20000
+
+
+def test_a_table_with_few_marks_is_sent_small(spark):
+    table = common.marks(spark.range(1000), F.col("id") * 1000)
+    sent = pickle.dumps(table)
+    assert len(sent) < 1_000_000 and np.array_equal(pickle.loads(sent), table)
+    assert np.flatnonzero(common.marked(table, np.arange(5000))).tolist() == [0, 1000, 2000, 3000, 4000]
