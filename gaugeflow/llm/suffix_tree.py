@@ -12,7 +12,9 @@ to predict new words.  A text's probability is the product of its words'.
 The trees grow with the texts, so they are stored tables.  Each sequence has
 one value there, made so that the sum over all sequences of a text is the log
 probability of the text.  Sequences are counted and looked up in buckets of
-their hashes: a task packs what it has for a bucket into one row.
+their hashes: a task packs what it has for a bucket into one row.  The values
+of the most frequent sequences are added up where the texts are, and sequences
+without a value are left out there, so that few have to be looked up.
 """
 
 from __future__ import annotations
@@ -28,7 +30,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeflow.llm.common import map_batches, prepare, read, save, texts_of
+from gaugeflow.llm.common import FILTER_BITS, map_batches, marked, marks, prepare, read, save, texts_of
 
 # Symbols of the longest sequences: the predicted one and those before it.
 LETTERS, WORDS = 6, 3
@@ -38,7 +40,9 @@ END_OF_TEXT = b"\n"
 HELD_WORDS = 500_000
 SUMS = ("value", "base", "known", "tokens")
 # Sequences in a bucket, and those packed at once by a task.
-BUCKET_SEQUENCES, PACKED = 8_000_000, 4_000_000
+BUCKET_SEQUENCES, PACKED = 2_000_000, 4_000_000
+# Sequences whose values every task has at hand: some 8 MB.
+HELD_VALUES = 200_000
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 # Symbols of some items one after the other, each item between two end symbols, and the items' sizes with both.
@@ -137,12 +141,14 @@ def _chunks(batches: Iterator[pa.RecordBatch], symbols_of: Callable, longest: in
         yield (np.concatenate([h[0] for h in held]), np.concatenate([h[1] for h in held])), np.concatenate([h[2] for h in held])
 
 
-def count_sequences(items: DataFrame, symbols_of: Callable, longest: int, bits: int) -> DataFrame:
-    """``(length, key, before, shorter, n)`` of all sequences that occur often enough."""
+def count_sequences(items: DataFrame, symbols_of: Callable, lengths: range, bits: int) -> DataFrame:
+    """``(length, key, before, shorter, n)`` of all sequences of these lengths that occur often enough."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for symbols, _ in _chunks(batches, symbols_of, longest):
-            for length, (_, keys, before, shorter) in enumerate(sequences(symbols, longest), 1):
+        for symbols, _ in _chunks(batches, symbols_of, lengths[-1]):
+            for length, (_, keys, before, shorter) in enumerate(sequences(symbols, lengths[-1]), 1):
+                if length not in lengths:
+                    continue
                 distinct, first, n = np.unique(keys, return_index=True, return_counts=True)
                 rows = list(_packed(distinct, bits, before[first], shorter[first], n.astype(np.uint32)))
                 if rows:
@@ -164,58 +170,84 @@ def count_sequences(items: DataFrame, symbols_of: Callable, longest: int, bits:
 
 
 def grow(found: DataFrame, known: DataFrame, lengths: range) -> DataFrame:
-    """``(key, value)`` of a tree: ``known`` has ``(key, n, chance)`` of the sequences one symbol shorter than the first length."""
-    values = known.select("key", F.log10("chance").alias("value"))
+    """``(key, n, value)`` of a tree: ``known`` has ``(key, n, chance)`` of the sequences one symbol shorter than the first length."""
+    values = known.select("key", "n", F.log10("chance").alias("value"))
+    own = (F.col("n") - DISCOUNT) / F.col("total")
     for length in lengths:
         rows = save(found.where(F.col("length") == length).join(known.select(F.col("key").alias("before"), F.col("n").alias("total")), "before")
                     .join(known.select(F.col("key").alias("shorter"), F.col("chance").alias("less")), "shorter")
-                    .withColumn("own", (F.col("n") - DISCOUNT) / F.col("total")), "suffix_tree")
-        left = rows.groupBy("before").agg((1 - F.sum("own")).alias("left"))
-        rows = rows.join(left, "before")
-        gain = F.sum(F.col("n") * F.log(F.col("own") / F.col("less") + F.col("left"))) + (
+                    .select("key", "before", "n", "total", "less"), "suffix_tree")
+        left = rows.groupBy("before").agg((1 - F.sum(own)).alias("left"))
+        gain = F.sum(F.col("n") * F.log(own / F.col("less") + F.col("left"))) + (
             F.first("total") - F.sum("n")) * F.log(F.first("left"))
-        kept = save(rows.groupBy("before").agg(gain.alias("gain"), F.count("*").alias("nexts"), F.first("left").alias("left"))
+        kept = save(rows.join(left, "before").groupBy("before").agg(gain.alias("gain"), F.count("*").alias("nexts"), F.first("left").alias("left"))
                     .where("gain > nexts + 5").select("before", "left"), "suffix_tree")
-        known = save(rows.drop("left").join(kept, "before", "left").select(
+        known = save(rows.join(kept, "before", "left").select(
             "key", "n", F.when(F.col("left").isNull(), F.col("less")).otherwise(
-                F.col("own") + F.col("left") * F.col("less")).alias("chance"), "less", "left"), "suffix_tree")
-        values = values.unionByName(kept.select(F.col("before").alias("key"), F.log10("left").alias("value"))).unionByName(
-            known.where("left is not null").select("key", F.log10(F.col("chance") / F.col("left") / F.col("less")).alias("value")))
-    return save(values.groupBy("key").agg(F.sum("value").alias("value")), "suffix_tree")
+                own + F.col("left") * F.col("less")).alias("chance"), "less", "left"), "suffix_tree")
+        values = values.unionByName(kept.select(F.col("before").alias("key"), F.lit(0).cast("long").alias("n"), F.log10("left").alias("value"))).unionByName(
+            known.where("left is not null").select("key", "n", F.log10(F.col("chance") / F.col("left") / F.col("less")).alias("value")))
+    return save(values.groupBy("key").agg(F.max("n").alias("n"), F.sum("value").alias("value")), "suffix_tree")
+
+
+def _by_key(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The keys in order and the ``SUMS`` of each, with zeros for a last one that stands for all others."""
+    order = np.argsort(table.column("key").to_numpy())
+    return (np.append(table.column("key").to_numpy()[order], 0),
+            np.array([np.append(table.column(c).to_numpy()[order], 0.0) for c in SUMS]))
+
+
+def _places(known: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    at = np.searchsorted(known[:-1], keys)
+    at[known[at] != keys] = len(known) - 1
+    return at
+
+
+def _added(items: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
+    return np.array([np.bincount(items, column, minlength=n) for column in values], np.float64)
 
 
 def add_values(items: DataFrame, symbols_of: Callable, longest: int, bits: int, values: DataFrame) -> DataFrame:
-    """``row`` of each item with the sums of the columns ``SUMS`` of ``values`` over its sequences."""
+    """``row`` of each item with the sums of the columns ``SUMS`` of ``values`` (``key``, ``n``, ...) over its sequences."""
+    context = items.sparkSession.sparkContext
+    often = context.broadcast(_by_key(values.orderBy(F.desc("n"), "key").limit(HELD_VALUES).toArrow()))
+    there = context.broadcast(marks(values, F.col("key").bitwiseAND(F.lit(FILTER_BITS - 1))))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, columns = often.value
         for symbols, rows in _chunks(batches, symbols_of, longest):
             item = np.repeat(np.arange(len(rows), dtype=np.uint32), symbols[1])
+            sums = np.zeros((len(SUMS), len(rows)))
             for at, keys, _, _ in sequences(symbols, longest):
+                valued = marked(there.value, keys)
+                keys, of = keys[valued], item[at[valued]]
+                places = _places(known, keys.view(np.int64))
+                sums += _added(of, columns[:, places], len(rows))
+                rare = places == len(known) - 1
+                keys, of = keys[rare], of[rare]
                 order = np.argsort(keys)
                 packed = []
-                for bucket, own, of in _packed(keys[order], bits, item[at[order]]):
-                    present, of = np.unique(np.frombuffer(of, np.uint32), return_inverse=True)
-                    packed.append((bucket, own, of.astype(np.uint32).tobytes(), rows[present].tobytes()))
+                for bucket, own, part in _packed(keys[order], bits, of[order]):
+                    present, part = np.unique(np.frombuffer(part, np.uint32), return_inverse=True)
+                    packed.append((bucket, own, part.astype(np.uint32).tobytes(), rows[present].tobytes(), b""))
                 if packed:
-                    yield pa.record_batch([*map(pa.array, zip(*packed))], ["bucket", "keys", "items", "rows"])
+                    yield pa.record_batch([*map(pa.array, zip(*packed))], ["bucket", "keys", "items", "rows", "sums"])
+            bucket = int((rows[:1].astype(np.uint64) * _FACTOR >> np.uint64(64 - bits))[0])
+            yield pa.record_batch([*map(pa.array, ([bucket], [b""], [b""], [rows.tobytes()], [sums.tobytes()]))],
+                                  ["bucket", "keys", "items", "rows", "sums"])
 
     def look_up(packed: pa.Table, table: pa.Table) -> pa.Table:
-        order = np.argsort(table.column("key").to_numpy())
-        known = np.append(table.column("key").to_numpy()[order], 0)
-        columns = [np.append(table.column(c).to_numpy()[order], 0.0) for c in SUMS]
-        rows, sums = [], [[] for _ in SUMS]
-        for keys, items, of in zip(*(packed.column(c).to_pylist() for c in ("keys", "items", "rows"))):
-            keys, items, of = np.frombuffer(keys, np.int64), np.frombuffer(items, np.uint32), np.frombuffer(of, np.int64)
-            at = np.searchsorted(known[:-1], keys)
-            at[known[at] != keys] = len(known) - 1
+        known, columns = _by_key(table)
+        rows, sums = [np.empty(0, np.int64)], [np.empty((len(SUMS), 0))]
+        for keys, items, of, added in zip(*(packed.column(c) for c in ("keys", "items", "rows", "sums"))):
+            keys, items, of, added = (np.frombuffer(value.as_py(), kind) for value, kind in (
+                (keys, np.int64), (items, np.uint32), (of, np.int64), (added, np.float64)))
             rows.append(of)
-            for out, column in zip(sums, columns):
-                out.append(np.bincount(items, column[at], minlength=len(of)))
-        rows, sums = (np.concatenate(rows), [np.concatenate(s) for s in sums]) if rows else (np.empty(0, np.int64), [np.empty(0)] * len(SUMS))
-        distinct, at = np.unique(rows, return_inverse=True)
-        return pa.table({"row": distinct, **{c: np.bincount(at, s, minlength=len(distinct)) for c, s in zip(SUMS, sums)}})
+            sums.append(added.reshape(len(SUMS), -1) if len(added) else _added(items, columns[:, _places(known, keys)], len(of)))
+        distinct, at = np.unique(np.concatenate(rows), return_inverse=True)
+        return pa.table({"row": distinct, **dict(zip(SUMS, _added(at, np.concatenate(sums, axis=1), len(distinct))))})
 
-    return items.mapInArrow(pack, "bucket long, keys binary, items binary, rows binary").groupBy("bucket").cogroup(
+    return items.mapInArrow(pack, "bucket long, keys binary, items binary, rows binary, sums binary").groupBy("bucket").cogroup(
         values.withColumn("bucket", F.shiftrightunsigned("key", 64 - bits)).groupBy("bucket")).applyInArrow(
         look_up, "row long, " + ", ".join(f"{c} double" for c in SUMS)).groupBy("row").agg(*[F.sum(c).alias(c) for c in SUMS])
 
@@ -225,12 +257,12 @@ def score_letters(words: DataFrame) -> DataFrame:
     spark, training = words.sparkSession, words.where("n > 0")
     letters = training.agg(F.sum(F.length("word") + 1)).first()[0] or 1
     start = spark.createDataFrame([(0, letters, 1 / 256)], "key long, n long, chance double")
-    found = save(count_sequences(training, symbols_of_words, LETTERS, bucket_bits(letters)), "suffix_tree")
+    found = save(count_sequences(training, symbols_of_words, range(1, LETTERS + 1), bucket_bits(letters)), "suffix_tree")
     values = grow(found, start, range(1, LETTERS + 1))
     each = values.where("key = 0").first().value
     most = words.agg(F.sum(F.length("word") + 1)).first()[0]
     sums = add_values(words, symbols_of_words, LETTERS, bucket_bits(LETTERS * (most or 0)), values.select(
-        "key", "value", *[F.lit(0.0).alias(c) for c in SUMS[1:]]))
+        "key", "n", "value", *[F.lit(0.0).alias(c) for c in SUMS[1:]]))
     return words.select("row", (F.length("word") + 1).alias("size")).join(sums, "row", "left").select(
         "row", (F.coalesce("value", F.lit(0.0)) + F.col("size") * each).alias("letters"))
 
@@ -256,7 +288,7 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     unseen = max(distinct, 1)
     known = save(words.join(score_letters(words), "row").select(F.col("row").alias("key"), "n", (
         (F.col("n") + unseen * F.pow(F.lit(10.0), "letters")) / (total + unseen)).alias("chance")), "suffix_tree")
-    found = save(count_sequences(docs.where("training"), symbols_of_texts, WORDS, bucket_bits(total)), "suffix_tree")
+    found = save(count_sequences(docs.where("training"), symbols_of_texts, range(2, WORDS + 1), bucket_bits(total)), "suffix_tree")
     values = grow(found, known, range(2, WORDS + 1)).join(known.select(
         "key", F.log10(F.col("n") + 0.5).alias("base"), (F.col("n") > 0).cast("double").alias("known"),
         F.lit(1.0).alias("tokens")), "key", "left").na.fill(0.0)

@@ -111,3 +111,13 @@ def test_rare_sequences_are_kept_in_many_texts(spark):
         spark.createDataFrame([(100 + i, "p q r") for i in range(3)] + [(200, "p q r"), (201, "r q p")], "doc_id long, text string"))
     got = {r.doc_id: r.score for r in st.score_texts(docs, F.col("doc_id") < 200).where("held_out").collect()}
     assert got[200] > got[201] + 5
+
+
+def test_scores_do_not_depend_on_the_values_at_hand(spark, monkeypatch):
+    common.prepare(spark)
+    docs = spark.createDataFrame([(i, "a b c a b d " * 20 + f"w{i}") for i in range(20)], "doc_id long, text string")
+    scores = []
+    for held in (st.HELD_VALUES, 3):
+        monkeypatch.setattr(st, "HELD_VALUES", held)
+        scores.append({r.doc_id: r.score for r in st.score_texts(docs, F.col("doc_id") < 15).collect()})
+    assert scores[0] == pytest.approx(scores[1])
