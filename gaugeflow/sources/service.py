@@ -30,12 +30,15 @@ from __future__ import annotations
 
 import importlib
 import time
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import date, datetime, timedelta, timezone
+from itertools import batched, groupby
 from urllib.error import HTTPError, URLError
 from urllib.parse import urlencode
 from urllib.request import urlopen
 
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampType
@@ -47,12 +50,15 @@ SERVICE_URLS = {
     "dv": "https://waterservices.usgs.gov/nwis/dv/",
 }
 TIMEOUTS = {"iv": 30.0, "dv": 60.0}
+# The service takes no more gauges in one request.
+GAUGES_PER_REQUEST = 100
 
 RESPONSE_SCHEMA = StructType([
     StructField("state_cd", StringType()), StructField("start_dt", StringType()),
     StructField("end_dt", StringType()), StructField("fetched_at", TimestampType()),
     StructField("http_status", IntegerType()), StructField("body", StringType()),
 ])
+_RESPONSE_TYPES = pa.string(), pa.string(), pa.string(), pa.timestamp("us", "UTC"), pa.int32(), pa.string()
 
 
 def http_get(url: str, params: dict[str, str], timeout: float) -> tuple[int, str]:
@@ -102,18 +108,23 @@ def _fetch_function(options: dict[str, str]):
     return http_get
 
 
-def _fetch_rows(options: dict[str, str], service: str, requests: list[tuple[str, str, str]]) -> Iterator[tuple]:
-    """Fetch ``(state, start, end)`` requests one after another; one row per request."""
+def _fetch_rows(options: dict[str, str], service: str, requests: Iterable[tuple]) -> Iterator[tuple]:
+    """Fetch ``(state, start, end)`` requests one after another; one row per request.
+
+    A request may name the gauges it wants after these three; the service
+    takes either them or a state.
+    """
     fetch = _fetch_function(options)
     url = options.get("base_url", SERVICE_URLS[service])
     timeout = float(options.get("timeout_seconds", TIMEOUTS[service]))
     pause = float(options.get("pause_seconds", "1" if service == "dv" else "0"))
     # The service reads an instant without an offset as local time.
     zone = "Z" if service == "iv" else ""
-    for k, (state, a, b) in enumerate(requests):
+    for k, (state, a, b, *gauges) in enumerate(requests):
         if k and pause:
             time.sleep(pause)
-        params = {"format": "json", "stateCd": state, "startDT": a + zone, "endDT": b + zone,
+        place = {"sites": ",".join(gauges)} if gauges else {"stateCd": state}
+        params = {"format": "json", **place, "startDT": a + zone, "endDT": b + zone,
                   "parameterCd": defaults.FEED["parameterCd"], "siteType": defaults.FEED["siteType"],
                   "siteStatus": defaults.FEED["siteStatus"]}
         status, body = fetch(url, params, timeout)
@@ -244,6 +255,31 @@ def fetch_daily(spark, as_of: date, years_back: int = defaults.HISTORY_YEARS,
             .options(**options).load())
 
 
+def fetch_daily_of(gauges: DataFrame, as_of: date, years_back: int = defaults.HISTORY_YEARS,
+                   chunk_years: int = defaults.CHUNK_YEARS, max_parallel: int = 4, **options: str) -> DataFrame:
+    """The backfill of :func:`fetch_daily` for ``gauges`` (``state_cd``, ``site_no``), in requests for some of them each.
+
+    Years of a whole state are one response, which grows with the number of
+    its gauges; here no response holds more than ``GAUGES_PER_REQUEST``.
+    """
+    session.ship_package(gauges.sparkSession)
+    chunks = daily_chunks(as_of, years_back, chunk_years)
+
+    def requests(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        for state, of_state in groupby(rows, lambda row: row[0]):
+            for some in batched((site_no for _, site_no in of_state), GAUGES_PER_REQUEST):
+                yield from ((state, a, b, *some) for a, b in chunks)
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # One response at a time, so that a task never holds several.
+        for row in _fetch_rows(options, "dv", requests(batches)):
+            yield pa.record_batch([pa.array([value], kind) for value, kind in zip(row, _RESPONSE_TYPES)], RESPONSE_SCHEMA.names)
+
+    ordered = gauges.select("state_cd", "site_no").distinct().repartitionByRange(max_parallel, "state_cd", "site_no")
+    return ordered.sortWithinPartitions("state_cd", "site_no").mapInArrow(fetch, RESPONSE_SCHEMA)
+
+
 def stream_instant(spark, start: datetime, states: str = defaults.FEED["stateCd"], slice_minutes: int = 60,
                    **options: str):
     """Instantaneous-value responses as a streaming DataFrame, starting at ``start``.

@@ -15,6 +15,11 @@ def fetch(url: str, params: dict[str, str], timeout: float) -> tuple[int, str]:
     return 200, json.dumps({"value": {"timeSeries": [series]}})
 
 
+def fetch_sites(url: str, params: dict[str, str], timeout: float) -> tuple[int, str]:
+    """Answers a request for gauges with their ids."""
+    return 200, params["sites"]
+
+
 def fetch_flaky(url: str, params: dict[str, str], timeout: float) -> tuple[int, str]:
     """Logs each request as a file in the folder ``url``; the first for a window that starts at an odd hour fails."""
     window = params["startDT"].replace(":", "")

@@ -44,6 +44,22 @@ def test_service_source_fetches_in_parallel_and_flattens(spark):
     assert daily.rdd.getNumPartitions() == 2 and daily.count() == 4
 
 
+def test_backfill_asks_for_some_gauges_at_a_time(spark):
+    spark.sparkContext.addPyFile(os.path.join(HERE, "fake_service.py"))
+    # Made-up gauges, each listed twice.
+    gauges = spark.range(500).select(F.lit("VA").alias("state_cd"), F.format_string("%08d", F.col("id") % 250).alias("site_no"))
+    answers = service.fetch_daily_of(gauges, date(2025, 9, 30), max_parallel=2, transport="fake_service:fetch_sites",
+                                     pause_seconds="0")
+    assert answers.schema == service.RESPONSE_SCHEMA and answers.rdd.getNumPartitions() == 2
+    asked = {}
+    for row in answers.collect():
+        sites = row.body.split(",")
+        assert row.state_cd == "VA" and len(sites) <= service.GAUGES_PER_REQUEST
+        asked.setdefault((row.start_dt, row.end_dt), []).extend(sites)
+    assert sorted(asked) == service.daily_chunks(date(2025, 9, 30))
+    assert all(sorted(sites) == [f"{n:08d}" for n in range(250)] for sites in asked.values())
+
+
 def test_versions_take_newest_complete(spark, tmp_path):
     table = str(tmp_path / "t")
     assert versions.read_current(spark, table, schemas.RUN_LOG) is None
