@@ -23,6 +23,7 @@ import os
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -94,10 +95,17 @@ class WordEncoder:
     def __call__(self, texts: list[str]) -> list[bytes]:
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-        words = [text.replace("\n", " ").split(" ") for text in texts]
-        new = set().union(*words).difference(self.known)
+        words, ends = [], [0]
+        for text in texts:
+            words += text.replace("\n", " ").split(" ")
+            ends.append(len(words))
+        found = list(map(self.known.get, words))
+        unknown = [at for at, ids in enumerate(found) if ids is None]
+        new = {words[at] for at in unknown}
         self._learn(new)
-        ids = [b"".join(map(self.known.__getitem__, each)) for each in words]
+        for at in unknown:
+            found[at] = self.known[words[at]]
+        ids = [b"".join(found[start:end]) for start, end in pairwise(ends)]
         for word in new:
             if len(word) > LONGEST_REMEMBERED:
                 self.known.pop(word, None)
