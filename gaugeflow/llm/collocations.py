@@ -20,7 +20,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import reduce
-from itertools import compress
+from itertools import compress, repeat
 from operator import add
 from zlib import crc32
 
@@ -72,16 +72,16 @@ def chunks_of(text: bytes, overlap: int = LONGEST_PHRASE - 1, every: int = TRIGG
         start, opens = (end + 1, True) if closes else (end - overlap, False)
 
 
-def phrases_in(chunks: list[bytes], size: int, overlap: int = LONGEST_PHRASE - 1, seeds: list[int] | None = None,
+def phrases_in(chunks: list[bytes], size: int, overlap: int = LONGEST_PHRASE - 1, seed: int = 0,
                frequent: np.ndarray | None = None) -> tuple[list[bytes], np.ndarray]:
     """The phrases of ``size`` words that count for each chunk, and the position of its chunk for each.
 
     With ``frequent`` only phrases whose parts without the last and without
-    the first word are both marked there; ``seeds`` are the checksums of the
-    languages of the chunks.
+    the first word are both marked there; ``seed`` is the checksum of the
+    language of the chunks.
     """
     words = b" ".join(chunks).split()
-    following = [b" " + word for word in words]
+    following = [b" " + word for word in words] if size > 1 else []
     lengths = np.array([chunk.count(b" ") + 1 for chunk in chunks], np.int64)
     # Phrases that end within the words shared with the chunk before count there.
     shared = np.array([0 if chunk.startswith(b"\t") else overlap for chunk in chunks], np.int64)
@@ -89,7 +89,7 @@ def phrases_in(chunks: list[bytes], size: int, overlap: int = LONGEST_PHRASE - 1
     end = np.arange(len(words)) - np.repeat(np.cumsum(lengths) - lengths, lengths) + size
     counts = (end <= lengths[chunk]) & (end > shared[chunk])
     if frequent is not None:
-        sums = list(map(crc32, words, np.repeat(seeds, lengths).tolist()))
+        sums = list(map(crc32, words, repeat(seed)))
         for k in range(1, size - 1):
             sums = list(map(crc32, following[k:], sums))
         places = np.array(sums, np.int64) & (FILTER_BITS - 1)
@@ -149,18 +149,22 @@ def phrase_counts(docs: DataFrame, longest: int = LONGEST_PHRASE, least: int = L
     for size in range(1, longest + 1):
 
         def search(counts: dict, batch: pa.RecordBatch, size: int = size, frequent=frequent) -> None:
-            langs, strings, times = (column.to_pylist() for column in batch.columns)
-            seeds = [crc32(lang.encode()) for lang in langs]
-            phrases, chunk = phrases_in(strings, size, longest - 1, seeds, None if frequent is None else frequent.value)
-            lang_of, n = np.array(langs, object)[chunk], np.array(times, np.int64)[chunk]
-            for lang in set(langs):
-                held, mine = counts.setdefault(lang, Counter()), lang_of == lang
-                held.update(compress(phrases, (mine & (n == 1)).tolist()))
-                repeated = mine & (n > 1)
-                for phrase, occurrences in zip(compress(phrases, repeated.tolist()), n[repeated].tolist()):
-                    held[phrase] += occurrences
+            # Chunks that occur once, nearly all, need no sum of their own; so each language goes in two parts.
+            groups: dict[tuple[str, bool], tuple[list[bytes], list[int]]] = {}
+            for lang, string, n in zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns)):
+                strings, times = groups.setdefault((lang, n > 1), ([], []))
+                strings.append(string)
+                times.append(n)
+            for (lang, repeated), (strings, times) in groups.items():
+                phrases, chunk = phrases_in(strings, size, longest - 1, crc32(lang.encode()), None if frequent is None else frequent.value)
+                held = counts.setdefault(lang, Counter())
+                if repeated:
+                    for phrase, occurrences in zip(phrases, np.array(times, np.int64)[chunk].tolist()):
+                        held[phrase] += occurrences
+                else:
+                    held.update(phrases)
                 if size == 1:
-                    held[b""] += int(n[mine].sum())
+                    held[b""] += int(np.array(times, np.int64)[chunk].sum())
 
         level = _added_up(chunks, search).where((F.col("n") >= least) | (F.length("string") == 0))
         levels.append(save(level.select("lang", F.col("string").cast("string").alias("phrase"), F.col("n").alias("a")),
