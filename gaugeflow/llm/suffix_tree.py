@@ -23,10 +23,12 @@ import itertools
 import math
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -141,14 +143,26 @@ def _chunks(batches: Iterator[pa.RecordBatch], symbols_of: Callable, longest: in
         yield (np.concatenate([h[0] for h in held]), np.concatenate([h[1] for h in held])), np.concatenate([h[2] for h in held])
 
 
-def count_sequences(items: DataFrame, symbols_of: Callable, lengths: range, bits: int) -> DataFrame:
-    """``(length, key, before, shorter, n)`` of all sequences of these lengths that occur often enough."""
+def _key_marks(sequences: DataFrame) -> Broadcast:
+    """Bits that tell which keys may be in ``sequences``; see :func:`marked`."""
+    return sequences.sparkSession.sparkContext.broadcast(marks(sequences, F.col("key").bitwiseAND(F.lit(FILTER_BITS - 1))))
+
+
+def count_sequences(items: DataFrame, symbols_of: Callable, lengths: range, bits: int, often: Broadcast | None = None) -> DataFrame:
+    """``(length, key, before, shorter, n)`` of all sequences of these lengths that occur often enough.
+
+    ``often`` marks those one symbol shorter that do: no other can be a part
+    of one.  Longer sequences need not be counted then.
+    """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for symbols, _ in _chunks(batches, symbols_of, lengths[-1]):
             for length, (_, keys, before, shorter) in enumerate(sequences(symbols, lengths[-1]), 1):
                 if length not in lengths:
                     continue
+                if often is not None:
+                    may = marked(often.value, before) & marked(often.value, shorter)
+                    keys, before, shorter = keys[may], before[may], shorter[may]
                 distinct, first, n = np.unique(keys, return_index=True, return_counts=True)
                 rows = list(_packed(distinct, bits, before[first], shorter[first], n.astype(np.uint32)))
                 if rows:
@@ -209,9 +223,8 @@ def _added(items: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
 
 def add_values(items: DataFrame, symbols_of: Callable, longest: int, bits: int, values: DataFrame) -> DataFrame:
     """``row`` of each item with the sums of the columns ``SUMS`` of ``values`` (``key``, ``n``, ...) over its sequences."""
-    context = items.sparkSession.sparkContext
-    often = context.broadcast(_by_key(values.orderBy(F.desc("n"), "key").limit(HELD_VALUES).toArrow()))
-    there = context.broadcast(marks(values, F.col("key").bitwiseAND(F.lit(FILTER_BITS - 1))))
+    often = items.sparkSession.sparkContext.broadcast(_by_key(values.orderBy(F.desc("n"), "key").limit(HELD_VALUES).toArrow()))
+    there = _key_marks(values)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, columns = often.value
@@ -288,8 +301,12 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     unseen = max(distinct, 1)
     known = save(words.join(score_letters(words), "row").select(F.col("row").alias("key"), "n", (
         (F.col("n") + unseen * F.pow(F.lit(10.0), "letters")) / (total + unseen)).alias("chance")), "suffix_tree")
-    found = save(count_sequences(docs.where("training"), symbols_of_texts, range(2, WORDS + 1), bucket_bits(total)), "suffix_tree")
-    values = grow(found, known, range(2, WORDS + 1)).join(known.select(
+    levels = [known]
+    for length in range(2, WORDS + 1):
+        often = _key_marks(levels[-1].where(F.col("n") >= LEAST_COUNT))
+        levels.append(save(count_sequences(docs.where("training"), symbols_of_texts, range(length, length + 1),
+                                           bucket_bits(total), often), "suffix_tree"))
+    values = grow(reduce(DataFrame.unionByName, levels[1:]), known, range(2, WORDS + 1)).join(known.select(
         "key", F.log10(F.col("n") + 0.5).alias("base"), (F.col("n") > 0).cast("double").alias("known"),
         F.lit(1.0).alias("tokens")), "key", "left").na.fill(0.0)
     sums = add_values(docs, symbols_of_texts, WORDS, bucket_bits(WORDS * (seen or 0)), values)

@@ -121,3 +121,14 @@ def test_scores_do_not_depend_on_the_values_at_hand(spark, monkeypatch):
         monkeypatch.setattr(st, "HELD_VALUES", held)
         scores.append({r.doc_id: r.score for r in st.score_texts(docs, F.col("doc_id") < 15).collect()})
     assert scores[0] == pytest.approx(scores[1])
+
+
+def test_marks_of_frequent_parts_lose_no_frequent_sequence(spark):
+    # Made-up texts with repeated and single phrases.
+    texts = ["a b c d", "a b c e", "x a b", "c d once only", None, ""] * 2 + ["quite different words", "a b c d"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "row long, text string")
+    one, two, three = (st.count_sequences(docs, st.symbols_of_texts, range(n, n + 1), 1) for n in (1, 2, 3))
+    for shorter, longer in ((one, two), (two, three)):
+        length = longer.first().length
+        marked = st.count_sequences(docs, st.symbols_of_texts, range(length, length + 1), 1, st._key_marks(shorter))
+        assert sorted(marked.collect()) == sorted(longer.collect())
