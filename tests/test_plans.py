@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from gaugeflow.plans import snapshot, store
 
 
@@ -37,3 +39,11 @@ def test_detail_page_shares_the_snapshot_shuffle(spark, data_dir):
     store_shuffles = [line for line in final.splitlines()
                       if "REPARTITION_BY_COL" in line and "ReusedExchange" not in line]
     assert len(store_shuffles) == 1
+
+
+@pytest.mark.parametrize("job", [store.local_time_series_job])
+def test_readings_are_not_sorted_before_they_are_moved(spark, data_dir, job):
+    """A task reads far more rows than it can sort in memory, since readings are stored very compactly."""
+    plan = plan_of(job(spark, f"{data_dir}/sf0.01"))
+    assert "Exchange" in plan
+    assert "Sort" not in plan[plan.rindex("Exchange"):]
