@@ -54,7 +54,9 @@ def store_duplicates(readings: DataFrame) -> DataFrame:
     some_null = F.count(F.lit(1)) > F.count(flow)
     some_value = F.count(flow) > 0
     differs = F.coalesce(F.min(flow) != F.max(flow), F.lit(False))
-    return (rd.with_instant(readings).groupBy("site_no", TS)
+    # Rows are moved before the aggregate sorts them; the copies of one reading still go to several tasks.
+    moved = rd.with_instant(readings).repartition("site_no", TS, "fetch_id")
+    return (moved.groupBy("site_no", TS)
             .agg(F.count(F.lit(1)).alias("copies"),
                  F.countDistinct("fetch_id").alias("fetches"),
                  ((some_null & some_value) | differs).alias("revised"),
@@ -83,7 +85,8 @@ def gauge_regions(readings: DataFrame, split: float = defaults.NORTH_SOUTH_SPLIT
     newest_first = F.when(F.col("latitude").isNotNull(),
                           F.struct(F.col(TS).isNotNull().alias("_has_ts"), F.col(TS).alias("_ts"),
                                    _newest_delivery().alias("_delivery")))
-    located = (readings.groupBy("site_no")
+    # Aggregating structures sorts the rows, so they are spread over the tasks before.
+    located = (series.spread(readings).groupBy("site_no")
                .agg(F.max_by(F.struct("latitude", "longitude"), newest_first).alias("_loc")))
     return located.select("site_no", F.col("_loc.latitude").alias("latitude"),
                           F.col("_loc.longitude").alias("longitude"),

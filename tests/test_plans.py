@@ -41,7 +41,8 @@ def test_detail_page_shares_the_snapshot_shuffle(spark, data_dir):
     assert len(store_shuffles) == 1
 
 
-@pytest.mark.parametrize("job", [store.latest_per_site_job, store.local_time_series_job])
+@pytest.mark.parametrize("job", [store.latest_per_site_job, store.gauge_regions_job, store.local_time_series_job,
+                                 store.store_duplicates_job])
 def test_readings_are_not_sorted_before_they_are_moved(spark, data_dir, job):
     """A task reads far more rows than it can sort in memory, since readings are stored very compactly."""
     plan = plan_of(job(spark, f"{data_dir}/sf0.01"))
