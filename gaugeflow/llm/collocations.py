@@ -19,17 +19,18 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable, Iterator
-from functools import reduce
-from itertools import compress, repeat
+from functools import cached_property, reduce
+from itertools import compress, islice, repeat
 from operator import add
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gaugeflow.llm.common import FILTER_BITS, marks, prepare, read, save, texts_of
+from gaugeflow.llm.common import FILTER_BITS, marked, marks, prepare, read, save, texts_of
 
 LONGEST_PHRASE = 3
 LEAST_COUNT = 10
@@ -43,6 +44,8 @@ TRIGGER_EVERY = 32
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
 # Distinct strings that a task adds up before it hands them on: some 100 MB.
 HELD_STRINGS = 500_000
+# Keys of phrases that a task adds up before it hands them on: some 50 MB.
+HELD_KEYS = 2_000_000
 
 # No UTF-8 text has this byte: it stands for the punctuation between pieces, and marks a chunk that starts a piece.
 BREAK = b"\xff"
@@ -50,10 +53,18 @@ BREAK = b"\xff"
 PIECE_BYTES = bytes(255 if b in b".,;:!?\n\v\f\r" else b for b in range(256)).lower()
 
 
+def words_of(text: bytes) -> list[bytes]:
+    """The words of a text, with a break after every piece."""
+    return text.translate(PIECE_BYTES).replace(BREAK, b" \xff ").split() + [BREAK]
+
+
 def chunks_of(text: bytes, overlap: int = LONGEST_PHRASE - 1, every: int = TRIGGER_EVERY) -> Iterator[bytes]:
-    """The chunks of a text, words joined by spaces; one that starts a piece has a tab before it."""
-    words = text.translate(PIECE_BYTES).replace(BREAK, b" \xff ").split()
-    words.append(BREAK)
+    """The chunks of a text; see :func:`joined`."""
+    return joined(words_of(text), overlap, every)
+
+
+def joined(words: list[bytes], overlap: int, every: int) -> Iterator[bytes]:
+    """The chunks of the words of a text, joined by spaces; one that starts a piece has a tab before it."""
     sums = np.array(list(map(crc32, words)), np.uint64)
     breaks = sums == crc32(BREAK)
     # Positions after the last of `overlap` words whose mixed checksum is a trigger.
@@ -72,32 +83,53 @@ def chunks_of(text: bytes, overlap: int = LONGEST_PHRASE - 1, every: int = TRIGG
         start, opens = (end + 1, True) if closes else (end - overlap, False)
 
 
-def phrases_in(chunks: list[bytes], size: int, overlap: int = LONGEST_PHRASE - 1, seed: int = 0,
-               frequent: np.ndarray | None = None) -> tuple[list[bytes], np.ndarray]:
-    """The phrases of ``size`` words that count for each chunk, and the position of its chunk for each.
+class Searched:
+    """The words of some chunks, one after the other, and the phrases from each word on."""
 
-    With ``frequent`` only phrases whose parts without the last and without
-    the first word are both marked there; ``seed`` is the checksum of the
-    language of the chunks.
-    """
-    words = b" ".join(chunks).split()
-    following = [b" " + word for word in words] if size > 1 else []
-    lengths = np.array([chunk.count(b" ") + 1 for chunk in chunks], np.int64)
-    # Phrases that end within the words shared with the chunk before count there.
-    shared = np.array([0 if chunk.startswith(b"\t") else overlap for chunk in chunks], np.int64)
-    chunk = np.repeat(np.arange(len(chunks)), lengths)
-    end = np.arange(len(words)) - np.repeat(np.cumsum(lengths) - lengths, lengths) + size
-    counts = (end <= lengths[chunk]) & (end > shared[chunk])
-    if frequent is not None:
-        sums = list(map(crc32, words, repeat(seed)))
-        for k in range(1, size - 1):
-            sums = list(map(crc32, following[k:], sums))
-        places = np.array(sums, np.int64) & (FILTER_BITS - 1)
-        marked = np.append(frequent[places >> 3] >> (places & 7) & 1 > 0, np.zeros(size, bool))
-        counts &= marked[:len(words)] & marked[1:len(words) + 1]
-    at = counts.tolist()
-    parts = [compress(words, at), *(compress(following[k:], at) for k in range(1, size))]
-    return list(reduce(lambda left, right: map(add, left, right), parts)), chunk[counts]
+    def __init__(self, chunks: list[bytes], overlap: int = LONGEST_PHRASE - 1) -> None:
+        self.words = b" ".join(chunks).split()
+        lengths = np.array([chunk.count(b" ") + 1 for chunk in chunks], np.int64)
+        # Phrases that end within the words shared with the chunk before count there.
+        shared = np.array([0 if chunk.startswith(b"\t") else overlap for chunk in chunks], np.int64)
+        self.chunk = np.repeat(np.arange(len(chunks)), lengths)
+        place = np.arange(len(self.words)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+        self.left, self.shared = lengths[self.chunk] - place, shared[self.chunk] - place
+
+    def counts(self, size: int) -> np.ndarray:
+        """Whether the phrase of ``size`` words from each word on counts for its chunk."""
+        return (size <= self.left) & (size > self.shared)
+
+    @cached_property
+    def following(self) -> list[bytes]:
+        return [b" " + word for word in self.words]
+
+    def phrases(self, size: int, counts: np.ndarray) -> list[bytes]:
+        """The phrases of ``size`` words from the words on that ``counts`` tells."""
+        at = counts.tolist()
+        parts = [compress(self.words, at), *(compress(self.following[k:], at) for k in range(1, size))]
+        return list(reduce(lambda left, right: map(add, left, right), parts))
+
+    def keys(self, lang: str) -> Iterator[np.ndarray]:
+        """By size, keys of the phrases in ``lang`` from each word on; few different phrases have the same."""
+        following = keys = np.fromiter(map(crc32, self.words, repeat(crc32(lang.encode()))), np.uint64, len(self.words))
+        while True:
+            yield keys
+            following = np.append(following[1:], np.uint64(0))
+            keys = (keys * SPREAD + following) * SPREAD
+            keys ^= keys >> np.uint64(32)
+
+
+def phrases_in(chunks: list[bytes], size: int, overlap: int = LONGEST_PHRASE - 1) -> tuple[list[bytes], np.ndarray]:
+    """The phrases of ``size`` words that count for each chunk, and the position of its chunk for each."""
+    searched = Searched(chunks, overlap)
+    counts = searched.counts(size)
+    return searched.phrases(size, counts), searched.chunk[counts]
+
+
+def _both_marked(frequent: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether ``frequent`` marks the phrase from each word on and the one from the next word on."""
+    may = marked(frequent, keys)
+    return may & np.append(may[1:], False)
 
 
 def _rows(counts: dict[str | None, Counter[bytes]]) -> pa.RecordBatch:
@@ -125,53 +157,120 @@ def _added_up(df: DataFrame, count: Callable[[dict, pa.RecordBatch], None]) -> D
 
 
 def chunk_counts(docs: DataFrame, overlap: int = LONGEST_PHRASE - 1, every: int = TRIGGER_EVERY) -> DataFrame:
-    """The distinct chunks (``string``) of all texts per ``lang``, with their occurrences ``n``."""
+    """The distinct chunks and words (``string``) of all texts per ``lang``, with their occurrences ``n``.
+
+    A word has a break before it, and a break alone counts all words.
+    """
 
     def parse(counts: dict, batch: pa.RecordBatch) -> None:
+        of_batch: dict[str, Counter[bytes]] = {}
         for lang, text in zip(batch.column(0).to_pylist(), texts_of(batch)):
-            counts.setdefault(lang, Counter()).update(chunks_of(text, overlap, every))
+            words = words_of(text)
+            of_batch.setdefault(lang, Counter()).update(words)
+            counts.setdefault(lang, Counter()).update(joined(words, overlap, every))
+        for lang, words in of_batch.items():
+            del words[BREAK]
+            held = counts[lang]
+            for word, n in words.items():
+                held[BREAK + word] += n
+            held[BREAK] += words.total()
 
     return _added_up(docs.select(F.coalesce(F.col("lang").cast("string"), F.lit(NO_LANGUAGE)).alias("lang"),
                                  F.col("text").cast("string").alias("text")), parse)
 
 
+def _searched(batch: pa.RecordBatch, overlap: int) -> Iterator[tuple[str, np.ndarray | None, Searched]]:
+    """The chunks of a batch by language, with their occurrences.
+
+    Chunks that occur once, nearly all, need no sum of their own; so each
+    language comes in two parts, and this one has no occurrences.
+    """
+    groups: dict[tuple[str, bool], tuple[list[bytes], list[int]]] = {}
+    for lang, string, n in zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns)):
+        strings, times = groups.setdefault((lang, n > 1), ([], []))
+        strings.append(string)
+        times.append(n)
+    for (lang, repeated), (strings, times) in groups.items():
+        yield lang, np.array(times, np.int64) if repeated else None, Searched(strings, overlap)
+
+
+def _add_phrases(counts: dict, lang: str, times: np.ndarray | None, searched: Searched, size: int, at: np.ndarray) -> None:
+    held, phrases = counts.setdefault(lang, Counter()), searched.phrases(size, at)
+    if times is None:
+        held.update(phrases)
+    else:
+        for phrase, occurrences in zip(phrases, times[searched.chunk[at]].tolist()):
+            held[phrase] += occurrences
+
+
+def _frequent_keys(chunks: DataFrame, size: int, overlap: int, least: int, parts: Broadcast) -> DataFrame:
+    """``key`` of the phrases of ``size`` words that occur ``least`` times, and of few others.
+
+    ``parts`` marks the keys of those one word shorter.
+    """
+
+    def add_up(held: list[tuple[np.ndarray, np.ndarray | None]]) -> Iterator[pa.RecordBatch]:
+        once = [keys for keys, times in held if times is None]
+        if once:
+            keys, n = np.unique(np.concatenate(once), return_counts=True)
+            yield pa.record_batch([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
+        for keys, times in held:
+            if times is not None:
+                yield pa.record_batch([pa.array(keys.view(np.int64)), pa.array(times)], ["key", "n"])
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n = [], 0
+        for batch in batches:
+            for lang, times, searched in _searched(batch, overlap):
+                shorter, keys = islice(searched.keys(lang), size - 2, size)
+                at = searched.counts(size) & _both_marked(parts.value, shorter)
+                held.append((keys[at], None if times is None else times[searched.chunk[at]]))
+                n += len(held[-1][0])
+            if n > HELD_KEYS:
+                yield from add_up(held)
+                held, n = [], 0
+        yield from add_up(held)
+
+    return chunks.mapInArrow(search, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("key")
+
+
 def phrase_counts(docs: DataFrame, longest: int = LONGEST_PHRASE, least: int = LEAST_COUNT) -> DataFrame:
     """``lang, phrase, a``: the phrases of up to ``longest`` words with at least ``least`` occurrences ``a``.
 
-    The empty phrase counts all words of a language.  Sizes are counted one
-    after another, since a phrase is as frequent as ``least`` only if both its
-    parts of one word less are.  These are told by a table of checksum bits of
-    fixed size: a wrong hit costs a needless count and never a phrase.
+    The empty phrase counts all words of a language.  A phrase is as frequent
+    as ``least`` only if both its parts of one word less are.  So sizes are
+    searched one after another, at first by keys, which are far cheaper to
+    count than phrases: a table of fixed size marks the keys that are frequent.
+    A wrong hit there costs a needless count and never a phrase, since the
+    phrases themselves are counted at the end.
     """
-    chunks = save(chunk_counts(docs, longest - 1), "collocations")
-    levels, frequent = [], None
-    place = F.crc32(F.concat("lang", "phrase")).bitwiseAND(F.lit(FILTER_BITS - 1))
-    for size in range(1, longest + 1):
-
-        def search(counts: dict, batch: pa.RecordBatch, size: int = size, frequent=frequent) -> None:
-            # Chunks that occur once, nearly all, need no sum of their own; so each language goes in two parts.
-            groups: dict[tuple[str, bool], tuple[list[bytes], list[int]]] = {}
-            for lang, string, n in zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns)):
-                strings, times = groups.setdefault((lang, n > 1), ([], []))
-                strings.append(string)
-                times.append(n)
-            for (lang, repeated), (strings, times) in groups.items():
-                phrases, chunk = phrases_in(strings, size, longest - 1, crc32(lang.encode()), None if frequent is None else frequent.value)
-                held = counts.setdefault(lang, Counter())
-                if repeated:
-                    for phrase, occurrences in zip(phrases, np.array(times, np.int64)[chunk].tolist()):
-                        held[phrase] += occurrences
-                else:
-                    held.update(phrases)
-                if size == 1:
-                    held[b""] += int(np.array(times, np.int64)[chunk].sum())
-
-        level = _added_up(chunks, search).where((F.col("n") >= least) | (F.length("string") == 0))
-        levels.append(save(level.select("lang", F.col("string").cast("string").alias("phrase"), F.col("n").alias("a")),
-                           "collocations"))
-        if size < longest:
-            frequent = docs.sparkSession.sparkContext.broadcast(marks(levels[-1], place))
-    return reduce(DataFrame.unionByName, levels)
+    overlap = longest - 1
+    parsed = save(chunk_counts(docs, overlap), "collocations")
+    is_word = F.startswith("string", F.lit(bytearray(BREAK)))
+    chunks = parsed.where(~is_word)
+
+    def frequent(level: DataFrame, key: Column) -> Broadcast:
+        return docs.sparkSession.sparkContext.broadcast(marks(level, key.bitwiseAND(F.lit(FILTER_BITS - 1))))
+
+    def phrases(counts: DataFrame, string: Column) -> DataFrame:
+        return save(counts.select("lang", string.cast("string").alias("phrase"), F.col("n").alias("a")).where(
+            (F.col("a") >= least) | (F.col("phrase") == "")), "collocations")
+
+    words = phrases(parsed.where(is_word), F.expr("substring(string, 2)"))
+    if longest == 1:
+        return words
+    tables = [frequent(words, F.crc32(F.concat("lang", "phrase")))]
+    for size in range(2, longest):
+        tables.append(frequent(save(_frequent_keys(chunks, size, overlap, least, tables[-1]), "collocations"), F.col("key")))
+
+    def count_phrases(counts: dict, batch: pa.RecordBatch) -> None:
+        for lang, times, searched in _searched(batch, overlap):
+            for size, (keys, table) in enumerate(zip(searched.keys(lang), tables), 1):
+                if size > 1:
+                    _add_phrases(counts, lang, times, searched, size, searched.counts(size) & marked(table.value, keys))
+            _add_phrases(counts, lang, times, searched, longest, searched.counts(longest) & _both_marked(table.value, keys))
+
+    return words.unionByName(phrases(_added_up(chunks, count_phrases), F.col("string")))
 
 
 def _exact(column: str) -> Column:

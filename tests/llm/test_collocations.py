@@ -72,6 +72,13 @@ def test_equal_text_gives_equal_chunks():
     assert len(one & two) >= len(one) - 2 > 10
 
 
+def test_words_are_counted_with_the_chunks(spark):
+    common.prepare(spark)
+    docs = spark.createDataFrame([("en", "New York, new"), ("en", "New"), (None, None)], "lang string, text string")
+    words = {(r.lang, bytes(r.string)[1:]): r.n for r in co.chunk_counts(docs).collect() if bytes(r.string).startswith(co.BREAK)}
+    assert words == {("en", b"new"): 3, ("en", b"york"): 1, ("en", b""): 4, ("und", b""): 0}
+
+
 def test_matches_direct_count(spark):
     common.prepare(spark)
     rows = made_up(2, 400) + [("en", None), ("en", ""), (None, "..."), ("fr", "one two")] + 30 * [("en", "New York City. New York")]
