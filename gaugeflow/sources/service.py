@@ -15,6 +15,10 @@ Options:
 * ``slice_minutes`` (``iv``): length of one request window.
 * ``windows`` (``iv``): instead of states and a range, the very requests to
   make, as ``state,start,end`` separated by semicolons.
+* ``gauges_per_request`` (``iv``): ask for so many gauges of a state at a time,
+  as the service's list of them (``sites_url``) names them, so that a response
+  does not grow with their number.  The responses for a state and window then
+  have these in common.
 * ``chunk_years`` (``dv``): length of one request, in years of 365 days;
   each chunk starts the day after the previous one ends and the last is
   clipped to ``end``.
@@ -49,6 +53,7 @@ SERVICE_URLS = {
     "iv": "https://waterservices.usgs.gov/nwis/iv/",
     "dv": "https://waterservices.usgs.gov/nwis/dv/",
 }
+SITES_URL = "https://waterservices.usgs.gov/nwis/site/"
 TIMEOUTS = {"iv": 30.0, "dv": 60.0}
 # The service takes no more gauges in one request.
 GAUGES_PER_REQUEST = 100
@@ -131,6 +136,32 @@ def _fetch_rows(options: dict[str, str], service: str, requests: Iterable[tuple]
         yield (state, a, b, datetime.now(timezone.utc), int(status), body)
 
 
+def _listed_gauges(table: str) -> list[str]:
+    """Gauge ids of a tab-separated list with comments, a header and a row of column widths."""
+    header, _, *rows = (line.split("\t") for line in table.splitlines() if not line.startswith("#"))
+    return [row[header.index("site_no")] for row in rows]
+
+
+def _fetch_rows_by_gauges(options: dict[str, str], requests: Iterable[tuple]) -> Iterator[tuple]:
+    """As :func:`_fetch_rows` for instantaneous values, with one row for each ``gauges_per_request`` gauges of a request."""
+    for state, a, b in requests:
+        status, answer = _fetch_function(options)(
+            options.get("sites_url", SITES_URL), {"format": "rdb", "stateCd": state, "siteType": defaults.FEED["siteType"],
+                                                  "siteStatus": defaults.FEED["siteStatus"]},
+            float(options.get("timeout_seconds", TIMEOUTS["iv"])))
+        if status != 200:
+            yield (state, a, b, datetime.now(timezone.utc), int(status), answer)
+            continue
+        some = batched(_listed_gauges(answer), int(options["gauges_per_request"]))
+        yield from _fetch_rows(options, "iv", ((state, a, b, *gauges) for gauges in some))
+
+
+def _as_batches(rows: Iterable[tuple]) -> Iterator[pa.RecordBatch]:
+    """One response at a time, so that a task never holds several."""
+    for row in rows:
+        yield pa.record_batch([pa.array([value], kind) for value, kind in zip(row, _RESPONSE_TYPES)], RESPONSE_SCHEMA.names)
+
+
 class ServiceReader(DataSourceReader):
     def __init__(self, options: dict[str, str]):
         self.options = options
@@ -156,8 +187,10 @@ class ServiceReader(DataSourceReader):
         lanes = max(1, min(int(self.options.get("max_parallel", default)), len(requests)))
         return [ServicePartition(requests[i::lanes]) for i in range(lanes) if requests[i::lanes]]
 
-    def read(self, partition: ServicePartition) -> Iterator[tuple]:
-        return _fetch_rows(self.options, self.service, partition.requests)
+    def read(self, partition: ServicePartition) -> Iterator[pa.RecordBatch]:
+        if self.service == "iv" and "gauges_per_request" in self.options:
+            return _as_batches(_fetch_rows_by_gauges(self.options, partition.requests))
+        return _as_batches(_fetch_rows(self.options, self.service, partition.requests))
 
 
 def _minute(value: datetime) -> str:
@@ -272,9 +305,7 @@ def fetch_daily_of(gauges: DataFrame, as_of: date, years_back: int = defaults.HI
                 yield from ((state, a, b, *some) for a, b in chunks)
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # One response at a time, so that a task never holds several.
-        for row in _fetch_rows(options, "dv", requests(batches)):
-            yield pa.record_batch([pa.array([value], kind) for value, kind in zip(row, _RESPONSE_TYPES)], RESPONSE_SCHEMA.names)
+        return _as_batches(_fetch_rows(options, "dv", requests(batches)))
 
     ordered = gauges.select("state_cd", "site_no").distinct().repartitionByRange(max_parallel, "state_cd", "site_no")
     return ordered.sortWithinPartitions("state_cd", "site_no").mapInArrow(fetch, RESPONSE_SCHEMA)

@@ -20,6 +20,15 @@ def fetch_sites(url: str, params: dict[str, str], timeout: float) -> tuple[int,
     return 200, params["sites"]
 
 
+def fetch_listed(url: str, params: dict[str, str], timeout: float) -> tuple[int, str]:
+    """Lists 250 made-up gauges for a state and answers a request for some of them with their ids."""
+    if params["format"] != "rdb":
+        return fetch_sites(url, params, timeout)
+    if params["stateCd"] == "XX":
+        return 503, "<html>unavailable</html>"
+    return 200, "# A list\nagency_cd\tsite_no\tstation_nm\n5s\t15s\t50s\n" + "".join(f"USGS\t{n:08d}\tFAKE\n" for n in range(250))
+
+
 def fetch_flaky(url: str, params: dict[str, str], timeout: float) -> tuple[int, str]:
     """Logs each request as a file in the folder ``url``; the first for a window that starts at an odd hour fails."""
     window = params["startDT"].replace(":", "")

@@ -60,6 +60,25 @@ def test_backfill_asks_for_some_gauges_at_a_time(spark):
     assert all(sorted(sites) == [f"{n:08d}" for n in range(250)] for sites in asked.values())
 
 
+def test_instant_values_of_some_gauges_at_a_time(spark):
+    spark.sparkContext.addPyFile(os.path.join(HERE, "fake_service.py"))
+    start = datetime(2025, 11, 29, tzinfo=timezone.utc)
+    answers = service.fetch_instant(spark, start, start + timedelta(hours=12), states="VA,XX", slice_minutes=360,
+                                    gauges_per_request="100", transport="fake_service:fetch_listed")
+    assert answers.rdd.getNumPartitions() == 4
+    asked = {}
+    for row in answers.collect():
+        if row.state_cd == "XX":
+            assert row.http_status == 503
+        asked.setdefault((row.state_cd, row.start_dt, row.end_dt), []).append(row.body.split(","))
+    assert sorted(asked) == [(state, *window) for state in ("VA", "XX") for window in service.instant_slices(
+        start, start + timedelta(hours=12), 360)]
+    for (state, *_), bodies in asked.items():
+        if state == "VA":
+            assert [len(sites) for sites in bodies] == [100, 100, 50]
+            assert [site for sites in bodies for site in sites] == [f"{n:08d}" for n in range(250)]
+
+
 def test_versions_take_newest_complete(spark, tmp_path):
     table = str(tmp_path / "t")
     assert versions.read_current(spark, table, schemas.RUN_LOG) is None
