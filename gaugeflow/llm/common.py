@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import zlib
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from itertools import accumulate
 
 import numpy as np
@@ -43,12 +44,32 @@ def save(df: DataFrame, job: str, **options: str) -> DataFrame:
     Cuts the lineage without keeping anything on one executor, so a lost
     executor costs at most a re-read.  ``options`` go to the Parquet writer.
     """
-    path = session.run_dir(df.sparkSession, job)
+    return _save_in(session.run_dir(df.sparkSession, job), df, **options)
+
+
+def _save_in(path: str, df: DataFrame, **options: str) -> DataFrame:
     with freed_shuffles(df.sparkSession):
         df.write.option("compression", "zstd").options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def saved_for_now(spark: SparkSession, job: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that saves as :func:`save` does; the tables it wrote are removed at the end of the block."""
+    made = []
+
+    def save_for_now(df: DataFrame) -> DataFrame:
+        made.append(session.run_dir(spark, job))
+        return _save_in(made[-1], df)
+
+    try:
+        yield save_for_now
+    finally:
+        for folder in made:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 class Marks(np.ndarray):
     """A table of bits that is sent and stored compressed: the fewer are set, the smaller it is."""
 

@@ -23,7 +23,7 @@ import itertools
 import math
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +32,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeflow.llm.common import FILTER_BITS, map_batches, marked, marks, prepare, read, save, texts_of
+from gaugeflow.llm.common import FILTER_BITS, map_batches, marked, marks, prepare, read, save, saved_for_now, texts_of
 
 # Symbols of the longest sequences: the predicted one and those before it.
 LETTERS, WORDS = 6, 3
@@ -45,6 +45,8 @@ SUMS = ("value", "base", "known", "tokens")
 BUCKET_SEQUENCES, PACKED = 2_000_000, 4_000_000
 # Sequences whose values every task has at hand: some 8 MB.
 HELD_VALUES = 200_000
+# Texts are looked up in so many parts, one after the other: what has to be moved at once is a part of it.
+PARTS = 4
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 # Symbols of some items one after the other, each item between two end symbols, and the items' sizes with both.
@@ -183,25 +185,29 @@ def count_sequences(items: DataFrame, symbols_of: Callable, lengths: range, bits
         "length", "bucket").applyInArrow(add_up, "length int, key long, before long, shorter long, n long")
 
 
-def grow(found: DataFrame, known: DataFrame, lengths: range) -> DataFrame:
+def grow(found: DataFrame, known: DataFrame, lengths: range, save_values: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``(key, n, value)`` of a tree: ``known`` has ``(key, n, chance)`` of the sequences one symbol shorter than the first length."""
     values = known.select("key", "n", F.log10("chance").alias("value"))
     own = (F.col("n") - DISCOUNT) / F.col("total")
-    for length in lengths:
-        rows = save(found.where(F.col("length") == length).join(known.select(F.col("key").alias("before"), F.col("n").alias("total")), "before")
-                    .join(known.select(F.col("key").alias("shorter"), F.col("chance").alias("less")), "shorter")
-                    .select("key", "before", "n", "total", "less"), "suffix_tree")
-        left = rows.groupBy("before").agg((1 - F.sum(own)).alias("left"))
-        gain = F.sum(F.col("n") * F.log(own / F.col("less") + F.col("left"))) + (
-            F.first("total") - F.sum("n")) * F.log(F.first("left"))
-        kept = save(rows.join(left, "before").groupBy("before").agg(gain.alias("gain"), F.count("*").alias("nexts"), F.first("left").alias("left"))
-                    .where("gain > nexts + 5").select("before", "left"), "suffix_tree")
-        known = save(rows.join(kept, "before", "left").select(
-            "key", "n", F.when(F.col("left").isNull(), F.col("less")).otherwise(
-                own + F.col("left") * F.col("less")).alias("chance"), "less", "left"), "suffix_tree")
-        values = values.unionByName(kept.select(F.col("before").alias("key"), F.lit(0).cast("long").alias("n"), F.log10("left").alias("value"))).unionByName(
-            known.where("left is not null").select("key", "n", F.log10(F.col("chance") / F.col("left") / F.col("less")).alias("value")))
-    return save(values.groupBy("key").agg(F.max("n").alias("n"), F.sum("value").alias("value")), "suffix_tree")
+    with saved_for_now(found.sparkSession, "suffix_tree") as hold:
+        for length in lengths:
+            with saved_for_now(found.sparkSession, "suffix_tree") as hold_rows:
+                rows = hold_rows(found.where(F.col("length") == length)
+                                 .join(known.select(F.col("key").alias("before"), F.col("n").alias("total")), "before")
+                                 .join(known.select(F.col("key").alias("shorter"), F.col("chance").alias("less")), "shorter")
+                                 .select("key", "before", "n", "total", "less"))
+                left = rows.groupBy("before").agg((1 - F.sum(own)).alias("left"))
+                gain = F.sum(F.col("n") * F.log(own / F.col("less") + F.col("left"))) + (
+                    F.first("total") - F.sum("n")) * F.log(F.first("left"))
+                kept = hold(rows.join(left, "before").groupBy("before").agg(
+                    gain.alias("gain"), F.count("*").alias("nexts"), F.first("left").alias("left"))
+                    .where("gain > nexts + 5").select("before", "left"))
+                known = hold(rows.join(kept, "before", "left").select(
+                    "key", "n", F.when(F.col("left").isNull(), F.col("less")).otherwise(
+                        own + F.col("left") * F.col("less")).alias("chance"), "less", "left"))
+            values = values.unionByName(kept.select(F.col("before").alias("key"), F.lit(0).cast("long").alias("n"), F.log10("left").alias("value"))).unionByName(
+                known.where("left is not null").select("key", "n", F.log10(F.col("chance") / F.col("left") / F.col("less")).alias("value")))
+        return save_values(values.groupBy("key").agg(F.max("n").alias("n"), F.sum("value").alias("value")))
 
 
 def _by_key(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -217,11 +223,16 @@ def _places(known: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return at
 
 
+def _place_type(n: int) -> type:
+    """The smaller type for places among ``n`` items."""
+    return np.uint16 if n <= 1 << 16 else np.uint32
+
+
 def _added(items: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
     return np.array([np.bincount(items, column, minlength=n) for column in values], np.float64)
 
 
-def add_values(items: DataFrame, symbols_of: Callable, longest: int, bits: int, values: DataFrame) -> DataFrame:
+def add_values(items: DataFrame, symbols_of: Callable, longest: int, bits: int, values: DataFrame, parts: int = 1) -> DataFrame:
     """``row`` of each item with the sums of the columns ``SUMS`` of ``values`` (``key``, ``n``, ...) over its sequences."""
     often = items.sparkSession.sparkContext.broadcast(_by_key(values.orderBy(F.desc("n"), "key").limit(HELD_VALUES).toArrow()))
     there = _key_marks(values)
@@ -242,7 +253,7 @@ def add_values(items: DataFrame, symbols_of: Callable, longest: int, bits: int,
                 packed = []
                 for bucket, own, part in _packed(keys[order], bits, of[order]):
                     present, part = np.unique(np.frombuffer(part, np.uint32), return_inverse=True)
-                    packed.append((bucket, own, part.astype(np.uint32).tobytes(), rows[present].tobytes(), b""))
+                    packed.append((bucket, own, part.astype(_place_type(len(present))).tobytes(), rows[present].tobytes(), b""))
                 if packed:
                     yield pa.record_batch([*map(pa.array, zip(*packed))], ["bucket", "keys", "items", "rows", "sums"])
             bucket = int((rows[:1].astype(np.uint64) * _FACTOR >> np.uint64(64 - bits))[0])
@@ -253,16 +264,23 @@ def add_values(items: DataFrame, symbols_of: Callable, longest: int, bits: int,
         known, columns = _by_key(table)
         rows, sums = [np.empty(0, np.int64)], [np.empty((len(SUMS), 0))]
         for keys, items, of, added in zip(*(packed.column(c) for c in ("keys", "items", "rows", "sums"))):
-            keys, items, of, added = (np.frombuffer(value.as_py(), kind) for value, kind in (
-                (keys, np.int64), (items, np.uint32), (of, np.int64), (added, np.float64)))
+            keys, of, added = (np.frombuffer(value.as_py(), kind) for value, kind in (
+                (keys, np.int64), (of, np.int64), (added, np.float64)))
+            items = np.frombuffer(items.as_py(), _place_type(len(of)))
             rows.append(of)
             sums.append(added.reshape(len(SUMS), -1) if len(added) else _added(items, columns[:, _places(known, keys)], len(of)))
         distinct, at = np.unique(np.concatenate(rows), return_inverse=True)
         return pa.table({"row": distinct, **dict(zip(SUMS, _added(at, np.concatenate(sums, axis=1), len(distinct))))})
 
-    return items.mapInArrow(pack, "bucket long, keys binary, items binary, rows binary, sums binary").groupBy("bucket").cogroup(
-        values.withColumn("bucket", F.shiftrightunsigned("key", 64 - bits)).groupBy("bucket")).applyInArrow(
-        look_up, "row long, " + ", ".join(f"{c} double" for c in SUMS)).groupBy("row").agg(*[F.sum(c).alias(c) for c in SUMS])
+    buckets = values.select("key", *SUMS, F.shiftrightunsigned("key", 64 - bits).alias("bucket")).groupBy("bucket")
+
+    def sums_of(some: DataFrame) -> DataFrame:
+        packed = some.mapInArrow(pack, "bucket long, keys binary, items binary, rows binary, sums binary").groupBy("bucket")
+        return packed.cogroup(buckets).applyInArrow(look_up, "row long, " + ", ".join(f"{c} double" for c in SUMS)).groupBy(
+            "row").agg(*[F.sum(c).alias(c) for c in SUMS])
+
+    return reduce(DataFrame.unionByName, [save(sums_of(items.where(F.pmod("row", F.lit(parts)) == part)), "suffix_tree")
+                                          for part in range(parts)])
 
 
 def score_letters(words: DataFrame) -> DataFrame:
@@ -271,7 +289,7 @@ def score_letters(words: DataFrame) -> DataFrame:
     letters = training.agg(F.sum(F.length("word") + 1)).first()[0] or 1
     start = spark.createDataFrame([(0, letters, 1 / 256)], "key long, n long, chance double")
     found = save(count_sequences(training, symbols_of_words, range(1, LETTERS + 1), bucket_bits(letters)), "suffix_tree")
-    values = grow(found, start, range(1, LETTERS + 1))
+    values = grow(found, start, range(1, LETTERS + 1), partial(save, job="suffix_tree"))
     each = values.where("key = 0").first().value
     most = words.agg(F.sum(F.length("word") + 1)).first()[0]
     sums = add_values(words, symbols_of_words, LETTERS, bucket_bits(LETTERS * (most or 0)), values.select(
@@ -299,17 +317,19 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     total, distinct, seen = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0), F.sum("seen")).first()
     # Weight of the letters' prediction against the counts: one for each distinct word.
     unseen = max(distinct, 1)
-    known = save(words.join(score_letters(words), "row").select(F.col("row").alias("key"), "n", (
-        (F.col("n") + unseen * F.pow(F.lit(10.0), "letters")) / (total + unseen)).alias("chance")), "suffix_tree")
-    levels = [known]
-    for length in range(2, WORDS + 1):
-        often = _key_marks(levels[-1].where(F.col("n") >= LEAST_COUNT))
-        levels.append(save(count_sequences(docs.where("training"), symbols_of_texts, range(length, length + 1),
-                                           bucket_bits(total), often), "suffix_tree"))
-    values = grow(reduce(DataFrame.unionByName, levels[1:]), known, range(2, WORDS + 1)).join(known.select(
-        "key", F.log10(F.col("n") + 0.5).alias("base"), (F.col("n") > 0).cast("double").alias("known"),
-        F.lit(1.0).alias("tokens")), "key", "left").na.fill(0.0)
-    sums = add_values(docs, symbols_of_texts, WORDS, bucket_bits(WORDS * (seen or 0)), values)
+    with saved_for_now(docs.sparkSession, "suffix_tree") as hold:
+        known = hold(words.join(score_letters(words), "row").select(F.col("row").alias("key"), "n", (
+            (F.col("n") + unseen * F.pow(F.lit(10.0), "letters")) / (total + unseen)).alias("chance")))
+        levels = [known]
+        for length in range(2, WORDS + 1):
+            often = _key_marks(levels[-1].where(F.col("n") >= LEAST_COUNT))
+            levels.append(hold(count_sequences(docs.where("training"), symbols_of_texts, range(length, length + 1),
+                                               bucket_bits(total), often)))
+        tree = grow(reduce(DataFrame.unionByName, levels[1:]), known, range(2, WORDS + 1), hold)
+        values = save(tree.join(known.select(
+            "key", F.log10(F.col("n") + 0.5).alias("base"), (F.col("n") > 0).cast("double").alias("known"),
+            F.lit(1.0).alias("tokens")), "key", "left").na.fill(0.0), "suffix_tree")
+    sums = add_values(docs, symbols_of_texts, WORDS, bucket_bits(WORDS * (seen or 0)), values, PARTS)
     least = math.log10(total + 0.5 * (distinct + 1))
     return docs.drop("text").join(sums, "row").select(
         "doc_id", (~F.col("training")).alias("held_out"), F.col("tokens").cast("long").alias("n_tokens"),

@@ -10,6 +10,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from gaugeflow import session
 from gaugeflow.llm import common, suffix_tree as st
 
 
@@ -132,3 +133,14 @@ def test_marks_of_frequent_parts_lose_no_frequent_sequence(spark):
         length = longer.first().length
         marked = st.count_sequences(docs, st.symbols_of_texts, range(length, length + 1), 1, st._key_marks(shorter))
         assert sorted(marked.collect()) == sorted(longer.collect())
+
+
+def test_tables_of_growing_trees_are_removed(spark):
+    folder = session.work_dir(spark, "suffix_tree")
+    # Made-up texts.
+    docs = spark.createDataFrame([(n, f"the gauge {n % 3} rises and the gauge {n % 5} falls") for n in range(40)], "doc_id long, text string")
+    before = set(os.listdir(folder))
+    scores = st.score_texts(docs, F.col("doc_id") % 5 != 1)
+    # Texts, words, the letters' sequences, values and sums, and the words' values are left, with sums for each part.
+    assert len(set(os.listdir(folder)) - before) == 6 + st.PARTS
+    assert scores.count() == 40 and scores.where("score < 0").count() == 40
